@@ -1,0 +1,88 @@
+"""Parquet tables that become visible all at once, or not at all.
+
+A commit is a new numbered folder with one or more tables in it. It counts only once its marker
+file exists, so a stopped writer leaves nothing that a reader would see, and no stored file is ever
+changed or renamed. One writer at a time is assumed.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyfence.sources import files
+from tallyfence.sources.readers import empty_table, read_parquet
+
+_MARKER = "_COMMITTED"
+_VALUES = "values.json"
+
+
+class Commit:
+    """A commit that is being written."""
+
+    def __init__(self, spark: SparkSession, folder: files.OwnFolder) -> None:
+        self._spark = spark
+        self.folder = folder
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a table to the commit, and return it as read from its files."""
+        path = files.child(self.folder.path, name)
+        rows.write.parquet(path)
+        return read_parquet(self._spark, path, rows.schema)
+
+    def write_values(self, values: dict[str, float]) -> None:
+        """Add a few named numbers to the commit."""
+        files.write_text(self._spark, files.child(self.folder.path, _VALUES), json.dumps(values))
+
+
+class CommitFolder:
+    """The commits below one path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Start a commit, which takes effect if the ``with`` block ends without an error."""
+        finished = self.finished()
+        number = int(finished[-1].rpartition("/")[2].partition("-")[0]) + 1 if finished else 0
+        folder = files.OwnFolder(self.spark, self.path, f"{number:09d}")
+        yield Commit(self.spark, folder)
+        files.write_text(self.spark, files.child(folder.path, _MARKER), "")
+
+    def finished(self, holding: str | None = None) -> list[str]:
+        """The folders of all commits, or of those ``holding`` a table, oldest first."""
+        commits = self._folders_with(_MARKER)
+        return sorted(commits & self._folders_with(holding) if holding else commits)
+
+    def require(self, holding: str | None = None) -> str:
+        """The last of the :meth:`finished` commits, or an error if there is none."""
+        finished = self.finished(holding)
+        if not finished:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
+        return finished[-1]
+
+    def read_latest(self, name: str, schema: StructType) -> DataFrame:
+        """The table as the last commit that holds it wrote it; empty before there is one."""
+        return self._read(self.finished(name)[-1:], name, schema)
+
+    def read_all(self, name: str, schema: StructType, since: str = "") -> DataFrame:
+        """The table's rows from all commits, or from commit folder ``since`` onwards."""
+        return self._read([path for path in self.finished(name) if path >= since], name, schema)
+
+    def read_values(self) -> dict[str, float]:
+        """The numbers that were committed last."""
+        return json.loads(files.read_text(self.spark, files.child(self.require(_VALUES), _VALUES)))
+
+    def _folders_with(self, entry: str) -> set[str]:
+        entries = files.glob(self.spark, files.child(self.path, "*", entry))
+        return {path.rpartition("/")[0] for path in entries}
+
+    def _read(self, commits: list[str], name: str, schema: StructType) -> DataFrame:
+        if not commits:
+            return empty_table(self.spark, schema)
+        paths = [files.child(commit, name) for commit in commits]
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -1,0 +1,91 @@
+"""Small file operations through Hadoop, so that they work on every URI that Spark can read."""
+
+import uuid
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The path or URI of ``names`` below ``folder``."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def first_bytes(spark: SparkSession, path: str, size: int) -> bytes:
+    """The start of the first data file in a file, folder or pattern."""
+    system, location = _resolve(spark, path)
+    for match in system.globStatus(location) or []:
+        status = _first_data_file(system, match)
+        if status is not None:
+            with closing(system.open(status.getPath())) as stream:
+                return bytes(stream.readNBytes(size))
+    raise FileNotFoundError(f"No data files at {path}")
+
+
+def _first_data_file(system: JavaObject, status: JavaObject) -> JavaObject | None:
+    if status.isFile():
+        return status if status.getLen() else None
+    entries = system.listStatusIterator(status.getPath())
+    while entries.hasNext():
+        entry = entries.next()
+        hidden = entry.getPath().getName().startswith(("_", "."))
+        found = None if hidden else _first_data_file(system, entry)
+        if found is not None:
+            return found
+    return None
+
+
+class OwnFolder:
+    """A new, uniquely named folder. It is the only kind of path that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = child(parent, f"{label}-{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the Spark application ends."""
+        self._system.deleteOnExit(self._location)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location

@@ -1,0 +1,77 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+
+from tallyfence.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_FIELD_BYTES = 8
+
+
+class Snapshot(NamedTuple):
+    """A checkpointed table, with what was measured while it was written."""
+
+    table: DataFrame
+    num_rows: int
+    num_bytes: int
+    metrics: dict[str, Any]
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tallyfence-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared checkpoint folder that lasts until the application ends."""
+    folder = files.OwnFolder(spark, checkpoint_root(spark), f"tallyfence-{label}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute a large table once and keep it as Parquet, so that later scans prune its columns."""
+    spark = rows.sparkSession
+    path = files.child(scratch_folder(spark, "table"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
+    """Compute a summary once, measuring its size and the given aggregates in the same pass.
+
+    Every later reader sees the same rows, even if the summary came from a sample or a sketch.
+    """
+    checkpoint_root(table.sparkSession)
+    observation = Observation()
+    aggregates = {"num_rows": F.count("*"), "num_bytes": F.sum(_row_bytes(table)), **metrics}
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    kept = table.observe(observation, *named).checkpoint()
+    measured = dict(observation.get)
+    return Snapshot(kept, measured.pop("num_rows"), measured.pop("num_bytes") or 0, measured)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    variable = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType))
+    ]
+    return sum(variable, F.lit(_FIELD_BYTES * len(table.columns)))

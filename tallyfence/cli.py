@@ -14,7 +14,6 @@ from tallyfence.jobs.batch import BatchOptions
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.quantiles import QUARTILE_RULES
-from tallyfence.sources import files, writers
 
 log = logging.getLogger("tallyfence")
 
@@ -27,8 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in plans.catalog().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if not args.output_base and not args.run_checks:
-        parser.error("--output-base is required")
+    if not (args.output_base or args.run_checks or args.query):
+        parser.error("the batch job needs --output-base")
     if args.query and not args.data_dir:
         parser.error("--query needs --data-dir")
 
@@ -37,21 +36,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.debug("Arguments: %s", vars(args))
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     if args.query:
-        _run_query(spark, args.query, args.data_dir, args.output_base)
+        _run_query(spark, args)
     elif args.run_checks:
         self_checks.run(spark, _inputs(args), _options(args))
     else:
         batch.run(spark, _inputs(args), args.output_base, _options(args))
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, output_base: str) -> None:
-    """A query that writes has ``output_base`` to itself; any other's result is stored there."""
-    query = plans.catalog()[name]
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = plans.catalog()[args.query]
     if "output_base" in inspect.signature(query).parameters:
-        query(spark, data_dir, output_base)
+        if not args.output_base:
+            log.warning("Without --output-base, the files of %s are not kept", args.query)
+        result = query(spark, args.data_dir, args.output_base)
     else:
-        writers.write_parquet(query(spark, data_dir), files.child(output_base, f"{name}.parquet"))
-    log.info("The output of %s is below %s", name, output_base)
+        result = query(spark, args.data_dir)
+    if args.result_path:
+        result.write.parquet(args.result_path)
+    else:
+        result.show(truncate=60)
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
@@ -113,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("outputs").add_argument
     add("--output-base", help="the path or URI below which outputs are replaced")
+    add("--result-path", help="a new Parquet folder for the result of --query; else it is shown")
     add("--single-file", action="store_true", help="write each small CSV output as one file")
     add("--write-parquet", action="store_true", help="also write the flagged rows as Parquet")
     add("--unsorted", action="store_true", help="skip the costly sort of the flagged rows")

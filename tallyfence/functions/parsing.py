@@ -7,7 +7,7 @@ or ``2024-1`` as values, so each cast here stands behind a pattern.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfence.functions.cleaning import empty_to_null, finite
+from tallyfence.functions.cleaning import finite
 
 # Field formats of delivered CSV files.
 INTEGER = r"-?[0-9]{1,18}"
@@ -15,8 +15,9 @@ DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# One RFC 4180 field. The quantifiers are possessive, so a long field needs no backtracking stack.
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The text of an RFC 4180 field. The quantifiers are possessive, so a long field needs no stack.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r'[^",]*+'
 
 # Formats of the legacy system: dates like 05MAR2024, and a dot for a missing value.
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
@@ -31,16 +32,20 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def split_csv_record(line: Column) -> Column:
-    """The fields of one CSV record with their quotes still on, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
-    validly_quoted = matches(line, f"{CSV_FIELD}(?:,{CSV_FIELD})*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(validly_quoted, quoted_fields)
+    """The fields of one CSV record, or null if its quoting is broken.
 
+    Enclosing quotes are removed. Inner ones stay doubled until :func:`parse_text`.
+    """
+    field = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+    content = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(content))
+    validly_quoted = matches(line, f"{field}(?:,{field})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(validly_quoted, contents)
 
-def unquote(field: Column) -> Column:
-    """The text of a validly quoted CSV field; null if it is empty, with or without quotes."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), empty_to_null(inner)).otherwise(empty_to_null(field))
+
+def parse_text(field: Column) -> Column:
+    """A field of :func:`split_csv_record` with single inner quotes again; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_integer(text: Column) -> Column:

@@ -33,39 +33,34 @@ class Quantile:
         if not 0 <= self.share <= 1:
             raise ValueError(f"A quantile's share must be from 0 to 1, but is {self.share}")
 
-    @property
-    def num_ranks(self) -> int:
-        """How many :meth:`ranks` the rule looks at."""
-        return 1 if self.rule == DISCRETE else 2
+    def ranks(self, count: str) -> list[Column]:
+        """The one or two ranks, from 1, that decide the quantile of column ``count`` many values.
 
-    def ranks(self, count: Column) -> list[Column]:
-        """The one or two ranks, from 1, whose values decide the quantile of ``count`` values."""
-        if self.rule == LINEAR:
-            return [self._part_of(count - 1) + 1, self._part_of(count - 1, round_up=True) + 1]
-        first = F.greatest(self._part_of(count, round_up=True), F.lit(1))
-        if self.rule == DISCRETE:
-            return [first]
-        return [first, F.least(self._part_of(count) + 1, count)]
+        They are worked out in integers, because in doubles 100 * 0.07 is a little more than 7.
+        """
+        parts, whole = self._ratio
+        scaled = f"({count} - 1) * {parts}" if self.rule == LINEAR else f"{count} * {parts}"
+        floor, ceil = f"{scaled} div {whole}", f"({scaled} + {whole - 1}) div {whole}"
+        by_rule = {
+            DISCRETE: [f"greatest({ceil}, 1)"],
+            DEF5: [f"greatest({ceil}, 1)", f"least({floor} + 1, {count})"],
+            LINEAR: [f"{floor} + 1", f"{ceil} + 1"],
+        }
+        return [F.expr(rank) for rank in by_rule[self.rule]]
 
-    def value(self, count: Column, values: list[Column]) -> Column:
+    def value(self, count: str, values: list[Column]) -> Column:
         """The quantile, given the values at its :meth:`ranks`."""
         if self.rule == DISCRETE:
             return values[0]
         lower, upper = values
         if self.rule == DEF5:
-            between = (lower + upper) / 2
+            between = lower / 2 + upper / 2
         else:
-            numerator, denominator = self._ratio
-            fraction = (count - 1) * numerator % denominator / denominator
+            parts, whole = self._ratio
+            fraction = F.expr(f"({count} - 1) * {parts} % {whole} / {whole}")
             between = lower + (upper - lower) * fraction
         return F.when(lower == upper, lower).otherwise(between)
 
     @property
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.share).limit_denominator(_FINEST_SHARE).as_integer_ratio()
-
-    def _part_of(self, count: Column, round_up: bool = False) -> Column:
-        """``count * share`` in integers, as in doubles 100 * 0.07 is a little more than 7."""
-        numerator, denominator = self._ratio
-        scaled = count * numerator + (denominator - 1 if round_up else 0)
-        return F.call_function("div", scaled, F.lit(denominator))

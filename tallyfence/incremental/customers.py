@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions.cleaning import or_unknown
-from tallyfence.operators.joins import attach
+from tallyfence.operators.joins import attach, fits_broadcast
 from tallyfence.operators.ordering import last_per_key
 from tallyfence.operators.quality import count_repeated_keys
 from tallyfence.sources.commits import CommitFolder
@@ -54,8 +54,19 @@ class CustomerTable:
 
 
 def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each customer as of its latest update, nulls included; the others stay as they are."""
-    return last_per_key(customers.unionByName(updates, allowMissingColumns=True), KEY, UPDATE_ORDER)
+    """Each customer as of its latest update, nulls included; the others stay as they are.
+
+    While the updates are few, the customers without any are not shuffled.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows.unionByName(updates, allowMissingColumns=True), KEY, UPDATE_ORDER)
+
+    ids = updates.select(KEY)
+    if not fits_broadcast(ids):
+        return merged(customers)
+    untouched, touched = (customers.join(F.broadcast(ids), KEY, how) for how in ("anti", "semi"))
+    return untouched.unionByName(merged(touched), allowMissingColumns=True)
 
 
 def region_moves(cleaned: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:

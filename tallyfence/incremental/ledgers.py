@@ -80,13 +80,17 @@ class UpsertLedger:
 
     def read(self) -> DataFrame:
         """The rows that count now; ``arrival_id`` is null for the opening ones."""
-        return self._current(self._opening(), self._arrivals())
+        arrivals = self._arrivals()
+        return _combined(lookup(self._opening(), arrivals.select(KEY), [KEY], "anti"), arrivals)
 
     def read_ids(self, ids: DataFrame) -> DataFrame:
         """The rows that count now for the distinct transaction ids of another table."""
-        parts = (self._opening(), self._arrivals())
-        nearby = self._current(*[narrow_to_delivery(part, ids, KEY) for part in parts])
-        return lookup(nearby, ids.select(KEY), [KEY], "semi")
+        ids = ids.select(KEY)
+        arrivals = narrow_to_delivery(self._arrivals(), ids, KEY)
+        never_delivered = ids.join(arrivals, KEY, "anti")
+        nearby = narrow_to_delivery(self._opening(), ids, KEY)
+        opening = lookup(nearby, never_delivered, [KEY], "semi")
+        return _combined(opening, arrivals.join(ids, KEY, "semi"))
 
     def compact(self) -> None:
         """Write the ledger anew without its replaced rows; earlier commits are then unused."""
@@ -116,7 +120,7 @@ class UpsertLedger:
         since = self.commits.require("opening")
         return self.commits.read_all("arrivals", self._arrival_schema, since)
 
-    def _current(self, opening: DataFrame, arrivals: DataFrame) -> DataFrame:
-        untouched = lookup(opening, arrivals.select(KEY), [KEY], "anti")
-        latest = last_per_key(arrivals, KEY, ARRIVAL_ORDER).drop("received_at")
-        return untouched.unionByName(latest, allowMissingColumns=True)
+
+def _combined(opening: DataFrame, arrivals: DataFrame) -> DataFrame:
+    latest = last_per_key(arrivals, KEY, ARRIVAL_ORDER).drop("received_at")
+    return opening.unionByName(latest, allowMissingColumns=True)

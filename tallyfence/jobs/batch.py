@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyfence import schemas
 from tallyfence.jobs import reporting
 from tallyfence.jobs.inputs import Inputs
+from tallyfence.jobs.loads import QUARANTINE_FOLDER
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_summary
 from tallyfence.operators.transactions import clean, enrich
 from tallyfence.sources import files, readers, writers
-from tallyfence.sources.scratch import snapshot
+from tallyfence.sources.scratch import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +54,13 @@ class Analysis(NamedTuple):
     """The results of the job; the two summaries are computed already."""
 
     flagged: DataFrame
-    monthly: DataFrame
-    region_stats: DataFrame
-    num_transactions: int
-    num_monthly_rows: int
+    monthly: Snapshot
+    region_stats: Snapshot
+
+    @property
+    def num_transactions(self) -> int:
+        """The number of transactions that the monthly summary counts."""
+        return self.monthly.metrics["total"] or 0
 
 
 def analyse(
@@ -67,13 +71,7 @@ def analyse(
     enriched = enrich(cleaned, customers, reused=True)
     monthly = snapshot(monthly_summary(enriched, options.money_scale), total=F.sum("num_trans"))
     stats = options.rule.fit(enriched, ["region"])
-    return Analysis(
-        flagged=options.rule.apply(enriched, stats, ["region"]),
-        monthly=monthly.table,
-        region_stats=stats.table,
-        num_transactions=monthly.metrics["total"] or 0,
-        num_monthly_rows=monthly.num_rows,
-    )
+    return Analysis(options.rule.apply(enriched, stats, ["region"]), monthly, stats)
 
 
 def run(
@@ -89,8 +87,8 @@ def run(
     outputs says so. ``on_written`` is called with each output's path as soon as it is complete.
     """
     try:
-        transactions, customers = inputs.read(spark, output_base)
-        analysis = analyse(transactions, customers, options)
+        _protect_inputs(spark, inputs, output_base)
+        analysis = analyse(*inputs.read(spark, output_base), options)
         _log_reports(spark, analysis, options)
         _write_status(spark, output_base, complete=False)
         written = {}
@@ -106,20 +104,20 @@ def run(
     return analysis
 
 
-def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> None:
-    """Write a monthly summary as CSV, sorted by region and month."""
+def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> int:
+    """Write a monthly summary as CSV, sorted by region and month; returns its number of rows."""
     order = [F.col(key) for key in MONTHLY_KEYS]
-    writers.write_csv(monthly, files.child(output_base, MONTHLY_CSV), order, single_file)
+    return writers.write_csv(monthly, files.child(output_base, MONTHLY_CSV), order, single_file)
 
 
 def write_flagged(
     flagged: DataFrame, output_base: str, single_file: bool = False, sort: bool = True
-) -> None:
-    """Write flagged rows as CSV; the remaining columns break ties, so that the order repeats."""
+) -> int:
+    """Write flagged rows as CSV in an order that repeats from run to run; returns their number."""
     ties = [F.col(name) for name in ("customer_id", "tran_date", "payment_method", "status")]
     order = [*outliers.export_order(), *ties] if sort else []
     path = files.child(output_base, FLAGGED_CSV)
-    writers.write_csv(flagged.select(*schemas.FLAGGED.names), path, order, single_file)
+    return writers.write_csv(flagged.select(*schemas.FLAGGED.names), path, order, single_file)
 
 
 def read_outputs(spark: SparkSession, output_base: str) -> tuple[DataFrame, DataFrame]:
@@ -149,17 +147,24 @@ def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
     return paired.table
 
 
+def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> None:
+    for path in filter(None, (inputs.transactions_path, inputs.customers_path)):
+        for name in (FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET, QUARANTINE_FOLDER):
+            if files.is_within(spark, path, files.child(output_base, name)):
+                raise ValueError(f"The run would replace its own input {path}")
+
+
 def _log_reports(spark: SparkSession, analysis: Analysis, options: BatchOptions) -> None:
     if not options.report_regions and not options.log_flag_counts:
         return
-    totals = snapshot(outliers.flag_totals(analysis.flagged)).table
+    totals = snapshot(outliers.flag_totals(analysis.flagged))
     if options.report_regions:
         requests = reports.requests_for(spark, options.report_regions)
         reporting.log_flag_report(reports.flag_report(totals, requests))
         reporting.log_monthly_report(reports.monthly_report(analysis.monthly, requests))
     if options.log_flag_counts:
-        reporting.log_table("Rows per flag", outliers.flag_counts(totals), "row_no")
-        reporting.log_table("Rows per region and flag", outliers.flag_crosstab(totals), "region")
+        reporting.log_table("Rows per flag", outliers.flag_counts(totals.table), "row_no")
+        reporting.log_table("Flags per region", outliers.flag_crosstab(totals.table), "region")
 
 
 def _write_outputs(
@@ -173,14 +178,13 @@ def _write_outputs(
             return False
         return options.single_file
 
-    num_rows = analysis.num_transactions
-    write_flagged(analysis.flagged, output_base, as_one_file(num_rows), options.sort_flagged)
-    yield FLAGGED_CSV, num_rows
-    write_monthly(analysis.monthly, output_base, as_one_file(analysis.num_monthly_rows))
-    yield MONTHLY_CSV, analysis.num_monthly_rows
+    flagged, monthly = analysis.flagged, analysis.monthly
+    single_file = as_one_file(analysis.num_transactions)
+    yield FLAGGED_CSV, write_flagged(flagged, output_base, single_file, options.sort_flagged)
+    yield MONTHLY_CSV, write_monthly(monthly.table, output_base, as_one_file(monthly.num_rows))
     if options.write_parquet:
-        writers.write_parquet(analysis.flagged, files.child(output_base, FLAGGED_PARQUET))
-        yield FLAGGED_PARQUET, num_rows
+        path = files.child(output_base, FLAGGED_PARQUET)
+        yield FLAGGED_PARQUET, writers.write_parquet(flagged, path)
 
 
 def _write_status(spark: SparkSession, output_base: str, **status: object) -> None:

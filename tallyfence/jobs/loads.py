@@ -45,7 +45,7 @@ def load_legacy(
 def quarantine(parsed: ParsedLines, output_base: str, name: str) -> None:
     """Store the rejected lines with their file name and line number, and warn if there are any."""
     path = files.child(output_base, QUARANTINE_FOLDER, name)
-    if rejected := _publish(parsed.rejected(), path).count():
+    if rejected := write_parquet(parsed.rejected(), path):
         log.warning("%d lines of %s were rejected; they are in %s", rejected, name, path)
 
 

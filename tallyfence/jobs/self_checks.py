@@ -31,8 +31,8 @@ def measure(
         _check("negative_rows", F.count_if(F.col("negative_flag") == 1), ge, 0),
         _check("year_month_length", F.min(F.length("year_month")), eq, len("yyyyMM")),
         _column_check("customer_columns", analysis.flagged, schemas.CUSTOMER_DETAILS.names),
-        _check("monthly_rows", F.lit(analysis.num_monthly_rows), ge, 1),
-        _column_check("stats_columns", analysis.region_stats, ["region", *schemas.QUARTILES.names]),
+        _check("monthly_rows", F.lit(analysis.monthly.num_rows), ge, 1),
+        _column_check("stats_columns", analysis.region_stats.table, ["region", "q1", "q3", "iqr"]),
         _check("flagged_rows", F.count("outlier_flag"), eq, input_rows),
         _check("invalid_flags", F.count_if(~has_valid_flag), eq, 0),
         _check("monthly_total", F.lit(analysis.num_transactions), eq, input_rows),

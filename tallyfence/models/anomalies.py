@@ -56,10 +56,11 @@ def score_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         "avg_amt",
         "refund_share",
         F.round(distance, 6).alias("anomaly_score"),
-        F.greatest(*map(_reason, traits))["label"].alias("main_reason"),
+        F.array(*z_scores).alias("z_scores"),
     )
     order = [F.desc("anomaly_score"), F.col("customer_id")]
-    return with_running_total(scored, order, F.lit(1), "anomaly_rank")
+    ranked = with_running_total(scored, order, F.lit(1), "anomaly_rank")
+    return ranked.withColumn("main_reason", _main_reason(list(traits))).drop("z_scores")
 
 
 def _traits() -> dict[str, Column]:
@@ -109,7 +110,12 @@ def _whitening(rows: DataFrame, columns: list[str]) -> tuple[list[float], list[l
     return spreads.tolist(), np.linalg.inv(np.linalg.cholesky(correlation)).tolist()
 
 
-def _reason(trait: str) -> Column:
-    z_score = F.col(f"{trait}_z")
-    label = F.when(z_score < 0, f"low {trait}").otherwise(f"high {trait}")
-    return F.struct(F.abs(z_score).alias("size"), label.alias("label"))
+def _main_reason(traits: list[str]) -> Column:
+    least, greatest = F.array_min("z_scores"), F.array_max("z_scores")
+
+    def trait_with(z_score: Column) -> Column:
+        return F.lit(traits)[F.array_position("z_scores", z_score) - 1]
+
+    return F.when(-least > greatest, F.concat(F.lit("low "), trait_with(least))).otherwise(
+        F.concat(F.lit("high "), trait_with(greatest))
+    )

@@ -49,7 +49,7 @@ class OutlierRule:
         self, rows: DataFrame, stats: Snapshot, keys: Sequence[str], value: str = "amount"
     ) -> DataFrame:
         """Add ``q1``, ``q3``, ``iqr`` and ``outlier_flag`` to each row, from fitted quartiles."""
-        fitted = stats._replace(table=stats.table.select(*keys, "q1", "q3", "iqr"))
+        fitted = stats.derive(stats.table.select(*keys, "q1", "q3", "iqr"))
         joined = attach(rows.withColumn(value, finite(F.col(value))), fitted, keys)
         return joined.withColumn("outlier_flag", self.fences.flag(F.col(value)))
 

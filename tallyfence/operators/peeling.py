@@ -12,7 +12,8 @@ from tallyfence.functions.ranks import DISCRETE
 from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import with_running_total
 from tallyfence.operators.quantiles import named_quartiles
-from tallyfence.sources.scratch import Snapshot, snapshot, store
+from tallyfence.operators.selection import COUNT
+from tallyfence.sources.scratch import snapshot, store
 
 
 def peel_outliers(
@@ -23,51 +24,48 @@ def peel_outliers(
     The rows are read once, and their distinct values are ranked once. Peeling only takes values
     from the two ends, so what remains of a group is a span of ranks, and nothing is sorted again.
     """
-    values = rows.select(*keys, finite(F.col(value)).alias("_value")).dropna(subset=["_value"])
-    tallies = values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight"))
-    order = [F.col(column) for column in (*keys, "_value")]
-    running = with_running_total(tallies, order, F.col("_weight"), "_before")
-    ranked = store(running.withColumn("_before", F.col("_before") - F.col("_weight")))
+    ranked = _ranked_values(rows, keys, value)
+    whole = [F.min("_before").alias("_start"), F.sum("_weight").alias(COUNT)]
+    spans = snapshot(ranked.groupBy(*keys).agg(*whole))
+
+    number, weight = F.col("_value"), F.col("_weight")
+    first, last = F.expr("_before - _start + 1"), F.expr("_before - _start + _weight")
+    quartiles = [
+        F.max(F.when(quartile.ranks(COUNT)[0].between(first, last), number)).alias(name)
+        for name, quartile in named_quartiles(DISCRETE).items()
+    ]
+    counts = [
+        F.sum(F.when(beyond(number), weight).otherwise(0)).alias(name)
+        for name, beyond in (("num_high", fences.is_high), ("num_low", fences.is_low))
+    ]
+    remains, removes = first.between(1, F.col(COUNT)), F.expr("num_high + num_low > 0")
+    span = [*keys, "_start", COUNT]
 
-    spans = snapshot(
-        ranked.groupBy(*keys).agg(
-            F.min("_before").alias("_start"), F.sum("_weight").alias("num_amounts")
-        )
-    )
     layers = []
     while True:
-        layer = _peel_once(ranked, spans, keys, fences)
+        stats = spans.derive(attach(ranked, spans, keys, "inner").groupBy(*span).agg(*quartiles))
+        remaining = attach(ranked, stats, keys, "inner").where(remains)
+        counted = remaining.groupBy(*span, "q1", "q3").agg(*counts)
+        layer = snapshot(counted, unfinished=F.count_if(removes))
         layers.append(layer.table.withColumn("round_no", F.lit(len(layers) + 1)))
         if not layer.metrics["unfinished"]:
             break
-        remaining = layer.table.where(_removed() > 0).select(
-            *keys,
-            (F.col("_start") + F.col("num_low")).alias("_start"),
-            (F.col("num_amounts") - _removed()).alias("num_amounts"),
-        )
-        spans = layer._replace(table=remaining)
-    return reduce(DataFrame.unionByName, layers).select(
-        *keys, "round_no", "num_amounts", "q1", "q3", "num_high", "num_low"
-    )
+        spans = layer.derive(layer.table.where(removes).select(*keys, *_next_span()))
+    columns = [*keys, "round_no", COUNT, "q1", "q3", "num_high", "num_low"]
+    return reduce(DataFrame.unionByName, layers).select(*columns)
 
 
-def _peel_once(ranked: DataFrame, spans: Snapshot, keys: Sequence[str], fences: Fences) -> Snapshot:
-    """The quartiles of each span, and how many of its values lie beyond either fence."""
-    number, weight, size = F.col("_value"), F.col("_weight"), F.col("num_amounts")
-    before = F.col("_before") - F.col("_start")
-    picks = [
-        F.max(F.when((quartile.ranks(size)[0] - before).between(1, weight), number)).alias(name)
-        for name, quartile in named_quartiles(DISCRETE).items()
-    ]
-    span = [*keys, "_start", "num_amounts"]
-    stats = snapshot(attach(ranked, spans, keys, "inner").groupBy(*span).agg(*picks))
-    remaining = attach(ranked, stats, keys, "inner").where(before.between(0, size - 1))
-    counts = remaining.groupBy(*span, "q1", "q3").agg(
-        F.sum(F.when(fences.is_high(number), weight).otherwise(0)).alias("num_high"),
-        F.sum(F.when(fences.is_low(number), weight).otherwise(0)).alias("num_low"),
-    )
-    return snapshot(counts, unfinished=F.count_if(_removed() > 0))
+def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values, with their ``_weight`` and the weight of all ``_before``."""
+    values = rows.select(*keys, finite(F.col(value)).alias("_value")).dropna(subset=["_value"])
+    tallies = values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight"))
+    order = [F.col(column) for column in (*keys, "_value")]
+    running = with_running_total(tallies, order, F.col("_weight"), "_through")
+    return store(running.withColumn("_before", F.expr("_through - _weight")).drop("_through"))
 
 
-def _removed() -> Column:
-    return F.col("num_high") + F.col("num_low")
+def _next_span() -> list[Column]:
+    return [
+        F.expr("_start + num_low").alias("_start"),
+        F.expr(f"{COUNT} - num_high - num_low").alias(COUNT),
+    ]

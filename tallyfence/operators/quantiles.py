@@ -1,7 +1,6 @@
 """Quantiles per group: from a sketch in one pass, or exactly by any of three definitions."""
 
 from collections.abc import Mapping, Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfence.functions.cleaning import finite
 from tallyfence.functions.ranks import DISCRETE, EXACT_RULES, Quantile
 from tallyfence.operators.joins import attach
-from tallyfence.operators.selection import MAX_SORTED_ROWS, values_at_ranks
+from tallyfence.operators.selection import COUNT, MAX_SORTED_ROWS, values_at_ranks
 from tallyfence.sources.scratch import snapshot
 
 APPROX = "approx"
@@ -29,18 +28,12 @@ def exact_quantiles(
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """One row per group with ``num_amounts`` and a column per named quantile, in two passes."""
-
-    def all_ranks(size: Column) -> list[Column]:
-        return [rank for quantile in quantiles.values() for rank in quantile.ranks(size)]
-
-    size = F.col("num_amounts")
-    places = count()
-    columns = [
-        quantile.value(size, [F.col("picked")[next(places)] for _ in range(quantile.num_ranks)])
-        for quantile in quantiles.values()
-    ]
-    picked = values_at_ranks(rows, keys, value, all_ranks, max_sorted_rows)
-    return picked.withColumns(dict(zip(quantiles, columns))).drop("picked")
+    ranks, columns = {}, []
+    for name, quantile in quantiles.items():
+        own = {f"_{name}_{place}": rank for place, rank in enumerate(quantile.ranks(COUNT))}
+        columns.append(quantile.value(COUNT, [F.col(picked) for picked in own]).alias(name))
+        ranks |= own
+    return values_at_ranks(rows, keys, value, ranks, max_sorted_rows).select(*keys, COUNT, *columns)
 
 
 def quartiles(
@@ -59,7 +52,7 @@ def quartiles(
         number = finite(F.col(value))
         q1, q3 = approximate_quartiles(number, accuracy)
         stats = rows.groupBy(*keys).agg(
-            F.count(number).alias("num_amounts"), q1.alias("q1"), q3.alias("q3")
+            F.count(number).alias(COUNT), q1.alias("q1"), q3.alias("q3")
         )
     else:
         stats = exact_quantiles(rows, keys, value, named_quartiles(rule))
@@ -110,7 +103,7 @@ def with_own_quartiles(
 def _with_window_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
-    number, size = F.col("_value"), F.col("_count")
+    number = F.col("_value")
     ascending = Window.partitionBy(*keys).orderBy(number.asc_nulls_last())
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = rows.withColumn("_value", finite(F.col(value))).withColumns(
@@ -121,7 +114,7 @@ def _with_window_quantiles(
         return F.max(F.when(F.col("_rank") == rank, number)).over(group)
 
     columns = {
-        name: quantile.value(size, [value_at(rank) for rank in quantile.ranks(size)])
+        name: quantile.value("_count", [value_at(rank) for rank in quantile.ranks("_count")])
         for name, quantile in quantiles.items()
     }
     return ranked.withColumns(columns).drop("_value", "_rank", "_count")

@@ -86,9 +86,9 @@ def compare_transactions(
     suspects = snapshot(judged.where(verdict.isNotNull() | is_open), open=F.count_if(is_open))
     settled = suspects.table.where(~is_open)
     if suspects.metrics["open"]:
-        open_ids = suspects.table.where(is_open).drop(*_SET_VERDICTS.values())
-        their_rows = attach(rows, suspects._replace(table=open_ids), ["transaction_id"], "semi")
-        settled = settled.unionByName(open_ids.join(_set_differences(their_rows), "transaction_id"))
+        open_ids = snapshot(suspects.table.where(is_open).drop(*_SET_VERDICTS.values()))
+        differences = _set_differences(attach(rows, open_ids, ["transaction_id"], "semi"))
+        settled = settled.unionByName(open_ids.table.join(differences, "transaction_id"))
     return settled.select("transaction_id", verdict.alias("verdict"), *figures).dropna(
         subset=["verdict"]
     )

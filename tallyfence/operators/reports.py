@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfence.operators.joins import attach
+from tallyfence.sources.scratch import Snapshot
+
 
 def requests_for(spark: SparkSession, regions: Sequence[str]) -> DataFrame:
     """A table of requests, from region names."""
@@ -16,7 +19,7 @@ def requests_for(spark: SparkSession, regions: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("requested_region"))
 
 
-def flag_report(flag_totals: DataFrame, requests: DataFrame) -> DataFrame:
+def flag_report(flag_totals: Snapshot, requests: DataFrame) -> DataFrame:
     """Count and amounts per request and flag; one row with no flag if there are no transactions."""
     return (
         _covered(flag_totals, requests, "left")
@@ -31,12 +34,13 @@ def flag_report(flag_totals: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def monthly_report(monthly: DataFrame, requests: DataFrame) -> DataFrame:
+def monthly_report(monthly: Snapshot, requests: DataFrame) -> DataFrame:
     """The monthly totals of every spelling that a request covers."""
     covered = _covered(monthly, requests, "inner")
     return covered.select("requested_region", "region", "year_month", "total_amt")
 
 
-def _covered(summary: DataFrame, requests: DataFrame, how: str) -> DataFrame:
-    distinct = requests.select("requested_region").distinct()
-    return distinct.join(summary, F.upper("requested_region") == F.upper("region"), how)
+def _covered(summary: Snapshot, requests: DataFrame, how: str) -> DataFrame:
+    distinct = requests.groupBy("requested_region").agg(F.upper("requested_region").alias("upper"))
+    spellings = summary.derive(summary.table.withColumn("upper", F.upper("region")))
+    return attach(distinct, spellings, ["upper"], how)

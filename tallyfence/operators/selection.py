@@ -6,7 +6,9 @@ tells which cells hold the wanted ranks, and a second pass sorts only those. A c
 too full for one task is cut into finer cells, again and again, until it is not.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,62 +20,55 @@ from tallyfence.sources.scratch import snapshot, store
 # The most rows of one group that a single task is asked to sort.
 MAX_SORTED_ROWS = 100_000
 
-# No double has a logarithm below this, so a group never has more than 300,000 cells.
-_LEAST_LOGARITHM = -745
-_CELLS_PER_LOG_UNIT = 100
-_FINER_CELLS = 4096
+# The column with each group's number of values, from which the wanted ranks are worked out.
+COUNT = "num_amounts"
+
+# A cell number never falls as the value grows. No double's logarithm is below -745, so a group has
+# fewer than 300,000 of the first cells. Zero and null share cell 0.
+_FIRST_CELL = "coalesce(bigint(signum(_value)) * floor((ln(abs(_value)) + 745) * 100), 0)"
+_FINER_CELL = "coalesce(floor(try_divide(_value - _low, _high - _low) * 4096), 0)"
 
 
 def values_at_ranks(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    ranks: Callable[[Column], list[Column]],
+    ranks: Mapping[str, Column],
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
-    """One row per group with ``num_amounts`` and the array ``picked`` of the values at ``ranks``.
+    """One row per group with its ``num_amounts`` and the value at each named rank.
 
-    ``ranks`` turns a group's number of values into ranks from 1. Null, NaN and infinite values are
-    not counted, and a group without others picks nulls. No ``keys`` make the table one group.
+    Ranks count from 1 and are expressions over ``num_amounts``. Null, NaN and infinite values are
+    not counted, and a group without others gets nulls. No ``keys`` make the table one group.
     """
-    wanted_ranks = ranks(F.col("_count"))
-    is_wanted = F.array_contains(F.array(*map(_holds, wanted_ranks)), True) | (F.col("_count") == 0)
-    is_crowded = (F.col("_entries") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
-
-    candidates = rows.select(*keys, finite(F.col(value)).alias("_value")).withColumns(
-        {
-            "_weight": F.col("_value").isNotNull().cast("bigint"),
-            "_offset": F.lit(0).cast("bigint"),
-            "_cell": _log_cell(F.col("_value")),
-        }
-    )
-    cells = _ranked_cells(candidates, keys).withColumn(
-        "_count", F.sum("_weight").over(Window.partitionBy(*keys, "_offset"))
+    first, last = F.expr("_before + 1"), F.expr("_before + _weight")
+    holds = {name: rank.between(first, last) for name, rank in ranks.items()}
+    is_wanted = reduce(or_, holds.values(), F.col(COUNT) == 0)
+    num_crowded = F.expr(f"count_if(_entries > {max_sorted_rows} AND _low < _high)")
+
+    # Candidates lie in stretches of consecutive ranks, each known by the _offset at which it starts.
+    candidates = rows.select(*keys, finite(F.col(value)).alias("_value")).selectExpr(
+        "*", "bigint(_value IS NOT NULL) AS _weight", "0L AS _offset", f"{_FIRST_CELL} AS _cell"
     )
+    group_size = F.sum("_weight").over(Window.partitionBy(*keys, "_offset"))
+    cells = _ranked_cells(candidates, keys).withColumn(COUNT, group_size)
     while True:
-        wanted = snapshot(cells.where(is_wanted).drop("_weight"), crowded=F.count_if(is_crowded))
-        inside = attach(candidates.drop("_count"), wanted, [*keys, "_offset", "_cell"], "inner")
-        tallies = inside.groupBy(
-            *keys, "_count", F.col("_before").alias("_offset"), "_low", "_high", "_value"
-        ).agg(F.sum("_weight").alias("_weight"))
+        wanted = snapshot(cells.where(is_wanted).drop("_weight"), crowded=num_crowded)
+        inside = attach(candidates.drop(COUNT), wanted, [*keys, "_offset", "_cell"], "inner")
+        stretch = [*keys, COUNT, F.col("_before").alias("_offset"), "_low", "_high"]
+        tallies = inside.groupBy(*stretch, "_value").agg(F.sum("_weight").alias("_weight"))
         if not wanted.metrics["crowded"]:
             break
-        candidates = store(tallies.withColumn("_cell", _finer_cell()).drop("_low", "_high"))
-        cells = _ranked_cells(candidates, [*keys, "_count"])
-
-    picked = [F.max(F.when(_holds(rank), F.col("_value"))) for rank in wanted_ranks]
-    return (
-        _with_rank_before(tallies, keys, "_value")
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.max("_count"), F.lit(0)).alias("num_amounts"),
-            F.array(*picked).alias("picked"),
-        )
-    )
+        candidates = store(tallies.withColumn("_cell", F.expr(_FINER_CELL)).drop("_low", "_high"))
+        cells = _ranked_cells(candidates, [*keys, COUNT])
+
+    ranked = _with_rank_before(tallies.repartition(*keys) if keys else tallies, keys, "_value")
+    picks = [F.max(F.when(held, F.col("_value"))).alias(name) for name, held in holds.items()]
+    return ranked.groupBy(*keys).agg(F.coalesce(F.max(COUNT), F.lit(0)).alias(COUNT), *picks)
 
 
 def _ranked_cells(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The histogram of each stretch of candidates; a stretch is named by the rank before it."""
+    """The histogram of each stretch of candidates."""
     cells = candidates.groupBy(*keys, "_offset", "_cell").agg(
         F.sum("_weight").alias("_weight"),
         F.count("_value").alias("_entries"),
@@ -84,21 +79,7 @@ def _ranked_cells(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_rank_before(weighted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``_before``, the number of the group's values that precede each row."""
     stretch = Window.partitionBy(*keys, "_offset").orderBy(order)
     running = F.sum("_weight").over(stretch.rowsBetween(Window.unboundedPreceding, 0))
-    return weighted.withColumn("_before", F.col("_offset") + running - F.col("_weight"))
-
-
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("_before")).between(1, F.col("_weight"))
-
-
-def _log_cell(value: Column) -> Column:
-    """A cell number that never falls as the value grows; zero and null share cell 0."""
-    distance = F.floor((F.log(F.abs(value)) - _LEAST_LOGARITHM) * _CELLS_PER_LOG_UNIT)
-    return F.coalesce(F.signum(value).cast("bigint") * distance, F.lit(0))
-
-
-def _finer_cell() -> Column:
-    position = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
-    return F.coalesce(F.floor(position * _FINER_CELLS), F.lit(0))
+    return weighted.withColumn("_before", running + F.expr("_offset - _weight"))

@@ -84,7 +84,7 @@ def accuracy_audit(
 
     def variant(accuracy: int, quartile: int) -> Column:
         estimate = F.col(f"q{quartile}_at_{accuracy}")
-        (target,) = Quantile(quartile / 4).ranks(F.count("*"))
+        target = F.any_value(Quantile(quartile / 4).ranks("num_amounts")[0])
         first_rank = F.count_if(F.col("amount") < estimate) + 1
         last_rank = F.count_if(F.col("amount") <= estimate)
         return F.struct(

@@ -6,10 +6,10 @@ from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.jobs import batch
 from tallyfence.operators.outliers import OutlierRule, flag_outliers
-from tallyfence.operators.transactions import enrich
+from tallyfence.operators.transactions import clean, enrich
 from tallyfence.plans import sql
 from tallyfence.plans.ledger import clean_transactions, enrich_transactions, monthly_region
-from tallyfence.plans.tables import REGION, load, output_folder
+from tallyfence.plans.tables import REGION, load, load_spread, output_folder
 from tallyfence.sources import files, readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
 
@@ -19,7 +19,8 @@ def export_csv_round_trip(
 ) -> DataFrame:
     """Export the enriched transactions as CSV, with their types and awkward text intact."""
     path = files.child(output_folder(spark, output_base), "tx_enriched.csv")
-    writers.write_csv(enrich_transactions(spark, data_dir), path)
+    cleaned = clean(load_spread(spark, data_dir, "txns"))
+    writers.write_csv(enrich(cleaned, load(spark, data_dir, "customers")), path)
     return readers.read_csv_export(spark, path, schemas.ENRICHED)
 
 
@@ -35,7 +36,7 @@ def export_json_lines(
 ) -> DataFrame:
     """Export the cleaned transactions as JSON lines, which tell empty text from missing values."""
     path = files.child(output_folder(spark, output_base), "tx_clean.json")
-    writers.write_json_lines(clean_transactions(spark, data_dir), path)
+    writers.write_json_lines(clean(load_spread(spark, data_dir, "txns")), path)
     return readers.read_json_lines(spark, path, schemas.CLEANED)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfence import schemas
 from tallyfence.jobs import loads
 from tallyfence.plans import sql
-from tallyfence.plans.tables import ledger_and_customers, load, output_folder, table_path
+from tallyfence.plans.tables import load, load_spread, output_folder, table_path
 from tallyfence.sources import csv_lines, synthetic
 
 
@@ -13,7 +13,7 @@ def load_transactions_csv(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:
     """Load raw transaction lines into typed rows; a bad field or line does not stop the job."""
-    lines = load(spark, data_dir, "txn_csv_lines")
+    lines = load_spread(spark, data_dir, "txn_csv_lines")
     return loads.load_transactions(lines, output_folder(spark, output_base))
 
 
@@ -37,7 +37,7 @@ LOAD_CUSTOMERS_CSV_SQL = f"""
 
 def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line and unparsable field of the transaction files, for the sender to mend."""
-    lines = load(spark, data_dir, "txn_csv_lines")
+    lines = load_spread(spark, data_dir, "txn_csv_lines")
     return csv_lines.ParsedLines(lines, schemas.TRANSACTIONS).faults()
 
 
@@ -57,7 +57,7 @@ CSV_FAULT_REPORT_SQL = f"""
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in every transaction file, which shows the files that stray."""
-    lines = load(spark, data_dir, "txn_csv_lines")
+    lines = load_spread(spark, data_dir, "txn_csv_lines")
     return csv_lines.infer_types(lines, len(schemas.TRANSACTIONS))
 
 
@@ -97,5 +97,5 @@ def gen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable demonstration ledger, as large as the real one."""
-    ledger, customers = ledger_and_customers(spark, data_dir)
-    return synthetic.make_transactions(spark, ledger.count(), customers.count())
+    counts = [load(spark, data_dir, name).count() for name in ("txns", "customers")]
+    return synthetic.make_transactions(spark, *counts)

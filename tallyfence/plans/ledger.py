@@ -81,7 +81,7 @@ def region_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and return the High, Low and Normal figures of each requested region."""
     ledger = regional_ledger(spark, data_dir, reused=True)
     totals = flag_totals(flag_outliers(ledger, REGION, rule=OutlierRule(DISCRETE)))
-    report = snapshot(reports.flag_report(totals, load(spark, data_dir, "report_regions"))).table
+    report = reports.flag_report(snapshot(totals), load(spark, data_dir, "report_regions"))
     reporting.log_flag_report(report)
     return report
 
@@ -98,7 +98,7 @@ REGION_REPORT_SUMMARY_SQL = f"""
 def region_report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and return each requested region's total amount month by month."""
     requests = load(spark, data_dir, "report_regions")
-    report = snapshot(reports.monthly_report(monthly_region(spark, data_dir), requests)).table
+    report = reports.monthly_report(snapshot(monthly_region(spark, data_dir)), requests)
     reporting.log_monthly_report(report)
     return report
 

@@ -39,7 +39,7 @@ def batch_run_csv(spark: SparkSession, data_dir: str, output_base: str | None =
     """Run the job on the lines of raw CSV files and return its monthly summary."""
     paths = [table_path(data_dir, name) for name in ("txn_csv_lines", "customer_csv_lines")]
     inputs = Inputs(*paths, raw_lines=True)
-    return batch.run(spark, inputs, output_folder(spark, output_base)).monthly
+    return batch.run(spark, inputs, output_folder(spark, output_base)).monthly.table
 
 
 BATCH_RUN_CSV_SQL = f"""
@@ -53,7 +53,7 @@ def batch_run_synthetic(
     """Try out a cluster on generated data as large as the real tables; returns the summary."""
     ledger, customers = ledger_and_customers(spark, data_dir)
     inputs = Inputs(demo_transactions=ledger.count(), demo_customers=customers.count())
-    return batch.run(spark, inputs, output_folder(spark, output_base)).monthly
+    return batch.run(spark, inputs, output_folder(spark, output_base)).monthly.table
 
 
 def run_self_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,11 +119,9 @@ def reflag_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose flag changes once appended ones have moved the quartiles."""
     ledger, customers = ledger_and_customers(spark, data_dir)
     appended = new_transactions(load(spark, data_dir, "txn_arrivals"), ledger)
-    stored, added = (
-        with_region(rows.select("transaction_id", "customer_id", "amount"), customers, reused=True)
-        for rows in (ledger, appended)
-    )
-    changed = changed_flags(stored, added, REGION, OutlierRule(DISCRETE))
+    columns = ["transaction_id", "customer_id", "amount"]
+    stored = with_region(ledger.select(*columns), customers, reused=True)
+    changed = changed_flags(stored, with_region(appended, customers), REGION, OutlierRule(DISCRETE))
     return changed.select("transaction_id", "region", "amount", "old_flag", "new_flag")
 
 

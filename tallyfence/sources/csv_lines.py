@@ -34,7 +34,7 @@ _PARSERS: dict[DataType, Callable[[Column], Column]] = {
     LongType(): parsing.parse_integer,
     DoubleType(): parsing.parse_amount,
     DateType(): parsing.parse_date,
-    StringType(): lambda text: text,
+    StringType(): parsing.parse_text,
 }
 
 
@@ -56,7 +56,7 @@ class ParsedLines:
     def __init__(self, lines: DataFrame, schema: StructType) -> None:
         self._schema = schema
         typed = [
-            _PARSERS[field.dataType](_field_text(place)).alias(field.name)
+            _PARSERS[field.dataType](F.col("fields")[place]).alias(field.name)
             for place, field in enumerate(schema)
         ]
         self.table = _split(lines, len(schema)).select("*", *typed)
@@ -76,16 +76,17 @@ class ParsedLines:
         """One row per malformed line and per unparsable field, with the offending text."""
 
         def fault(name: str, applies: Column, text: Column) -> Column:
-            bad_text = F.coalesce(text, F.lit("")).alias("bad_text")
-            return F.when(applies, F.struct(F.lit(name).alias("fault"), bad_text))
+            return F.when(applies, F.struct(F.lit(name).alias("fault"), text.alias("bad_text")))
 
         found = [fault(MALFORMED, F.col("fields").isNull(), F.col("line_text"))]
         for place, name in enumerate(self._schema.names):
             if name in FIELD_FAULTS:
-                expected = (_field_text(place) if place else F.col("fields")).isNotNull()
-                unparsed = expected & F.col(name).isNull()
-                found.append(fault(FIELD_FAULTS[name], unparsed, _field_text(place)))
-        return self.table.select(*PLACE, F.inline(F.array(*found))).dropna(subset=["fault"])
+                field = F.col("fields")[place]
+                is_expected = field != "" if place else field.isNotNull()
+                found.append(fault(FIELD_FAULTS[name], is_expected & F.col(name).isNull(), field))
+        faults = self.table.select(*PLACE, F.inline(F.array(*found))).dropna(subset=["fault"])
+        field_text = F.when(F.col("fault") != MALFORMED, parsing.parse_text(F.col("bad_text")))
+        return faults.withColumn("bad_text", F.coalesce(field_text, "bad_text"))
 
     def load_log(self) -> DataFrame:
         """Accepted and rejected transaction lines, and the accepted money, per file with data."""
@@ -108,9 +109,8 @@ def last_listing_per_customer(accepted: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame, width: int) -> DataFrame:
     """The narrowest type of each column of each file, over its lines of ``width`` valid fields."""
-    fields = _split(lines, width).select("file_name", F.posexplode("fields").alias("place", "raw"))
-    texts = fields.withColumn("text", parsing.unquote(F.col("raw")))
-    kinds = texts.withColumn("kind", _narrowest_type(F.col("text")))
+    fields = _split(lines, width).select("file_name", F.posexplode("fields").alias("place", "text"))
+    kinds = fields.withColumn("kind", _narrowest_type(F.col("text")))
     least, widest = F.min("kind"), F.max("kind")
     one_family = (widest < len(NUMBER_TYPES)) | (least >= len(NUMBER_TYPES))
     inferred = F.when(one_family, F.lit(list(INFERRED_TYPES))[widest]).otherwise("string")
@@ -127,17 +127,13 @@ def _split(lines: DataFrame, width: int) -> DataFrame:
     return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields")))
 
 
-def _field_text(place: int) -> Column:
-    return parsing.unquote(F.col("fields")[place])
-
-
 def _narrowest_type(text: Column) -> Column:
-    """The position in ``INFERRED_TYPES`` of the first type that holds the text; null for null."""
+    """The position in ``INFERRED_TYPES`` of the first type that holds the text; null if empty."""
     kind = INFERRED_TYPES.index
     fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
     integer = F.when(fits_int, kind("int")).otherwise(kind("bigint"))
     return (
-        F.when(text.isNull(), None)
+        F.when(text == "", None)
         .when(parsing.matches(text, parsing.INTEGER), integer)
         .when(parsing.matches(text, f"{parsing.DECIMAL}|NaN"), kind("double"))
         .when(parsing.parse_date(text).isNull(), kind("string"))

@@ -24,6 +24,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or lies below it, however the two are spelt."""
+    inner, outer = (
+        child(system.makeQualified(location).toString(), "")
+        for system, location in (_resolve(spark, path), _resolve(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     system, location = _resolve(spark, pattern)

@@ -1,4 +1,4 @@
-"""Read tables from paths or URIs, always into a declared schema."""
+"""Read inputs of either format, and read back the library's own exports, from paths or URIs."""
 
 from collections.abc import Mapping
 
@@ -31,28 +31,41 @@ def detect_format(spark: SparkSession, path: str) -> str:
     return PARQUET if files.first_bytes(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC else CSV
 
 
-def read_table(
+def read_any(
     spark: SparkSession,
     path: str,
-    schema: StructType,
     *,
-    columns: Mapping[str, str] | None = None,
     file_format: str | None = None,
+    infer_types: bool = True,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Read Parquet, or CSV with headers, into ``schema``; a value that does not fit becomes null.
+    """Read Parquet, or CSV with headers, with whatever columns it has.
 
-    Columns are found as by :func:`select_columns`. Pass ``line_breaks=False`` if no CSV field holds
-    one, so that a large file can be split among tasks.
+    Inferring CSV types costs an extra pass; without it, all columns are text. Pass
+    ``line_breaks=False`` if no CSV field holds one, so that a large file can be split among tasks.
     """
     file_format = file_format or detect_format(spark, path)
     if file_format == PARQUET:
-        raw = spark.read.parquet(path)
-    elif file_format == CSV:
-        reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
-        raw = reader.csv(path)
-    else:
-        raise ValueError(f"Unknown format {file_format!r}; choose {PARQUET} or {CSV}")
+        return spark.read.parquet(path)
+    if file_format == CSV:
+        reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+        return reader.csv(path, inferSchema=infer_types, multiLine=line_breaks)
+    raise ValueError(f"Unknown format {file_format!r}; choose {PARQUET} or {CSV}")
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    columns: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Read a path of either format into ``schema``; a value that does not fit becomes null.
+
+    ``columns`` is as for :func:`select_columns`, and ``line_breaks`` as for :func:`read_any`.
+    """
+    raw = read_any(spark, path, infer_types=False, line_breaks=line_breaks)
     named = select_columns(raw, schema.names, columns)
     return named.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
 

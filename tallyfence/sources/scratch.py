@@ -13,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
 
+# A summary up to this size is read as one partition, which Spark groups and sorts without shuffles.
+_MAX_UNSHUFFLED_BYTES = 1024 * 1024
+
 
 class Snapshot(NamedTuple):
     """A checkpointed table, with what was measured while it was written."""
@@ -22,6 +25,10 @@ class Snapshot(NamedTuple):
     num_bytes: int
     metrics: dict[str, Any]
 
+    def derive(self, table: DataFrame) -> "Snapshot":
+        """A table made from this one without adding rows, so that the measured size still holds."""
+        return self._replace(table=table)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
@@ -65,7 +72,10 @@ def snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     kept = table.observe(observation, *named).checkpoint()
     measured = dict(observation.get)
-    return Snapshot(kept, measured.pop("num_rows"), measured.pop("num_bytes") or 0, measured)
+    num_rows, num_bytes = measured.pop("num_rows"), measured.pop("num_bytes") or 0
+    if num_bytes <= _MAX_UNSHUFFLED_BYTES:
+        kept = kept.coalesce(1)
+    return Snapshot(kept, num_rows, num_bytes, measured)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -1,8 +1,11 @@
-"""Write tables as CSV, JSON lines or Parquet. Every writer replaces its whole target folder."""
+"""Write tables as CSV, JSON lines or Parquet.
+
+Every writer replaces its whole target folder and returns the number of rows that it wrote.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import empty_to_null
@@ -24,10 +27,12 @@ MAX_ROWS_PER_CSV_FILE = 2_000_000
 MAX_FOLDER_TEXT_BYTES = 80
 LONG_REGION = "long_region"
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_csv(
     rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False
-) -> None:
+) -> int:
     """Write CSV files with headers that, taken in name order, hold the rows in ``order``.
 
     A ``single_file`` is written by one task, which suits summaries but not ledgers.
@@ -37,25 +42,21 @@ def write_csv(
         rows = rows.sortWithinPartitions(*order) if order else rows
     elif order:
         rows = sort_evenly(rows, order)
-    (
-        rows.withColumnsRenamed(CSV_HEADERS)
-        .write.options(**CSV_DIALECT, lineSep="\n")
-        .option("maxRecordsPerFile", 0 if single_file else MAX_ROWS_PER_CSV_FILE)
-        .csv(path, mode="overwrite")
-    )
+    options = {"lineSep": "\n", "maxRecordsPerFile": 0 if single_file else MAX_ROWS_PER_CSV_FILE}
+    return _save(rows.withColumnsRenamed(CSV_HEADERS), path, "csv", **CSV_DIALECT, **options)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
+def write_json_lines(rows: DataFrame, path: str) -> int:
     """Write one JSON object per line, with explicit nulls."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return _save(rows, path, "json", ignoreNullFields=False)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str) -> int:
     """Write Parquet files."""
-    rows.write.parquet(path, mode="overwrite")
+    return _save(rows, path, "parquet")
 
 
-def write_by_region(rows: DataFrame, path: str) -> None:
+def write_by_region(rows: DataFrame, path: str) -> int:
     """Write Parquet with one folder per exact region text.
 
     Rebalancing gives a small region one file and spreads a huge one over many tasks. A region too
@@ -63,10 +64,17 @@ def write_by_region(rows: DataFrame, path: str) -> None:
     """
     region, folder = F.col("region"), region_folder(F.col("region"))
     filed = rows.withColumns({LONG_REGION: F.when(folder != region, region), "region": folder})
-    filed.hint("rebalance", "region").write.parquet(path, mode="overwrite", partitionBy="region")
+    return _save(filed.hint("rebalance", "region"), path, "parquet", partitionBy="region")
 
 
 def region_folder(region: Column) -> Column:
     """The partition value under which a region is filed."""
-    too_long = F.octet_length(region) > MAX_FOLDER_TEXT_BYTES
-    return F.when(too_long, F.sha2(region, 384)).otherwise(empty_to_null(region))
+    unfit = (F.octet_length(region) > MAX_FOLDER_TEXT_BYTES) | (region == _NULL_FOLDER)
+    return F.when(unfit, F.sha2(region, 384)).otherwise(empty_to_null(region))
+
+
+def _save(rows: DataFrame, path: str, file_format: str, **options: str | int) -> int:
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("num_rows"))
+    counted.write.save(path, file_format, "overwrite", **options)
+    return written.get["num_rows"]

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence import schemas
-from tallyfence.functions.cleaning import finite
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.operators.outliers import OutlierRule, only_outliers
 from tallyfence.operators.quantiles import APPROX, quartiles
 from tallyfence.operators.summaries import monthly_summary
-from tallyfence.operators.transactions import clean, enrich, with_region
+from tallyfence.operators.transactions import clean, enrich, with_finite_amounts, with_region
 from tallyfence.sources.commits import CommitFolder
 from tallyfence.sources.scratch import snapshot
 from tallyfence.streaming.runtime import Destination, Feed, session_settings
@@ -50,13 +49,18 @@ def enrich_arrivals(feed: Feed, customers: DataFrame, destination: Destination)
 def drop_resends(feed: Feed, destination: Destination) -> StreamingQuery:
     """Append each version of a transaction once, however late it is sent again.
 
-    The versions seen so far grow without bound, so they are kept in RocksDB and not on the heap.
+    This is an aggregation because, unlike ``dropDuplicates``, it merges copies before the shuffle,
+    so a flood of one row cannot overload a task. A version is new while it has been seen in one
+    batch only. The versions grow without bound, so they are kept in RocksDB and not on the heap.
     """
-    # State keys are compared as bytes, and adding zero turns -0.0 into 0.0.
-    amount = finite(F.col("amount")) + 0.0
-    versions = feed.stream().withColumn("amount", amount).select(*schemas.TRANSACTIONS.names)
+    stamped = with_finite_amounts(feed.stream()).withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*schemas.TRANSACTIONS.names).agg(
+        F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
+    )
+    new = seen.where(F.col("first_seen") == F.col("last_seen")).select(*schemas.TRANSACTIONS.names)
+    writer = destination.writer(new).outputMode("update").foreachBatch(destination.append_batch)
     with session_settings(feed.spark, _STATE_ON_DISK):
-        return destination.append_rows(versions.dropDuplicates())
+        return writer.start()
 
 
 def summarise_months(feed: Feed, customers: DataFrame, destination: Destination) -> StreamingQuery:

@@ -6,10 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence import schemas
-from tallyfence.sources import files
 from tallyfence.sources.csv_lines import ParsedLines
-from tallyfence.sources.readers import empty_table, read_parquet
-from tallyfence.sources.writers import write_parquet
 from tallyfence.streaming.runtime import Destination, Feed
 
 ACCEPTED_FOLDER, QUARANTINE_FOLDER, LOG_FOLDER = "transactions", "quarantine", "load_log"
@@ -37,7 +34,7 @@ def ingest_lines(feed: Feed, destination: Destination) -> StreamingQuery:
         parsed.table.persist()
         try:
             for name, rows in outputs.items():
-                write_parquet(rows, files.child(destination.folder(name), f"batch_id={batch_id}"))
+                destination.append_batch(rows, batch_id, name)
         finally:
             parsed.table.unpersist()
 
@@ -46,11 +43,8 @@ def ingest_lines(feed: Feed, destination: Destination) -> StreamingQuery:
 
 def read_load_log(destination: Destination) -> DataFrame:
     """Accepted and rejected lines and accepted money per file, over all batches so far."""
-    spark, path = destination.spark, destination.folder(LOG_FOLDER)
-    if not files.exists(spark, path):
-        return empty_table(spark, LOAD_LOG)
     return (
-        read_parquet(spark, path, LOAD_LOG)
+        destination.read_rows(LOAD_LOG, LOG_FOLDER)
         .groupBy("file_name")
         .agg(
             F.coalesce(F.sum("num_accepted"), F.lit(0)).alias("num_accepted"),

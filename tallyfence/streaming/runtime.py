@@ -1,4 +1,4 @@
-"""What all streams share: the file source, the triggers and two sinks that survive a restart."""
+"""What all streams share: the file source, the triggers and sinks that survive a restart."""
 
 from collections import deque
 from collections.abc import Iterator, Mapping
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from tallyfence.sources import files
 from tallyfence.sources.commits import CommitFolder
-from tallyfence.sources.readers import read_parquet
+from tallyfence.sources.readers import empty_table, read_parquet
+from tallyfence.sources.writers import write_parquet
 
 _SUMMARY_VERSIONS_KEPT = 10
 
@@ -67,9 +68,15 @@ class Destination:
         """Append each row to a Parquet folder exactly once."""
         return self.writer(rows).start(self.folder("rows"), "parquet")
 
-    def read_rows(self, schema: StructType) -> DataFrame:
-        """What :meth:`append_rows` has committed."""
-        return read_parquet(self.spark, self.folder("rows"), schema)
+    def append_batch(self, rows: DataFrame, batch_id: int, name: str = "rows") -> None:
+        """Write one batch's rows as a partition of their own, which a replay writes again."""
+        write_parquet(rows, files.child(self.folder(name), f"batch_id={batch_id}"))
+
+    def read_rows(self, schema: StructType, name: str = "rows") -> DataFrame:
+        """The rows that have been appended so far."""
+        if not files.exists(self.spark, self.folder(name)):
+            return empty_table(self.spark, schema)
+        return read_parquet(self.spark, self.folder(name), schema)
 
     def keep_summary(self, summary: DataFrame) -> StreamingQuery:
         """Publish a whole new version of a streaming aggregate after each batch.

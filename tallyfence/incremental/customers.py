@@ -8,8 +8,8 @@ from tallyfence.functions.cleaning import or_unknown
 from tallyfence.operators.joins import attach, fits_broadcast
 from tallyfence.operators.ordering import last_per_key
 from tallyfence.operators.quality import count_repeated_keys
-from tallyfence.sources.commits import CommitFolder
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.commits import CommitFolder
+from tallyfence.storage.scratch import snapshot
 
 KEY = "customer_id"
 UPDATE_ORDER = ("received_at", "update_id")

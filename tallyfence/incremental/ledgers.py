@@ -9,7 +9,7 @@ from tallyfence.incremental.deliveries import narrow_to_delivery
 from tallyfence.operators.joins import lookup
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
-from tallyfence.sources.commits import Commit, CommitFolder
+from tallyfence.storage.commits import Commit, CommitFolder
 
 KEY = "transaction_id"
 ARRIVAL_ORDER = ("received_at", "arrival_id")

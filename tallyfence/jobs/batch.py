@@ -17,8 +17,9 @@ from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_summary
 from tallyfence.operators.transactions import clean, enrich
-from tallyfence.sources import files, readers, writers
-from tallyfence.sources.scratch import Snapshot, snapshot
+from tallyfence.sources import readers, writers
+from tallyfence.storage import files
+from tallyfence.storage.scratch import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from tallyfence import schemas
 from tallyfence.jobs.loads import quarantine
 from tallyfence.operators.quality import count_repeated_keys
 from tallyfence.sources import csv_lines, readers, synthetic
-from tallyfence.sources.scratch import store
+from tallyfence.storage.scratch import store
 
 log = logging.getLogger(__name__)
 

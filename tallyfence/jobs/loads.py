@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyfence import schemas
-from tallyfence.sources import files
 from tallyfence.sources.csv_lines import ParsedLines, last_listing_per_customer
 from tallyfence.sources.legacy import LEGACY_COLUMNS, from_legacy
-from tallyfence.sources.readers import read_parquet
 from tallyfence.sources.writers import write_parquet
+from tallyfence.storage import files
+from tallyfence.storage.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from tallyfence.operators import reconcile
 from tallyfence.operators.outliers import OutlierRule, flag_outliers
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 log = logging.getLogger(__name__)
 

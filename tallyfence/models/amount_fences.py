@@ -15,7 +15,7 @@ from tallyfence.operators.joins import lookup
 from tallyfence.operators.quantiles import QUARTILE_SHARES, quartiles
 from tallyfence.operators.transactions import with_finite_amounts, with_region
 from tallyfence.schemas import schema_of
-from tallyfence.sources.commits import CommitFolder
+from tallyfence.storage.commits import CommitFolder
 
 # A payment method's or a customer's own mean counts half once it has this many amounts.
 PRIOR_ROWS = 10.0

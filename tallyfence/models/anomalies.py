@@ -16,7 +16,7 @@ from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import with_running_total
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.schemas import PAYMENT_METHODS, REFUNDED, UNKNOWN
-from tallyfence.sources.scratch import snapshot, store
+from tallyfence.storage.scratch import snapshot, store
 
 # A customer's traits count half at this many transactions, and a region's at this many customers.
 PRIOR_ROWS = 10.0

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence.operators.joins import lookup
 from tallyfence.schemas import schema_of
-from tallyfence.sources.commits import Commit, CommitFolder
+from tallyfence.storage.commits import Commit, CommitFolder
 
 _CUSTOMERS = schema_of(customer_id=LongType(), residual_sum=DoubleType(), evidence=DoubleType())
 _REGIONS = schema_of(region=StringType(), region_effect=DoubleType())

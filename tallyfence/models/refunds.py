@@ -14,7 +14,7 @@ from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
 from tallyfence.operators.transactions import with_region
 from tallyfence.schemas import COMPLETED, REFUNDED, UNKNOWN, VALID_STATUSES, schema_of
-from tallyfence.sources.commits import CommitFolder
+from tallyfence.storage.commits import CommitFolder
 
 # A band's or a cell's own rate counts half once it has this many rows.
 PRIOR_ROWS = 20.0

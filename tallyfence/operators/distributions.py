@@ -15,7 +15,7 @@ from tallyfence.operators.quantiles import (
     named_quartiles,
     with_iqr,
 )
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 PROFILE_PERCENTILES = (1, 5, 50, 95, 99)
 

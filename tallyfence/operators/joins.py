@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfence.sources.scratch import Snapshot, snapshot, store
+from tallyfence.storage.scratch import Snapshot, snapshot, store
 
 MAX_SNAPSHOT_BROADCAST_BYTES = 16 * 1024 * 1024
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfence.sources.scratch import store
+from tallyfence.storage.scratch import store
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

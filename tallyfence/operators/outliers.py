@@ -18,7 +18,7 @@ from tallyfence.operators.quantiles import (
     with_own_quartiles,
 )
 from tallyfence.schemas import HIGH, LOW, NORMAL, OUTLIER_FLAGS
-from tallyfence.sources.scratch import Snapshot, snapshot, store
+from tallyfence.storage.scratch import Snapshot, snapshot, store
 
 
 @dataclass(frozen=True)

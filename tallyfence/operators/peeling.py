@@ -13,7 +13,7 @@ from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import with_running_total
 from tallyfence.operators.quantiles import named_quartiles
 from tallyfence.operators.selection import COUNT
-from tallyfence.sources.scratch import snapshot, store
+from tallyfence.storage.scratch import snapshot, store
 
 
 def peel_outliers(

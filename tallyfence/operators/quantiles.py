@@ -9,7 +9,7 @@ from tallyfence.functions.cleaning import finite
 from tallyfence.functions.ranks import DISCRETE, EXACT_RULES, Quantile
 from tallyfence.operators.joins import attach
 from tallyfence.operators.selection import COUNT, MAX_SORTED_ROWS, values_at_ranks
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 APPROX = "approx"
 QUARTILE_RULES = (APPROX, *EXACT_RULES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfence.operators.joins import attach
 from tallyfence.operators.summaries import MONTHLY_KEYS
 from tallyfence.schemas import OUTLIER_FLAGS
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 SIDES = ("current", "legacy")
 MATCH = "match"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfence.operators.joins import attach
-from tallyfence.sources.scratch import Snapshot
+from tallyfence.storage.scratch import Snapshot
 
 
 def requests_for(spark: SparkSession, regions: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import finite
 from tallyfence.operators.joins import attach
-from tallyfence.sources.scratch import snapshot, store
+from tallyfence.storage.scratch import snapshot, store
 
 # The most rows of one group that a single task is asked to sort.
 MAX_SORTED_ROWS = 100_000

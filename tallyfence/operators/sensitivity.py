@@ -13,7 +13,7 @@ from tallyfence.functions.fences import INTERPOLATION_TOLERANCE, Fences
 from tallyfence.functions.ranks import DEF5, DISCRETE, EXACT_RULES, Quantile
 from tallyfence.operators.joins import attach, join_summaries
 from tallyfence.operators.quantiles import approximate_quartiles, exact_quantiles, named_quartiles
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 SWEEP_FACTORS = (1.0, 1.5, 2.0, 3.0, 5.0)
 

@@ -10,8 +10,9 @@ from tallyfence.operators.transactions import clean, enrich
 from tallyfence.plans import sql
 from tallyfence.plans.ledger import clean_transactions, enrich_transactions, monthly_region
 from tallyfence.plans.tables import REGION, load, load_spread, output_folder
-from tallyfence.sources import files, readers, writers
+from tallyfence.sources import readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
+from tallyfence.storage import files
 
 
 def export_csv_round_trip(

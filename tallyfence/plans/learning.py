@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfence.models import amount_fences, anomalies, refunds
 from tallyfence.plans.tables import ledger_and_customers, load, output_folder
-from tallyfence.sources import files
+from tallyfence.storage import files
 
 
 def learned_amount_fences(

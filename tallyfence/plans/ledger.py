@@ -8,7 +8,7 @@ from tallyfence.operators import reports, summaries, transactions
 from tallyfence.operators.outliers import OutlierRule, flag_outliers, flag_totals
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, load, regional_ledger
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.scratch import snapshot
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

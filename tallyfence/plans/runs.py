@@ -10,8 +10,8 @@ from tallyfence.jobs.inputs import Inputs
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.plans import sql
 from tallyfence.plans.tables import ledger_and_customers, output_folder, table_path
-from tallyfence.sources import files
-from tallyfence.sources.readers import read_parquet
+from tallyfence.storage import files
+from tallyfence.storage.parquet import read_parquet
 
 
 def batch_run_parquet(

@@ -9,7 +9,7 @@ from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.plans import sql
 from tallyfence.plans.tables import SCHEMAS, ledger_and_customers, load, output_folder, table_path
-from tallyfence.sources import files
+from tallyfence.storage import files
 from tallyfence.streaming import arrivals, ingest
 from tallyfence.streaming.runtime import Destination, Feed
 

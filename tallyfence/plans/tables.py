@@ -6,8 +6,8 @@ from pyspark.sql.types import StringType
 from tallyfence import schemas
 from tallyfence.operators.joins import estimated_bytes
 from tallyfence.operators.transactions import clean, with_region
-from tallyfence.sources import files
-from tallyfence.sources.scratch import scratch_folder
+from tallyfence.storage import files
+from tallyfence.storage.scratch import scratch_folder
 
 SCHEMAS = {
     "txns": schemas.TRANSACTIONS,

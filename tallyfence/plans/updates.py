@@ -13,7 +13,7 @@ from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, ledger_and_customers, load, output_folder
-from tallyfence.sources import files
+from tallyfence.storage import files
 
 NUM_DELIVERIES = 3
 

@@ -1 +1 @@
-"""Readers, writers, generated data, and scratch tables in the shared checkpoint folder."""
+"""Inputs and outputs: CSV, JSON lines, Parquet, legacy extracts and generated tables."""

@@ -8,9 +8,10 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyfence.operators.joins import attach
 from tallyfence.schemas import CSV_HEADERS, schema_of
-from tallyfence.sources import files
-from tallyfence.sources.scratch import snapshot, store
 from tallyfence.sources.writers import CSV_DIALECT, LONG_REGION, region_folder
+from tallyfence.storage import files
+from tallyfence.storage.parquet import read_parquet
+from tallyfence.storage.scratch import snapshot, store
 
 PARQUET, CSV = "parquet", "csv"
 
@@ -104,17 +105,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet of a known schema, which also works for a folder without data files."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, to stand in for an output that has not been written yet."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
-
-
 def read_by_region(
     spark: SparkSession, path: str, schema: StructType, region: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfence.sources import files
-from tallyfence.sources.readers import empty_table, read_parquet
+from tallyfence.storage import files
+from tallyfence.storage.parquet import empty_table, read_parquet
 
 _MARKER = "_COMMITTED"
 _VALUES = "values.json"

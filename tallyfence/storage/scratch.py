@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from tallyfence.sources import files
+from tallyfence.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -14,8 +14,8 @@ from tallyfence.operators.outliers import OutlierRule, only_outliers
 from tallyfence.operators.quantiles import APPROX, quartiles
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, enrich, with_finite_amounts, with_region
-from tallyfence.sources.commits import CommitFolder
-from tallyfence.sources.scratch import snapshot
+from tallyfence.storage.commits import CommitFolder
+from tallyfence.storage.scratch import snapshot
 from tallyfence.streaming.runtime import Destination, Feed, session_settings
 
 STREAM_ACCURACY = 1000

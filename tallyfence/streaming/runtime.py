@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyfence.sources import files
-from tallyfence.sources.commits import CommitFolder
-from tallyfence.sources.readers import empty_table, read_parquet
 from tallyfence.sources.writers import write_parquet
+from tallyfence.storage import files
+from tallyfence.storage.commits import CommitFolder
+from tallyfence.storage.parquet import empty_table, read_parquet
 
 _SUMMARY_VERSIONS_KEPT = 10
 

@@ -31,6 +31,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A second session, in which no lookup table counts as small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a DataFrame from tuples and a schema."""

@@ -1,11 +1,12 @@
 """Every named query against the SQL that stands beside it, run by DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyfence import plans
-from tests.support import assert_rows, database
+from tests.support import assert_rows, database, rows_of
 
 QUERIES = plans.catalog()
 STATEMENTS = {
@@ -14,18 +15,45 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+# The fixtures for the session and the tables of each setting.
+SETTINGS = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("shuffling_spark", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The columns and rows of all selected cases; tiny queries leave most cores idle otherwise."""
+
+    def run(name, session, data_dir):
+        result = QUERIES[name](session, data_dir)
+        return result.columns, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["setting"], case["name"]): pool.submit(
+            run, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    with database(data_dir) as connection:
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_query_equals_its_sql(request, results, setting, name):
+    columns, rows = results.pop((setting, name)).result()
+    with database(request.getfixturevalue(SETTINGS[setting][1])) as connection:
         expected = connection.sql(STATEMENTS[name])
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        assert columns == expected.columns
+        assert_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("setting", ["empty"])
+def test_query_without_sql_gives_no_rows_for_empty_tables(results, setting, name):
+    _, rows = results.pop((setting, name)).result()
+    assert rows == []

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyfence import plans
-from tallyfence.jobs import batch, self_checks
+from tallyfence.jobs import batch, self_checks, validation
 from tallyfence.jobs.batch import BatchOptions
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.operators.outliers import OutlierRule
@@ -41,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         self_checks.run(spark, _inputs(args), _options(args))
     else:
         batch.run(spark, _inputs(args), args.output_base, _options(args))
+        if args.compare_with:
+            validation.validate_outputs(spark, args.output_base, args.compare_with)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--query", choices=plans.catalog(), metavar="NAME", help="run one named query")
     add("--list-queries", action="store_true", help="list the named queries")
 
+    # Existing job definitions pass this switch; a session is created whenever none is active.
+    parser.add_argument("--create-session", action="store_true", help=argparse.SUPPRESS)
+
     add = parser.add_argument_group("inputs").add_argument
     add("--transactions-path", help="CSV or Parquet; demonstration data if left out")
     add("--customers-path", help="CSV or Parquet; demonstration data if left out")
@@ -119,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--result-path", help="a new Parquet folder for the result of --query; else it is shown")
     add("--single-file", action="store_true", help="write each small CSV output as one file")
     add("--write-parquet", action="store_true", help="also write the flagged rows as Parquet")
+    add("--compare-with", metavar="BASE", help="fail unless the outputs agree with those there")
     add("--unsorted", action="store_true", help="skip the costly sort of the flagged rows")
 
     add = parser.add_argument_group("logging").add_argument

@@ -28,7 +28,17 @@ def negative_flag(amount: Column) -> Column:
 
 def year_month(day: Column) -> Column:
     """The month of a date as ``yyyyMM``, without a detour through a time zone."""
-    return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
+    return month_text(month_number(day))
+
+
+def month_number(day: Column) -> Column:
+    """The month of a date as a number like 202401, which is cheaper to group by than its text."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def month_text(number: Column) -> Column:
+    """A :func:`month_number` as ``yyyyMM``."""
+    return F.lpad(number.cast("string"), 6, "0")
 
 
 def placeholder_name(customer_id: Column) -> Column:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions.cleaning import or_unknown
-from tallyfence.operators.joins import attach, fits_broadcast
+from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import last_per_key
-from tallyfence.operators.quality import count_repeated_keys
+from tallyfence.operators.quality import count_surplus_rows
+from tallyfence.operators.summaries import per_month
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.scratch import snapshot
+from tallyfence.storage.sizes import fits_broadcast
 
 KEY = "customer_id"
 UPDATE_ORDER = ("received_at", "update_id")
@@ -49,8 +51,8 @@ class CustomerTable:
     def _publish(self, customers: DataFrame) -> None:
         with self._commits.commit() as commit:
             written = commit.write("customers", customers.to(schemas.CUSTOMER_UPDATES))
-            if repeated := count_repeated_keys(written, KEY):
-                raise RepeatedCustomerError(f"{repeated} customer ids occur more than once")
+            if surplus := count_surplus_rows(written, KEY):
+                raise RepeatedCustomerError(f"{surplus} rows repeat the id of another customer")
 
 
 def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -79,8 +81,7 @@ def region_moves(cleaned: DataFrame, customers: DataFrame, updates: DataFrame) -
         or_unknown(F.col("region")).alias("new_region"),
     )
     movers = snapshot(regions.where(F.col("old_region") != F.col("new_region")))
-    return (
-        attach(cleaned.dropna(subset=[KEY]), movers, [KEY], "inner")
-        .groupBy("year_month", "old_region", "new_region")
-        .agg(F.count("*").alias("num_trans"), F.sum("amount").alias("total_amt"))
-    )
+    moved = attach(cleaned.dropna(subset=[KEY]), movers, [KEY], "inner")
+    figures = [F.count("*").alias("num_trans"), F.sum("amount").alias("total_amt")]
+    moves = per_month(moved, ["old_region", "new_region"], *figures)
+    return moves.select("year_month", "old_region", "new_region", "num_trans", "total_amt")

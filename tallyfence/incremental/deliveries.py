@@ -1,15 +1,17 @@
-"""Work off a backlog of received rows in several deliveries, and find what a delivery touches."""
+"""Work off a backlog of received rows in several deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfence.operators.joins import fits_broadcast
+from tallyfence.operators.quantiles import for_sketching
+
+_CUT_ACCURACY = 100
 
 
 def split_by_time(backlog: DataFrame, count: int, time: str = "received_at") -> list[DataFrame]:
     """Cut a backlog into ``count`` deliveries of similar size, earliest first.
 
-    Rows with the same time stay together, so no delivery holds a row that precedes an earlier one's.
+    Rows with the same time stay together, so no row precedes one of an earlier delivery.
     """
     if count < 1:
         raise ValueError(f"Cannot split a backlog into {count} deliveries")
@@ -17,21 +19,9 @@ def split_by_time(backlog: DataFrame, count: int, time: str = "received_at") ->
         return [backlog]
     shares = [number / count for number in range(1, count)]
     # The cuts travel as text, which Python's local time zone cannot shift.
-    cuts = backlog.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0]
+    times = F.percentile_approx(time, shares, _CUT_ACCURACY).cast("array<string>")
+    cuts = for_sketching(backlog).agg(times).first()[0]
     kind = backlog.schema[time].dataType
     passed = [(F.col(time) > F.lit(cut).cast(kind)).eqNullSafe(True) for cut in cuts or []]
     passed = [F.lit(True), *passed, *[F.lit(False)] * (count - len(passed))]
     return [backlog.where(started & ~ended) for started, ended in zip(passed, passed[1:])]
-
-
-def narrow_to_delivery(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """The stored rows that may share a key with the delivery, found without a shuffle.
-
-    A small delivery's keys are broadcast. A large one is reduced to the range of its keys, which
-    lets Parquet statistics skip the files outside it.
-    """
-    keys = delivery.select(key)
-    if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), key, "semi")
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(least, greatest))

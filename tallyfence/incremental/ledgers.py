@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyfence import schemas
-from tallyfence.incremental.deliveries import narrow_to_delivery
-from tallyfence.operators.joins import lookup
+from tallyfence.operators.joins import filter_by_ids
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.storage.commits import Commit, CommitFolder
@@ -14,10 +13,12 @@ from tallyfence.storage.commits import Commit, CommitFolder
 KEY = "transaction_id"
 ARRIVAL_ORDER = ("received_at", "arrival_id")
 
+_RIVALS = ("winner", "replaces")
+
 
 def new_transactions(delivery: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first arrival of each delivered transaction id that the ledger does not hold."""
-    known = narrow_to_delivery(ledger.select(KEY), delivery, KEY).distinct()
+    known = filter_by_ids(ledger.select(KEY), delivery, KEY).distinct()
     return first_per_key(delivery, KEY, ARRIVAL_ORDER).join(known, KEY, "anti")
 
 
@@ -76,42 +77,53 @@ class UpsertLedger:
     def merge(self, delivery: DataFrame) -> None:
         """Store the delivered rows that are the latest of their id."""
         with self.commits.commit() as commit:
-            self.write_winners(commit, delivery)
+            self.write_winners(commit, delivery, ids=delivery)
 
     def read(self) -> DataFrame:
         """The rows that count now; ``arrival_id`` is null for the opening ones."""
-        arrivals = self._arrivals()
-        return _combined(lookup(self._opening(), arrivals.select(KEY), [KEY], "anti"), arrivals)
-
-    def read_ids(self, ids: DataFrame) -> DataFrame:
-        """The rows that count now for the distinct transaction ids of another table."""
-        ids = ids.select(KEY)
-        arrivals = narrow_to_delivery(self._arrivals(), ids, KEY)
-        never_delivered = ids.join(arrivals, KEY, "anti")
-        nearby = narrow_to_delivery(self._opening(), ids, KEY)
-        opening = lookup(nearby, never_delivered, [KEY], "semi")
-        return _combined(opening, arrivals.join(ids, KEY, "semi"))
+        opening, arrivals = self._current_rows()
+        return opening.unionByName(arrivals.drop("received_at"), allowMissingColumns=True)
 
     def compact(self) -> None:
         """Write the ledger anew without its replaced rows; earlier commits are then unused."""
-        opening, arrivals = self._opening(), self._arrivals()
+        opening, arrivals = self._current_rows()
         with self.commits.commit() as commit:
-            commit.write("opening", lookup(opening, arrivals.select(KEY), [KEY], "anti"))
-            commit.write("arrivals", last_per_key(arrivals, KEY, ARRIVAL_ORDER))
+            commit.write("opening", opening)
+            commit.write("arrivals", arrivals)
 
     def write_opening(self, commit: Commit, transactions: DataFrame) -> DataFrame:
         """The work of :meth:`create` within a larger commit; returns the rows written."""
         return commit.write("opening", with_finite_amounts(transactions).to(self._schema))
 
-    def write_winners(self, commit: Commit, delivery: DataFrame) -> DataFrame:
-        """The work of :meth:`merge` within a larger commit; returns the rows written."""
+    def write_winners(self, commit: Commit, delivery: DataFrame, ids: DataFrame) -> DataFrame:
+        """The work of :meth:`merge` within a larger commit; returns the rows written.
+
+        Each carries the stored arrival that it ``replaces``, if there is one. ``ids`` is the
+        delivery, or a table with the same ids that is cheaper to read.
+        """
+        details = [name for name in self._schema.names if name != KEY]
+        version = F.struct(*ARRIVAL_ORDER, *details)
         delivered = with_finite_amounts(delivery).to(self._arrival_schema)
-        stored = narrow_to_delivery(self._arrivals(), delivery, KEY).select(KEY, *ARRIVAL_ORDER)
-        rivals = delivered.unionByName(
-            stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+        stored = self._arrivals().select(KEY, version.alias("replaces"))
+        rivals = delivered.select(KEY, version.alias("winner")).unionByName(
+            filter_by_ids(stored, ids, KEY), allowMissingColumns=True
         )
-        latest = last_per_key(rivals, KEY, [*ARRIVAL_ORDER, "is_stored"])
-        return commit.write("arrivals", latest.where(F.col("is_stored").isNull()).drop("is_stored"))
+        latest = rivals.groupBy(KEY).agg(*[F.max(side).alias(side) for side in _RIVALS])
+        new, old = (F.struct(*[f"{side}.{name}" for name in ARRIVAL_ORDER]) for side in _RIVALS)
+        winners = latest.where(F.col("replaces").isNull() | (new > old))
+        return commit.write("arrivals", winners.select(KEY, "winner.*", "replaces"))
+
+    def replaced_by(self, winners: DataFrame) -> DataFrame:
+        """The rows that stop counting because of what :meth:`write_winners` returned."""
+        is_first = F.col("replaces").isNull()
+        opening = filter_by_ids(self._opening(), winners.where(is_first), KEY)
+        arrivals = winners.where(~is_first).select(KEY, "replaces.*")
+        return opening.unionByName(arrivals.select(*self._schema.names))
+
+    def _current_rows(self) -> tuple[DataFrame, DataFrame]:
+        arrivals = self._arrivals()
+        opening = filter_by_ids(self._opening(), arrivals, KEY, "anti")
+        return opening, last_per_key(arrivals, KEY, ARRIVAL_ORDER)
 
     def _opening(self) -> DataFrame:
         return self.commits.read_latest("opening", self._schema)
@@ -119,8 +131,3 @@ class UpsertLedger:
     def _arrivals(self) -> DataFrame:
         since = self.commits.require("opening")
         return self.commits.read_all("arrivals", self._arrival_schema, since)
-
-
-def _combined(opening: DataFrame, arrivals: DataFrame) -> DataFrame:
-    latest = last_per_key(arrivals, KEY, ARRIVAL_ORDER).drop("received_at")
-    return opening.unionByName(latest, allowMissingColumns=True)

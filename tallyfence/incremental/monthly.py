@@ -48,8 +48,8 @@ class StoredMonthlySummary:
         """Bring the summary up to date with a delivery, in whichever months it touches."""
         regional = with_region(clean(delivery), customers)
         with self._commits.commit() as commit:
-            added = self._postings.write_winners(commit, regional)
-            replaced = self._postings.read_ids(added)
+            added = self._postings.write_winners(commit, regional, ids=delivery)
+            replaced = self._postings.replaced_by(added)
             changes = _contributions(added, 1).unionByName(_contributions(replaced, -1))
             commit.write("totals", _add_up(self._totals().unionByName(changes)))
 

@@ -15,8 +15,8 @@ from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.loads import QUARANTINE_FOLDER
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
-from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_summary
-from tallyfence.operators.transactions import clean, enrich
+from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_order, monthly_summary
+from tallyfence.operators.transactions import clean_and_enrich
 from tallyfence.sources import readers, writers
 from tallyfence.storage import files
 from tallyfence.storage.scratch import Snapshot, snapshot
@@ -68,8 +68,8 @@ def analyse(
     transactions: DataFrame, customers: DataFrame, options: BatchOptions = BatchOptions()
 ) -> Analysis:
     """Summarise and flag the transactions, without writing any output."""
-    cleaned = clean(transactions.select(*schemas.TRANSACTIONS.names))
-    enriched = enrich(cleaned, customers, reused=True)
+    ledger = transactions.select(*schemas.TRANSACTIONS.names)
+    enriched = clean_and_enrich(ledger, customers, reused=True)
     monthly = snapshot(monthly_summary(enriched, options.money_scale), total=F.sum("num_trans"))
     stats = options.rule.fit(enriched, ["region"])
     return Analysis(options.rule.apply(enriched, stats, ["region"]), monthly, stats)
@@ -107,8 +107,8 @@ def run(
 
 def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> int:
     """Write a monthly summary as CSV, sorted by region and month; returns its number of rows."""
-    order = [F.col(key) for key in MONTHLY_KEYS]
-    return writers.write_csv(monthly, files.child(output_base, MONTHLY_CSV), order, single_file)
+    path = files.child(output_base, MONTHLY_CSV)
+    return writers.write_csv(monthly, path, monthly_order(), single_file)
 
 
 def write_flagged(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyfence import schemas
 from tallyfence.jobs.loads import quarantine
-from tallyfence.operators.quality import count_repeated_keys
+from tallyfence.operators.quality import count_surplus_rows
 from tallyfence.sources import csv_lines, readers, synthetic
 from tallyfence.storage.scratch import store
 
@@ -60,6 +60,6 @@ class Inputs:
         if self.customers_path is None:
             return ledger, synthetic.make_customers(spark, self.demo_customers)
         customers = load("customers", self.customers_path, schemas.CUSTOMERS)
-        if repeated := count_repeated_keys(customers, "customer_id"):
-            log.warning("%d customer ids are repeated; each listing counts their rows", repeated)
+        if surplus := count_surplus_rows(customers, "customer_id"):
+            log.warning("%d repeated customer ids; their transactions count once for each", surplus)
         return ledger, customers

@@ -1,21 +1,30 @@
-"""Validate a migration by running the same analysis on the current and on the legacy ledger."""
+"""Validate a migration: analyse both systems' ledgers alike, or compare their exported outputs."""
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
+from tallyfence.jobs.batch import FLAGGED_CSV, MONTHLY_CSV
 from tallyfence.operators import reconcile
 from tallyfence.operators.outliers import OutlierRule, flag_outliers
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
+from tallyfence.sources import readers
+from tallyfence.storage import files
 from tallyfence.storage.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
 
+class ValidationError(RuntimeError):
+    """Two sets of outputs that should agree do not."""
+
+
 class Validation(NamedTuple):
     """A comparison's findings, and whether the two ledgers agree."""
 
@@ -31,16 +40,7 @@ def validate_monthly(
 ) -> Validation:
     """Compare the two ledgers' monthly summaries; it passes if every regional month matches."""
     summaries = [monthly_summary(with_region(clean(side), customers)) for side in (current, legacy)]
-    compared = snapshot(
-        reconcile.compare_monthly(*summaries, tolerance),
-        current=F.count_if(F.col("current_rows") > 0),
-        legacy=F.count_if(F.col("legacy_rows") > 0),
-        mismatches=F.count_if(F.col("verdict") != reconcile.MATCH),
-    )
-    passed = not compared.metrics["mismatches"]
-    details = "{current} current and {legacy} legacy summary rows, {mismatches} mismatches"
-    _report("Monthly validation", passed, details.format(**compared.metrics))
-    return Validation(compared.table, passed)
+    return _judge_summaries(*summaries, tolerance)
 
 
 def validate_flags(
@@ -50,13 +50,54 @@ def validate_flags(
     rule: OutlierRule = OutlierRule(DISCRETE),
 ) -> Validation:
     """Flag each ledger by its own quartiles; it passes if all shared ids have the same flags."""
+    columns, keys = ["transaction_id", "customer_id", "amount"], [reconcile.SIDE, "region"]
+    both = reconcile.stack(current.select(*columns), legacy.select(*columns))
+    regional = with_region(both, customers, reused=[*keys, "transaction_id", "amount"])
+    flagged = flag_outliers(regional, keys, rule=rule)
+    return _judge_flags(*reconcile.unstack(flagged), same_ids=False)
+
+
+def validate_outputs(
+    spark: SparkSession,
+    output_base: str,
+    baseline: str,
+    tolerance: float = reconcile.DEFAULT_TOLERANCE,
+) -> None:
+    """Compare a run's two CSV outputs with those below ``baseline``, and fail if they disagree.
+
+    The baseline may come from another system, as single files. The two must have the same columns,
+    the same transactions with the same flags, and monthly figures within the tolerance.
+    """
+
+    def both(name: str, schema: StructType) -> list[DataFrame]:
+        paths = [files.child(base, name) for base in (output_base, baseline)]
+        tables = [readers.read_any(spark, path, infer_types=False) for path in paths]
+        reconcile.require_same_columns(*tables)
+        return [readers.conform(table, schema) for table in tables]
+
+    monthly = _judge_summaries(*both(MONTHLY_CSV, schemas.MONTHLY), tolerance)
+    flags = _judge_flags(*both(FLAGGED_CSV, schemas.FLAGGED), same_ids=True)
+    if not (monthly.passed and flags.passed):
+        raise ValidationError(f"The outputs in {output_base} differ from those in {baseline}")
+
+
+def _judge_summaries(current: DataFrame, legacy: DataFrame, tolerance: float) -> Validation:
+    compared = snapshot(
+        reconcile.compare_monthly(current, legacy, tolerance),
+        current=F.count_if(F.col("current_rows") > 0),
+        legacy=F.count_if(F.col("legacy_rows") > 0),
+        mismatches=F.count_if(F.col("verdict") != reconcile.MATCH),
+    )
+    passed = not compared.metrics["mismatches"]
+    details = "{current} current and {legacy} legacy summary rows, {mismatches} mismatches"
+    _report("Monthly validation", passed, details.format(**compared.metrics))
+    return Validation(compared.table, passed)
 
-    def flagged(ledger: DataFrame) -> DataFrame:
-        amounts = ledger.select("transaction_id", "customer_id", "amount")
-        return flag_outliers(with_region(amounts, customers, reused=True), ["region"], rule=rule)
 
-    differences, totals = reconcile.compare_flags(flagged(current), flagged(legacy))
-    passed = differences.isEmpty()
+def _judge_flags(current: DataFrame, legacy: DataFrame, same_ids: bool) -> Validation:
+    differences, totals = reconcile.compare_flags(current, legacy)
+    unmatched = totals["only_current"] + totals["only_legacy"]
+    passed = not (same_ids and unmatched) and differences.isEmpty()
     details = (
         "{current_rows} current and {legacy_rows} legacy rows; "
         "unmatched ids: {only_current} only current, {only_legacy} only legacy"

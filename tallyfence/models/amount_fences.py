@@ -12,8 +12,8 @@ from pyspark.sql.types import DoubleType, StringType
 from tallyfence.functions.fences import Fences
 from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
-from tallyfence.operators.quantiles import QUARTILE_SHARES, quartiles
-from tallyfence.operators.transactions import with_finite_amounts, with_region
+from tallyfence.operators.quantiles import QUARTILE_SHARES, for_sketching, quartiles
+from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.schemas import schema_of
 from tallyfence.storage.commits import CommitFolder
 
@@ -35,7 +35,7 @@ def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> Non
     known = with_finite_amounts(transactions).select(*columns).dropna(subset=["amount"])
     size = F.log1p(F.abs("amount"))
     day = F.unix_date("tran_date")
-    median_size, first_recent_day = known.agg(
+    median_size, first_recent_day = for_sketching(known).agg(
         F.percentile_approx(size, 0.5, _ACCURACY),
         F.percentile_approx(day, 1 - RECENT_SHARE, _ACCURACY),
     ).first()
@@ -45,9 +45,9 @@ def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> Non
     with CommitFolder(transactions.sparkSession, model_path).commit() as commit:
         shrunk_mean = F.sum(deviation) / (F.count("*") + PRIOR_ROWS)
         methods = known.groupBy("payment_method").agg(shrunk_mean.alias("method_effect"))
-        regional = with_region(known, customers, reused=True)
-        rows = _with_method_effect(regional, commit.write("method_effects", methods))
-        effects = CustomerEffects.fit(commit, rows, residual, F.lit(1.0), PRIOR_ROWS)
+        rows = _with_method_effect(known, commit.write("method_effects", methods))
+        residuals = rows.withColumns({"residual": residual, "weight": F.lit(1.0)})
+        effects = CustomerEffects.fit(commit, residuals, customers, PRIOR_ROWS)
 
         recent = rows if first_recent_day is None else rows.where(day >= first_recent_day)
         held_out = F.when(F.col("evidence") > 0, effects.effect(residual, 1.0))
@@ -71,13 +71,13 @@ def score(
     stored = CommitFolder(spark, model_path)
     shape = stored.read_values()
     effects = CustomerEffects.load(stored, PRIOR_ROWS)
-    regional = with_region(with_finite_amounts(transactions), customers)
-    rows = _with_method_effect(regional, stored.read_latest("method_effects", _METHODS))
+    personal = effects.attach_to(with_finite_amounts(transactions), customers)
+    rows = _with_method_effect(personal, stored.read_latest("method_effects", _METHODS))
     scale = F.exp(F.col("method_effect") + effects.effect())
     predictions = [
         _clamp(scale * shape[name], _MAX_PREDICTION).alias(name) for name in QUARTILE_SHARES
     ]
-    predicted = effects.attach_to(rows).select(*transactions.columns, *predictions)
+    predicted = rows.select(*transactions.columns, *predictions)
     return predicted.withColumn("outlier_flag", fences.flag(F.col("amount")))
 
 

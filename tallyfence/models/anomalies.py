@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import is_one_of
 from tallyfence.operators.joins import attach
-from tallyfence.operators.ordering import with_running_total
+from tallyfence.operators.ordering import with_row_numbers
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.schemas import PAYMENT_METHODS, REFUNDED, UNKNOWN
 from tallyfence.storage.scratch import snapshot, store
@@ -59,8 +59,8 @@ def score_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         F.array(*z_scores).alias("z_scores"),
     )
     order = [F.desc("anomaly_score"), F.col("customer_id")]
-    ranked = with_running_total(scored, order, F.lit(1), "anomaly_rank")
-    return ranked.withColumn("main_reason", _main_reason(list(traits))).drop("z_scores")
+    explained = scored.withColumn("main_reason", _main_reason(list(traits))).drop("z_scores")
+    return with_row_numbers(explained, order, "anomaly_rank")
 
 
 def _traits() -> dict[str, Column]:

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence.operators.joins import lookup
-from tallyfence.schemas import schema_of
+from tallyfence.operators.transactions import with_region
+from tallyfence.schemas import UNKNOWN, schema_of
 from tallyfence.storage.commits import Commit, CommitFolder
 
-_CUSTOMERS = schema_of(customer_id=LongType(), residual_sum=DoubleType(), evidence=DoubleType())
+_CUSTOMERS = schema_of(
+    customer_id=LongType(), residual_sum=DoubleType(), evidence=DoubleType(), region=StringType()
+)
 _REGIONS = schema_of(region=StringType(), region_effect=DoubleType())
 
 
@@ -28,18 +31,22 @@ class CustomerEffects:
 
     @classmethod
     def fit(
-        cls, commit: Commit, regional: DataFrame, residual: Column, evidence: Column, prior: float
+        cls, commit: Commit, rows: DataFrame, customers: DataFrame, prior: float
     ) -> "CustomerEffects":
-        """Learn from each row's ``residual`` and ``evidence``, storing the tables in a commit."""
-        sums = regional.dropna(subset=["customer_id"]).groupBy("customer_id", "region")
-        customers = commit.write(
-            "customer_effects",
-            sums.agg(F.sum(residual).alias("residual_sum"), F.sum(evidence).alias("evidence")),
+        """Learn from each row's ``residual`` and ``weight``, storing the tables in a commit.
+
+        The rows are summed per customer first, so they are never joined to the customers.
+        """
+        sums = (
+            rows.dropna(subset=["customer_id"])
+            .groupBy("customer_id")
+            .agg(F.sum("residual").alias("residual_sum"), F.sum("weight").alias("evidence"))
         )
+        fitted = commit.write("customer_effects", with_region(sums, customers, history=customers))
         damping = F.col("evidence") + prior
         pooled = F.sum(F.col("residual_sum") / damping) / (F.sum(F.col("evidence") / damping) + 1)
-        regions = customers.groupBy("region").agg(pooled.alias("region_effect"))
-        return cls(customers.drop("region"), commit.write("region_effects", regions), prior)
+        regions = fitted.groupBy("region").agg(pooled.alias("region_effect"))
+        return cls(fitted, commit.write("region_effects", regions), prior)
 
     @classmethod
     def load(cls, stored: CommitFolder, prior: float) -> "CustomerEffects":
@@ -47,10 +54,16 @@ class CustomerEffects:
         customers = stored.read_latest("customer_effects", _CUSTOMERS)
         return cls(customers, stored.read_latest("region_effects", _REGIONS), prior)
 
-    def attach_to(self, regional: DataFrame) -> DataFrame:
-        """Add the columns that :meth:`effect` needs; they are zero for anyone unseen."""
-        joined = lookup(lookup(regional, self.customers, ["customer_id"]), self.regions, ["region"])
-        return joined.fillna(0.0, ["residual_sum", "evidence", "region_effect"])
+    def attach_to(self, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Add the columns that :meth:`effect` needs; they are zero for anyone unseen.
+
+        Regions come from ``customers``, or without them are those seen in training.
+        """
+        joined = lookup(rows, self.customers, ["customer_id"])
+        if customers is not None:
+            joined = with_region(joined.drop("region"), customers, history=rows)
+        regional = lookup(joined.fillna(UNKNOWN, ["region"]), self.regions, ["region"])
+        return regional.fillna(0.0, ["residual_sum", "evidence", "region_effect"])
 
     def effect(self, own_residual: Column | float = 0.0, own_evidence: float = 0.0) -> Column:
         """A row's effect. A training row passes its own part, to be judged like a new row."""

@@ -12,7 +12,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from tallyfence.functions.cleaning import clean_status, finite
 from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
-from tallyfence.operators.transactions import with_region
 from tallyfence.schemas import COMPLETED, REFUNDED, UNKNOWN, VALID_STATUSES, schema_of
 from tallyfence.storage.commits import CommitFolder
 
@@ -46,9 +45,10 @@ def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> Non
         band_rate = _smoothed(refunds, rows, F.lit(overall_rate)).alias("band_rate")
         bands = commit.write("bands", cells.groupBy("band").agg(band_rate))
 
-        based = _with_base_rate(with_region(labelled, customers), cells, bands, overall_rate)
+        based = _with_base_rate(labelled, cells, bands, overall_rate)
         rate = F.col("base_rate")
-        CustomerEffects.fit(commit, based, F.col("refund") - rate, rate * (1 - rate), CUSTOMER_PRIOR)
+        gradients = {"residual": F.col("refund") - rate, "weight": rate * (1 - rate)}
+        CustomerEffects.fit(commit, based.withColumns(gradients), customers, CUSTOMER_PRIOR)
 
 
 def score(
@@ -59,15 +59,15 @@ def score(
     The probability does not depend on the row's status; only an Unknown status is filled in.
     """
     stored = CommitFolder(spark, model_path)
+    effects = CustomerEffects.load(stored, CUSTOMER_PRIOR)
     based = _with_base_rate(
-        with_region(transactions.withColumn("band", _amount_band()), customers),
+        effects.attach_to(transactions, customers).withColumn("band", _amount_band()),
         stored.read_latest("cells", _CELLS),
         stored.read_latest("bands", _BANDS),
         stored.read_values()["overall_rate"],
     )
-    effects = CustomerEffects.load(stored, CUSTOMER_PRIOR)
     rate = F.col("base_rate")
-    scored = effects.attach_to(based).select(
+    scored = based.select(
         *transactions.columns,
         (rate / (rate + (1 - rate) * F.exp(-effects.effect()))).alias("refund_probability"),
     )

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfence.functions.cleaning import year_month
+from tallyfence.functions.cleaning import month_number, month_text, year_month
 from tallyfence.functions.fences import Fences
 from tallyfence.functions.ranks import DEF5, DISCRETE, Quantile
 from tallyfence.operators.joins import attach, join_summaries
 from tallyfence.operators.quantiles import (
     QUARTILE_SHARES,
     exact_quantiles,
+    for_sketching,
     named_quartiles,
     with_iqr,
 )
@@ -62,6 +63,13 @@ def box_stats(rows: DataFrame, keys: Sequence[str], fences: Fences = Fences()) -
     )
 
 
+def monthly_box_stats(rows: DataFrame, keys: Sequence[str], fences: Fences = Fences()) -> DataFrame:
+    """The :func:`box_stats` per group and ``year_month``; undated rows form a month of their own."""
+    numbered = rows.withColumn("year_month", month_number(F.col("tran_date")))
+    boxes = box_stats(numbered, [*keys, "year_month"], fences)
+    return boxes.withColumn("year_month", month_text(F.col("year_month")))
+
+
 def trailing_quartiles(
     rows: DataFrame, keys: Sequence[str], months: int = 12, accuracy: int = 1000
 ) -> DataFrame:
@@ -73,10 +81,11 @@ def trailing_quartiles(
     size = accuracy * _SKETCH_SIZE_PER_ACCURACY
     if months < 1 or not 0 < size <= _MAX_SKETCH_SIZE:
         raise ValueError(f"Cannot sketch {months} months at accuracy {accuracy}")
+    sketch = F.kll_sketch_agg_double("amount", size)
     per_month = (
-        rows.dropna(subset=["tran_date"])
+        for_sketching(rows.dropna(subset=["tran_date"]))
         .groupBy(*keys, F.trunc("tran_date", "month").alias("month"))
-        .agg(F.count("amount").alias("size"), F.kll_sketch_agg_double("amount", size).alias("sketch"))
+        .agg(F.count("amount").alias("size"), sketch.alias("sketch"))
     )
     windows = (
         per_month.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))

@@ -6,28 +6,21 @@ shuffled, and the keys that would overload a task, the null key among them, are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfence.storage.scratch import Snapshot, snapshot, store
+from tallyfence.storage.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_SNAPSHOT_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A hash join spares the large side a sort but cannot spill, so each task's share must be small.
+MAX_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
+
 _KEY_SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size estimate, which follows the size of the files behind the table."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,26 +28,28 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    reused: bool = False,
+    reused: Sequence[str] = (),
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table of any size; null keys match only if ``null_safe``.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``reused`` if the result will be
-    scanned several times: a join that needs a shuffle is then run once and stored. A stream cannot
-    be sampled for hot keys, so it is salted only if given a static ``history`` of similar rows.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the result will be scanned
+    several times, name the columns that are needed in ``reused``: only those are returned, and a
+    join that needs a shuffle is run once and stored. Hot keys are sampled from ``history`` if it
+    is given; a stream is salted only with such a static stand-in.
     """
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how, null_safe)
-    joined = _salted_join(rows, table, keys, how, null_safe, history)
-    return store(joined) if reused else joined
+        joined = _join(rows, F.broadcast(table), keys, how, null_safe)
+        return joined.select(*reused) if reused else joined
+    joined = _shuffled_join(rows, table, estimated_bytes(table), keys, how, null_safe, history)
+    return store(joined.select(*reused)) if reused else joined
 
 
 def attach(rows: DataFrame, summary: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a summary of their groups; null is a key like any other."""
     if summary.num_bytes <= MAX_SNAPSHOT_BROADCAST_BYTES:
         return _join(rows, F.broadcast(summary.table), keys, how, null_safe=True)
-    return _salted_join(rows, summary.table, keys, how, null_safe=True)
+    return _shuffled_join(rows, summary.table, summary.num_bytes, keys, how, null_safe=True)
 
 
 def join_summaries(
@@ -64,44 +59,63 @@ def join_summaries(
     return _join(left, right, keys, how, null_safe=True)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
-    """The keys that fill more than a slice of a shuffle partition, with their number of slices.
+def filter_by_ids(stored: DataFrame, other: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The stored rows whose id, which is never null, is (``semi``) or is not (``anti``) in ``other``.
+
+    New ids mostly lie beyond the stored ones. Leaving those out often makes even a large table of
+    ids fit a broadcast, and then the stored rows are not shuffled.
+    """
+    ids = other.select(key)
+    if fits_broadcast(ids):
+        return lookup(stored, ids, [key], how)
+    least, greatest = stored.agg(F.min(key), F.max(key)).first()
+    within_range = ids.where(F.col(key).between(least, greatest)).distinct()
+    return attach(stored, snapshot(within_range), [key], how)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill more than a slice of a shuffle partition, with their ``_slices``.
 
-    There are fewer of them than slices, however large the table is. They come from a sample, which
-    decides only where rows are joined and never which rows are.
+    There are no more of them than slices, however large the table is. They come from a sample,
+    which decides only where rows are joined and never which rows are.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0)
     counts_and_total = sample.select(F.struct(*keys).alias("key")).rollup("key").count()
-    largest = counts_and_total.orderBy(F.desc("count")).limit(slices + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    sliced = largest.withColumn("_slices", F.ceil(share * slices).cast("int"))
-    hot = sliced.where(F.col("key").isNotNull() & (F.col("_slices") > 1))
-    return snapshot(hot.select("key.*", "_slices"))
+    largest = snapshot(
+        counts_and_total.orderBy(F.desc("count")).limit(slices + 1), total=F.max("count")
+    )
+    share = F.col("count") / F.lit(largest.metrics["total"])
+    sliced = largest.table.dropna(subset=["key"]).select(
+        "key.*", F.ceil(share * slices).cast("int").alias("_slices")
+    )
+    return sliced.where(F.col("_slices") > 1)
 
 
-def _salted_join(
+def _shuffled_join(
     rows: DataFrame,
     table: DataFrame,
+    table_bytes: int,
     keys: Sequence[str],
     how: str,
     null_safe: bool,
     history: DataFrame | None = None,
 ) -> DataFrame:
+    is_hashable = table_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if is_hashable else "merge"
     sampled = rows if history is None else history
-    hot = None if sampled.isStreaming else hot_keys(sampled, keys)
-    if hot is None or not hot.num_rows:
-        return _join(rows, table, keys, how, null_safe)
-    slices = F.coalesce("_slices", F.lit(1))
+    if sampled.isStreaming:
+        return _join(rows, table.hint(strategy), keys, how, null_safe)
+    hot, slices = hot_keys(sampled, keys), F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = _join(side, F.broadcast(hot.table), keys, "left", null_safe=True)
+        marked = _join(side, F.broadcast(hot), keys, "left", null_safe=True)
         return marked.withColumn("_salt", salt).drop("_slices")
 
     # The input partition is the salt: it separates even exact copies of a row, and a task that is
     # run again after an executor's loss sends every row to the same place as before.
     spread = salted(rows, F.spark_partition_id() % slices)
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1))).hint(strategy)
     return _join(spread, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 

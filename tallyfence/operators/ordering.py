@@ -14,21 +14,24 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return tagged.orderBy(*order, "_origin").drop("_origin")
 
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[Column], weight: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row; ``order`` must have no ties.
+def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with a single shuffle.
 
-    The rows are cut into ranges, which are stored because their bounds come from a sample. Each
-    range sums on its own and starts from the total of those before it: one row per partition.
+    Each sorted range numbers its own rows and is stored, because its bounds come from a sample.
+    Only the sizes of the ranges, one row per shuffle partition, are added up in one place.
     """
-    ranges = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    start = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    starts = totals.select("_range", start.alias("_start"))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_start") + F.sum(weight).over(so_far)
-    return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, running.alias(name))
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = store(rows.orderBy(*order).withColumns(places))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
+    shifted = ranges.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    """The first ``size`` rows, numbered in ``row_no``; each task keeps only its own first ones."""
+    first = rows.orderBy(*order).limit(size)
+    return first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

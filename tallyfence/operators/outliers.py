@@ -10,6 +10,7 @@ from tallyfence.functions.cleaning import finite
 from tallyfence.functions.fences import DEFAULT_FENCE_FACTOR, INTERPOLATION_TOLERANCE, Fences
 from tallyfence.functions.ranks import LINEAR
 from tallyfence.operators.joins import attach
+from tallyfence.operators.ordering import first_rows
 from tallyfence.operators.quantiles import (
     APPROX,
     DEFAULT_ACCURACY,
@@ -17,6 +18,7 @@ from tallyfence.operators.quantiles import (
     quartiles,
     with_own_quartiles,
 )
+from tallyfence.operators.summaries import per_month
 from tallyfence.schemas import HIGH, LOW, NORMAL, OUTLIER_FLAGS
 from tallyfence.storage.scratch import Snapshot, snapshot, store
 
@@ -74,13 +76,20 @@ def customer_outliers(transactions: DataFrame, fences: Fences = Fences()) -> Dat
 def changed_flags(
     stored: DataFrame, added: DataFrame, keys: Sequence[str], rule: OutlierRule = OutlierRule()
 ) -> DataFrame:
-    """The stored rows whose flag changes when the added rows count towards the quartiles too."""
-    everything = stored.select(*keys, "amount").unionByName(store(added.select(*keys, "amount")))
+    """The stored rows whose flag changes when the added rows count towards the quartiles too.
+
+    The old and the new quartiles are found in the same passes over the stored rows.
+    """
+    old, new = versions = ("old_flag", "new_flag")
+    in_both = stored.select(*keys, "amount", F.explode(F.lit(list(versions))).alias("_version"))
+    only_new = store(added.select(*keys, "amount", F.lit(new).alias("_version")))
+    stats = rule.fit(in_both.unionByName(only_new), [*keys, "_version"])
     rows = stored
-    for name, population in {"old_flag": stored, "new_flag": everything}.items():
-        flagged = rule.apply(rows, rule.fit(population, keys), keys)
-        rows = flagged.select(*rows.columns, F.col("outlier_flag").alias(name))
-    return rows.where(F.col("old_flag") != F.col("new_flag"))
+    for version in versions:
+        own = stats.derive(stats.table.where(F.col("_version") == version))
+        flagged = rule.apply(rows, own, keys)
+        rows = flagged.select(*rows.columns, F.col("outlier_flag").alias(version))
+    return rows.where(F.col(old) != F.col(new))
 
 
 def only_outliers(flagged: DataFrame) -> DataFrame:
@@ -93,6 +102,7 @@ def flag_totals(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("region", "outlier_flag").agg(
         F.count("*").alias("num_trans"),
         F.count("amount").alias("num_amounts"),
+        F.avg("amount").alias("avg_amt"),
         F.sum("amount").alias("total_amt"),
         F.min("amount").alias("min_amt"),
         F.max("amount").alias("max_amt"),
@@ -102,7 +112,7 @@ def flag_totals(flagged: DataFrame) -> DataFrame:
 def flag_counts(totals: DataFrame) -> DataFrame:
     """Rows per flag, numbered from the most frequent one, given the :func:`flag_totals`."""
     counts = totals.groupBy("outlier_flag").agg(F.sum("num_trans").alias("num_trans"))
-    return _first_rows(counts, [F.desc("num_trans"), F.col("outlier_flag")], len(OUTLIER_FLAGS))
+    return first_rows(counts, [F.desc("num_trans"), F.col("outlier_flag")], len(OUTLIER_FLAGS))
 
 
 def flag_crosstab(totals: DataFrame) -> DataFrame:
@@ -121,7 +131,7 @@ def export_order() -> list[Column]:
 
 def preview(flagged: DataFrame, size: int = 5) -> DataFrame:
     """The first rows in export order, numbered in ``row_no``, without sorting the rest."""
-    return _first_rows(flagged, export_order(), size)
+    return first_rows(flagged, export_order(), size)
 
 
 def most_extreme(flagged: DataFrame, size: int = 10, fences: Fences = Fences()) -> DataFrame:
@@ -157,7 +167,9 @@ def outliers_by_customer(flagged: DataFrame) -> DataFrame:
 
 def monthly_impact(flagged: DataFrame) -> DataFrame:
     """Each region's monthly total and mean, with and without its outliers."""
-    return flagged.groupBy("region", "year_month").agg(
+    return per_month(
+        flagged,
+        ["region"],
         F.count("*").alias("num_trans"),
         F.count_if(~_flagged(NORMAL)).alias("num_outliers"),
         F.sum("amount").alias("total_amt"),
@@ -167,11 +179,6 @@ def monthly_impact(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _first_rows(rows: DataFrame, order: list[Column], size: int) -> DataFrame:
-    first = rows.orderBy(*order).limit(size)
-    return first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-
-
 def _flagged(flag: str) -> Column:
     return F.col("outlier_flag") == flag
 

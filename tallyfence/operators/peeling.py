@@ -1,71 +1,65 @@
-"""Apply the outlier rule again and again, to uncover outliers that larger ones hid."""
+"""Apply the outlier rule again and again, to uncover outliers that larger ones hid.
+
+Scanning the ledger for every repetition would take dozens of passes. Instead, all repetitions are
+played through on each group's histogram. Where a quartile or a fence falls inside a cell, the
+outcome is only an estimate, so a further pass cuts the cells near those places into finer ones.
+When no cell is in doubt the outcome is exact, usually after two or three passes.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyfence.functions import histograms
+from tallyfence.functions.cells import PARTS_PER_CELL, finer_cell, first_cell
 from tallyfence.functions.cleaning import finite
 from tallyfence.functions.fences import Fences
-from tallyfence.functions.ranks import DISCRETE
 from tallyfence.operators.joins import attach
-from tallyfence.operators.ordering import with_running_total
-from tallyfence.operators.quantiles import named_quartiles
-from tallyfence.operators.selection import COUNT
-from tallyfence.storage.scratch import snapshot, store
+from tallyfence.schemas import schema_of
+from tallyfence.storage.scratch import snapshot
+
+# The helper travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(histograms)
 
 
 def peel_outliers(
     rows: DataFrame, keys: Sequence[str], value: str = "amount", fences: Fences = Fences()
 ) -> DataFrame:
-    """One row per group and repetition, up to the group's first one that removes nothing.
-
-    The rows are read once, and their distinct values are ranked once. Peeling only takes values
-    from the two ends, so what remains of a group is a span of ranks, and nothing is sorted again.
-    """
-    ranked = _ranked_values(rows, keys, value)
-    whole = [F.min("_before").alias("_start"), F.sum("_weight").alias(COUNT)]
-    spans = snapshot(ranked.groupBy(*keys).agg(*whole))
+    """One row per group and repetition, up to the group's first one that removes nothing."""
+    values = rows.select(*keys, finite(F.col(value)).alias("_value")).dropna(subset=["_value"])
+    schema = schema_of(values.select(*keys).schema, from_arrow_schema(histograms.OUTCOME))
+    factor, tolerance = fences.factor, fences.tolerance
 
-    number, weight = F.col("_value"), F.col("_weight")
-    first, last = F.expr("_before - _start + 1"), F.expr("_before - _start + _weight")
-    quartiles = [
-        F.max(F.when(quartile.ranks(COUNT)[0].between(first, last), number)).alias(name)
-        for name, quartile in named_quartiles(DISCRETE).items()
-    ]
-    counts = [
-        F.sum(F.when(beyond(number), weight).otherwise(0)).alias(name)
-        for name, beyond in (("num_high", fences.is_high), ("num_low", fences.is_low))
-    ]
-    remains, removes = first.between(1, F.col(COUNT)), F.expr("num_high + num_low > 0")
-    span = [*keys, "_start", COUNT]
+    def play(group: pa.Table) -> pa.Table:
+        return histograms.peel(group, factor, tolerance)
 
-    layers = []
+    cells, layers = _histogram(values, keys, first_cell(F.col("_value"))), []
     while True:
-        stats = spans.derive(attach(ranked, spans, keys, "inner").groupBy(*span).agg(*quartiles))
-        remaining = attach(ranked, stats, keys, "inner").where(remains)
-        counted = remaining.groupBy(*span, "q1", "q3").agg(*counts)
-        layer = snapshot(counted, unfinished=F.count_if(removes))
-        layers.append(layer.table.withColumn("round_no", F.lit(len(layers) + 1)))
-        if not layer.metrics["unfinished"]:
-            break
-        spans = layer.derive(layer.table.where(removes).select(*keys, *_next_span()))
-    columns = [*keys, "round_no", COUNT, "q1", "q3", "num_high", "num_low"]
-    return reduce(DataFrame.unionByName, layers).select(*columns)
+        played = cells.groupBy(*keys).applyInArrow(play, schema)
+        outcome = snapshot(played, doubtful=F.count_if("_in_doubt"))
+        layers.append(outcome.table.where(F.col("round_no").isNotNull()))
+        if not outcome.metrics["doubtful"]:
+            return reduce(DataFrame.unionByName, layers).select(*keys, *histograms.LAYER.names)
+        kept = outcome.table.where(~F.col("_in_doubt")).select(*cells.columns)
+        doubtful = outcome.table.where("_in_doubt").select(*cells.columns)
+        cells = kept.unionByName(_finer_histogram(values, keys, doubtful))
 
 
-def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values, with their ``_weight`` and the weight of all ``_before``."""
-    values = rows.select(*keys, finite(F.col(value)).alias("_value")).dropna(subset=["_value"])
-    tallies = values.groupBy(*keys, "_value").agg(F.count("*").alias("_weight"))
-    order = [F.col(column) for column in (*keys, "_value")]
-    running = with_running_total(tallies, order, F.col("_weight"), "_through")
-    return store(running.withColumn("_before", F.expr("_through - _weight")).drop("_through"))
+def _histogram(values: DataFrame, keys: Sequence[str], *cell: Column) -> DataFrame:
+    extent = {"_low": F.min("_value"), "_high": F.max("_value"), "_weight": F.count("*")}
+    cells = values.groupBy(*keys, *cell).agg(*[part.alias(name) for name, part in extent.items()])
+    return cells.select(*keys, *extent)
 
 
-def _next_span() -> list[Column]:
-    return [
-        F.expr("_start + num_low").alias("_start"),
-        F.expr(f"{COUNT} - num_high - num_low").alias(COUNT),
-    ]
+def _finer_histogram(values: DataFrame, keys: Sequence[str], cells: DataFrame) -> DataFrame:
+    """The parts of the given cells; a light cell is cut into its single values at once."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    numbered = snapshot(cells.withColumn("_cell", first_cell(low)))
+    nearby = attach(values.withColumn("_cell", first_cell(value)), numbered, [*keys, "_cell"], "inner")
+    part = F.when(F.col("_weight") > PARTS_PER_CELL, finer_cell(value, low, high)).otherwise(value)
+    return _histogram(nearby.where(value.between(low, high)), keys, low.alias("_whole"), part)

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions import cleaning
 from tallyfence.operators.joins import lookup
+from tallyfence.operators.quantiles import for_sketching
 from tallyfence.operators.transactions import with_finite_amounts
 
 
@@ -20,7 +21,6 @@ def input_checks(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     )
     ledger_checks = {
         "null_customer_id": customer_id.isNull(),
-        "orphan_customer_id": customer_id.isNotNull() & F.col("listed").isNull(),
         "null_date": F.col("tran_date").isNull(),
         "null_amount": amount.isNull(),
         "non_finite_amount": amount.isNotNull() & cleaning.finite(amount).isNull(),
@@ -28,18 +28,22 @@ def input_checks(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         "invalid_payment_method": ~cleaning.is_one_of(
             F.col("payment_method"), schemas.PAYMENT_METHODS
         ),
+    }
+    lookup_checks = {
+        "orphan_customer_id": customer_id.isNotNull() & F.col("listed").isNull(),
         "before_signup": F.col("tran_date") < F.col("signup_date"),
     }
     customer_checks = {
         "missing_name": cleaning.empty_to_null(F.col("customer_name")).isNull(),
         "missing_region": cleaning.empty_to_null(F.col("region")).isNull(),
     }
-    looked_up = lookup(transactions.drop("transaction_id"), signups, ["customer_id"])
+    looked_up = lookup(transactions.select("customer_id", "tran_date"), signups, ["customer_id"])
     results = [
         _count_repeats(customers, "customer_id"),
         _count_failures(customers, customer_checks),
         _count_repeats(transactions, "transaction_id"),
-        _count_failures(looked_up, ledger_checks),
+        _count_failures(transactions, ledger_checks),
+        _count_failures(looked_up, lookup_checks),
     ]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failing_rows") == 0)
 
@@ -91,9 +95,9 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
     return per_id.where(F.col("num_rows") > 1)
 
 
-def count_repeated_keys(rows: DataFrame, key: str) -> int:
-    """How many values of the key occur on more than one row."""
-    return rows.groupBy(key).count().where(F.col("count") > 1).count()
+def count_surplus_rows(rows: DataFrame, key: str) -> int:
+    """The number of rows beyond one per value of an integer key."""
+    return _count_repeats(rows, key).first()["failing_rows"]
 
 
 def lookup_fanout(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -144,11 +148,9 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
     A Misra-Gries summary names at most ``2 * one_in`` candidates and cannot miss a heavy key, in
     any order of the rows. A second pass counts only those, so the counts are exact.
     """
-    observation = Observation()
     keys = rows.select(key)
-    counted = keys.observe(observation, F.count("*").alias("rows"))
-    candidates = counted.freqItems([key], support=0.5 / one_in).first()[0]
-    total_rows = F.lit(observation.get["rows"]).cast("bigint")
+    candidates = for_sketching(keys).freqItems([key], support=0.5 / one_in).first()[0]
+    total_rows = F.lit(rows.count()).cast("bigint")
     return (
         keys.where(F.col(key).isin([value for value in candidates if value is not None]))
         .groupBy(key)
@@ -158,14 +160,15 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
 
 
 def _count_repeats(rows: DataFrame, key: str) -> DataFrame:
-    return (
-        rows.groupBy(key)
-        .count()
-        .agg(
-            F.lit(f"repeated_{key}").alias("check_name"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("checked_rows"),
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("failing_rows"),
-        )
+    """Ids are shuffled as bits of 64-bit words, so consecutive ones take one row per 64."""
+    bit = F.expr(f"shiftleft(1L, int(coalesce({key} & 63, 0)))")
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("num_rows"), F.bit_count(F.bit_or(bit)).alias("num_ids")
+    )
+    return words.agg(
+        F.lit(f"repeated_{key}").alias("check_name"),
+        F.coalesce(F.sum("num_rows"), F.lit(0)).alias("checked_rows"),
+        F.coalesce(F.sum(F.col("num_rows") - F.col("num_ids")), F.lit(0)).alias("failing_rows"),
     )
 
 

@@ -19,6 +19,9 @@ DEFAULT_ACCURACY = 10_000
 
 QUARTILE_SHARES = {"q1": 0.25, "q3": 0.75}
 
+_MAX_PARTIAL_SKETCHES = 16_384
+_SAMPLED_ROWS_PER_LARGE_GROUP = 500
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -51,9 +54,8 @@ def quartiles(
     if rule == APPROX:
         number = finite(F.col(value))
         q1, q3 = approximate_quartiles(number, accuracy)
-        stats = rows.groupBy(*keys).agg(
-            F.count(number).alias(COUNT), q1.alias("q1"), q3.alias("q3")
-        )
+        groups = for_sketching(rows).groupBy(*keys)
+        stats = groups.agg(F.count(number).alias(COUNT), q1.alias("q1"), q3.alias("q3"))
     else:
         stats = exact_quantiles(rows, keys, value, named_quartiles(rule))
     return with_iqr(stats)
@@ -65,6 +67,14 @@ def approximate_quartiles(number: Column, accuracy: int) -> tuple[Column, Column
     return both[0], both[1]
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows, read by a bounded number of tasks.
+
+    Every task sends its sketch of a group to one reducer, whose load must not grow with the data.
+    """
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def named_quartiles(rule: str, prefix: str = "") -> dict[str, Quantile]:
     """``q1`` and ``q3`` by an exact rule, as :func:`exact_quantiles` takes them."""
     return {prefix + name: Quantile(share, rule) for name, share in QUARTILE_SHARES.items()}
@@ -84,12 +94,15 @@ def with_own_quartiles(
 ) -> DataFrame:
     """Add the exact ``q1`` and ``q3`` of each row's group, where groups are many and mostly small.
 
-    A summary of so many groups would cost a second shuffle to join back. Groups of up to
+    A summary of so many groups would cost a second shuffle to join back. Groups of up to about
     ``max_sorted_rows`` rows are therefore ranked in a window, and only the larger ones are
-    summarised apart, where no task has to hold one of them.
+    summarised apart, where no task has to hold one of them. Both ways are exact, so a sample is
+    enough to choose between them.
     """
     wanted = named_quartiles(rule)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fraction = min(_SAMPLED_ROWS_PER_LARGE_GROUP / max_sorted_rows, 1.0)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
     large = snapshot(sizes.where(F.col("_rows") > max_sorted_rows).select(*keys))
     if not large.num_rows:
         return _with_window_quantiles(rows, keys, value, wanted)

@@ -15,6 +15,7 @@ from tallyfence.schemas import OUTLIER_FLAGS
 from tallyfence.storage.scratch import snapshot
 
 SIDES = ("current", "legacy")
+SIDE = "_side"
 MATCH = "match"
 DEFAULT_TOLERANCE = 0.01
 
@@ -29,12 +30,29 @@ class ColumnMismatchError(ValueError):
     """Two tables that should be compared do not have the same columns."""
 
 
+def require_same_columns(current: DataFrame, legacy: DataFrame) -> None:
+    """Fail unless the two tables have the same column names, in whatever order."""
+    if unshared := sorted(set(current.columns) ^ set(legacy.columns)):
+        raise ColumnMismatchError(f"Columns on one side only: {', '.join(unshared)}")
+
+
+def stack(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The rows of both tables, which must have the same columns, numbered by their ``SIDE``."""
+    require_same_columns(current, legacy)
+    return current.withColumn(SIDE, F.lit(0)).unionByName(legacy.withColumn(SIDE, F.lit(1)))
+
+
+def unstack(stacked: DataFrame) -> list[DataFrame]:
+    """The current and the legacy rows of a table that was made from a :func:`stack`."""
+    return [stacked.where(F.col(SIDE) == side).drop(SIDE) for side in range(len(SIDES))]
+
+
 def compare_monthly(
     current: DataFrame, legacy: DataFrame, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """A verdict for each region and month of two monthly summaries."""
     paired = (
-        _stack(current, legacy)
+        stack(current, legacy)
         .groupBy(*MONTHLY_KEYS)
         .agg(
             *_per_side("rows", _sum_or_zero, F.col("num_trans")),
@@ -61,7 +79,7 @@ def compare_transactions(
     customers are equal. Only the few ids with more rows have their sets compared value by value.
     """
     columns = ["transaction_id", "amount", *_SET_VERDICTS]
-    rows = _stack(current.select(*columns), legacy.select(*columns))
+    rows = stack(current.select(*columns), legacy.select(*columns))
     extremes = [
         aggregate
         for column in _SET_VERDICTS
@@ -106,7 +124,7 @@ def compare_flags(current: DataFrame, legacy: DataFrame) -> tuple[DataFrame, dic
         for aggregate in _per_side(flag, F.count_if, F.col("outlier_flag") == flag)
     ]
     per_id = (
-        _stack(current, legacy)
+        stack(current, legacy)
         .groupBy("transaction_id")
         .agg(*_per_side("rows", F.count, F.lit(1)), *counts)
     )
@@ -138,7 +156,7 @@ def _set_differences(rows: DataFrame) -> DataFrame:
     """Per transaction id, whether some date, or some customer, occurs on one side only."""
     sets = [["transaction_id", column] for column in _SET_VERDICTS]
     members = rows.groupingSets(sets, "transaction_id", *_SET_VERDICTS).agg(
-        (F.min("_side") == F.max("_side")).alias("one_sided")
+        (F.min(SIDE) == F.max(SIDE)).alias("one_sided")
     )
     return members.groupBy("transaction_id").agg(
         *[
@@ -148,15 +166,9 @@ def _set_differences(rows: DataFrame) -> DataFrame:
     )
 
 
-def _stack(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    if unshared := sorted(set(current.columns) ^ set(legacy.columns)):
-        raise ColumnMismatchError(f"Columns on one side only: {', '.join(unshared)}")
-    return current.withColumn("_side", F.lit(0)).unionByName(legacy.withColumn("_side", F.lit(1)))
-
-
 def _per_side(measure: str, aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
     return [
-        aggregate(F.when(F.col("_side") == side, value)).alias(name)
+        aggregate(F.when(F.col(SIDE) == side, value)).alias(name)
         for side, name in enumerate(_both(measure))
     ]
 

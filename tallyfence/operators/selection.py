@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfence.functions.cells import finer_cell, first_cell
 from tallyfence.functions.cleaning import finite
 from tallyfence.operators.joins import attach
 from tallyfence.storage.scratch import snapshot, store
@@ -23,11 +24,6 @@ MAX_SORTED_ROWS = 100_000
 # The column with each group's number of values, from which the wanted ranks are worked out.
 COUNT = "num_amounts"
 
-# A cell number never falls as the value grows. No double's logarithm is below -745, so a group has
-# fewer than 300,000 of the first cells. Zero and null share cell 0.
-_FIRST_CELL = "coalesce(bigint(signum(_value)) * floor((ln(abs(_value)) + 745) * 100), 0)"
-_FINER_CELL = "coalesce(floor(try_divide(_value - _low, _high - _low) * 4096), 0)"
-
 
 def values_at_ranks(
     rows: DataFrame,
@@ -46,9 +42,13 @@ def values_at_ranks(
     is_wanted = reduce(or_, holds.values(), F.col(COUNT) == 0)
     num_crowded = F.expr(f"count_if(_entries > {max_sorted_rows} AND _low < _high)")
 
-    # Candidates lie in stretches of consecutive ranks, each known by the _offset at which it starts.
-    candidates = rows.select(*keys, finite(F.col(value)).alias("_value")).selectExpr(
-        "*", "bigint(_value IS NOT NULL) AS _weight", "0L AS _offset", f"{_FIRST_CELL} AS _cell"
+    # Candidates lie in stretches of consecutive ranks, each known by the _offset where it starts.
+    number = F.col("_value")
+    candidates = rows.select(*keys, finite(F.col(value)).alias("_value")).select(
+        "*",
+        number.isNotNull().cast("bigint").alias("_weight"),
+        F.lit(0).cast("bigint").alias("_offset"),
+        first_cell(number).alias("_cell"),
     )
     group_size = F.sum("_weight").over(Window.partitionBy(*keys, "_offset"))
     cells = _ranked_cells(candidates, keys).withColumn(COUNT, group_size)
@@ -59,7 +59,8 @@ def values_at_ranks(
         tallies = inside.groupBy(*stretch, "_value").agg(F.sum("_weight").alias("_weight"))
         if not wanted.metrics["crowded"]:
             break
-        candidates = store(tallies.withColumn("_cell", F.expr(_FINER_CELL)).drop("_low", "_high"))
+        finer = finer_cell(number, F.col("_low"), F.col("_high"))
+        candidates = store(tallies.withColumn("_cell", finer).drop("_low", "_high"))
         cells = _ranked_cells(candidates, [*keys, COUNT])
 
     ranked = _with_rank_before(tallies.repartition(*keys) if keys else tallies, keys, "_value")

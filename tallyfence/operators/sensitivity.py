@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyfence.functions.fences import INTERPOLATION_TOLERANCE, Fences
 from tallyfence.functions.ranks import DEF5, DISCRETE, EXACT_RULES, Quantile
 from tallyfence.operators.joins import attach, join_summaries
-from tallyfence.operators.quantiles import approximate_quartiles, exact_quantiles, named_quartiles
+from tallyfence.operators.quantiles import (
+    approximate_quartiles,
+    exact_quantiles,
+    for_sketching,
+    named_quartiles,
+)
 from tallyfence.storage.scratch import snapshot
 
 SWEEP_FACTORS = (1.0, 1.5, 2.0, 3.0, 5.0)
@@ -96,12 +101,11 @@ def accuracy_audit(
             F.greatest(first_rank - target, target - last_rank, F.lit(0)).alias("rank_gap"),
         )
 
-    sketched = amounts.groupBy(*keys).agg(
-        *[
-            estimate.alias(f"q{quartile}_at_{accuracy}")
-            for (accuracy, quartile), estimate in estimates.items()
-        ]
-    )
+    named = [
+        estimate.alias(f"q{quartile}_at_{accuracy}")
+        for (accuracy, quartile), estimate in estimates.items()
+    ]
+    sketched = for_sketching(amounts).groupBy(*keys).agg(*named)
     exact = exact_quantiles(amounts, keys, "amount", named_quartiles(DISCRETE))
     stats = join_summaries(exact, sketched, keys)
     return _compare(amounts, stats, keys, [variant(*setting) for setting in estimates])

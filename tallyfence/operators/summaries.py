@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyfence.functions.cleaning import equals_ignoring_case
+from tallyfence.functions.cleaning import equals_ignoring_case, month_number, month_text
 from tallyfence.schemas import REPORT_REGIONS
 
 MONTHLY_KEYS = ("region", "year_month")
 
 
+def per_month(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per ``keys`` and ``year_month`` of ``tran_date``, spelling each month only once."""
+    months = rows.groupBy(*keys, month_number(F.col("tran_date")).alias("year_month"))
+    return months.agg(*aggregates).withColumn("year_month", month_text(F.col("year_month")))
+
+
 def monthly_summary(regional: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Count, total and mean of the transactions, and the negative ones, per region and month.
 
@@ -21,11 +27,16 @@ def monthly_summary(regional: DataFrame, money_scale: int | None = None) -> Data
     the order of the rows; a ``money_scale`` rounds each amount to that many decimals and sums
     exactly, for totals that repeat to the last bit.
     """
-    return regional.groupBy(*MONTHLY_KEYS).agg(*_measures(money_scale))
+    return per_month(regional, ["region"], *_measures(money_scale))
+
+
+def monthly_order() -> list[Column]:
+    """The order of monthly outputs: by region, then by month with the undated rows first."""
+    return [F.asc_nulls_first(key) for key in MONTHLY_KEYS]
 
 
 def monthly_crosstab(monthly: DataFrame, regions: Sequence[str] = REPORT_REGIONS) -> DataFrame:
-    """A monthly summary in wide form: one total per named region in any case, and one for others."""
+    """A monthly summary in wide form: a total per named region in any case, and one for others."""
     cells = {f"{name.lower()}_amt": equals_ignoring_case(F.col("region"), name) for name in regions}
     if "other_amt" in cells:
         raise ValueError("A region named Other would clash with the column for all other regions")

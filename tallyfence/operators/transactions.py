@@ -1,5 +1,7 @@
 """Clean transactions and attach what is known about their customers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def enrich(
     transactions: DataFrame,
     customers: DataFrame,
     *,
-    reused: bool = False,
+    reused: Sequence[str] = (),
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Add each transaction's ``customer_name``, ``region`` and ``signup_date``.
@@ -47,12 +49,26 @@ def enrich(
     )
 
 
-def with_region(
+def clean_and_enrich(
     transactions: DataFrame,
     customers: DataFrame,
     *,
     reused: bool = False,
     history: DataFrame | None = None,
+) -> DataFrame:
+    """Both steps. The lookup goes first, so that its shuffle carries no derived columns."""
+    details = schemas.CUSTOMER_DETAILS.names
+    kept = [*transactions.columns, *details] if reused else ()
+    rows = clean(enrich(transactions, customers, reused=kept, history=history))
+    return rows.select(*[name for name in rows.columns if name not in details], *details)
+
+
+def with_region(
+    transactions: DataFrame,
+    customers: DataFrame,
+    *,
+    reused: Sequence[str] = (),
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Add only the ``region`` of :func:`enrich`, so that far more customers fit a broadcast."""
     regions = customers.select("customer_id", "region")

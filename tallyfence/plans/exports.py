@@ -6,10 +6,10 @@ from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.jobs import batch
 from tallyfence.operators.outliers import OutlierRule, flag_outliers
-from tallyfence.operators.transactions import clean, enrich
+from tallyfence.operators.transactions import clean, clean_and_enrich
 from tallyfence.plans import sql
-from tallyfence.plans.ledger import clean_transactions, enrich_transactions, monthly_region
-from tallyfence.plans.tables import REGION, load, load_spread, output_folder
+from tallyfence.plans.ledger import enrich_transactions, monthly_region
+from tallyfence.plans.tables import REGION, ledger_and_customers, load, load_spread, output_folder
 from tallyfence.sources import readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
 from tallyfence.storage import files
@@ -20,8 +20,8 @@ def export_csv_round_trip(
 ) -> DataFrame:
     """Export the enriched transactions as CSV, with their types and awkward text intact."""
     path = files.child(output_folder(spark, output_base), "tx_enriched.csv")
-    cleaned = clean(load_spread(spark, data_dir, "txns"))
-    writers.write_csv(enrich(cleaned, load(spark, data_dir, "customers")), path)
+    ledger, customers = load_spread(spark, data_dir, "txns"), load(spark, data_dir, "customers")
+    writers.write_csv(clean_and_enrich(ledger, customers), path)
     return readers.read_csv_export(spark, path, schemas.ENRICHED)
 
 
@@ -96,8 +96,7 @@ def export_sorted_outliers(
 ) -> DataFrame:
     """Export all flagged transactions in one order across many files; ``row_no`` is that order."""
     base = output_folder(spark, output_base)
-    customers = load(spark, data_dir, "customers")
-    enriched = enrich(clean_transactions(spark, data_dir), customers, reused=True)
+    enriched = clean_and_enrich(*ledger_and_customers(spark, data_dir), reused=True)
     batch.write_flagged(flag_outliers(enriched, REGION, rule=OutlierRule(DISCRETE)), base)
     records = readers.read_csv_export(spark, files.child(base, batch.FLAGGED_CSV), schemas.FLAGGED)
     columns = ["region", "amount", "transaction_id", "outlier_flag"]

@@ -7,14 +7,20 @@ from tallyfence.functions.ranks import DEF5, DISCRETE, LINEAR
 from tallyfence.operators import outliers
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.peeling import peel_outliers
-from tallyfence.operators.transactions import with_finite_amounts
+from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts
 from tallyfence.plans import sql
-from tallyfence.plans.tables import REGION, load, regional_ledger, table_path
+from tallyfence.plans.tables import REGION, ledger_and_customers, load, regional_ledger, table_path
 
 _FLAGGED_DISCRETE = sql.flagged(sql.ENRICHED, DISCRETE)
 _FLAGGED_LINEAR = sql.flagged(sql.ENRICHED, LINEAR)
 
 
+def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched transaction flagged as the batch job does by default, without an export."""
+    enriched = clean_and_enrich(*ledger_and_customers(spark, data_dir), reused=True)
+    return outliers.flag_outliers(enriched, REGION)
+
+
 def flag_outliers_def5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction flagged High, Low or Normal exactly as the legacy system would."""
     flagged = _flagged_ledger(spark, data_dir, DEF5, "transaction_id")
@@ -67,6 +73,18 @@ REGION_FLAG_CROSSTAB_SQL = f"""
     FROM {_FLAGGED_LINEAR} GROUP BY ALL"""
 
 
+def region_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, total and extremes per flag of every region, whether requested or not."""
+    return outliers.flag_totals(_flagged_ledger(spark, data_dir, DISCRETE))
+
+
+REGION_OUTLIER_SUMMARY_SQL = f"""
+    SELECT region, outlier_flag, count(*) AS num_trans, count(amount) AS num_amounts,
+        avg(amount) AS avg_amt, sum(amount) AS total_amt,
+        min(amount) AS min_amt, max(amount) AS max_amt
+    FROM {_FLAGGED_DISCRETE} GROUP BY ALL"""
+
+
 def flagged_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the sorted flagged output, without exporting it."""
     first = outliers.preview(_flagged_ledger(spark, data_dir, LINEAR, "transaction_id"))
@@ -108,7 +126,7 @@ CUSTOMER_IQR_OUTLIERS_SQL = f"""
 
 def customer_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers cause their region's outliers, and how much money these hold."""
-    return outliers.outliers_by_customer(_flagged_ledger(spark, data_dir, DISCRETE))
+    return outliers.outliers_by_customer(_flagged_ledger(spark, data_dir, DISCRETE, "customer_id"))
 
 
 CUSTOMER_OUTLIER_SUMMARY_SQL = f"""
@@ -122,7 +140,7 @@ CUSTOMER_OUTLIER_SUMMARY_SQL = f"""
 
 def monthly_outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly total and mean beside its value without outliers."""
-    return outliers.monthly_impact(_flagged_ledger(spark, data_dir, DISCRETE, "year_month"))
+    return outliers.monthly_impact(_flagged_ledger(spark, data_dir, DISCRETE, "tran_date"))
 
 
 MONTHLY_OUTLIER_IMPACT_SQL = f"""
@@ -136,7 +154,7 @@ MONTHLY_OUTLIER_IMPACT_SQL = f"""
 
 def iterative_outlier_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier rule repeated on what remains of each region until nothing more is flagged."""
-    return peel_outliers(regional_ledger(spark, data_dir), REGION)
+    return peel_outliers(regional_ledger(spark, data_dir, reused=True), REGION)
 
 
 ITERATIVE_OUTLIER_PEELING_SQL = f"""

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.jobs import reporting
 from tallyfence.operators import reports, summaries, transactions
+from tallyfence.operators.ordering import first_rows
 from tallyfence.operators.outliers import OutlierRule, flag_outliers, flag_totals
 from tallyfence.plans import sql
-from tallyfence.plans.tables import REGION, load, regional_ledger
+from tallyfence.plans.tables import REGION, ledger_and_customers, load, regional_ledger
 from tallyfence.storage.scratch import snapshot
 
 
@@ -21,8 +22,7 @@ CLEAN_TRANSACTIONS_SQL = f"SELECT * FROM {sql.cleaned()}"
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned transaction with its customer's name, region and signup date."""
-    customers = load(spark, data_dir, "customers")
-    return transactions.enrich(clean_transactions(spark, data_dir), customers)
+    return transactions.clean_and_enrich(*ledger_and_customers(spark, data_dir))
 
 
 ENRICH_TRANSACTIONS_SQL = f"SELECT * FROM {sql.ENRICHED}"
@@ -41,12 +41,22 @@ FILTER_REGION_CI_SQL = f"""
 
 def monthly_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean of the transactions, and the negative ones, per region and month."""
-    return summaries.monthly_summary(regional_ledger(spark, data_dir, "year_month"))
+    return summaries.monthly_summary(regional_ledger(spark, data_dir, "tran_date"))
 
 
 MONTHLY_REGION_SQL = f"SELECT * FROM {sql.monthly(sql.ENRICHED)}"
 
 
+def monthly_preview(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The first rows of the sorted monthly summary, without exporting it."""
+    return first_rows(monthly_region(spark, data_dir), summaries.monthly_order(), size)
+
+
+MONTHLY_PREVIEW_SQL = f"""
+    SELECT *, (row_number() OVER (ORDER BY region, year_month NULLS FIRST))::INT AS row_no
+    FROM {sql.monthly(sql.ENRICHED)} QUALIFY row_no <= 10"""
+
+
 def monthly_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide monthly report: one row per month and one column of totals per region."""
     return summaries.monthly_crosstab(monthly_region(spark, data_dir))

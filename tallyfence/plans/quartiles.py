@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfence.functions.ranks import DEF5, DISCRETE, LINEAR
 from tallyfence.operators import distributions, sensitivity
 from tallyfence.operators.quantiles import APPROX, quartiles
-from tallyfence.operators.summaries import MONTHLY_KEYS
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, load, regional_ledger
 
@@ -58,8 +57,8 @@ REGION_AMOUNT_PROFILE_SQL = f"""
 
 def region_month_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures per region and month, to see whether one pair of fences suits all months."""
-    ledger = regional_ledger(spark, data_dir, "year_month", reused=True)
-    return distributions.box_stats(ledger, MONTHLY_KEYS)
+    ledger = regional_ledger(spark, data_dir, "tran_date", reused=True)
+    return distributions.monthly_box_stats(ledger, REGION)
 
 
 REGION_MONTH_BOX_STATS_SQL = f"""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from tallyfence import schemas
-from tallyfence.operators.joins import estimated_bytes
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.storage import files
 from tallyfence.storage.scratch import scratch_folder
+from tallyfence.storage.sizes import estimated_bytes
 
 SCHEMAS = {
     "txns": schemas.TRANSACTIONS,
@@ -54,9 +54,10 @@ def ledger_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def regional_ledger(
     spark: SparkSession, data_dir: str, *columns: str, reused: bool = False
 ) -> DataFrame:
-    """The cleaned ledger's ``customer_id``, ``amount`` and ``region``, and any further columns."""
-    ledger = clean(load(spark, data_dir, "txns")).select("customer_id", "amount", *columns)
-    return with_region(ledger, load(spark, data_dir, "customers"), reused=reused)
+    """The cleaned ledger's ``region`` and ``amount``, and any further columns."""
+    ledger, customers = ledger_and_customers(spark, data_dir)
+    wanted = ["region", "amount", *columns]
+    return with_region(clean(ledger), customers, reused=wanted if reused else ()).select(*wanted)
 
 
 def output_folder(spark: SparkSession, output_base: str | None) -> str:

@@ -118,11 +118,10 @@ RESTATE_MONTHLY_FOR_CUSTOMER_UPDATES_SQL = f"""
 def reflag_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose flag changes once appended ones have moved the quartiles."""
     ledger, customers = ledger_and_customers(spark, data_dir)
-    appended = new_transactions(load(spark, data_dir, "txn_arrivals"), ledger)
-    columns = ["transaction_id", "customer_id", "amount"]
-    stored = with_region(ledger.select(*columns), customers, reused=True)
-    changed = changed_flags(stored, with_region(appended, customers), REGION, OutlierRule(DISCRETE))
-    return changed.select("transaction_id", "region", "amount", "old_flag", "new_flag")
+    arrivals = load(spark, data_dir, "txn_arrivals")
+    added = with_region(new_transactions(arrivals, ledger), customers, history=arrivals)
+    stored = with_region(ledger, customers, reused=["transaction_id", "region", "amount"])
+    return changed_flags(stored, added, REGION, OutlierRule(DISCRETE))
 
 
 REFLAG_AFTER_APPEND_SQL = f"""

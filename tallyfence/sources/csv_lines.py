@@ -132,12 +132,16 @@ def _narrowest_type(text: Column) -> Column:
     kind = INFERRED_TYPES.index
     fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
     integer = F.when(fits_int, kind("int")).otherwise(kind("bigint"))
+    time = F.when(text.contains(":"), kind("timestamp")).otherwise(kind("date"))
+    is_time = parsing.matches(text, f"{parsing.DAY}(?:[ T]{parsing.TIME_OF_DAY})?")
+    is_real_day = text.substr(1, 10).try_cast("date").isNotNull()
+    # Cheap tests come first, so that most fields meet one pattern at most.
     return (
         F.when(text == "", None)
+        .when(text == "NaN", kind("double"))
+        .when(text.substr(1, 1) > "9", kind("string"))
+        .when((text.substr(5, 1) == "-") & is_time & is_real_day, time)
         .when(parsing.matches(text, parsing.INTEGER), integer)
-        .when(parsing.matches(text, f"{parsing.DECIMAL}|NaN"), kind("double"))
-        .when(parsing.parse_date(text).isNull(), kind("string"))
-        .when(parsing.matches(text, parsing.DAY), kind("date"))
-        .when(parsing.matches(text, f"{parsing.DAY}[ T]{parsing.TIME_OF_DAY}"), kind("timestamp"))
+        .when(parsing.matches(text, parsing.DECIMAL), kind("double"))
         .otherwise(kind("string"))
     )

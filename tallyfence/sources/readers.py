@@ -67,6 +67,13 @@ def read_table(
     ``columns`` is as for :func:`select_columns`, and ``line_breaks`` as for :func:`read_any`.
     """
     raw = read_any(spark, path, infer_types=False, line_breaks=line_breaks)
+    return conform(raw, schema, columns)
+
+
+def conform(
+    raw: DataFrame, schema: StructType, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The columns of ``schema`` under their own names and types; see :func:`select_columns`."""
     named = select_columns(raw, schema.names, columns)
     return named.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
 

@@ -28,6 +28,7 @@ MAX_FOLDER_TEXT_BYTES = 80
 LONG_REGION = "long_region"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SLICES_PER_REGION = 8
 
 
 def write_csv(
@@ -59,12 +60,15 @@ def write_parquet(rows: DataFrame, path: str) -> int:
 def write_by_region(rows: DataFrame, path: str) -> int:
     """Write Parquet with one folder per exact region text.
 
-    Rebalancing gives a small region one file and spreads a huge one over many tasks. A region too
-    long for a folder name is filed under its digest and keeps its text in a column.
+    Rebalancing gives a small region a few files, however many tasks read its rows, and spreads a
+    huge one over many tasks. A region too long for a folder name is filed under its digest and
+    keeps its text in a column.
     """
     region, folder = F.col("region"), region_folder(F.col("region"))
     filed = rows.withColumns({LONG_REGION: F.when(folder != region, region), "region": folder})
-    return _save(filed.hint("rebalance", "region"), path, "parquet", partitionBy="region")
+    salted = filed.withColumn("_salt", F.spark_partition_id() % _SLICES_PER_REGION)
+    balanced = salted.hint("rebalance", "region", "_salt").drop("_salt")
+    return _save(balanced, path, "parquet", partitionBy="region")
 
 
 def region_folder(region: Column) -> Column:

@@ -13,7 +13,12 @@ from tallyfence.functions.ranks import DISCRETE
 from tallyfence.operators.outliers import OutlierRule, only_outliers
 from tallyfence.operators.quantiles import APPROX, quartiles
 from tallyfence.operators.summaries import monthly_summary
-from tallyfence.operators.transactions import clean, enrich, with_finite_amounts, with_region
+from tallyfence.operators.transactions import (
+    clean,
+    clean_and_enrich,
+    with_finite_amounts,
+    with_region,
+)
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.scratch import snapshot
 from tallyfence.streaming.runtime import Destination, Feed, session_settings
@@ -37,12 +42,13 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def enrich_arrivals(feed: Feed, customers: DataFrame, destination: Destination) -> StreamingQuery:
     """Append every arrival, cleaned and with its customer's details."""
-    enriched = enrich(clean(feed.stream()), customers, history=feed.landed())
+    enriched = clean_and_enrich(feed.stream(), customers, history=feed.landed())
     return destination.append_rows(enriched.select(*ENRICHED_ARRIVALS.names))
 
 
@@ -89,7 +95,7 @@ def alert_on_outliers(
     """
     fences = CommitFolder(feed.spark, destination.folder("fences"))
     if not fences.finished():
-        amounts = with_region(ledger.select("customer_id", "amount"), customers, reused=True)
+        amounts = with_region(ledger, customers, reused=["region", "amount"])
         limits = {"low_fence": rule.fences.low, "high_fence": rule.fences.high}
         with fences.commit() as commit:
             commit.write("fences", rule.fit(amounts, ["region"]).table.withColumns(limits))

@@ -30,6 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("the batch job needs --output-base")
     if args.query and not args.data_dir:
         parser.error("--query needs --data-dir")
+    try:
+        inputs, options = _inputs(args), _options(args)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(stream=sys.stdout, format="%(asctime)s %(levelname)-7s %(message)s")
     log.setLevel(logging.WARNING if args.quiet else logging.DEBUG if args.verbose else logging.INFO)
@@ -38,9 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.query:
         _run_query(spark, args)
     elif args.run_checks:
-        self_checks.run(spark, _inputs(args), _options(args))
+        self_checks.run(spark, inputs, options)
     else:
-        batch.run(spark, _inputs(args), args.output_base, _options(args))
+        batch.run(spark, inputs, args.output_base, options)
         if args.compare_with:
             validation.validate_outputs(spark, args.output_base, args.compare_with)
 

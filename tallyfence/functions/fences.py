@@ -13,6 +13,12 @@ DEFAULT_FENCE_FACTOR = 1.5
 INTERPOLATION_TOLERANCE = 1e-7
 
 
+def check_factor(factor: float) -> None:
+    """Fail unless the fences would stand at or beyond the quartiles."""
+    if not factor >= 0:
+        raise ValueError(f"The fence factor must not be negative, but is {factor}")
+
+
 @dataclass(frozen=True)
 class Fences:
     """The limits ``factor`` interquartile ranges below column ``q1`` and above column ``q3``.
@@ -26,8 +32,7 @@ class Fences:
     q3: str = "q3"
 
     def __post_init__(self) -> None:
-        if not self.factor >= 0:
-            raise ValueError(f"The fence factor must not be negative, but is {self.factor}")
+        check_factor(self.factor)
 
     @property
     def low(self) -> Column:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions.cleaning import or_unknown
+from tallyfence.operators.id_sets import count_surplus_rows
 from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import last_per_key
-from tallyfence.operators.quality import count_surplus_rows
 from tallyfence.operators.summaries import per_month
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.scratch import snapshot

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyfence import schemas
-from tallyfence.operators.joins import filter_by_ids
+from tallyfence.operators.id_sets import filter_by_ids, without_known_ids
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.storage.commits import Commit, CommitFolder
@@ -18,8 +18,7 @@ _RIVALS = ("winner", "replaces")
 
 def new_transactions(delivery: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first arrival of each delivered transaction id that the ledger does not hold."""
-    known = filter_by_ids(ledger.select(KEY), delivery, KEY).distinct()
-    return first_per_key(delivery, KEY, ARRIVAL_ORDER).join(known, KEY, "anti")
+    return without_known_ids(first_per_key(delivery, KEY, ARRIVAL_ORDER), ledger, KEY)
 
 
 class AppendLedger:

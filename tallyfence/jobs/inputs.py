@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from tallyfence import schemas
 from tallyfence.jobs.loads import quarantine
-from tallyfence.operators.quality import count_surplus_rows
+from tallyfence.operators.id_sets import count_surplus_rows
 from tallyfence.sources import csv_lines, readers, synthetic
 from tallyfence.storage.scratch import store
+from tallyfence.storage.sizes import spread
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ class Inputs:
                 return readers.read_table(
                     spark, path, schema, columns=self.columns, line_breaks=self.line_breaks
                 )
-            parsed = csv_lines.ParsedLines(csv_lines.read_lines(spark, path), schema)
+            parsed = csv_lines.ParsedLines(spread(csv_lines.read_lines(spark, path)), schema)
             if output_base:
                 quarantine(parsed, output_base, name)
             return store(parsed.accepted().select(*schema.names))

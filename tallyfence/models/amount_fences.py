@@ -13,7 +13,7 @@ from tallyfence.functions.fences import Fences
 from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
 from tallyfence.operators.quantiles import QUARTILE_SHARES, for_sketching, quartiles
-from tallyfence.operators.transactions import with_finite_amounts
+from tallyfence.operators.transactions import known_amounts, with_finite_amounts
 from tallyfence.schemas import schema_of
 from tallyfence.storage.commits import CommitFolder
 
@@ -31,8 +31,7 @@ _METHODS = schema_of(payment_method=StringType(), method_effect=DoubleType())
 
 def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> None:
     """Fit the model and store it as a new version below ``model_path``."""
-    columns = ["customer_id", "payment_method", "tran_date", "amount"]
-    known = with_finite_amounts(transactions).select(*columns).dropna(subset=["amount"])
+    known = known_amounts(transactions, ["customer_id", "payment_method", "tran_date"])
     size = F.log1p(F.abs("amount"))
     day = F.unix_date("tran_date")
     median_size, first_recent_day = for_sketching(known).agg(

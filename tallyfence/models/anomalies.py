@@ -24,7 +24,9 @@ PRIOR_CUSTOMERS = 5.0
 
 # Added to the correlation matrix, so that nearly dependent traits cannot blow up the distance.
 _RIDGE = 0.05
-_LEAST_SPREAD = 1e-9
+
+# However rare a trait is, a single transaction moves a share by three deviations at most.
+_LEAST_SPREAD = 1 / (1 + PRIOR_ROWS) / 3
 
 
 def score_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def _whitening(rows: DataFrame, columns: list[str]) -> tuple[list[float], list[l
     for (i, j), product in zip(pairs, products):
         moments[i, j] = moments[j, i] = product or 0.0
     spreads = np.maximum(np.sqrt(np.diag(moments)), _LEAST_SPREAD)
-    correlation = moments / np.outer(spreads, spreads) + _RIDGE * np.eye(len(columns))
+    correlation = moments / np.outer(spreads, spreads)
+    np.fill_diagonal(correlation, 1 + _RIDGE)
     return spreads.tolist(), np.linalg.inv(np.linalg.cholesky(correlation)).tolist()
 
 

@@ -16,6 +16,7 @@ from tallyfence.operators.quantiles import (
     named_quartiles,
     with_iqr,
 )
+from tallyfence.operators.transactions import known_amounts, with_finite_amounts
 from tallyfence.storage.scratch import snapshot
 
 PROFILE_PERCENTILES = (1, 5, 50, 95, 99)
@@ -29,7 +30,8 @@ _MAX_SKETCH_SIZE = 65_535
 def amount_profile(rows: DataFrame, keys: Sequence[str], rule: str = DEF5) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact percentiles of each group's amounts."""
     wanted = {f"p{percent:02d}": Quantile(percent / 100, rule) for percent in PROFILE_PERCENTILES}
-    moments = rows.groupBy(*keys).agg(
+    groups = with_finite_amounts(rows).groupBy(*keys)
+    moments = groups.agg(
         F.count_if(F.col("amount").isNull()).alias("num_missing"),
         F.avg("amount").alias("avg_amt"),
         F.stddev_samp("amount").alias("std_amt"),
@@ -43,7 +45,7 @@ def amount_profile(rows: DataFrame, keys: Sequence[str], rule: str = DEF5) -> Da
 
 def box_stats(rows: DataFrame, keys: Sequence[str], fences: Fences = Fences()) -> DataFrame:
     """The figures of a box plot for each group that has amounts."""
-    amounts = rows.select(*keys, "amount").dropna(subset=["amount"])
+    amounts = known_amounts(rows, keys)
     wanted = {**named_quartiles(DISCRETE), "median_amt": Quantile(0.5)}
     stats = snapshot(exact_quantiles(amounts, keys, "amount", wanted))
     amount = F.col("amount")
@@ -83,7 +85,7 @@ def trailing_quartiles(
         raise ValueError(f"Cannot sketch {months} months at accuracy {accuracy}")
     sketch = F.kll_sketch_agg_double("amount", size)
     per_month = (
-        for_sketching(rows.dropna(subset=["tran_date"]))
+        for_sketching(with_finite_amounts(rows).dropna(subset=["tran_date"]))
         .groupBy(*keys, F.trunc("tran_date", "month").alias("month"))
         .agg(F.count("amount").alias("size"), sketch.alias("sketch"))
     )

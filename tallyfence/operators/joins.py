@@ -4,22 +4,25 @@ The smaller side is broadcast only after a check of its size. Beyond that limit
 shuffled, and the keys that would overload a task, the null key among them, are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfence.storage import sizes
 from tallyfence.storage.scratch import Snapshot, snapshot, store
-from tallyfence.storage.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
-
-MAX_SNAPSHOT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # A hash join spares the large side a sort but cannot spill, so each task's share must be small.
-MAX_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
+MAX_HASHED_BYTES_PER_TASK = 8 * 1024**2
 
 _KEY_SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
+# The key types whose equal values always have equal hashes.
+_HASHABLE_TYPES = {"string", "int", "bigint", "date"}
+
+_Match = Callable[[list[Column], list[Column]], list[Column]]
+
 
 def lookup(
     rows: DataFrame,
@@ -38,17 +41,18 @@ def lookup(
     join that needs a shuffle is run once and stored. Hot keys are sampled from ``history`` if it
     is given; a stream is salted only with such a static stand-in.
     """
-    if fits_broadcast(table):
-        joined = _join(rows, F.broadcast(table), keys, how, null_safe)
+    if sizes.fits_broadcast(table):
+        joined = _broadcast_join(rows, table, keys, how, null_safe)
         return joined.select(*reused) if reused else joined
-    joined = _shuffled_join(rows, table, estimated_bytes(table), keys, how, null_safe, history)
+    table_bytes = sizes.estimated_bytes(table)
+    joined = _shuffled_join(rows, table, table_bytes, keys, how, null_safe, history)
     return store(joined.select(*reused)) if reused else joined
 
 
 def attach(rows: DataFrame, summary: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a summary of their groups; null is a key like any other."""
-    if summary.num_bytes <= MAX_SNAPSHOT_BROADCAST_BYTES:
-        return _join(rows, F.broadcast(summary.table), keys, how, null_safe=True)
+    if summary.num_bytes <= sizes.broadcast_budget(rows.sparkSession):
+        return _broadcast_join(rows, summary.table, keys, how, null_safe=True)
     return _shuffled_join(rows, summary.table, summary.num_bytes, keys, how, null_safe=True)
 
 
@@ -56,21 +60,7 @@ def join_summaries(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join two tables that have one row per key, and so no skew; null is a key like any other."""
-    return _join(left, right, keys, how, null_safe=True)
-
-
-def filter_by_ids(stored: DataFrame, other: DataFrame, key: str, how: str = "semi") -> DataFrame:
-    """The stored rows whose id, which is never null, is (``semi``) or is not (``anti``) in ``other``.
-
-    New ids mostly lie beyond the stored ones. Leaving those out often makes even a large table of
-    ids fit a broadcast, and then the stored rows are not shuffled.
-    """
-    ids = other.select(key)
-    if fits_broadcast(ids):
-        return lookup(stored, ids, [key], how)
-    least, greatest = stored.agg(F.min(key), F.max(key)).first()
-    within_range = ids.where(F.col(key).between(least, greatest)).distinct()
-    return attach(stored, snapshot(within_range), [key], how)
+    return _join(left, right, keys, how, _equal_or_both_null)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,7 +69,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are no more of them than slices, however large the table is. They come from a sample,
     which decides only where rows are joined and never which rows are.
     """
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slices = _SLICES_PER_PARTITION * sizes.shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0)
     counts_and_total = sample.select(F.struct(*keys).alias("key")).rollup("key").count()
     largest = snapshot(
@@ -92,6 +82,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.where(F.col("_slices") > 1)
 
 
+def _broadcast_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    if not null_safe:
+        return _join(rows, F.broadcast(table), keys, how, _equal)
+    own, other = ([dict(side.dtypes).get(key) for key in keys] for side in (rows, table))
+    match = _equal_by_hash if own == other and set(own) <= _HASHABLE_TYPES else _equal_or_both_null
+    return _join(rows, F.broadcast(table), keys, how, match)
+
+
 def _shuffled_join(
     rows: DataFrame,
     table: DataFrame,
@@ -101,33 +101,52 @@ def _shuffled_join(
     null_safe: bool,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    is_hashable = table_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    strategy = "shuffle_hash" if is_hashable else "merge"
+    match = _equal_or_both_null if null_safe else _equal
+    bytes_per_task = table_bytes / sizes.shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if bytes_per_task <= MAX_HASHED_BYTES_PER_TASK else "merge"
     sampled = rows if history is None else history
     if sampled.isStreaming:
-        return _join(rows, table.hint(strategy), keys, how, null_safe)
+        return _join(rows, table.hint(strategy), keys, how, match)
     hot, slices = hot_keys(sampled, keys), F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = _join(side, F.broadcast(hot), keys, "left", null_safe=True)
+        marked = _broadcast_join(side, hot, keys, "left", null_safe=True)
         return marked.withColumn("_salt", salt).drop("_slices")
 
     # The input partition is the salt: it separates even exact copies of a row, and a task that is
     # run again after an executor's loss sends every row to the same place as before.
     spread = salted(rows, F.spark_partition_id() % slices)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1))).hint(strategy)
-    return _join(spread, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(spread, repeated, [*keys, "_salt"], how, match).drop("_salt")
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match: _Match
 ) -> DataFrame:
     """An equi-join that keeps the left side's columns in their order and its keys only."""
     if not keys:
         raise ValueError("A join needs at least one key column")
     twins = {key: f"_right_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
+    condition = match([F.col(key) for key in twins], [F.col(twin) for twin in twins.values()])
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def _equal(left: list[Column], right: list[Column]) -> list[Column]:
+    return [own == other for own, other in zip(left, right)]
+
+
+def _equal_or_both_null(left: list[Column], right: list[Column]) -> list[Column]:
+    return [own.eqNullSafe(other) for own, other in zip(left, right)]
+
+
+def _equal_by_hash(left: list[Column], right: list[Column]) -> list[Column]:
+    """The same matches as :func:`_equal_or_both_null`, but with one integer as the join key.
+
+    Tasks probe a shared broadcast table several times faster by an integer than by text. The keys
+    themselves are compared as a range, because Spark would turn an equality into a join key again.
+    """
+    same = [
+        own.between(other, other) | (own.isNull() & other.isNull())
+        for own, other in zip(left, right)
+    ]
+    return [F.xxhash64(*left) == F.xxhash64(*right), *same]

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import finite
-from tallyfence.functions.fences import DEFAULT_FENCE_FACTOR, INTERPOLATION_TOLERANCE, Fences
+from tallyfence.functions.fences import (
+    DEFAULT_FENCE_FACTOR,
+    INTERPOLATION_TOLERANCE,
+    Fences,
+    check_factor,
+)
 from tallyfence.functions.ranks import LINEAR
 from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import first_rows
@@ -36,6 +41,9 @@ class OutlierRule:
             raise ValueError(
                 f"Unknown quartile rule {self.quartile_rule!r}; choose from {QUARTILE_RULES}"
             )
+        if self.accuracy < 1:
+            raise ValueError(f"The accuracy must be at least 1, but is {self.accuracy}")
+        check_factor(self.fence_factor)
 
     @property
     def fences(self) -> Fences:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions import cleaning
+from tallyfence.operators.id_sets import count_ids, possible_repeats
 from tallyfence.operators.joins import lookup
 from tallyfence.operators.quantiles import for_sketching
 from tallyfence.operators.transactions import with_finite_amounts
@@ -85,7 +86,8 @@ def orphan_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame
 
 def repeated_ids(transactions: DataFrame) -> DataFrame:
     """The transaction ids on several rows; one version means that the rows are plain repeats."""
-    versions = with_finite_amounts(transactions).groupBy(*schemas.TRANSACTIONS.names).count()
+    suspects = possible_repeats(transactions, "transaction_id")
+    versions = with_finite_amounts(suspects).groupBy(*schemas.TRANSACTIONS.names).count()
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("count").alias("num_rows"),
         F.count("*").alias("num_versions"),
@@ -95,11 +97,6 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
     return per_id.where(F.col("num_rows") > 1)
 
 
-def count_surplus_rows(rows: DataFrame, key: str) -> int:
-    """The number of rows beyond one per value of an integer key."""
-    return _count_repeats(rows, key).first()["failing_rows"]
-
-
 def lookup_fanout(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows and money that each repeated customer id would add through the lookup.
 
@@ -160,15 +157,10 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
 
 
 def _count_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Ids are shuffled as bits of 64-bit words, so consecutive ones take one row per 64."""
-    bit = F.expr(f"shiftleft(1L, int(coalesce({key} & 63, 0)))")
-    words = rows.groupBy(F.shiftright(key, 6)).agg(
-        F.count("*").alias("num_rows"), F.bit_count(F.bit_or(bit)).alias("num_ids")
-    )
-    return words.agg(
+    return count_ids(rows, key).select(
         F.lit(f"repeated_{key}").alias("check_name"),
-        F.coalesce(F.sum("num_rows"), F.lit(0)).alias("checked_rows"),
-        F.coalesce(F.sum(F.col("num_rows") - F.col("num_ids")), F.lit(0)).alias("failing_rows"),
+        F.col("num_rows").alias("checked_rows"),
+        (F.col("num_rows") - F.col("num_ids")).alias("failing_rows"),
     )
 
 

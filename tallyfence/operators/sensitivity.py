@@ -18,6 +18,7 @@ from tallyfence.operators.quantiles import (
     for_sketching,
     named_quartiles,
 )
+from tallyfence.operators.transactions import known_amounts
 from tallyfence.storage.scratch import snapshot
 
 SWEEP_FACTORS = (1.0, 1.5, 2.0, 3.0, 5.0)
@@ -30,7 +31,7 @@ def fence_sweep(
     rows: DataFrame, keys: Sequence[str], factors: Sequence[float] = SWEEP_FACTORS
 ) -> DataFrame:
     """Each group's fences and outlier counts under each fence factor."""
-    amounts = _amounts(rows, keys)
+    amounts = known_amounts(rows, keys)
 
     def variant(fences: Fences) -> Column:
         num_low = F.count_if(fences.is_low(F.col("amount")))
@@ -50,7 +51,7 @@ def fence_sweep(
 
 def rule_impact(rows: DataFrame, keys: Sequence[str], baseline: str = DEF5) -> DataFrame:
     """Each group's quartiles and flags under each exact rule, against the ``baseline`` rule."""
-    amounts = _amounts(rows, keys)
+    amounts = known_amounts(rows, keys)
 
     def sides(rule: str) -> tuple[Column, Column]:
         fences = Fences(tolerance=INTERPOLATION_TOLERANCE, q1=f"{rule}_q1", q3=f"{rule}_q3")
@@ -80,7 +81,7 @@ def accuracy_audit(
     rows: DataFrame, keys: Sequence[str], accuracies: Sequence[int] = ADVISED_ACCURACIES
 ) -> DataFrame:
     """Each approximate quartile beside the exact one, and by how many ranks it misses."""
-    amounts = _amounts(rows, keys)
+    amounts = known_amounts(rows, keys)
     estimates = {
         (accuracy, quartile): estimate
         for accuracy in accuracies
@@ -111,10 +112,6 @@ def accuracy_audit(
     return _compare(amounts, stats, keys, [variant(*setting) for setting in estimates])
 
 
-def _amounts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys, "amount").dropna(subset=["amount"])
-
-
 def _compare(
     amounts: DataFrame, stats: DataFrame, keys: Sequence[str], variants: list[Column]
 ) -> DataFrame:

@@ -15,6 +15,11 @@ def with_finite_amounts(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("amount", cleaning.finite(F.col("amount")))
 
 
+def known_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns and the ``amount`` of those rows that have a finite one."""
+    return with_finite_amounts(rows.select(*columns, "amount")).dropna(subset=["amount"])
+
+
 def clean(transactions: DataFrame) -> DataFrame:
     """Add ``status_clean``, ``negative_flag`` and ``year_month``; no row is dropped.
 

@@ -9,10 +9,11 @@ from tallyfence.operators.outliers import OutlierRule, flag_outliers
 from tallyfence.operators.transactions import clean, clean_and_enrich
 from tallyfence.plans import sql
 from tallyfence.plans.ledger import enrich_transactions, monthly_region
-from tallyfence.plans.tables import REGION, ledger_and_customers, load, load_spread, output_folder
+from tallyfence.plans.tables import REGION, ledger_and_customers, load, output_folder
 from tallyfence.sources import readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
 from tallyfence.storage import files
+from tallyfence.storage.sizes import spread
 
 
 def export_csv_round_trip(
@@ -20,7 +21,7 @@ def export_csv_round_trip(
 ) -> DataFrame:
     """Export the enriched transactions as CSV, with their types and awkward text intact."""
     path = files.child(output_folder(spark, output_base), "tx_enriched.csv")
-    ledger, customers = load_spread(spark, data_dir, "txns"), load(spark, data_dir, "customers")
+    ledger, customers = spread(load(spark, data_dir, "txns")), load(spark, data_dir, "customers")
     writers.write_csv(clean_and_enrich(ledger, customers), path)
     return readers.read_csv_export(spark, path, schemas.ENRICHED)
 
@@ -37,7 +38,7 @@ def export_json_lines(
 ) -> DataFrame:
     """Export the cleaned transactions as JSON lines, which tell empty text from missing values."""
     path = files.child(output_folder(spark, output_base), "tx_clean.json")
-    writers.write_json_lines(clean(load_spread(spark, data_dir, "txns")), path)
+    writers.write_json_lines(clean(spread(load(spark, data_dir, "txns"))), path)
     return readers.read_json_lines(spark, path, schemas.CLEANED)
 
 

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfence import schemas
 from tallyfence.jobs import loads
 from tallyfence.plans import sql
-from tallyfence.plans.tables import load, load_spread, output_folder, table_path
+from tallyfence.plans.tables import load, output_folder, table_path
 from tallyfence.sources import csv_lines, synthetic
+from tallyfence.storage.sizes import spread
 
 
 def load_transactions_csv(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:
     """Load raw transaction lines into typed rows; a bad field or line does not stop the job."""
-    lines = load_spread(spark, data_dir, "txn_csv_lines")
+    lines = spread(load(spark, data_dir, "txn_csv_lines"))
     return loads.load_transactions(lines, output_folder(spark, output_base))
 
 
@@ -37,7 +38,7 @@ LOAD_CUSTOMERS_CSV_SQL = f"""
 
 def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line and unparsable field of the transaction files, for the sender to mend."""
-    lines = load_spread(spark, data_dir, "txn_csv_lines")
+    lines = spread(load(spark, data_dir, "txn_csv_lines"))
     return csv_lines.ParsedLines(lines, schemas.TRANSACTIONS).faults()
 
 
@@ -57,7 +58,7 @@ CSV_FAULT_REPORT_SQL = f"""
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in every transaction file, which shows the files that stray."""
-    lines = load_spread(spark, data_dir, "txn_csv_lines")
+    lines = spread(load(spark, data_dir, "txn_csv_lines"))
     return csv_lines.infer_types(lines, len(schemas.TRANSACTIONS))
 
 

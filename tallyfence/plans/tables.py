@@ -7,7 +7,6 @@ from tallyfence import schemas
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.storage import files
 from tallyfence.storage.scratch import scratch_folder
-from tallyfence.storage.sizes import estimated_bytes
 
 SCHEMAS = {
     "txns": schemas.TRANSACTIONS,
@@ -22,8 +21,6 @@ SCHEMAS = {
 
 REGION = ("region",)
 
-_SPREAD_BYTES = range(1024**2, 16 * 1024**2)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The path of a standard table."""
@@ -35,17 +32,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table for work that is costly per row, such as parsing or writing text.
-
-    A table of a few megabytes is often one row group, which one core would have to work through.
-    """
-    table = load(spark, data_dir, name)
-    if estimated_bytes(table) in _SPREAD_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
-
-
 def ledger_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two main inputs, as they are stored."""
     return load(spark, data_dir, "txns"), load(spark, data_dir, "customers")

@@ -18,7 +18,7 @@ AMOUNT_MEAN, AMOUNT_DEVIATION = 200, 600
 EXTREME_SHARE, EXTREME_FACTOR = 0.01, 10
 BLANK_STATUS_SHARE, REFUND_SHARE = 0.02, 0.10
 
-_ROWS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 4_000_000
 
 
 def make_customers(
@@ -65,7 +65,7 @@ def make_transactions(
 
 
 def _ids(spark: SparkSession, first: int, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
     return spark.range(first, first + count, numPartitions=tasks)
 
 

@@ -5,16 +5,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from tallyfence.storage import files
+from tallyfence.storage.sizes import is_local, memory_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FIELD_BYTES = 8
-
 # A summary up to this size is read as one partition, which Spark groups and sorts without shuffles.
-_MAX_UNSHUFFLED_BYTES = 1024 * 1024
+_MAX_UNSHUFFLED_BYTES = 2 * 1024**2
 
 
 class Snapshot(NamedTuple):
@@ -38,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyfence-")
     if context.getCheckpointDir() is None:
@@ -68,20 +66,11 @@ def snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
     """
     checkpoint_root(table.sparkSession)
     observation = Observation()
-    aggregates = {"num_rows": F.count("*"), "num_bytes": F.sum(_row_bytes(table)), **metrics}
+    aggregates = {"num_rows": F.count("*"), "num_bytes": memory_bytes(table), **metrics}
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     kept = table.observe(observation, *named).checkpoint()
     measured = dict(observation.get)
-    num_rows, num_bytes = measured.pop("num_rows"), measured.pop("num_bytes") or 0
+    num_rows, num_bytes = measured.pop("num_rows"), measured.pop("num_bytes")
     if num_bytes <= _MAX_UNSHUFFLED_BYTES:
         kept = kept.coalesce(1)
     return Snapshot(kept, num_rows, num_bytes, measured)
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    variable = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in table.schema
-        if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType))
-    ]
-    return sum(variable, F.lit(_FIELD_BYTES * len(table.columns)))

@@ -1,6 +1,19 @@
-"""What the planner knows of a table's size without running a job."""
+"""How large a table is, and whether that calls for a broadcast or for more tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+
+MAX_BROADCAST_BYTES = 512 * 1024**2
+MAX_BROADCAST_HEAP_SHARE = 1 / 16
+
+# What a row costs in a join's hash table besides its text: a slot and a header, and each field.
+_ROW_BYTES = 48
+_FIELD_BYTES = 8
+
+# Smaller files take no time to work through, and larger ones have enough row groups for all cores.
+_MIN_SPREAD_BYTES = 1024**2
+_MAX_SPREAD_BYTES_PER_CORE = 3 * 1024**2
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -8,12 +21,66 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def memory_bytes(table: DataFrame) -> Column:
+    """An aggregate that measures the table's uncompressed size in a join's hash table."""
+    texts = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType))
+    ]
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    return F.coalesce(F.sum(sum(texts, fixed)), F.lit(0))
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most :func:`memory_bytes` of a broadcast table: a small share of the smallest heap."""
+    heaps = [spark._jvm.Runtime.getRuntime().maxMemory()]
+    if not is_local(spark):
+        heaps.append(spark._jsc.sc().executorMemory() * 1024**2)
+    return min(int(min(heaps) * MAX_BROADCAST_HEAP_SHARE), MAX_BROADCAST_BYTES)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the table :func:`is_small`, or is measured to fit the :func:`broadcast_budget`.
+
+    Only a table whose files are within the budget is measured, so the check is never a long scan.
+    A negative threshold forbids the broadcast.
+    """
+    spark = table.sparkSession
+    estimate, threshold = estimated_bytes(table), _broadcast_threshold(spark)
+    if estimate <= threshold:
+        return True
+    budget = broadcast_budget(spark)
+    if threshold < 0 or estimate > budget:
+        return False
+    return table.agg(memory_bytes(table)).first()[0] <= budget
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """The same rows, on all cores, for work that is costly per row such as parsing text.
+
+    A table of some megabytes is often one row group, which one core would have to work through.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _MIN_SPREAD_BYTES <= estimated_bytes(table) <= cores * _MAX_SPREAD_BYTES_PER_CORE:
+        return table.repartition(cores)
+    return table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

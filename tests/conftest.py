@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
+import logging
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyfence.storage import sizes
 from tallyfence.streaming.runtime import session_settings
 from tests import awkward_tables
 from tests.support import to_arrow
@@ -61,8 +63,9 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcast(spark):
-    """Treat every lookup table as too large to broadcast."""
+def without_broadcast(spark, monkeypatch):
+    """Treat every lookup table and every summary as too large to broadcast."""
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -72,3 +75,10 @@ def either_join(request):
     """Run a test once with lookup tables that fit a broadcast, and once with ones that do not."""
     if request.param == "shuffled":
         request.getfixturevalue("without_broadcast")
+
+
+@pytest.fixture
+def log(caplog):
+    """Everything that the library logs."""
+    caplog.set_level(logging.INFO, "tallyfence")
+    return caplog

@@ -1,5 +1,6 @@
 """Helpers for building rows, comparing results and working out answers by brute force."""
 
+import csv
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -46,6 +47,15 @@ def write_file(path, rows, schema):
     return str(path)
 
 
+def csv_files(folder):
+    """The records of each CSV file in a folder, in name order, as Python's own reader sees them."""
+    contents = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            contents.append([tuple(record) for record in csv.reader(text, strict=True)])
+    return contents
+
+
 def database(data_dir):
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()

@@ -31,7 +31,8 @@ def results(request):
         result = QUERIES[name](session, data_dir)
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["setting"], case["name"]): pool.submit(

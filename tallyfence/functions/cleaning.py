@@ -38,7 +38,8 @@ def month_number(day: Column) -> Column:
 
 def month_text(number: Column) -> Column:
     """A :func:`month_number` as ``yyyyMM``."""
-    return F.lpad(number.cast("string"), 6, "0")
+    text = number.cast("string")
+    return F.when(number >= 100_000, text).otherwise(F.lpad(text, 6, "0"))
 
 
 def placeholder_name(customer_id: Column) -> Column:

@@ -15,8 +15,14 @@ from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.loads import QUARANTINE_FOLDER
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
+from tallyfence.operators.quantiles import with_iqr
 from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_order, monthly_summary
-from tallyfence.operators.transactions import clean_and_enrich
+from tallyfence.operators.transactions import (
+    clean,
+    clean_and_enrich,
+    with_finite_amounts,
+    with_region,
+)
 from tallyfence.sources import readers, writers
 from tallyfence.storage import files
 from tallyfence.storage.scratch import Snapshot, snapshot
@@ -52,9 +58,10 @@ class BatchOptions:
 
 
 class Analysis(NamedTuple):
-    """The results of the job; the two summaries are computed already."""
+    """The results of the job; the two snapshots are computed already."""
 
     flagged: DataFrame
+    flag_totals: DataFrame
     monthly: Snapshot
     region_stats: Snapshot
 
@@ -67,12 +74,21 @@ class Analysis(NamedTuple):
 def analyse(
     transactions: DataFrame, customers: DataFrame, options: BatchOptions = BatchOptions()
 ) -> Analysis:
-    """Summarise and flag the transactions, without writing any output."""
-    ledger = transactions.select(*schemas.TRANSACTIONS.names)
-    enriched = clean_and_enrich(ledger, customers, reused=True)
-    monthly = snapshot(monthly_summary(enriched, options.money_scale), total=F.sum("num_trans"))
-    stats = options.rule.fit(enriched, ["region"])
-    return Analysis(options.rule.apply(enriched, stats, ["region"]), monthly, stats)
+    """Summarise and flag the transactions, without writing any output.
+
+    The summaries need only each row's region, which is far cheaper to look up than its customer.
+    """
+    rule, keys = options.rule, ["region"]
+    ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
+    regional = with_region(ledger, customers, reused=["region", "tran_date", "amount"])
+    stats = rule.fit(regional, keys)
+    enriched = clean_and_enrich(ledger, customers, reused=options.write_parquet)
+    return Analysis(
+        flagged=rule.apply(enriched, stats, keys),
+        flag_totals=outliers.flag_totals(rule.apply(regional, stats, keys)),
+        monthly=snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans")),
+        region_stats=stats,
+    )
 
 
 def run(
@@ -107,8 +123,8 @@ def run(
 
 def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> int:
     """Write a monthly summary as CSV, sorted by region and month; returns its number of rows."""
-    path = files.child(output_base, MONTHLY_CSV)
-    return writers.write_csv(monthly, path, monthly_order(), single_file)
+    rows = writers.arranged(monthly, monthly_order(), single_file)
+    return writers.write_csv(rows, files.child(output_base, MONTHLY_CSV), split=not single_file)
 
 
 def write_flagged(
@@ -117,8 +133,10 @@ def write_flagged(
     """Write flagged rows as CSV in an order that repeats from run to run; returns their number."""
     ties = [F.col(name) for name in ("customer_id", "tran_date", "payment_method", "status")]
     order = [*outliers.export_order(), *ties] if sort else []
+    # Columns that are derived again after the sort do not travel through its shuffle.
+    rows = with_iqr(clean(writers.arranged(flagged, order, single_file)))
     path = files.child(output_base, FLAGGED_CSV)
-    return writers.write_csv(flagged.select(*schemas.FLAGGED.names), path, order, single_file)
+    return writers.write_csv(rows.select(*schemas.FLAGGED.names), path, split=not single_file)
 
 
 def read_outputs(spark: SparkSession, output_base: str) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +176,7 @@ def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> No
 def _log_reports(spark: SparkSession, analysis: Analysis, options: BatchOptions) -> None:
     if not options.report_regions and not options.log_flag_counts:
         return
-    totals = snapshot(outliers.flag_totals(analysis.flagged))
+    totals = snapshot(analysis.flag_totals)
     if options.report_regions:
         requests = reports.requests_for(spark, options.report_regions)
         reporting.log_flag_report(reports.flag_report(totals, requests))

@@ -7,6 +7,7 @@ or broadcast at a fraction of its size. Scattered ids take a word each; nothing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfence.functions.bits import IDS_PER_WORD, bit_of, has_bit, word_of
 from tallyfence.operators.joins import attach, lookup
 from tallyfence.storage.scratch import snapshot
 from tallyfence.storage.sizes import is_small
@@ -30,17 +31,18 @@ def count_surplus_rows(rows: DataFrame, key: str) -> int:
 def filter_by_ids(stored: DataFrame, other: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """The stored rows whose id is (``semi``) or is not (``anti``) in a smaller table.
 
-    Ids must not be null. The stored rows are not shuffled while the words fit a broadcast.
+    Ids must not be null. The stored rows are not shuffled while the words fit a broadcast, and
+    ``semi`` skips the files whose ids all lie outside the other table's range.
     """
     ids = other.select(key)
-    if is_small(ids):
+    if is_small(stored) and is_small(ids):
         return lookup(stored, ids, [key], how)
     return _filter_by_words(stored, _words(ids, key), key, members=how == "semi")
 
 
 def without_known_ids(candidates: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The candidates, one per id, whose id is not in a larger table. Ids must not be null."""
-    is_known = (_word(key) == F.col("_word")) & _is_member(key)
+    is_known = (word_of(key) == F.col("_word")) & has_bit("_bits", key)
     return candidates.join(_words(known, key), is_known, "anti")
 
 
@@ -50,7 +52,8 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     An id on two rows cancels out of its word's exclusive or. Where such ids do not account for all
     of a word's rows, some id is on three or more, and the whole word is kept.
     """
-    words = _words(rows, key, F.count("*").alias("num_rows"), F.bit_xor(_bit(key)).alias("odd"))
+    on_odd_rows = F.bit_xor(bit_of(key)).alias("odd")
+    words = _words(rows, key, F.count("*").alias("num_rows"), on_odd_rows)
     even = F.col("_bits").bitwiseXOR(F.col("odd"))
     surplus = F.col("num_rows") - F.bit_count("_bits")
     suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("_bits"))
@@ -59,22 +62,15 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _words(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    bits = F.bit_or(_bit(key)).alias("_bits")
-    return rows.groupBy(_word(key).alias("_word")).agg(bits, *aggregates)
+    bits = F.bit_or(bit_of(key)).alias("_bits")
+    return rows.groupBy(word_of(key).alias("_word")).agg(bits, *aggregates)
 
 
 def _filter_by_words(rows: DataFrame, words: DataFrame, key: str, members: bool) -> DataFrame:
-    marked = attach(rows.withColumn("_word", _word(key)), snapshot(words), ["_word"])
-    return marked.where(F.coalesce(_is_member(key), F.lit(False)) == members).drop("_word", "_bits")
-
-
-def _word(key: str) -> Column:
-    return F.shiftright(key, 6)
-
-
-def _bit(key: str) -> Column:
-    return F.expr(f"shiftleft(1L, int(coalesce({key} & 63, 0)))")
-
-
-def _is_member(key: str) -> Column:
-    return F.col("_bits").bitwiseAND(_bit(key)) != 0
+    start = F.col("_word") * IDS_PER_WORD
+    kept = snapshot(words, least=F.min(start), greatest=F.max(start) + (IDS_PER_WORD - 1))
+    if members:
+        in_range = F.col(key).between(kept.metrics["least"], kept.metrics["greatest"])
+        rows = rows.where(in_range | F.col(key).isNull())
+    marked = attach(rows.withColumn("_word", word_of(key)), kept, ["_word"])
+    return marked.where(has_bit("_bits", key) == members).drop("_word", "_bits")

@@ -49,11 +49,18 @@ def lookup(
     return store(joined.select(*reused)) if reused else joined
 
 
-def attach(rows: DataFrame, summary: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a summary of their groups; null is a key like any other."""
+def attach(
+    rows: DataFrame,
+    summary: Snapshot,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = True,
+) -> DataFrame:
+    """Join ``rows`` to a summary of their groups, in which null is usually a key like any other."""
     if summary.num_bytes <= sizes.broadcast_budget(rows.sparkSession):
-        return _broadcast_join(rows, summary.table, keys, how, null_safe=True)
-    return _shuffled_join(rows, summary.table, summary.num_bytes, keys, how, null_safe=True)
+        return _broadcast_join(rows, summary.table, keys, how, null_safe)
+    return _shuffled_join(rows, summary.table, summary.num_bytes, keys, how, null_safe)
 
 
 def join_summaries(

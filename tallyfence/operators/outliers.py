@@ -88,16 +88,15 @@ def changed_flags(
 
     The old and the new quartiles are found in the same passes over the stored rows.
     """
-    old, new = versions = ("old_flag", "new_flag")
-    in_both = stored.select(*keys, "amount", F.explode(F.lit(list(versions))).alias("_version"))
+    old, new = 0, 1
+    in_both = stored.select(*keys, "amount", F.explode(F.lit([old, new])).alias("_version"))
     only_new = store(added.select(*keys, "amount", F.lit(new).alias("_version")))
     stats = rule.fit(in_both.unionByName(only_new), [*keys, "_version"])
     rows = stored
-    for version in versions:
+    for version, name in ((old, "old_flag"), (new, "new_flag")):
         own = stats.derive(stats.table.where(F.col("_version") == version))
-        flagged = rule.apply(rows, own, keys)
-        rows = flagged.select(*rows.columns, F.col("outlier_flag").alias(version))
-    return rows.where(F.col(old) != F.col(new))
+        rows = rule.apply(rows, own, keys).select(*rows.columns, F.col("outlier_flag").alias(name))
+    return rows.where(F.col("old_flag") != F.col("new_flag"))
 
 
 def only_outliers(flagged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfence import schemas
 from tallyfence.functions import cleaning
 from tallyfence.operators.joins import lookup
+from tallyfence.operators.labels import lookup_label
 
 
 def with_finite_amounts(transactions: DataFrame) -> DataFrame:
@@ -76,8 +77,9 @@ def with_region(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Add only the ``region`` of :func:`enrich`, so that far more customers fit a broadcast."""
-    regions = customers.select("customer_id", "region")
-    joined = lookup(transactions, regions, ["customer_id"], reused=reused, history=history)
+    joined = lookup_label(
+        transactions, customers, "customer_id", "region", reused=reused, history=history
+    )
     return joined.withColumn("region", cleaning.or_unknown(F.col("region")))
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.jobs import batch
-from tallyfence.operators.outliers import OutlierRule, flag_outliers
+from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.transactions import clean, clean_and_enrich
 from tallyfence.plans import sql
 from tallyfence.plans.ledger import enrich_transactions, monthly_region
-from tallyfence.plans.tables import REGION, ledger_and_customers, load, output_folder
+from tallyfence.plans.tables import REGION, load, output_folder, regional_ledger
 from tallyfence.sources import readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
 from tallyfence.storage import files
@@ -97,8 +97,9 @@ def export_sorted_outliers(
 ) -> DataFrame:
     """Export all flagged transactions in one order across many files; ``row_no`` is that order."""
     base = output_folder(spark, output_base)
-    enriched = clean_and_enrich(*ledger_and_customers(spark, data_dir), reused=True)
-    batch.write_flagged(flag_outliers(enriched, REGION, rule=OutlierRule(DISCRETE)), base)
+    rule = OutlierRule(DISCRETE)
+    stats = rule.fit(regional_ledger(spark, data_dir, reused=True), REGION)
+    batch.write_flagged(rule.apply(enrich_transactions(spark, data_dir), stats, REGION), base)
     records = readers.read_csv_export(spark, files.child(base, batch.FLAGGED_CSV), schemas.FLAGGED)
     columns = ["region", "amount", "transaction_id", "outlier_flag"]
     numbered = readers.with_file_positions(records.select(*columns))

@@ -17,8 +17,9 @@ _FLAGGED_LINEAR = sql.flagged(sql.ENRICHED, LINEAR)
 
 def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched transaction flagged as the batch job does by default, without an export."""
-    enriched = clean_and_enrich(*ledger_and_customers(spark, data_dir), reused=True)
-    return outliers.flag_outliers(enriched, REGION)
+    rule = OutlierRule()
+    stats = rule.fit(regional_ledger(spark, data_dir), REGION)
+    return rule.apply(clean_and_enrich(*ledger_and_customers(spark, data_dir)), stats, REGION)
 
 
 def flag_outliers_def5(spark: SparkSession, data_dir: str) -> DataFrame:

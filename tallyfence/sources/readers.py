@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyfence.operators.joins import attach
 from tallyfence.schemas import CSV_HEADERS, schema_of
-from tallyfence.sources.writers import CSV_DIALECT, LONG_REGION, region_folder
+from tallyfence.sources.writers import CSV_DIALECT, REGION_TEXT, region_folder
 from tallyfence.storage import files
 from tallyfence.storage.parquet import read_parquet
 from tallyfence.storage.scratch import snapshot, store
@@ -119,10 +119,10 @@ def read_by_region(
 
     An empty region reads back as null.
     """
-    filed = read_parquet(spark, path, schema_of(schema, **{LONG_REGION: StringType()}))
+    filed = read_parquet(spark, path, schema_of(schema, **{REGION_TEXT: StringType()}))
     if region is not None:
         filed = filed.where(F.col("region").eqNullSafe(region_folder(F.lit(region))))
-    return filed.withColumn("region", F.coalesce(LONG_REGION, "region")).drop(LONG_REGION)
+    return filed.withColumn("region", F.coalesce(REGION_TEXT, "region")).drop(REGION_TEXT)
 
 
 def with_file_positions(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Every writer replaces its whole target folder and returns the number of rows tha
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tallyfence.schemas import CSV_HEADERS
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,25 +28,29 @@ MAX_ROWS_PER_CSV_FILE = 2_000_000
 
 # Escaping may triple a region's length, and file systems allow names of 255 bytes.
 MAX_FOLDER_TEXT_BYTES = 80
-LONG_REGION = "long_region"
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The column that keeps the text of a region that cannot name a folder.
+REGION_TEXT = "region_text"
+
+# Text that file systems refuse, that Spark reads back as null, or whose folder it skips.
+_RESERVED_TEXTS = ("\0", "__HIVE_DEFAULT_PARTITION__", "._COPYING_")
 _SLICES_PER_REGION = 8
 
 
-def write_csv(
-    rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False
-) -> int:
-    """Write CSV files with headers that, taken in name order, hold the rows in ``order``.
+def arranged(rows: DataFrame, order: Sequence[Column], single_file: bool = False) -> DataFrame:
+    """The rows laid out so that their files, taken in name order, will hold them in ``order``.
 
     A ``single_file`` is written by one task, which suits summaries but not ledgers.
     """
     if single_file:
         rows = rows.repartition(1)
-        rows = rows.sortWithinPartitions(*order) if order else rows
-    elif order:
-        rows = sort_evenly(rows, order)
-    options = {"lineSep": "\n", "maxRecordsPerFile": 0 if single_file else MAX_ROWS_PER_CSV_FILE}
+        return rows.sortWithinPartitions(*order) if order else rows
+    return sort_evenly(rows, order) if order else rows
+
+
+def write_csv(rows: DataFrame, path: str, *, split: bool = True) -> int:
+    """Write CSV files with headers: one per partition, or several if a long one may be ``split``."""
+    options = {"lineSep": "\n", "maxRecordsPerFile": MAX_ROWS_PER_CSV_FILE if split else 0}
     return _save(rows.withColumnsRenamed(CSV_HEADERS), path, "csv", **CSV_DIALECT, **options)
 
 
@@ -61,11 +68,11 @@ def write_by_region(rows: DataFrame, path: str) -> int:
     """Write Parquet with one folder per exact region text.
 
     Rebalancing gives a small region a few files, however many tasks read its rows, and spreads a
-    huge one over many tasks. A region too long for a folder name is filed under its digest and
+    huge one over many tasks. A region that cannot name a folder is filed under its digest and
     keeps its text in a column.
     """
     region, folder = F.col("region"), region_folder(F.col("region"))
-    filed = rows.withColumns({LONG_REGION: F.when(folder != region, region), "region": folder})
+    filed = rows.withColumns({REGION_TEXT: F.when(folder != region, region), "region": folder})
     salted = filed.withColumn("_salt", F.spark_partition_id() % _SLICES_PER_REGION)
     balanced = salted.hint("rebalance", "region", "_salt").drop("_salt")
     return _save(balanced, path, "parquet", partitionBy="region")
@@ -73,7 +80,8 @@ def write_by_region(rows: DataFrame, path: str) -> int:
 
 def region_folder(region: Column) -> Column:
     """The partition value under which a region is filed."""
-    unfit = (F.octet_length(region) > MAX_FOLDER_TEXT_BYTES) | (region == _NULL_FOLDER)
+    too_long = F.octet_length(region) > MAX_FOLDER_TEXT_BYTES
+    unfit = reduce(or_, map(region.contains, _RESERVED_TEXTS), too_long)
     return F.when(unfit, F.sha2(region, 384)).otherwise(empty_to_null(region))
 
 

@@ -45,18 +45,20 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether lookup tables may be broadcast at all, which a negative threshold forbids."""
+    return _broadcast_threshold(spark) >= 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table :func:`is_small`, or is measured to fit the :func:`broadcast_budget`.
 
     Only a table whose files are within the budget is measured, so the check is never a long scan.
-    A negative threshold forbids the broadcast.
     """
-    spark = table.sparkSession
-    estimate, threshold = estimated_bytes(table), _broadcast_threshold(spark)
-    if estimate <= threshold:
+    if is_small(table):
         return True
-    budget = broadcast_budget(spark)
-    if threshold < 0 or estimate > budget:
+    budget = broadcast_budget(table.sparkSession)
+    if not may_broadcast(table.sparkSession) or estimated_bytes(table) > budget:
         return False
     return table.agg(memory_bytes(table)).first()[0] <= budget
 

@@ -28,6 +28,8 @@ TEXTS = [
     "null",
     "007",
     "a=b/c%2F*?",
+    'nul\0 and "quote"',
+    "half._COPYING_",
     "Île ～",
     "Île \U0001f30d",
     "long " * 120,

@@ -66,7 +66,7 @@ def test_csv_files_in_name_order_hold_the_sorted_rows(spark, tmp_path, monkeypat
     monkeypatch.setattr(writers, "MAX_ROWS_PER_CSV_FILE", 50)
     numbers = spark.range(1000)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert writers.write_csv(numbers, str(tmp_path), [F.desc("id")]) == 1000
+        assert writers.write_csv(writers.arranged(numbers, [F.desc("id")]), str(tmp_path)) == 1000
     written = csv_files(tmp_path)
     assert len(written) >= 20
     assert [int(row[0]) for _, *rows in written for row in rows] == list(range(999, -1, -1))
@@ -77,7 +77,8 @@ def test_csv_files_in_name_order_hold_the_sorted_rows(spark, tmp_path, monkeypat
 
 def test_a_single_file_replaces_earlier_files(spark, tmp_path):
     writers.write_csv(spark.range(100, numPartitions=4), str(tmp_path))
-    writers.write_csv(spark.range(3), str(tmp_path), [F.desc("id")], single_file=True)
+    countdown = writers.arranged(spark.range(3), [F.desc("id")], single_file=True)
+    writers.write_csv(countdown, str(tmp_path), split=False)
     assert csv_files(tmp_path) == [[("id",), ("2",), ("1",), ("0",)]]
 
 

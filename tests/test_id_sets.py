@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyfence.operators import id_sets
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, write_file
 
 EDGES = [0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63)]
 
@@ -33,6 +33,13 @@ def test_filter_keeps_repeats_of_the_stored_side_only(ids, either_join, how):
     assert_rows(id_sets.filter_by_ids(ids(stored), ids(other), "id", how), expected)
 
 
+def test_the_range_of_the_wanted_ids_reaches_the_scan(spark, ids, tmp_path, without_broadcast):
+    stored = spark.read.parquet(write_file(tmp_path / "ids", [(5,), (700,)], "id bigint"))
+    found = id_sets.filter_by_ids(stored, ids([700, 800]), "id")
+    assert "GreaterThanOrEqual(id,640)" in plan_of(found)
+    assert_rows(found, [(700,)])
+
+
 def test_known_ids_are_left_out(ids):
     candidates, known = set(some_ids(4) + EDGES), some_ids(5)
     new = id_sets.without_known_ids(ids(candidates), ids(known), "id")

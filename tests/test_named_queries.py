@@ -1,12 +1,13 @@
 """Every named query against the SQL that stands beside it, run by DuckDB."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyfence import plans
-from tests.support import assert_rows, database, rows_of
+from tests.support import assert_rows, database, plan_of, rows_of
 
 QUERIES = plans.catalog()
 STATEMENTS = {
@@ -15,6 +16,8 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 # The fixtures for the session and the tables of each setting.
 SETTINGS = {
     "sample": ("spark", "sample_dir"),
@@ -29,6 +32,7 @@ def results(request):
 
     def run(name, session, data_dir):
         result = QUERIES[name](session, data_dir)
+        assert not re.search(UNSCALABLE_STEPS, plan_of(result))
         return result.columns, rows_of(result)
 
     selected = [item for item in request.session.items if item.module is request.module]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfence import schemas
 from tallyfence.jobs import reporting
 from tallyfence.jobs.inputs import Inputs
-from tallyfence.jobs.loads import QUARANTINE_FOLDER
+from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.quantiles import with_iqr
@@ -167,8 +167,11 @@ def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
 
 
 def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> None:
+    replaced = [FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET]
+    if inputs.raw_lines:
+        replaced += [TRANSACTION_LINES_FOLDER, CUSTOMER_LINES_FOLDER]
     for path in filter(None, (inputs.transactions_path, inputs.customers_path)):
-        for name in (FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET, QUARANTINE_FOLDER):
+        for name in replaced:
             if files.is_within(spark, path, files.child(output_base, name)):
                 raise ValueError(f"The run would replace its own input {path}")
 

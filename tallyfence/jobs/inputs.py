@@ -7,12 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfence import schemas
-from tallyfence.jobs.loads import quarantine
+from tallyfence.jobs import loads
 from tallyfence.operators.id_sets import count_surplus_rows
+from tallyfence.schemas import CUSTOMERS, TRANSACTIONS
 from tallyfence.sources import csv_lines, readers, synthetic
-from tallyfence.storage.scratch import store
-from tallyfence.storage.sizes import spread
+from tallyfence.storage import files
+from tallyfence.storage.scratch import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -35,32 +35,36 @@ class Inputs:
     demo_customers: int = synthetic.DEFAULT_CUSTOMERS
 
     def __post_init__(self) -> None:
-        known = {*schemas.TRANSACTIONS.names, *schemas.CUSTOMERS.names}
+        known = {*TRANSACTIONS.names, *CUSTOMERS.names}
         if strangers := sorted(set(self.columns) - known):
             raise ValueError(f"Cannot map to unknown columns: {', '.join(strangers)}")
 
     def read(
         self, spark: SparkSession, output_base: str | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """The transactions and the customers; rejected lines are kept below ``output_base``."""
+        """The transactions and the customers; checked lines are kept below ``output_base``."""
 
-        def load(name: str, path: str, schema: StructType) -> DataFrame:
+        def load(path: str, schema: StructType, folder: str) -> DataFrame:
             if not self.raw_lines:
-                return readers.read_table(
-                    spark, path, schema, columns=self.columns, line_breaks=self.line_breaks
-                )
-            parsed = csv_lines.ParsedLines(spread(csv_lines.read_lines(spark, path)), schema)
-            if output_base:
-                quarantine(parsed, output_base, name)
-            return store(parsed.accepted().select(*schema.names))
+                return self._read_table(spark, path, schema)
+            target = files.child(output_base or scratch_folder(spark, "lines"), folder)
+            accepted = loads.load_lines(csv_lines.read_lines(spark, path), schema, target)
+            return accepted.select(*schema.names)
 
         if self.transactions_path is None:
             ledger = synthetic.make_transactions(spark, self.demo_transactions, self.demo_customers)
         else:
-            ledger = load("transactions", self.transactions_path, schemas.TRANSACTIONS)
+            ledger = load(self.transactions_path, TRANSACTIONS, loads.TRANSACTION_LINES_FOLDER)
         if self.customers_path is None:
             return ledger, synthetic.make_customers(spark, self.demo_customers)
-        customers = load("customers", self.customers_path, schemas.CUSTOMERS)
+        customers = load(self.customers_path, CUSTOMERS, loads.CUSTOMER_LINES_FOLDER)
         if surplus := count_surplus_rows(customers, "customer_id"):
             log.warning("%d repeated customer ids; their transactions count once for each", surplus)
         return ledger, customers
+
+    def _read_table(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """A run scans each input several times, so CSV is parsed once and kept as Parquet."""
+        table = readers.read_table(
+            spark, path, schema, columns=self.columns, line_breaks=self.line_breaks
+        )
+        return store(table) if readers.detect_format(spark, path) == readers.CSV else table

@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfence import schemas
-from tallyfence.sources.csv_lines import ParsedLines, last_listing_per_customer
+from tallyfence.sources import csv_lines
 from tallyfence.sources.legacy import LEGACY_COLUMNS, from_legacy
 from tallyfence.sources.writers import write_parquet
 from tallyfence.storage import files
@@ -14,24 +16,36 @@ from tallyfence.storage.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
-TRANSACTIONS_FOLDER = "transactions.parquet"
-CUSTOMERS_FOLDER = "customers.parquet"
+TRANSACTION_LINES_FOLDER = "transaction_lines"
+CUSTOMER_LINES_FOLDER = "customer_lines"
+CUSTOMERS_FOLDER = "loaded_customers.parquet"
 LEGACY_FOLDER = "legacy_transactions.parquet"
-QUARANTINE_FOLDER = "quarantine"
+
+
+def load_lines(lines: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """Parse CSV lines once, into the folders ``outcome=accepted`` and ``outcome=quarantine``.
+
+    Returns the accepted rows as read from their folder, and warns if any line was rejected.
+    """
+    rejects = Observation()
+    parsed = csv_lines.parse_lines(lines, schema).observe(rejects, F.count("fault").alias("lines"))
+    stored = _publish(parsed, path, csv_lines.OUTCOME)
+    if count := rejects.get["lines"]:
+        folder = files.child(path, f"{csv_lines.OUTCOME}={csv_lines.QUARANTINE}")
+        log.warning("%d lines were rejected; they are in %s", count, folder)
+    return csv_lines.accepted_rows(stored)
 
 
 def load_transactions(lines: DataFrame, output_base: str) -> DataFrame:
     """Store the accepted lines as typed transactions and quarantine the rest."""
-    parsed = ParsedLines(lines, schemas.TRANSACTIONS)
-    quarantine(parsed, output_base, "transactions")
-    return _publish(parsed.accepted(), files.child(output_base, TRANSACTIONS_FOLDER))
+    path = files.child(output_base, TRANSACTION_LINES_FOLDER)
+    return load_lines(lines, schemas.TRANSACTIONS, path)
 
 
 def load_customers(lines: DataFrame, output_base: str) -> DataFrame:
     """Store one row per customer, from its last accepted line, and quarantine rejected lines."""
-    parsed = ParsedLines(lines, schemas.CUSTOMERS)
-    quarantine(parsed, output_base, "customers")
-    customers = last_listing_per_customer(parsed.accepted())
+    listings = load_lines(lines, schemas.CUSTOMERS, files.child(output_base, CUSTOMER_LINES_FOLDER))
+    customers = csv_lines.last_listing_per_customer(listings)
     return _publish(customers, files.child(output_base, CUSTOMERS_FOLDER))
 
 
@@ -42,13 +56,6 @@ def load_legacy(
     return _publish(from_legacy(extract, columns), files.child(output_base, LEGACY_FOLDER))
 
 
-def quarantine(parsed: ParsedLines, output_base: str, name: str) -> None:
-    """Store the rejected lines with their file name and line number, and warn if there are any."""
-    path = files.child(output_base, QUARANTINE_FOLDER, name)
-    if rejected := write_parquet(parsed.rejected(), path):
-        log.warning("%d lines of %s were rejected; they are in %s", rejected, name, path)
-
-
-def _publish(rows: DataFrame, path: str) -> DataFrame:
-    write_parquet(rows, path)
+def _publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    write_parquet(rows, path, *partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)

@@ -49,9 +49,13 @@ def score_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     spreads, whitening = _whitening(deviations, [f"{name}_deviation" for name in traits])
 
     z_scores = {f"{name}_z": F.col(f"{name}_deviation") / s for name, s in zip(traits, spreads)}
-    components = [sum(F.col(z) * weight for z, weight in zip(z_scores, row)) for row in whitening]
-    distance = F.sqrt(sum(component**2 for component in components))
-    scored = deviations.withColumns(z_scores).select(
+    components = {
+        f"component_{number}": sum(F.col(z) * weight for z, weight in zip(z_scores, row) if weight)
+        for number, row in enumerate(whitening)
+    }
+    distance = F.sqrt(sum(F.col(name) * F.col(name) for name in components))
+    decorrelated = deviations.withColumns(z_scores).withColumns(components)
+    scored = decorrelated.select(
         "customer_id",
         "region",
         "num_trans",
@@ -91,12 +95,15 @@ def _with_deviations(profiles: DataFrame, traits: list[str]) -> DataFrame:
         overall[name] = F.sum(f"{name}_sum") / F.sum(f"{name}_trust")
     regions = snapshot(profiles.groupBy("region").agg(*sums), **overall)
 
-    def deviation(name: str) -> Column:
+    def norm(name: str) -> Column:
         pooled_sum = F.col(f"{name}_sum") + PRIOR_CUSTOMERS * (regions.metrics[name] or 0.0)
-        norm = pooled_sum / (F.col(f"{name}_trust") + PRIOR_CUSTOMERS)
-        return F.coalesce(trust * (F.col(name) - norm), F.lit(0.0))
+        return (pooled_sum / (F.col(f"{name}_trust") + PRIOR_CUSTOMERS)).alias(f"{name}_norm")
+
+    def deviation(name: str) -> Column:
+        return F.coalesce(trust * (F.col(name) - F.col(f"{name}_norm")), F.lit(0.0))
 
-    joined = attach(profiles, regions, ["region"])
+    norms = regions.derive(regions.table.select("region", *map(norm, traits)))
+    joined = attach(profiles, norms, ["region"])
     return joined.withColumns({f"{name}_deviation": deviation(name) for name in traits})
 
 

@@ -66,7 +66,7 @@ def box_stats(rows: DataFrame, keys: Sequence[str], fences: Fences = Fences()) -
 
 
 def monthly_box_stats(rows: DataFrame, keys: Sequence[str], fences: Fences = Fences()) -> DataFrame:
-    """The :func:`box_stats` per group and ``year_month``; undated rows form a month of their own."""
+    """The :func:`box_stats` per group and ``year_month``; undated rows form their own month."""
     numbered = rows.withColumn("year_month", month_number(F.col("tran_date")))
     boxes = box_stats(numbered, [*keys, "year_month"], fences)
     return boxes.withColumn("year_month", month_text(F.col("year_month")))

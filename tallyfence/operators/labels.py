@@ -45,7 +45,8 @@ def lookup_label(
     if packed is None:
         return lookup(rows, pairs, [key], reused=reused, history=history)
     placed = rows.withColumn("_word", word_of(key))
-    code = sum(has_bit(name, key).cast("int") * value for name, value in packed.digit_values.items())
+    digits = packed.digit_values.items()
+    code = sum(has_bit(name, key).cast("int") * value for name, value in digits)
     coded = attach(placed, packed.bitmaps, ["_word"], null_safe=False).withColumn("_code", code)
     labelled = attach(coded, packed.codes, ["_code"], null_safe=False)
     return labelled.select(*(reused or [*rows.columns, label]))

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence.storage.scratch import store
+from tallyfence.storage.sizes import shuffle_partitions
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sort_evenly(rows: DataFrame, order: Sequence[Column], max_ranges: int) -> DataFrame:
     """Sort into ranges of similar size, even where very many rows tie in ``order``."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    is_capped = shuffle_partitions(rows.sparkSession) > max_ranges
+    ranges = tagged.repartitionByRange(*([max_ranges] if is_capped else []), *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -60,6 +60,7 @@ def _finer_histogram(values: DataFrame, keys: Sequence[str], cells: DataFrame) -
     """The parts of the given cells; a light cell is cut into its single values at once."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     numbered = snapshot(cells.withColumn("_cell", first_cell(low)))
-    nearby = attach(values.withColumn("_cell", first_cell(value)), numbered, [*keys, "_cell"], "inner")
+    placed = values.withColumn("_cell", first_cell(value))
+    nearby = attach(placed, numbered, [*keys, "_cell"], "inner")
     part = F.when(F.col("_weight") > PARTS_PER_CELL, finer_cell(value, low, high)).otherwise(value)
     return _histogram(nearby.where(value.between(low, high)), keys, low.alias("_whole"), part)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfence.operators.joins import attach
 from tallyfence.operators.summaries import MONTHLY_KEYS
 from tallyfence.schemas import OUTLIER_FLAGS
-from tallyfence.storage.scratch import snapshot
+from tallyfence.storage.scratch import large_snapshot, snapshot
 
 SIDES = ("current", "legacy")
 SIDE = "_side"
@@ -101,7 +101,7 @@ def compare_transactions(
     )
     verdict = F.coalesce("verdict", *[F.when(F.col(name), name) for name in _SET_VERDICTS.values()])
     is_open = F.col("verdict").isNull() & (F.col("current_rows") > 2)
-    suspects = snapshot(judged.where(verdict.isNotNull() | is_open), open=F.count_if(is_open))
+    suspects = large_snapshot(judged.where(verdict.isNotNull() | is_open), open=F.count_if(is_open))
     settled = suspects.table.where(~is_open)
     if suspects.metrics["open"]:
         open_ids = snapshot(suspects.table.where(is_open).drop(*_SET_VERDICTS.values()))

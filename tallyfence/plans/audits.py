@@ -6,8 +6,7 @@ from tallyfence import schemas
 from tallyfence.operators import quality
 from tallyfence.plans import sql
 from tallyfence.plans.tables import ledger_and_customers, load
-from tallyfence.sources.csv_lines import ParsedLines
-from tallyfence.storage.sizes import spread
+from tallyfence.sources.csv_lines import accepted_rows, parse_lines
 
 
 def input_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,9 @@ REPEATED_TRANSACTION_IDS_SQL = f"""
 
 def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and money that repeated ids in the customer files would add through the lookup."""
-    transactions = ParsedLines(spread(load(spark, data_dir, "txn_csv_lines")), schemas.TRANSACTIONS)
-    customers = ParsedLines(load(spark, data_dir, "customer_csv_lines"), schemas.CUSTOMERS)
-    return quality.lookup_fanout(transactions.accepted(), customers.accepted())
+    transactions = parse_lines(load(spark, data_dir, "txn_csv_lines"), schemas.TRANSACTIONS)
+    customers = parse_lines(load(spark, data_dir, "customer_csv_lines"), schemas.CUSTOMERS)
+    return quality.lookup_fanout(accepted_rows(transactions), accepted_rows(customers))
 
 
 LOOKUP_FANOUT_AUDIT_SQL = f"""

@@ -48,7 +48,7 @@ EXPORT_JSON_LINES_SQL = f"SELECT * FROM {sql.cleaned()}"
 def export_legacy_dates(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:
-    """Export transactions as CSV with dates like 01JAN2024, for consumers that still expect them."""
+    """Export transactions as CSV with dates like 01JAN2024, for consumers that expect them."""
     columns = ["transaction_id", "customer_id", "tran_date", "amount", "signup_date"]
     rows = with_legacy_dates(enrich_transactions(spark, data_dir).select(*columns))
     path = files.child(output_folder(spark, output_base), "tx_legacy_dates.csv")

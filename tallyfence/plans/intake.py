@@ -7,14 +7,13 @@ from tallyfence.jobs import loads
 from tallyfence.plans import sql
 from tallyfence.plans.tables import load, output_folder, table_path
 from tallyfence.sources import csv_lines, synthetic
-from tallyfence.storage.sizes import spread
 
 
 def load_transactions_csv(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:
     """Load raw transaction lines into typed rows; a bad field or line does not stop the job."""
-    lines = spread(load(spark, data_dir, "txn_csv_lines"))
+    lines = load(spark, data_dir, "txn_csv_lines")
     return loads.load_transactions(lines, output_folder(spark, output_base))
 
 
@@ -33,13 +32,14 @@ LOAD_CUSTOMERS_CSV_SQL = f"""
     SELECT customer_id, customer_name, region, signup_date,
         count(*) OVER (PARTITION BY customer_id) AS num_lines
     FROM {sql.ACCEPTED_CUSTOMER_LINES}
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name DESC, line_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY file_name DESC, line_no DESC) = 1"""
 
 
 def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line and unparsable field of the transaction files, for the sender to mend."""
-    lines = spread(load(spark, data_dir, "txn_csv_lines"))
-    return csv_lines.ParsedLines(lines, schemas.TRANSACTIONS).faults()
+    lines = load(spark, data_dir, "txn_csv_lines")
+    return csv_lines.list_faults(lines, schemas.TRANSACTIONS)
 
 
 CSV_FAULT_REPORT_SQL = f"""
@@ -58,7 +58,7 @@ CSV_FAULT_REPORT_SQL = f"""
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in every transaction file, which shows the files that stray."""
-    lines = spread(load(spark, data_dir, "txn_csv_lines"))
+    lines = load(spark, data_dir, "txn_csv_lines")
     return csv_lines.infer_types(lines, len(schemas.TRANSACTIONS))
 
 

@@ -74,7 +74,7 @@ REGION_MONTH_BOX_STATS_SQL = f"""
 
 
 def trailing_region_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles per region over a moving twelve months, for fences that follow drift."""
+    """Approximate quartiles per region over a moving twelve months, to follow drift."""
     return distributions.trailing_quartiles(regional_ledger(spark, data_dir, "tran_date"), REGION)
 
 

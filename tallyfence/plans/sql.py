@@ -26,7 +26,7 @@ LEGACY_LEDGER = r"""(
 
 def finite(source: str = "txns") -> str:
     """Transactions with non-finite amounts as null."""
-    return f"(SELECT * REPLACE (CASE WHEN isfinite(amount) THEN amount END AS amount) FROM {source})"
+    return f"(SELECT * REPLACE (if(isfinite(amount), amount, NULL) AS amount) FROM {source})"
 
 
 def cleaned(source: str = "txns") -> str:

@@ -22,7 +22,8 @@ _APPENDED = sql.finite(f"""(
     UNION ALL
     SELECT {sql.TRANSACTION_COLUMNS}, arrival_id
     FROM txn_arrivals ANTI JOIN txns USING (transaction_id)
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, arrival_id) = 1)""")
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY received_at, arrival_id) = 1)""")
 
 _UPSERTED = sql.finite(f"""(
     SELECT *, NULL::BIGINT AS arrival_id FROM txns ANTI JOIN txn_arrivals USING (transaction_id)

@@ -14,8 +14,14 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from tallyfence import schemas
 from tallyfence.functions import parsing
 from tallyfence.sources import readers
+from tallyfence.storage.sizes import spread
 
 PLACE = ("file_name", "line_no")
+
+# The column that says what became of a line, and its values.
+OUTCOME = "outcome"
+HEADER, ACCEPTED, QUARANTINE = "header", "accepted", "quarantine"
+
 MALFORMED = "malformed"
 FIELD_FAULTS = {
     "transaction_id": "bad_transaction_id",
@@ -46,55 +52,56 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*PLACE, F.col("value").alias("line_text"))
 
 
-class ParsedLines:
-    """The data lines of CSV files, parsed by a schema whose first column is an integer id.
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line with its ``outcome``, parsed by a schema whose first column is an integer id.
 
-    A line is accepted if it is validly quoted and has the right number of fields and an id. Any
-    other field that is empty or does not parse is null. Nothing is trimmed.
+    A data line is accepted if it is validly quoted and has the right number of fields and an id.
+    Any other field that is empty or does not parse is null; nothing is trimmed. The other data
+    lines go to the quarantine, where they keep their ``line_text`` and get a ``fault``.
     """
+    is_header, has_id = F.col("line_no") == 1, F.col(schema.names[0]).isNotNull()
+    is_rejected = ~is_header & ~has_id
+    fault = F.when(F.col("fields").isNull(), MALFORMED).otherwise(FIELD_FAULTS[schema.names[0]])
+    return _typed(lines, schema).select(
+        *PLACE,
+        *schema.names,
+        F.when(is_rejected, F.col("line_text")).alias("line_text"),
+        F.when(is_rejected, fault).alias("fault"),
+        F.when(is_header, HEADER).when(has_id, ACCEPTED).otherwise(QUARANTINE).alias(OUTCOME),
+    )
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows of :func:`parse_lines` with their place; repeats are kept."""
+    return parsed.where(F.col(OUTCOME) == ACCEPTED).drop("line_text", "fault", OUTCOME)
+
+
+def load_log(parsed: DataFrame) -> DataFrame:
+    """Accepted and rejected transaction lines, and the accepted money, per file."""
+    is_accepted = F.col(OUTCOME) == ACCEPTED
+    return parsed.groupBy("file_name").agg(
+        F.count_if(is_accepted).alias("num_accepted"),
+        F.count_if(F.col(OUTCOME) == QUARANTINE).alias("num_rejected"),
+        F.sum(F.when(is_accepted, F.col("amount"))).alias("total_amt"),
+    )
 
-    def __init__(self, lines: DataFrame, schema: StructType) -> None:
-        self._schema = schema
-        typed = [
-            _PARSERS[field.dataType](F.col("fields")[place]).alias(field.name)
-            for place, field in enumerate(schema)
-        ]
-        self.table = _split(lines, len(schema)).select("*", *typed)
-        self._is_accepted = F.col(schema.names[0]).isNotNull()
-
-    def accepted(self) -> DataFrame:
-        """The typed rows with their ``file_name`` and ``line_no``; repeats are kept."""
-        return self.table.where(self._is_accepted).select(*PLACE, *self._schema.names)
-
-    def rejected(self) -> DataFrame:
-        """The other lines as they came, each with the ``fault`` that excluded it."""
-        bad_id = FIELD_FAULTS[self._schema.names[0]]
-        fault = F.when(F.col("fields").isNull(), MALFORMED).otherwise(bad_id)
-        return self.table.where(~self._is_accepted).select(*PLACE, "line_text", fault.alias("fault"))
-
-    def faults(self) -> DataFrame:
-        """One row per malformed line and per unparsable field, with the offending text."""
-
-        def fault(name: str, applies: Column, text: Column) -> Column:
-            return F.when(applies, F.struct(F.lit(name).alias("fault"), text.alias("bad_text")))
-
-        found = [fault(MALFORMED, F.col("fields").isNull(), F.col("line_text"))]
-        for place, name in enumerate(self._schema.names):
-            if name in FIELD_FAULTS:
-                field = F.col("fields")[place]
-                is_expected = field != "" if place else field.isNotNull()
-                found.append(fault(FIELD_FAULTS[name], is_expected & F.col(name).isNull(), field))
-        faults = self.table.select(*PLACE, F.inline(F.array(*found))).dropna(subset=["fault"])
-        field_text = F.when(F.col("fault") != MALFORMED, parsing.parse_text(F.col("bad_text")))
-        return faults.withColumn("bad_text", F.coalesce(field_text, "bad_text"))
-
-    def load_log(self) -> DataFrame:
-        """Accepted and rejected transaction lines, and the accepted money, per file with data."""
-        return self.table.groupBy("file_name").agg(
-            F.count_if(self._is_accepted).alias("num_accepted"),
-            F.count_if(~self._is_accepted).alias("num_rejected"),
-            F.sum(F.when(self._is_accepted, F.col("amount"))).alias("total_amt"),
-        )
+
+def list_faults(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per malformed data line and per unparsable field, with the offending text."""
+
+    def fault(name: str, applies: Column, text: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(name).alias("fault"), text.alias("bad_text")))
+
+    found = [fault(MALFORMED, F.col("fields").isNull(), F.col("line_text"))]
+    for place, name in enumerate(schema.names):
+        if name in FIELD_FAULTS:
+            field = F.col("fields")[place]
+            is_expected = field != "" if place else field.isNotNull()
+            found.append(fault(FIELD_FAULTS[name], is_expected & F.col(name).isNull(), field))
+    typed = _typed(_without_headers(lines), schema)
+    faults = typed.select(*PLACE, F.inline(F.array(*found))).dropna(subset=["fault"])
+    field_text = F.when(F.col("fault") != MALFORMED, parsing.parse_text(F.col("bad_text")))
+    return faults.withColumn("bad_text", F.coalesce(field_text, "bad_text"))
 
 
 def last_listing_per_customer(accepted: DataFrame) -> DataFrame:
@@ -109,7 +116,8 @@ def last_listing_per_customer(accepted: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame, width: int) -> DataFrame:
     """The narrowest type of each column of each file, over its lines of ``width`` valid fields."""
-    fields = _split(lines, width).select("file_name", F.posexplode("fields").alias("place", "text"))
+    split = _split(_without_headers(lines), width)
+    fields = split.select("file_name", F.posexplode("fields").alias("place", "text"))
     kinds = fields.withColumn("kind", _narrowest_type(F.col("text")))
     least, widest = F.min("kind"), F.max("kind")
     one_family = (widest < len(NUMBER_TYPES)) | (least >= len(NUMBER_TYPES))
@@ -119,11 +127,23 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _without_headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") != 1)
+
+
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    values = [
+        _PARSERS[field.dataType](F.col("fields")[place]).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
+    return _split(lines, len(schema)).select("*", *values)
+
+
 def _split(lines: DataFrame, width: int) -> DataFrame:
-    """The data lines with their ``fields``, which are null for a malformed line."""
+    """The lines with their ``fields``, which are null for a malformed line."""
     # Spark would copy a plain expression into each later filter; a generator's output is made once.
     split_once = F.explode(F.array(parsing.split_csv_record(F.col("line_text"))))
-    split = lines.where(F.col("line_no") != 1).select(*PLACE, "line_text", split_once.alias("fields"))
+    split = spread(lines.select(*PLACE, "line_text")).withColumn("fields", split_once)
     return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields")))
 
 

@@ -6,6 +6,7 @@ Every writer replaces its whole target folder and returns the number of rows tha
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ CSV_DIALECT = {
 }
 
 # A CSV file whose fields may hold line breaks is read by one task, so none may grow too long.
-MAX_ROWS_PER_CSV_FILE = 2_000_000
+MAX_ROWS_PER_CSV_FILE = 600_000
+
+# Spark pads the partition number in a file name to five digits; a sixth would break their order.
+MAX_SORTED_PARTITIONS = 100_000
 
 # Escaping may triple a region's length, and file systems allow names of 255 bytes.
 MAX_FOLDER_TEXT_BYTES = 80
@@ -45,11 +49,11 @@ def arranged(rows: DataFrame, order: Sequence[Column], single_file: bool = False
     if single_file:
         rows = rows.repartition(1)
         return rows.sortWithinPartitions(*order) if order else rows
-    return sort_evenly(rows, order) if order else rows
+    return sort_evenly(rows, order, MAX_SORTED_PARTITIONS) if order else rows
 
 
 def write_csv(rows: DataFrame, path: str, *, split: bool = True) -> int:
-    """Write CSV files with headers: one per partition, or several if a long one may be ``split``."""
+    """Write CSV files with headers: one per partition, unless a long one may be ``split``."""
     options = {"lineSep": "\n", "maxRecordsPerFile": MAX_ROWS_PER_CSV_FILE if split else 0}
     return _save(rows.withColumnsRenamed(CSV_HEADERS), path, "csv", **CSV_DIALECT, **options)
 
@@ -59,9 +63,9 @@ def write_json_lines(rows: DataFrame, path: str) -> int:
     return _save(rows, path, "json", ignoreNullFields=False)
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
-    """Write Parquet files."""
-    return _save(rows, path, "parquet")
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> int:
+    """Write Parquet files, with a folder for each value of the ``partition_by`` columns."""
+    return _save(rows, path, "parquet", partitionBy=partition_by)
 
 
 def write_by_region(rows: DataFrame, path: str) -> int:
@@ -75,7 +79,7 @@ def write_by_region(rows: DataFrame, path: str) -> int:
     filed = rows.withColumns({REGION_TEXT: F.when(folder != region, region), "region": folder})
     salted = filed.withColumn("_salt", F.spark_partition_id() % _SLICES_PER_REGION)
     balanced = salted.hint("rebalance", "region", "_salt").drop("_salt")
-    return _save(balanced, path, "parquet", partitionBy="region")
+    return write_parquet(balanced, path, "region")
 
 
 def region_folder(region: Column) -> Column:
@@ -85,7 +89,7 @@ def region_folder(region: Column) -> Column:
     return F.when(unfit, F.sha2(region, 384)).otherwise(empty_to_null(region))
 
 
-def _save(rows: DataFrame, path: str, file_format: str, **options: str | int) -> int:
+def _save(rows: DataFrame, path: str, file_format: str, **options: Any) -> int:
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("num_rows"))
     counted.write.save(path, file_format, "overwrite", **options)

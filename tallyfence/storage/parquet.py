@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfence.storage import files
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, which also works for a folder without data files."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, path: str, pattern: str, schema: StructType) -> DataFrame:
+    """Read the partition folders that match a pattern, without listing the files of the others."""
+    folders = files.glob(spark, files.child(path, pattern))
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, to stand in for an output that has not been written yet."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,10 +66,21 @@ def snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
     Every later reader sees the same rows, even if the summary came from a sample or a sketch.
     """
     checkpoint_root(table.sparkSession)
+    return _measured(table, metrics, keep=lambda observed: observed.checkpoint())
+
+
+def large_snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
+    """A :func:`snapshot` of a table that grows with the ledger, kept as compressed Parquet."""
+    return _measured(table, metrics, keep=store)
+
+
+def _measured(
+    table: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]
+) -> Snapshot:
     observation = Observation()
     aggregates = {"num_rows": F.count("*"), "num_bytes": memory_bytes(table), **metrics}
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    kept = table.observe(observation, *named).checkpoint()
+    kept = keep(table.observe(observation, *named))
     measured = dict(observation.get)
     num_rows, num_bytes = measured.pop("num_rows"), measured.pop("num_bytes")
     if num_bytes <= _MAX_UNSHUFFLED_BYTES:

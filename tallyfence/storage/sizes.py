@@ -67,10 +67,11 @@ def spread(table: DataFrame) -> DataFrame:
     """The same rows, on all cores, for work that is costly per row such as parsing text.
 
     A table of some megabytes is often one row group, which one core would have to work through.
+    Its rows are dealt out by their hash, which unlike dealing them in turn needs no sort.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     if _MIN_SPREAD_BYTES <= estimated_bytes(table) <= cores * _MAX_SPREAD_BYTES_PER_CORE:
-        return table.repartition(cores)
+        return table.repartition(cores, *table.columns)
     return table
 
 

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence import schemas
-from tallyfence.sources.csv_lines import ParsedLines
+from tallyfence.sources import csv_lines
+from tallyfence.storage.parquet import read_partitions
 from tallyfence.streaming.runtime import Destination, Feed
 
-ACCEPTED_FOLDER, QUARANTINE_FOLDER, LOG_FOLDER = "transactions", "quarantine", "load_log"
+LINES_FOLDER, LOG_FOLDER = "transaction_lines", "load_log"
 
 LOAD_LOG = schemas.schema_of(
     file_name=StringType(), num_accepted=LongType(), num_rejected=LongType(), total_amt=DoubleType()
@@ -17,38 +18,25 @@ LOAD_LOG = schemas.schema_of(
 
 
 def ingest_lines(feed: Feed, destination: Destination) -> StreamingQuery:
-    """Append typed transactions, rejected lines and a load log to three Parquet folders.
+    """Append lines to the folders ``outcome=accepted`` and ``outcome=quarantine``, and log them.
 
     Each batch is parsed once and owns a ``batch_id`` partition of every folder. A replay after a
     stop writes those partitions again, so no row is lost or doubled.
     """
+    path = destination.folder(LINES_FOLDER)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = ParsedLines(lines, schemas.TRANSACTIONS)
-        headers = lines.where(F.col("line_no") == 1).select("file_name")
-        outputs = {
-            ACCEPTED_FOLDER: parsed.accepted(),
-            QUARANTINE_FOLDER: parsed.rejected(),
-            LOG_FOLDER: parsed.load_log().unionByName(headers, allowMissingColumns=True),
-        }
-        parsed.table.persist()
-        try:
-            for name, rows in outputs.items():
-                destination.append_batch(rows, batch_id, name)
-        finally:
-            parsed.table.unpersist()
+        parsed = csv_lines.parse_lines(lines, schemas.TRANSACTIONS)
+        rows = parsed.withColumn("batch_id", F.lit(batch_id))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", partitionBy=[csv_lines.OUTCOME, "batch_id"])
+        written = read_partitions(lines.sparkSession, path, f"*/batch_id={batch_id}", rows.schema)
+        destination.append_batch(csv_lines.load_log(written), batch_id, LOG_FOLDER)
 
     return destination.writer(feed.stream()).foreachBatch(load).start()
 
 
 def read_load_log(destination: Destination) -> DataFrame:
     """Accepted and rejected lines and accepted money per file, over all batches so far."""
-    return (
-        destination.read_rows(LOAD_LOG, LOG_FOLDER)
-        .groupBy("file_name")
-        .agg(
-            F.coalesce(F.sum("num_accepted"), F.lit(0)).alias("num_accepted"),
-            F.coalesce(F.sum("num_rejected"), F.lit(0)).alias("num_rejected"),
-            F.sum("total_amt").alias("total_amt"),
-        )
-    )
+    totals = [F.sum(name).alias(name) for name in ("num_accepted", "num_rejected", "total_amt")]
+    return destination.read_rows(LOAD_LOG, LOG_FOLDER).groupBy("file_name").agg(*totals)

@@ -40,6 +40,7 @@ METHODS = ["Card", "ACH", "Check", "Cash"] * 10 + TEXTS
 ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, 5e-324, 1e-9, 0.1 + 0.2, 123456789.125, 9.99, 9.99]
 ODD_DAYS = [None, date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)]
 
+LONG_AMOUNT = "1." + "3" * 40
 CSV_FIELDS = {
     "id": ["", "-7", "007", "+1", " 1", "1.0", "x", "9" * 18, "9" * 19, "2147483648", "٣", '1"'],
     "day": [
@@ -54,7 +55,7 @@ CSV_FIELDS = {
         "2024-01-05x",
         "2024-01-05\n",
     ],
-    "amount": ["", "NaN", "1e3", "8,25", "$8.25", ".5", "5.", "-0", "-0.50", "1." + "3" * 40, "1\n"],
+    "amount": ["", "NaN", "1e3", "8,25", "$8.25", ".5", "5.", "-0", "-0.50", LONG_AMOUNT, "1\n"],
 }
 BROKEN_LINES = ["", ",", '"', "1;2;3;4;5;6", '1,"2,3,4,5,6', '1,2"x,3,4,5,6', '1,"2"x,3,4', "1,2,3"]
 LEGACY_DAYS = [None, "", "  .", "31FEB2024", "05mar2024", " 05MAR2024 ", "05MAR24", "01XYZ2024"]
@@ -140,7 +141,8 @@ class _Maker(random.Random):
         if kind == "text":
             text = self.choice(TEXTS + REGIONS) or ""
         else:
-            usual = {"id": self.randrange(60), "day": "2024-05-06", "amount": self.randrange(99) / 4}
+            number, amount = self.randrange(60), self.randrange(99) / 4
+            usual = {"id": number, "day": "2024-05-06", "amount": amount}
             text = self.sometimes(CSV_FIELDS[kind], str(usual[kind]), 0.25)
         if set(text) & set(',"\r\n') or self.random() < 0.2:
             return '"' + text.replace('"', '""') + '"'

@@ -39,7 +39,7 @@ def test_trailing_quartiles(spark, awkward_dir):
     assert len(windows) == len({row[:2] for row in rows})
     for window in windows:
         last = int(window.year_month)
-        covered = grouped((key, amount) for key, month, amount in rows if last - 100 < month <= last)
+        covered = grouped((key, value) for key, month, value in rows if last - 100 < month <= last)
         assert_near_quartiles(window, covered[window.region], 1000)
 
 

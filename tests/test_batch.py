@@ -79,7 +79,7 @@ def test_raw_csv_files_are_checked_line_by_line(spark, tmp_path, log):
     inputs = Inputs(str(ledger), str(customers), raw_lines=True)
     monthly = batch.run(spark, inputs, str(base), NO_REPORTS).monthly.table
     assert_rows(monthly.select("region", "total_amt"), [("North", 7.5), ("South", 7.5)])
-    rejected = spark.read.parquet(str(base / "quarantine" / "transactions"))
+    rejected = spark.read.parquet(str(base / "transaction_lines" / "outcome=quarantine"))
     assert_rows(rejected.select("line_no", "fault"), [(2, "malformed")])
     assert "1 repeated customer ids" in log.text
 

@@ -54,7 +54,8 @@ def test_a_csv_value_that_does_not_fit_becomes_null(spark, tmp_path):
 def test_csv_keeps_awkward_text_for_any_reader(spark, table, tmp_path):
     writers.write_csv(table(AWKWARD_CUSTOMERS, CUSTOMERS).repartition(3), str(tmp_path))
     written = csv_files(tmp_path)
-    assert [header for header, *_ in written] == [("CustomerID", "Name", "Region", "SignupDate")] * 3
+    headers = [header for header, *_ in written]
+    assert headers == [("CustomerID", "Name", "Region", "SignupDate")] * 3
     records = [record for _, *own in written for record in own]
     assert_rows([row[:2] for row in records], [(str(n), t or "") for n, t in enumerate(TEXTS)])
     expected = [customer(n, text or None, text or None, JAN) for n, text in enumerate(TEXTS)]

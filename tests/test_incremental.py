@@ -81,7 +81,8 @@ def test_stops_and_compaction_lose_no_rows(spark, table, tmp_path, either_join):
 
 
 def test_a_delivery_needs_a_stored_ledger(spark, table, tmp_path):
-    for deliver in (AppendLedger(spark, str(tmp_path)).append, UpsertLedger(spark, str(tmp_path)).merge):
+    path = str(tmp_path)
+    for deliver in (AppendLedger(spark, path).append, UpsertLedger(spark, path).merge):
         with pytest.raises(FileNotFoundError):
             deliver(table(DELIVERIES[0], ARRIVALS))
 
@@ -129,7 +130,8 @@ def test_a_customer_is_never_stored_twice(spark, table, tmp_path):
 @pytest.mark.parametrize("hours", [[], [7] * 5, [n % 24 for n in range(90)]])
 def test_a_backlog_is_split_whole_and_in_order(table, hours):
     backlog = table([arrival(n, hour, n) for n, hour in enumerate(hours)], ARRIVALS)
-    parts = [sorted(row.received_at.hour for row in part.collect()) for part in split_by_time(backlog, 3)]
+    deliveries = split_by_time(backlog, 3)
+    parts = [sorted(row.received_at.hour for row in part.collect()) for part in deliveries]
     assert len(parts) == 3
     assert sum(parts, []) == sorted(hours)
     assert sum(len(set(part)) for part in parts) == len(set(hours))

@@ -38,10 +38,8 @@ def test_refund_probabilities_beat_the_overall_rate(spark, sample_dir):
     scored = learning.predict_unknown_status(spark, sample_dir).where("status_clean <> 'Unknown'")
     pairs = scored.select(F.col("status_clean") == "Refunded", "refund_probability")
     truth, estimate = np.array(rows_of(pairs), dtype=float).T
-    rate = from_ledger(
-        sample_dir,
-        "SELECT avg((status = 'Refunded')::INT) FROM txns WHERE status IN ('Completed', 'Refunded')",
-    )
+    labelled = "txns WHERE status IN ('Completed', 'Refunded')"
+    rate = from_ledger(sample_dir, f"SELECT avg((status = 'Refunded')::INT) FROM {labelled}")
     assert np.mean((truth - estimate) ** 2) <= 0.85 * np.mean((truth - rate) ** 2)
 
 

@@ -50,7 +50,7 @@ def test_an_unfinished_commit_stays_hidden(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("path", "within"),
-    [("/data/out", True), ("file:/data/x/../out/a", True), ("/data/outer", False), ("/data", False)],
+    [("/a/out", True), ("file:/a/x/../out/b", True), ("/a/outer", False), ("/a", False)],
 )
 def test_paths_are_compared_however_they_are_spelt(spark, path, within):
-    assert files.is_within(spark, path, "/data/out/") == within
+    assert files.is_within(spark, path, "/a/out/") == within

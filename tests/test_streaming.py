@@ -126,9 +126,9 @@ def test_the_load_log_adds_up_a_file_that_lands_in_parts(deliver):
         schema=schemas.TEXT_LINES,
     )
     assert_rows(ingest.read_load_log(destination), [("a", 2, 2, 6.5), ("b", 0, 0, None)])
-    accepted = destination.read_rows(schemas.TRANSACTIONS, ingest.ACCEPTED_FOLDER)
+    accepted = destination.read_rows(schemas.TRANSACTIONS, "transaction_lines/outcome=accepted")
     assert_rows(accepted, [txn(2, 2.5, status="x"), txn(1, 4.0, 1, None, None, None)])
-    rejected = destination.read_rows(schemas.TEXT_LINES, ingest.QUARANTINE_FOLDER)
+    rejected = destination.read_rows(schemas.TEXT_LINES, "transaction_lines/outcome=quarantine")
     assert_rows(rejected, [("a", 4, ""), ("a", 5, "x,1,,100,,")])
 
 

@@ -35,7 +35,7 @@ def test_text_written_by_pythons_csv_module_is_read_unchanged(lines, quoting):
     texts = [*TEXTS, '",' * 20_000]
     rows = [(n, text, texts[n - 1], None) for n, text in enumerate(texts)]
     delivered = lines(*[record(*row, quoting=quoting) for row in rows])
-    accepted = csv_lines.ParsedLines(delivered, CUSTOMERS).accepted()
+    accepted = csv_lines.accepted_rows(csv_lines.parse_lines(delivered, CUSTOMERS))
     expected = [(n, name or None, region or None, None) for n, name, region, _ in rows]
     assert_rows(accepted.select(*CUSTOMERS.names), expected)
 
@@ -54,15 +54,16 @@ def test_every_line_is_loaded_or_quarantined(spark, lines, tmp_path, log):
     )
     faults = [(text, "malformed") for text in broken]
     faults += [(text, "bad_transaction_id") for text in without_id]
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "transactions"))
-    assert_rows(quarantined, [("a.csv", n, *fault) for n, fault in enumerate(faults, 4)])
-    assert "9 lines of transactions were rejected" in log.text
+    quarantined = spark.read.parquet(str(tmp_path / "transaction_lines" / "outcome=quarantine"))
+    expected = [("a.csv", n, *fault) for n, fault in enumerate(faults, 4)]
+    assert_rows(quarantined.select(*TEXT_LINES.names, "fault"), expected)
+    assert "9 lines were rejected" in log.text
 
 
 def test_a_line_may_have_several_faults(lines):
-    parsed = csv_lines.ParsedLines(lines("1,,,,,", ',"x""y",2024-13-01,"8,25",,', ""), TRANSACTIONS)
+    delivered = lines("1,,,,,", ',"x""y",2024-13-01,"8,25",,', "")
     assert_rows(
-        parsed.faults().drop("file_name"),
+        csv_lines.list_faults(delivered, TRANSACTIONS).drop("file_name"),
         [
             (3, "bad_transaction_id", ""),
             (3, "bad_customer_id", 'x"y'),

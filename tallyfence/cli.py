@@ -68,8 +68,8 @@ def _inputs(args: argparse.Namespace) -> Inputs:
         transactions_path=args.transactions_path,
         customers_path=args.customers_path,
         raw_lines=args.raw_lines,
-        columns=dict(args.column),
-        line_breaks=not args.no_line_breaks,
+        transaction_columns=dict(args.transaction_column),
+        customer_columns=dict(args.customer_column),
         demo_transactions=args.demo_transactions,
         demo_customers=args.demo_customers,
     )
@@ -104,15 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--transactions-path", help="CSV or Parquet; demonstration data if left out")
     add("--customers-path", help="CSV or Parquet; demonstration data if left out")
     add("--raw-lines", action="store_true", help="check CSV inputs line by line, with a quarantine")
-    add("--no-line-breaks", action="store_true", help="no CSV field spans lines; split large files")
-    add(
-        "--column",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "INPUT_NAME"),
-        help="what an input calls a column; may be repeated",
-    )
+    for option in ("--transaction-column", "--customer-column"):
+        add(
+            option,
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "INPUT_NAME"),
+            help="what that input calls a column; may be repeated",
+        )
     add("--demo-transactions", type=int, default=Inputs.demo_transactions, help="rows to generate")
     add("--demo-customers", type=int, default=Inputs.demo_customers, help="customers to generate")
     add("--data-dir", help="the folder of standard tables, for --query")

@@ -204,9 +204,11 @@ def _write_outputs(
     single_file = as_one_file(analysis.num_transactions)
     yield FLAGGED_CSV, write_flagged(flagged, output_base, single_file, options.sort_flagged)
     yield MONTHLY_CSV, write_monthly(monthly.table, output_base, as_one_file(monthly.num_rows))
+    path = files.child(output_base, FLAGGED_PARQUET)
     if options.write_parquet:
-        path = files.child(output_base, FLAGGED_PARQUET)
         yield FLAGGED_PARQUET, writers.write_parquet(flagged, path)
+    elif files.exists(flagged.sparkSession, path):
+        log.warning("%s is left from an earlier run; this run writes no Parquet", path)
 
 
 def _write_status(spark: SparkSession, output_base: str, **status: object) -> None:

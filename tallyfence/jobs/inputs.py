@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfence.jobs import loads
+from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER, load_lines
 from tallyfence.operators.id_sets import count_surplus_rows
 from tallyfence.schemas import CUSTOMERS, TRANSACTIONS
 from tallyfence.sources import csv_lines, readers, synthetic
@@ -22,49 +22,47 @@ class Inputs:
     """The paths or URIs of the two inputs; demonstration data stands in for one that is left out.
 
     With ``raw_lines``, each path holds delivered CSV files, or a Parquet table of their lines, and
-    every line is checked on its own. ``columns`` maps column names to those of the inputs, and
-    ``line_breaks`` says whether fields of ordinary CSV inputs may span lines.
+    every line is checked on its own. Otherwise columns are found by name, and the two mappings say
+    what an input calls those that it spells differently.
     """
 
     transactions_path: str | None = None
     customers_path: str | None = None
     raw_lines: bool = False
-    columns: Mapping[str, str] = field(default_factory=dict)
-    line_breaks: bool = True
+    transaction_columns: Mapping[str, str] = field(default_factory=dict)
+    customer_columns: Mapping[str, str] = field(default_factory=dict)
     demo_transactions: int = synthetic.DEFAULT_TRANSACTIONS
     demo_customers: int = synthetic.DEFAULT_CUSTOMERS
 
     def __post_init__(self) -> None:
-        known = {*TRANSACTIONS.names, *CUSTOMERS.names}
-        if strangers := sorted(set(self.columns) - known):
-            raise ValueError(f"Cannot map to unknown columns: {', '.join(strangers)}")
+        strangers = self.transaction_columns.keys() - TRANSACTIONS.names
+        strangers |= self.customer_columns.keys() - CUSTOMERS.names
+        if strangers:
+            raise ValueError(f"Cannot map to unknown columns: {', '.join(sorted(strangers))}")
 
     def read(
         self, spark: SparkSession, output_base: str | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """The transactions and the customers; checked lines are kept below ``output_base``."""
+        """The transactions and the customers; checked lines are kept below ``output_base``.
 
-        def load(path: str, schema: StructType, folder: str) -> DataFrame:
-            if not self.raw_lines:
-                return self._read_table(spark, path, schema)
-            target = files.child(output_base or scratch_folder(spark, "lines"), folder)
-            accepted = loads.load_lines(csv_lines.read_lines(spark, path), schema, target)
-            return accepted.select(*schema.names)
+        A run scans each input several times, so CSV is parsed once and read on from Parquet.
+        """
 
-        if self.transactions_path is None:
+        def load(path: str, schema: StructType, columns: Mapping[str, str], name: str) -> DataFrame:
+            if self.raw_lines:
+                folder = files.child(output_base or scratch_folder(spark, "lines"), name)
+                accepted = load_lines(csv_lines.read_lines(spark, path), schema, folder)
+                return accepted.select(*schema.names)
+            table = readers.read_table(spark, path, schema, columns)
+            return store(table) if readers.detect_format(spark, path) == readers.CSV else table
+
+        if (path := self.transactions_path) is None:
             ledger = synthetic.make_transactions(spark, self.demo_transactions, self.demo_customers)
         else:
-            ledger = load(self.transactions_path, TRANSACTIONS, loads.TRANSACTION_LINES_FOLDER)
-        if self.customers_path is None:
+            ledger = load(path, TRANSACTIONS, self.transaction_columns, TRANSACTION_LINES_FOLDER)
+        if (path := self.customers_path) is None:
             return ledger, synthetic.make_customers(spark, self.demo_customers)
-        customers = load(self.customers_path, CUSTOMERS, loads.CUSTOMER_LINES_FOLDER)
+        customers = load(path, CUSTOMERS, self.customer_columns, CUSTOMER_LINES_FOLDER)
         if surplus := count_surplus_rows(customers, "customer_id"):
             log.warning("%d repeated customer ids; their transactions count once for each", surplus)
         return ledger, customers
-
-    def _read_table(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """A run scans each input several times, so CSV is parsed once and kept as Parquet."""
-        table = readers.read_table(
-            spark, path, schema, columns=self.columns, line_breaks=self.line_breaks
-        )
-        return store(table) if readers.detect_format(spark, path) == readers.CSV else table

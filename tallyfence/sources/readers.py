@@ -1,5 +1,6 @@
 """Read inputs of either format, and read back the library's own exports, from paths or URIs."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,12 +14,16 @@ from tallyfence.storage import files
 from tallyfence.storage.parquet import read_parquet
 from tallyfence.storage.scratch import snapshot, store
 
+log = logging.getLogger(__name__)
+
 PARQUET, CSV = "parquet", "csv"
 
 # The path endings that decide a format, and the bytes that start every Parquet file.
 FORMAT_BY_ENDING = {".parquet": PARQUET, ".parq": PARQUET, ".csv": CSV}
 PARQUET_MAGIC = b"PAR1"
 
+MAX_UNSPLIT_FILE_BYTES = 128 * 1024**2
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
@@ -33,41 +38,29 @@ def detect_format(spark: SparkSession, path: str) -> str:
 
 
 def read_any(
-    spark: SparkSession,
-    path: str,
-    *,
-    file_format: str | None = None,
-    infer_types: bool = True,
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, *, file_format: str | None = None, infer_types: bool = True
 ) -> DataFrame:
     """Read Parquet, or CSV with headers, with whatever columns it has.
 
-    Inferring CSV types costs an extra pass; without it, all columns are text. Pass
-    ``line_breaks=False`` if no CSV field holds one, so that a large file can be split among tasks.
+    Inferring CSV types costs an extra pass; without it, all columns are text.
     """
     file_format = file_format or detect_format(spark, path)
     if file_format == PARQUET:
         return spark.read.parquet(path)
     if file_format == CSV:
         reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
-        return reader.csv(path, inferSchema=infer_types, multiLine=line_breaks)
+        return reader.csv(path, inferSchema=infer_types, multiLine=not _should_split(spark, path))
     raise ValueError(f"Unknown format {file_format!r}; choose {PARQUET} or {CSV}")
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    columns: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a path of either format into ``schema``; a value that does not fit becomes null.
 
-    ``columns`` is as for :func:`select_columns`, and ``line_breaks`` as for :func:`read_any`.
+    ``columns`` is as for :func:`select_columns`.
     """
-    raw = read_any(spark, path, infer_types=False, line_breaks=line_breaks)
-    return conform(raw, schema, columns)
+    return conform(read_any(spark, path, infer_types=False), schema, columns)
 
 
 def conform(
@@ -150,3 +143,18 @@ def with_file_positions(records: DataFrame) -> DataFrame:
     )
     places = [(F.col(name) + F.col("_serial")).alias(name) for name in ("line_no", "row_no")]
     return attach(scanned, snapshot(shifts), block).select(*records.columns, "file_name", *places)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file is too long for one task, and can safely be cut at any line end.
+
+    A field that spans lines leaves an odd number of quotes on the line where it starts.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if lines.where(quotes % 2 == 1).isEmpty():
+        return True
+    log.warning("Quotes in %s span lines, so each of its files is read by one task", path)
+    return False

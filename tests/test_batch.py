@@ -84,6 +84,17 @@ def test_raw_csv_files_are_checked_line_by_line(spark, tmp_path, log):
     assert "1 repeated customer ids" in log.text
 
 
+def test_each_input_may_have_its_own_column_names(spark, tmp_path, log):
+    ledger = write_file(tmp_path / "txns.parquet", LEDGER, schemas.TRANSACTIONS)
+    customers, base = tmp_path / "clients", tmp_path / "out"
+    customers.write_text("Region,Client,Name,SignupDate\nNorth,1,Ann,\n")
+    (base / "outlib.tx_outliers").mkdir(parents=True)
+    renamed = ["--customer-column", "customer_id", "client"]
+    command(Inputs(ledger, str(customers)), *renamed, "--output-base", base, "--region-reports")
+    assert csv_files(base / "monthly_region.csv") == [MONTHLY_FILE]
+    assert "outlib.tx_outliers is left from an earlier run" in log.text
+
+
 def test_a_stopped_run_is_refused_until_it_is_run_again(spark, inputs_of, tmp_path):
     def stop(_path):
         raise InterruptedError

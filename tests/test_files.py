@@ -51,6 +51,19 @@ def test_a_csv_value_that_does_not_fit_becomes_null(spark, tmp_path):
     assert readers.read_any(spark, str(path)).dtypes[0] == ("CustomerID", "int")
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('say "hi", Ann', True), ("two\nlines", False)])
+def test_a_long_csv_file_is_split_where_that_is_safe(
+    spark, table, tmp_path, monkeypatch, name, is_split
+):
+    customers = [customer(n, name=name) for n in range(500)]
+    writers.write_csv(table(customers, CUSTOMERS).repartition(1), str(tmp_path))
+    monkeypatch.setattr(readers, "MAX_UNSPLIT_FILE_BYTES", 2000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = readers.read_table(spark, str(tmp_path), CUSTOMERS)
+        assert (len(set(read.select(F.spark_partition_id()).collect())) > 1) == is_split
+        assert_rows(read, customers)
+
+
 def test_csv_keeps_awkward_text_for_any_reader(spark, table, tmp_path):
     writers.write_csv(table(AWKWARD_CUSTOMERS, CUSTOMERS).repartition(3), str(tmp_path))
     written = csv_files(tmp_path)

@@ -66,6 +66,10 @@ class StoredMonthlySummary:
             )
         )
 
+    def compact(self) -> None:
+        """Write the postings anew without the replaced ones, so that refreshes read fewer files."""
+        self._postings.compact()
+
     def _totals(self) -> DataFrame:
         return self._commits.read_latest("totals", _TOTALS)
 

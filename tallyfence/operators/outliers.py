@@ -1,7 +1,7 @@
 """Flag outliers per group by the interquartile-range rule, and summarise the flags."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyfence.functions.fences import (
     Fences,
     check_factor,
 )
-from tallyfence.functions.ranks import LINEAR
+from tallyfence.functions.ranks import DEF5, LINEAR
 from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import first_rows
 from tallyfence.operators.quantiles import (
@@ -92,11 +92,20 @@ def changed_flags(
     in_both = stored.select(*keys, "amount", F.explode(F.lit([old, new])).alias("_version"))
     only_new = store(added.select(*keys, "amount", F.lit(new).alias("_version")))
     stats = rule.fit(in_both.unionByName(only_new), [*keys, "_version"])
-    rows = stored
-    for version, name in ((old, "old_flag"), (new, "new_flag")):
-        own = stats.derive(stats.table.where(F.col("_version") == version))
-        rows = rule.apply(rows, own, keys).select(*rows.columns, F.col("outlier_flag").alias(name))
-    return rows.where(F.col("old_flag") != F.col("new_flag"))
+    versions = {
+        name: stats.derive(stats.table.where(F.col("_version") == version))
+        for name, version in (("old_flag", old), ("new_flag", new))
+    }
+    return _differing_flags(stored, keys, rule, versions)
+
+
+def approximation_changes(
+    rows: DataFrame, keys: Sequence[str], exact: OutlierRule = OutlierRule(DEF5)
+) -> DataFrame:
+    """The rows whose flag under an ``exact`` rule changes if the quartiles are approximated."""
+    rules = {"exact_flag": exact, "approx_flag": replace(exact, quartile_rule=APPROX)}
+    fitted = {name: rule.fit(rows, keys) for name, rule in rules.items()}
+    return _differing_flags(rows, keys, exact, fitted)
 
 
 def only_outliers(flagged: DataFrame) -> DataFrame:
@@ -186,6 +195,17 @@ def monthly_impact(flagged: DataFrame) -> DataFrame:
     )
 
 
+def _differing_flags(
+    rows: DataFrame, keys: Sequence[str], rule: OutlierRule, fitted: Mapping[str, Snapshot]
+) -> DataFrame:
+    """The rows that two named sets of quartiles flag differently, with a column for each flag."""
+    for name, stats in fitted.items():
+        flagged = rule.apply(rows, stats, keys)
+        rows = flagged.select(*rows.columns, F.col("outlier_flag").alias(name))
+    first, second = map(F.col, fitted)
+    return rows.where(first != second)
+
+
 def _flagged(flag: str) -> Column:
     return F.col("outlier_flag") == flag
 

@@ -76,6 +76,19 @@ EXPORT_PARQUET_BY_REGION_SQL = f"""
     SELECT * REPLACE (nullif(region, '') AS region) FROM {sql.ENRICHED}"""
 
 
+def export_monthly_by_region(
+    spark: SparkSession, data_dir: str, output_base: str | None = None
+) -> DataFrame:
+    """Store the monthly summary as Parquet with one folder per region, for each region's office."""
+    path = files.child(output_folder(spark, output_base), "monthly_by_region.parquet")
+    writers.write_by_region(monthly_region(spark, data_dir), path)
+    return readers.read_by_region(spark, path, schemas.MONTHLY)
+
+
+EXPORT_MONTHLY_BY_REGION_SQL = f"""
+    SELECT * REPLACE (nullif(region, '') AS region) FROM {sql.monthly(sql.ENRICHED)}"""
+
+
 def export_monthly_single_file(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:

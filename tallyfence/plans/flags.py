@@ -7,6 +7,7 @@ from tallyfence.functions.ranks import DEF5, DISCRETE, LINEAR
 from tallyfence.operators import outliers
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.peeling import peel_outliers
+from tallyfence.operators.sensitivity import ADVISED_ACCURACIES
 from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, ledger_and_customers, load, regional_ledger, table_path
@@ -33,6 +34,14 @@ FLAG_OUTLIERS_DEF5_SQL = f"""
     FROM {sql.flagged(sql.ENRICHED, DEF5)}"""
 
 
+def approx_flag_changes(
+    spark: SparkSession, data_dir: str, accuracy: int = min(ADVISED_ACCURACIES)
+) -> DataFrame:
+    """The transactions that approximate quartiles flag otherwise than the legacy system would."""
+    ledger = regional_ledger(spark, data_dir, "transaction_id", reused=True)
+    return outliers.approximation_changes(ledger, REGION, OutlierRule(DEF5, accuracy=accuracy))
+
+
 def events_iqr(
     spark: SparkSession,
     data_dir: str,

@@ -21,7 +21,7 @@ from tallyfence.operators.transactions import (
 )
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.scratch import snapshot
-from tallyfence.streaming.runtime import Destination, Feed, session_settings
+from tallyfence.streaming.runtime import Destination, Feed, few_state_stores, session_settings
 
 STREAM_ACCURACY = 1000
 
@@ -71,15 +71,17 @@ def drop_resends(feed: Feed, destination: Destination) -> StreamingQuery:
 
 def summarise_months(feed: Feed, customers: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep the monthly summary of all arrivals; the state is one row per region and month."""
-    return destination.keep_summary(monthly_summary(_regional(feed, customers)))
+    with few_state_stores(feed.spark):
+        return destination.keep_summary(monthly_summary(_regional(feed, customers)))
 
 
 def track_quartiles(
     feed: Feed, customers: DataFrame, destination: Destination, accuracy: int = STREAM_ACCURACY
 ) -> StreamingQuery:
     """Keep each region's approximate quartiles; the state is one sketch per region."""
-    stats = quartiles(_regional(feed, customers), ["region"], "amount", APPROX, accuracy)
-    return destination.keep_summary(stats)
+    with few_state_stores(feed.spark):
+        stats = quartiles(_regional(feed, customers), ["region"], "amount", APPROX, accuracy)
+        return destination.keep_summary(stats)
 
 
 def alert_on_outliers(

@@ -2,7 +2,7 @@
 
 from collections import deque
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,13 @@ from tallyfence.sources.writers import write_parquet
 from tallyfence.storage import files
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.parquet import empty_table, read_parquet
+from tallyfence.storage.sizes import shuffle_partitions
 
 _SUMMARY_VERSIONS_KEPT = 10
 
+# A cluster that grows on demand may have hardly any cores yet when a stream starts.
+_MIN_ASSUMED_CORES = 32
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -115,3 +119,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for starting a stream with little state: at most one shuffle partition per core.
+
+    Every partition has a state store that is committed after each batch, even if it is empty.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_ASSUMED_CORES)
+    partitions = min(shuffle_partitions(spark), cores)
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -4,7 +4,10 @@ import math
 
 import pytest
 
+from tallyfence.operators.outliers import OutlierRule
 from tallyfence.plans import flags, intake, quartiles, runs, sql, streams
+from tallyfence.plans.flags import FLAG_OUTLIERS_DEF5_SQL
+from tallyfence.plans.tables import regional_ledger
 from tallyfence.schemas import ENRICHED, FLAGGED
 from tests.support import assert_near_quartiles, assert_rows, database, grouped, rank_gap
 
@@ -14,6 +17,12 @@ def fetch(data_dir, statement):
         return connection.sql(statement).fetchall()
 
 
+def flag_of(amount, stats):
+    if amount is None or stats.q1 - 1.5 * stats.iqr <= amount <= stats.q3 + 1.5 * stats.iqr:
+        return "Normal"
+    return "High" if amount > stats.q3 else "Low"
+
+
 def amounts_by_region(data_dir, table="txns"):
     return grouped(fetch(data_dir, f"SELECT region, amount FROM {sql.enriched(table)}"))
 
@@ -62,10 +71,19 @@ def test_flags_follow_one_pair_of_quartiles_per_region(shuffling_spark, awkward_
     for region, amounts in amounts_by_region(awkward_dir).items():
         [(q1, q3)] = {(row.q1, row.q3) for row in rows if row.region == region}
         assert not amounts or max(rank_gap(amounts, q1, 0.25), rank_gap(amounts, q3, 0.75)) <= 1
-    for row in rows:
-        is_high = row.amount is not None and row.amount > row.q3 + 1.5 * row.iqr
-        is_low = row.amount is not None and row.amount < row.q1 - 1.5 * row.iqr
-        assert row.outlier_flag == ("High" if is_high else "Low" if is_low else "Normal")
+    assert all(row.outlier_flag == flag_of(row.amount, row) for row in rows)
+
+
+def test_flag_changes_lie_between_the_exact_and_the_approximate_fences(spark, sample_dir):
+    rough = OutlierRule(accuracy=10).fit(regional_ledger(spark, sample_dir), ["region"])
+    fences = {row.region: row for row in rough.table.collect()}
+    expected = [
+        (region, amount, transaction_id, exact, flag_of(amount, fences[region]))
+        for transaction_id, amount, region, *_, exact in fetch(sample_dir, FLAG_OUTLIERS_DEF5_SQL)
+        if exact != flag_of(amount, fences[region])
+    ]
+    assert expected
+    assert_rows(flags.approx_flag_changes(spark, sample_dir, accuracy=10), expected)
 
 
 def test_generated_data_is_as_large_as_the_real_data(spark, sample_dir):

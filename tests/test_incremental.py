@@ -107,6 +107,9 @@ def test_a_correction_leaves_the_region_in_which_it_was_counted(spark, table, tm
     moved = table([customer(1, "South")], CUSTOMERS)
     summary.refresh(table([arrival(1, 1, 1, 12.0)], ARRIVALS), moved)
     assert_rows(summary.read(), [("South", "202401", 1, 12.0, 12.0, 0)])
+    summary.compact()
+    summary.refresh(table([arrival(2, 2, 1, 13.0)], ARRIVALS), table([], CUSTOMERS))
+    assert_rows(summary.read(), [("Unknown", "202401", 1, 13.0, 13.0, 0)])
 
 
 def test_late_customer_updates_do_not_undo_newer_ones(spark, table, tmp_path, either_join):

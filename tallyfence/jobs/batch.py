@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from tallyfence import schemas
 from tallyfence.jobs import reporting
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER
+from tallyfence.jobs.parallel import side_by_side
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.quantiles import with_iqr
@@ -81,12 +82,16 @@ def analyse(
     rule, keys = options.rule, ["region"]
     ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
     regional = with_region(ledger, customers, reused=["region", "tran_date", "amount"])
-    stats = rule.fit(regional, keys)
+    stats, monthly = side_by_side(
+        transactions.sparkSession,
+        lambda: rule.fit(regional, keys),
+        lambda: snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans")),
+    )
     enriched = clean_and_enrich(ledger, customers, reused=options.write_parquet)
     return Analysis(
         flagged=rule.apply(enriched, stats, keys),
         flag_totals=outliers.flag_totals(rule.apply(regional, stats, keys)),
-        monthly=snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans")),
+        monthly=monthly,
         region_stats=stats,
     )
 
@@ -103,17 +108,24 @@ def run(
     A stopped run is simply started again. Until a run has finished, the status file beside the
     outputs says so. ``on_written`` is called with each output's path as soon as it is complete.
     """
+    written = {}
+
+    def record(name: str, num_rows: int) -> None:
+        written[name] = num_rows
+        log.info("Wrote %d rows to %s", num_rows, files.child(output_base, name))
+        if on_written:
+            on_written(files.child(output_base, name))
+
     try:
         _protect_inputs(spark, inputs, output_base)
         analysis = analyse(*inputs.read(spark, output_base), options)
-        _log_reports(spark, analysis, options)
         _write_status(spark, output_base, complete=False)
-        written = {}
-        for name, num_rows in _write_outputs(analysis, output_base, options):
-            written[name] = num_rows
-            log.info("Wrote %d rows to %s", num_rows, files.child(output_base, name))
-            if on_written:
-                on_written(files.child(output_base, name))
+        side_by_side(
+            spark,
+            lambda: _write_csv_outputs(analysis, output_base, options, record),
+            lambda: _write_parquet_output(analysis, output_base, options, record),
+            lambda: _log_reports(spark, analysis, options),
+        )
         _write_status(spark, output_base, complete=True, rows=written)
     except Exception:
         log.exception("The batch run failed")
@@ -189,11 +201,9 @@ def _log_reports(spark: SparkSession, analysis: Analysis, options: BatchOptions)
         reporting.log_table("Flags per region", outliers.flag_crosstab(totals.table), "region")
 
 
-def _write_outputs(
-    analysis: Analysis, output_base: str, options: BatchOptions
-) -> Iterator[tuple[str, int]]:
-    """Write the outputs one by one, yielding the name and row count of each when it is complete."""
-
+def _write_csv_outputs(
+    analysis: Analysis, output_base: str, options: BatchOptions, record: Callable[[str, int], None]
+) -> None:
     def as_one_file(num_rows: int) -> bool:
         if options.single_file and num_rows > MAX_SINGLE_FILE_ROWS:
             log.warning("%d rows are too many for a single file; writing several", num_rows)
@@ -202,12 +212,17 @@ def _write_outputs(
 
     flagged, monthly = analysis.flagged, analysis.monthly
     single_file = as_one_file(analysis.num_transactions)
-    yield FLAGGED_CSV, write_flagged(flagged, output_base, single_file, options.sort_flagged)
-    yield MONTHLY_CSV, write_monthly(monthly.table, output_base, as_one_file(monthly.num_rows))
+    record(FLAGGED_CSV, write_flagged(flagged, output_base, single_file, options.sort_flagged))
+    record(MONTHLY_CSV, write_monthly(monthly.table, output_base, as_one_file(monthly.num_rows)))
+
+
+def _write_parquet_output(
+    analysis: Analysis, output_base: str, options: BatchOptions, record: Callable[[str, int], None]
+) -> None:
     path = files.child(output_base, FLAGGED_PARQUET)
     if options.write_parquet:
-        yield FLAGGED_PARQUET, writers.write_parquet(flagged, path)
-    elif files.exists(flagged.sparkSession, path):
+        record(FLAGGED_PARQUET, writers.write_parquet(analysis.flagged, path))
+    elif files.exists(analysis.flagged.sparkSession, path):
         log.warning("%s is left from an earlier run; this run writes no Parquet", path)
 
 

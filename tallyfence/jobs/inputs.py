@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER, load_lines
+from tallyfence.jobs.parallel import side_by_side
 from tallyfence.operators.id_sets import count_surplus_rows
 from tallyfence.schemas import CUSTOMERS, TRANSACTIONS
 from tallyfence.sources import csv_lines, readers, synthetic
@@ -47,22 +48,43 @@ class Inputs:
 
         A run scans each input several times, so CSV is parsed once and read on from Parquet.
         """
+        transactions, customers = side_by_side(
+            spark,
+            lambda: self._transactions(spark, output_base),
+            lambda: self._customers(spark, output_base),
+        )
+        return transactions, customers
 
-        def load(path: str, schema: StructType, columns: Mapping[str, str], name: str) -> DataFrame:
-            if self.raw_lines:
-                folder = files.child(output_base or scratch_folder(spark, "lines"), name)
-                accepted = load_lines(csv_lines.read_lines(spark, path), schema, folder)
-                return accepted.select(*schema.names)
-            table = readers.read_table(spark, path, schema, columns)
-            return store(table) if readers.detect_format(spark, path) == readers.CSV else table
+    def _transactions(self, spark: SparkSession, output_base: str | None) -> DataFrame:
+        path = self.transactions_path
+        if path is None:
+            return synthetic.make_transactions(spark, self.demo_transactions, self.demo_customers)
+        if self.raw_lines:
+            return _read_lines(spark, path, TRANSACTIONS, output_base, TRANSACTION_LINES_FOLDER)
+        return _read_table(spark, path, TRANSACTIONS, self.transaction_columns)
 
-        if (path := self.transactions_path) is None:
-            ledger = synthetic.make_transactions(spark, self.demo_transactions, self.demo_customers)
+    def _customers(self, spark: SparkSession, output_base: str | None) -> DataFrame:
+        path = self.customers_path
+        if path is None:
+            return synthetic.make_customers(spark, self.demo_customers)
+        if self.raw_lines:
+            customers = _read_lines(spark, path, CUSTOMERS, output_base, CUSTOMER_LINES_FOLDER)
         else:
-            ledger = load(path, TRANSACTIONS, self.transaction_columns, TRANSACTION_LINES_FOLDER)
-        if (path := self.customers_path) is None:
-            return ledger, synthetic.make_customers(spark, self.demo_customers)
-        customers = load(path, CUSTOMERS, self.customer_columns, CUSTOMER_LINES_FOLDER)
+            customers = _read_table(spark, path, CUSTOMERS, self.customer_columns)
         if surplus := count_surplus_rows(customers, "customer_id"):
             log.warning("%d repeated customer ids; their transactions count once for each", surplus)
-        return ledger, customers
+        return customers
+
+
+def _read_lines(
+    spark: SparkSession, path: str, schema: StructType, output_base: str | None, name: str
+) -> DataFrame:
+    folder = files.child(output_base or scratch_folder(spark, "lines"), name)
+    return load_lines(csv_lines.read_lines(spark, path), schema, folder).select(*schema.names)
+
+
+def _read_table(
+    spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str]
+) -> DataFrame:
+    table = readers.read_table(spark, path, schema, columns)
+    return store(table) if readers.detect_format(spark, path) == readers.CSV else table

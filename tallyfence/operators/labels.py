@@ -8,16 +8,15 @@ consecutive ids take under two bytes each, so some hundred million of them still
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence.functions.bits import bit_of, has_bit, word_of
 from tallyfence.operators.joins import attach, lookup
-from tallyfence.operators.ordering import first_rows
 from tallyfence.storage import sizes
 from tallyfence.storage.scratch import Snapshot, snapshot
 
-MAX_PACKED_LABELS = 1023
+MAX_PACKED_LABELS = 65_535
 
 
 class _Packed(NamedTuple):
@@ -59,12 +58,12 @@ def _is_worth_packing(rows: DataFrame, pairs: DataFrame, key: str) -> bool:
 
 def _pack(pairs: DataFrame, key: str, label: str) -> _Packed | None:
     budget = sizes.broadcast_budget(pairs.sparkSession)
-    numbered = first_rows(pairs.groupBy(label).count(), [F.col(label)], MAX_PACKED_LABELS + 1)
-    codes = snapshot(numbered, num_ids=F.sum("count"))
+    names = snapshot(pairs.groupBy(label).count(), num_ids=F.sum("count"))
     # An id takes about a byte at best. Codes count from 1, which leaves 0 for unlisted ids.
-    if not 0 < codes.num_rows <= MAX_PACKED_LABELS or codes.metrics["num_ids"] > budget:
+    if not 0 < names.num_rows <= MAX_PACKED_LABELS or names.metrics["num_ids"] > budget:
         return None
-    codes = codes.derive(codes.table.select(label, F.col("row_no").alias("_code")))
+    code = F.row_number().over(Window.orderBy(label))
+    codes = snapshot(names.table.select(label, code.alias("_code")))
 
     digit_values = {f"_digit_{place}": 2**place for place in range(codes.num_rows.bit_length())}
     digits = [

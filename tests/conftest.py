@@ -12,13 +12,14 @@ from tallyfence.streaming.runtime import session_settings
 from tests import awkward_tables
 from tests.support import to_arrow
 
+TASK_ATTEMPTS = 2
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*, {TASK_ATTEMPTS}]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -5,6 +5,7 @@ import pytest
 from tallyfence import cli, schemas
 from tallyfence.jobs import batch
 from tallyfence.jobs.inputs import Inputs
+from tallyfence.jobs.parallel import side_by_side
 from tallyfence.jobs.self_checks import SelfCheckError
 from tallyfence.jobs.validation import ValidationError
 from tallyfence.sources.readers import MissingColumnsError
@@ -110,6 +111,13 @@ def test_a_stopped_run_is_refused_until_it_is_run_again(spark, inputs_of, tmp_pa
     assert_rows(counts, [(9, 9), (1, 1), (1, 1)])
 
 
+def test_a_failed_step_waits_for_the_others(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]
+
+
 def test_a_large_output_is_not_forced_through_one_task(inputs_of, tmp_path, monkeypatch, log):
     monkeypatch.setattr(batch, "MAX_SINGLE_FILE_ROWS", 5)
     command(inputs_of(LEDGER), "--output-base", tmp_path, "--single-file", "--region-reports")

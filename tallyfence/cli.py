@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfence import plans
 from tallyfence.jobs import batch, self_checks, validation
@@ -32,6 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--query needs --data-dir")
     try:
         inputs, options = _inputs(args), _options(args)
+        settings = _query_settings(args) if args.query else {}
     except ValueError as error:
         parser.error(str(error))
 
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.debug("Arguments: %s", vars(args))
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     if args.query:
-        _run_query(spark, args)
+        _deliver(plans.catalog()[args.query](spark, args.data_dir, **settings), args.result_path)
     elif args.run_checks:
         self_checks.run(spark, inputs, options)
     else:
@@ -49,20 +50,29 @@ def main(argv: Sequence[str] | None = None) -> None:
             validation.validate_outputs(spark, args.output_base, args.compare_with)
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    query = plans.catalog()[args.query]
-    if "output_base" in inspect.signature(query).parameters:
-        if not args.output_base:
-            log.warning("Without --output-base, the files of %s are not kept", args.query)
-        result = query(spark, args.data_dir, args.output_base)
-    else:
-        result = query(spark, args.data_dir)
-    if args.result_path:
-        result.write.parquet(args.result_path)
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=60)
 
 
+def _query_settings(args: argparse.Namespace) -> dict[str, object]:
+    """The query's optional arguments; a value of ``--set`` takes the type of its default."""
+    parameters = inspect.signature(plans.catalog()[args.query]).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    settings = {}
+    if "output_base" in defaults:
+        settings["output_base"] = args.output_base
+        if not args.output_base:
+            log.warning("Without --output-base, the files of %s are not kept", args.query)
+    for name, value in args.set:
+        if defaults.get(name) is None:
+            raise ValueError(f"{args.query} has no setting {name}")
+        settings[name] = type(defaults[name])(value)
+    return settings
+
+
 def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(
         transactions_path=args.transactions_path,
@@ -122,6 +132,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--accuracy", type=int, default=OutlierRule.accuracy, help="of approximate quartiles")
     add("--fence-factor", type=float, default=OutlierRule.fence_factor, help="in ranges q3 - q1")
     add("--money-scale", type=int, help="sum amounts exactly, rounded to this many decimals")
+    add(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an optional argument of the --query function; may be repeated",
+    )
 
     add = parser.add_argument_group("outputs").add_argument
     add("--output-base", help="the path or URI below which outputs are replaced")

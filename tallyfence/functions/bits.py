@@ -8,7 +8,7 @@ IDS_PER_WORD = 64
 
 def word_of(key: str) -> Column:
     """The number of the word that holds the id in column ``key``; null has a word of its own."""
-    return F.shiftright(key, 6)
+    return F.shiftright(F.col(key).cast("bigint"), 6)
 
 
 def bit_of(key: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyfence import schemas
-from tallyfence.operators.id_sets import filter_by_ids, without_known_ids
+from tallyfence.operators.id_sets import ID_SET, filter_by_ids, id_set, without_known_ids
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.storage.commits import Commit, CommitFolder
@@ -16,15 +16,16 @@ ARRIVAL_ORDER = ("received_at", "arrival_id")
 _RIVALS = ("winner", "replaces")
 
 
-def new_transactions(delivery: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The first arrival of each delivered transaction id that the ledger does not hold."""
-    return without_known_ids(first_per_key(delivery, KEY, ARRIVAL_ORDER), ledger, KEY)
+def new_transactions(delivery: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The first arrival of each delivered transaction id that is not in an :func:`id_set`."""
+    return without_known_ids(first_per_key(delivery, KEY, ARRIVAL_ORDER), known_ids, KEY)
 
 
 class AppendLedger:
     """A ledger in which the first arrival of each new transaction id counts.
 
-    Deliveries must be appended in the order in which they were received.
+    Deliveries must be appended in the order in which they were received. Each commit also holds
+    its ids in packed form, so an append never reads the stored rows.
     """
 
     _SCHEMA = schemas.schema_of(schemas.TRANSACTIONS, arrival_id=LongType())
@@ -40,7 +41,7 @@ class AppendLedger:
     def append(self, delivery: DataFrame) -> None:
         """Add the ids that are not stored yet, so a repeated delivery adds nothing."""
         self._commits.require()
-        self._add(new_transactions(delivery, self.read()))
+        self._add(new_transactions(delivery, self._commits.read_all("ids", ID_SET)))
 
     def read(self) -> DataFrame:
         """All rows; ``arrival_id`` is null for the opening ones."""
@@ -48,7 +49,8 @@ class AppendLedger:
 
     def _add(self, rows: DataFrame) -> None:
         with self._commits.commit() as commit:
-            commit.write("rows", with_finite_amounts(rows).to(self._SCHEMA))
+            written = commit.write("rows", with_finite_amounts(rows).to(self._SCHEMA))
+            commit.write("ids", id_set(written, KEY))
 
 
 class UpsertLedger:

@@ -1,21 +1,31 @@
 """Set operations on integer ids, which are packed as the bits of 64-bit words.
 
 Ledgers number their rows consecutively, so one word stands for up to 64 ids and a set is shuffled
-or broadcast at a fraction of its size. Scattered ids take a word each; nothing is approximate.
+or broadcast at a fraction of its size. Scattered ids take a word each; no result is approximate.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyfence.functions.bits import IDS_PER_WORD, bit_of, has_bit, word_of
 from tallyfence.operators.joins import attach, lookup
-from tallyfence.storage.scratch import snapshot
-from tallyfence.storage.sizes import is_small
+from tallyfence.schemas import schema_of
+from tallyfence.storage.scratch import Snapshot, snapshot
+from tallyfence.storage.sizes import broadcast_budget, is_small
+
+ID_SET = schema_of(_word=LongType(), _bits=LongType())
+
+
+def id_set(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The ids in column ``key`` as an ``ID_SET``, with any further aggregates per word."""
+    bits = F.bit_or(bit_of(key)).alias("_bits")
+    return rows.groupBy(word_of(key).alias("_word")).agg(bits, *aggregates)
 
 
 def count_ids(rows: DataFrame, key: str) -> DataFrame:
     """One row with ``num_rows`` and the number of distinct ids, ``num_ids``; null is one id."""
-    words = _words(rows, key, F.count("*").alias("num_rows"))
+    words = id_set(rows, key, F.count("*").alias("num_rows"))
     return words.agg(
         F.coalesce(F.sum("num_rows"), F.lit(0)).alias("num_rows"),
         F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias("num_ids"),
@@ -37,13 +47,15 @@ def filter_by_ids(stored: DataFrame, other: DataFrame, key: str, how: str = "sem
     ids = other.select(key)
     if is_small(stored) and is_small(ids):
         return lookup(stored, ids, [key], how)
-    return _filter_by_words(stored, _words(ids, key), key, members=how == "semi")
+    if how == "semi":
+        return _members(stored, id_set(ids, key), key)
+    return _sieve(stored, snapshot(id_set(ids, key)), word_of(key), ~has_bit("_bits", key))
 
 
 def without_known_ids(candidates: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The candidates, one per id, whose id is not in a larger table. Ids must not be null."""
+    """The candidates, one per id, that are not in ``known``, a union of :func:`id_set` tables."""
     is_known = (word_of(key) == F.col("_word")) & has_bit("_bits", key)
-    return candidates.join(_words(known, key), is_known, "anti")
+    return candidates.join(known, is_known, "anti")
 
 
 def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -53,24 +65,30 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     of a word's rows, some id is on three or more, and the whole word is kept.
     """
     on_odd_rows = F.bit_xor(bit_of(key)).alias("odd")
-    words = _words(rows, key, F.count("*").alias("num_rows"), on_odd_rows)
+    words = id_set(rows, key, F.count("*").alias("num_rows"), on_odd_rows)
     even = F.col("_bits").bitwiseXOR(F.col("odd"))
     surplus = F.col("num_rows") - F.bit_count("_bits")
     suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("_bits"))
-    crowded = words.where(surplus > 0).select("_word", suspects.alias("_bits"))
-    return _filter_by_words(rows, crowded, key, members=True)
-
-
-def _words(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    bits = F.bit_or(bit_of(key)).alias("_bits")
-    return rows.groupBy(word_of(key).alias("_word")).agg(bits, *aggregates)
+    return _members(rows, words.where(surplus > 0).select("_word", suspects.alias("_bits")), key)
 
 
-def _filter_by_words(rows: DataFrame, words: DataFrame, key: str, members: bool) -> DataFrame:
-    start = F.col("_word") * IDS_PER_WORD
+def _members(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    start, is_member = F.col("_word") * IDS_PER_WORD, has_bit("_bits", key)
     kept = snapshot(words, least=F.min(start), greatest=F.max(start) + (IDS_PER_WORD - 1))
-    if members:
-        in_range = F.col(key).between(kept.metrics["least"], kept.metrics["greatest"])
-        rows = rows.where(in_range | F.col(key).isNull())
-    marked = attach(rows.withColumn("_word", word_of(key)), kept, ["_word"])
-    return marked.where(has_bit("_bits", key) == members).drop("_word", "_bits")
+    in_range = F.col(key).between(kept.metrics["least"], kept.metrics["greatest"])
+    rows = rows.where(in_range | F.col(key).isNull())
+
+    # A set too large to broadcast is folded until it fits. Like a Bloom filter, the folded set
+    # keeps all members and few other rows, so that only those are shuffled to meet the whole set.
+    budget = broadcast_budget(rows.sparkSession)
+    if budget < kept.num_bytes < budget * IDS_PER_WORD:
+        size = max(kept.num_rows * budget // kept.num_bytes, 1)
+        folds = kept.table.groupBy(F.pmod(F.hash("_word"), size).alias("_word"))
+        folded = snapshot(folds.agg(F.bit_or("_bits").alias("_bits")))
+        rows = _sieve(rows, folded, F.pmod(F.hash(word_of(key)), size), is_member)
+    return _sieve(rows, kept, word_of(key), is_member)
+
+
+def _sieve(rows: DataFrame, words: Snapshot, word: Column, condition: Column) -> DataFrame:
+    marked = attach(rows.withColumn("_word", word), words, ["_word"])
+    return marked.where(condition).drop(*ID_SET.names)

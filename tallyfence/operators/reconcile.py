@@ -5,11 +5,13 @@ multiply, null keys match each other, and a hot id is reduced before the shuffle
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfence.operators.joins import attach
+from tallyfence.operators.id_sets import filter_by_ids
 from tallyfence.operators.summaries import MONTHLY_KEYS
 from tallyfence.schemas import OUTLIER_FLAGS
 from tallyfence.storage.scratch import large_snapshot, snapshot
@@ -75,41 +77,24 @@ def compare_transactions(
 ) -> DataFrame:
     """The transaction ids on which two ledgers disagree, each with the first kind of difference.
 
-    With up to two rows per side, the least and greatest value tell whether two sets of dates or
-    customers are equal. Only the few ids with more rows have their sets compared value by value.
+    The least and greatest value nearly always tell whether two sets of dates or customers are
+    equal. Only ids with three or more rows per side, and with several values, are left open and
+    have their sets compared value by value.
     """
     columns = ["transaction_id", "amount", *_SET_VERDICTS]
     rows = stack(current.select(*columns), legacy.select(*columns))
-    extremes = [
-        aggregate
-        for column in _SET_VERDICTS
-        for end, function in (("min", F.min), ("max", F.max))
-        for aggregate in _per_side(f"{end}_{column}", function, F.col(column))
-    ]
-    per_id = rows.groupBy("transaction_id").agg(
-        *_per_side("rows", F.count, F.lit(1)), *_per_side("amt", F.sum, F.col("amount")), *extremes
-    )
-    figures = [*_both("rows"), *_both("amt")]
-    judged = per_id.select(
-        "transaction_id",
-        *figures,
-        _verdict_on_rows().when(_apart("amt", tolerance), "amount_differs").alias("verdict"),
-        *[
-            (_differ(f"min_{column}") | _differ(f"max_{column}")).alias(name)
-            for column, name in _SET_VERDICTS.items()
-        ],
-    )
     verdict = F.coalesce("verdict", *[F.when(F.col(name), name) for name in _SET_VERDICTS.values()])
-    is_open = F.col("verdict").isNull() & (F.col("current_rows") > 2)
+    is_open = F.col("is_open")
+    judged = _judge_by_extremes(rows, tolerance)
     suspects = large_snapshot(judged.where(verdict.isNotNull() | is_open), open=F.count_if(is_open))
     settled = suspects.table.where(~is_open)
     if suspects.metrics["open"]:
-        open_ids = snapshot(suspects.table.where(is_open).drop(*_SET_VERDICTS.values()))
-        differences = _set_differences(attach(rows, open_ids, ["transaction_id"], "semi"))
-        settled = settled.unionByName(open_ids.table.join(differences, "transaction_id"))
-    return settled.select("transaction_id", verdict.alias("verdict"), *figures).dropna(
-        subset=["verdict"]
-    )
+        open_ids = suspects.table.where(is_open).drop(*_SET_VERDICTS.values())
+        differences = _set_differences(filter_by_ids(rows, open_ids, "transaction_id"))
+        settled = settled.unionByName(open_ids.join(differences, "transaction_id"))
+    figures = [*_both("rows"), *_both("amt")]
+    findings = settled.select("transaction_id", verdict.alias("verdict"), *figures)
+    return findings.dropna(subset=["verdict"])
 
 
 def compare_flags(current: DataFrame, legacy: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -152,6 +137,33 @@ def compare_flags(current: DataFrame, legacy: DataFrame) -> tuple[DataFrame, dic
     return differences.where(_differ("rows")), kept.metrics
 
 
+def _judge_by_extremes(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Per transaction id, a verdict on its rows and amounts, and whether its extremes differ."""
+    extremes = [
+        aggregate
+        for column in _SET_VERDICTS
+        for end, function in (("min", F.min), ("max", F.max))
+        for aggregate in _per_side(f"{end}_{column}", function, F.col(column))
+    ]
+    per_id = rows.groupBy("transaction_id").agg(
+        *_per_side("rows", F.count, F.lit(1)), *_per_side("amt", F.sum, F.col("amount")), *extremes
+    )
+    verdict = _verdict_on_rows().when(_apart("amt", tolerance), "amount_differs")
+    varied = [F.col(f"current_min_{name}") < F.col(f"current_max_{name}") for name in _SET_VERDICTS]
+    is_open = (F.col("current_rows") > 2) & verdict.isNull() & reduce(or_, varied)
+    return per_id.select(
+        "transaction_id",
+        *_both("rows"),
+        *_both("amt"),
+        verdict.alias("verdict"),
+        *[
+            (_differ(f"min_{column}") | _differ(f"max_{column}")).alias(name)
+            for column, name in _SET_VERDICTS.items()
+        ],
+        is_open.eqNullSafe(True).alias("is_open"),
+    )
+
+
 def _set_differences(rows: DataFrame) -> DataFrame:
     """Per transaction id, whether some date, or some customer, occurs on one side only."""
     sets = [["transaction_id", column] for column in _SET_VERDICTS]

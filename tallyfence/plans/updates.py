@@ -8,6 +8,7 @@ from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger, new_transactions
 from tallyfence.incremental.monthly import StoredMonthlySummary
 from tallyfence.jobs.batch import write_monthly
+from tallyfence.operators.id_sets import id_set
 from tallyfence.operators.outliers import OutlierRule, changed_flags
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
@@ -120,7 +121,8 @@ def reflag_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose flag changes once appended ones have moved the quartiles."""
     ledger, customers = ledger_and_customers(spark, data_dir)
     arrivals = load(spark, data_dir, "txn_arrivals")
-    added = with_region(new_transactions(arrivals, ledger), customers, history=arrivals)
+    new = new_transactions(arrivals, id_set(ledger, "transaction_id"))
+    added = with_region(new, customers, history=arrivals)
     stored = with_region(ledger, customers, reused=["transaction_id", "region", "amount"])
     return changed_flags(stored, added, REGION, OutlierRule(DISCRETE))
 

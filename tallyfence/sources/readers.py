@@ -121,19 +121,28 @@ def read_by_region(
 def with_file_positions(records: DataFrame) -> DataFrame:
     """Add ``file_name`` and two places, from 1, to the records of a plain file scan.
 
-    ``line_no`` counts within the file, and ``row_no`` through all files in name order. Tasks number
-    their own blocks, and only the blocks' sizes are added up in one place. The scan is stored,
-    because a second one might cut the files into other blocks.
+    ``line_no`` counts within the file, and ``row_no`` through all files in name order.
     """
-    block = ["file_name", "_block"]
-    scanned = store(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+    return number_by_block(with_file_blocks(records))
+
+
+def with_file_blocks(records: DataFrame) -> DataFrame:
+    """The first half of :func:`with_file_positions`, which also works on a stream of files."""
+    return records.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
     )
+
+
+def number_by_block(records: DataFrame) -> DataFrame:
+    """The second half of :func:`with_file_positions`, for records still in the order of the scan.
+
+    Tasks number their own blocks, and only the blocks' sizes are added up in one place. The scan
+    is stored, because a second one might cut the files into other blocks.
+    """
+    block = ["file_name", "_block"]
+    scanned = store(records.withColumn("_serial", F.monotonically_increasing_id()))
     blocks = scanned.groupBy(*block).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     in_file, in_all = Window.partitionBy("file_name").orderBy("_block"), Window.orderBy(*block)
     shifts = blocks.select(
@@ -142,7 +151,7 @@ def with_file_positions(records: DataFrame) -> DataFrame:
         (F.sum("size").over(in_all) - F.col("last")).alias("row_no"),
     )
     places = [(F.col(name) + F.col("_serial")).alias(name) for name in ("line_no", "row_no")]
-    return attach(scanned, snapshot(shifts), block).select(*records.columns, "file_name", *places)
+    return attach(scanned, snapshot(shifts), block).select(*records.columns, *places).drop("_block")
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:

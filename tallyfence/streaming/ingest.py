@@ -1,4 +1,11 @@
-"""Load the lines of transaction CSV files as they land."""
+"""Load transaction CSV files as they land, and keep a load log per file.
+
+Lines are appended to the folders ``outcome=accepted`` and ``outcome=quarantine``. Each batch is
+parsed once and owns a ``batch_id`` partition of every folder. A replay after a stop writes those
+partitions again, so no row is lost or doubled.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence import schemas
-from tallyfence.sources import csv_lines
+from tallyfence.sources import csv_lines, readers
 from tallyfence.storage.parquet import read_partitions
 from tallyfence.streaming.runtime import Destination, Feed
 
@@ -17,26 +24,32 @@ LOAD_LOG = schemas.schema_of(
 )
 
 
-def ingest_lines(feed: Feed, destination: Destination) -> StreamingQuery:
-    """Append lines to the folders ``outcome=accepted`` and ``outcome=quarantine``, and log them.
+def ingest_files(path: str, destination: Destination) -> StreamingQuery:
+    """Load the CSV files that land in a folder."""
+    feed = Feed(destination.spark, path, schemas.schema_of(line_text=StringType()), "text")
 
-    Each batch is parsed once and owns a ``batch_id`` partition of every folder. A replay after a
-    stop writes those partitions again, so no row is lost or doubled.
-    """
-    path = destination.folder(LINES_FOLDER)
+    def load(records: DataFrame, batch_id: int) -> None:
+        _load_batch(destination, readers.number_by_block(records), batch_id)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = csv_lines.parse_lines(lines, schemas.TRANSACTIONS)
-        rows = parsed.withColumn("batch_id", F.lit(batch_id))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, "overwrite", partitionBy=[csv_lines.OUTCOME, "batch_id"])
-        written = read_partitions(lines.sparkSession, path, f"*/batch_id={batch_id}", rows.schema)
-        destination.append_batch(csv_lines.load_log(written), batch_id, LOG_FOLDER)
+    return destination.writer(readers.with_file_blocks(feed.stream())).foreachBatch(load).start()
 
-    return destination.writer(feed.stream()).foreachBatch(load).start()
+
+def ingest_lines(feed: Feed, destination: Destination) -> StreamingQuery:
+    """Load a feed of numbered lines, in which a file's lines may come in any order and batches."""
+    return destination.writer(feed.stream()).foreachBatch(partial(_load_batch, destination)).start()
 
 
 def read_load_log(destination: Destination) -> DataFrame:
     """Accepted and rejected lines and accepted money per file, over all batches so far."""
     totals = [F.sum(name).alias(name) for name in ("num_accepted", "num_rejected", "total_amt")]
     return destination.read_rows(LOAD_LOG, LOG_FOLDER).groupBy("file_name").agg(*totals)
+
+
+def _load_batch(destination: Destination, lines: DataFrame, batch_id: int) -> None:
+    path = destination.folder(LINES_FOLDER)
+    parsed = csv_lines.parse_lines(lines, schemas.TRANSACTIONS)
+    rows = parsed.withColumn("batch_id", F.lit(batch_id))
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", partitionBy=[csv_lines.OUTCOME, "batch_id"])
+    written = read_partitions(lines.sparkSession, path, f"*/batch_id={batch_id}", rows.schema)
+    destination.append_batch(csv_lines.load_log(written), batch_id, LOG_FOLDER)

@@ -23,11 +23,12 @@ _MIN_ASSUMED_CORES = 32
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files land, or one such file."""
+    """A folder in which files land whole, or one such file."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    file_format: str = "parquet"
     max_bytes_per_batch: int = 64 * 1024**3
 
     def stream(self) -> DataFrame:
@@ -38,11 +39,11 @@ class Feed:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return reader.schema(self.schema).parquet(path)
+        return reader.load(path, self.file_format, self.schema)
 
     def landed(self) -> DataFrame:
         """The rows that have landed so far, as a static table."""
-        return read_parquet(self.spark, self.path, self.schema)
+        return self.spark.read.load(self.path, self.file_format, self.schema)
 
 
 @dataclass(frozen=True)

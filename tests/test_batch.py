@@ -167,8 +167,22 @@ def test_named_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(result).count() == len(records) > 0
 
 
+def test_a_named_query_takes_settings(spark, awkward_dir, tmp_path):
+    result = str(tmp_path / "result")
+    paths = ["--data-dir", awkward_dir, "--result-path", result]
+    cli.main(["--query", "monthly_preview", "--set", "size", "3", *paths])
+    assert spark.read.parquet(result).count() == 3
+
+
 @pytest.mark.parametrize(
-    "arguments", [[], ["--query", "monthly_region"], ["--run-checks", "--fence-factor", "-1"]]
+    "arguments",
+    [
+        [],
+        ["--query", "monthly_region"],
+        ["--query", "monthly_region", "--data-dir", "data", "--set", "size", "3"],
+        ["--run-checks", "--fence-factor", "-1"],
+        ["--run-checks", "--customer-column", "amount", "value"],
+    ],
 )
 def test_unusable_arguments_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):

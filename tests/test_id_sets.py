@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyfence.operators import id_sets
+from tallyfence.storage import sizes
 from tests.support import assert_rows, plan_of, write_file
 
 EDGES = [0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63)]
@@ -40,9 +41,17 @@ def test_the_range_of_the_wanted_ids_reaches_the_scan(spark, ids, tmp_path, with
     assert_rows(found, [(700,)])
 
 
+def test_a_large_set_is_folded_to_thin_out_the_shuffle(spark, monkeypatch, without_broadcast):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 10_000)
+    wanted = spark.range(-50_000, 50_000, 97).selectExpr("int(id) AS id")
+    found = id_sets.filter_by_ids(spark.range(-50_000, 50_000), wanted, "id")
+    assert "pmod" in plan_of(found)
+    assert_rows(found, [(value,) for value in range(-50_000, 50_000, 97)])
+
+
 def test_known_ids_are_left_out(ids):
     candidates, known = set(some_ids(4) + EDGES), some_ids(5)
-    new = id_sets.without_known_ids(ids(candidates), ids(known), "id")
+    new = id_sets.without_known_ids(ids(candidates), id_sets.id_set(ids(known), "id"), "id")
     assert_rows(new, [(value,) for value in candidates - set(known)])
 
 

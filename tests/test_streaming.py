@@ -7,7 +7,7 @@ import pytest
 
 from tallyfence import schemas
 from tallyfence.streaming import arrivals, ingest
-from tallyfence.streaming.runtime import Destination, Feed
+from tallyfence.streaming.runtime import Destination, Feed, session_settings
 from tests.support import (
     FEB,
     NAN,
@@ -132,6 +132,19 @@ def test_the_load_log_adds_up_a_file_that_lands_in_parts(deliver):
     assert_rows(rejected, [("a", 4, ""), ("a", 5, "x,1,,100,,")])
 
 
+def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
+    folder, destination = tmp_path / "landing", Destination(spark, str(tmp_path / "out"))
+    folder.mkdir()
+    for name, size in (("a.csv", 500), ("b.csv", 0), ("c.csv", 2)):
+        (folder / name).write_text("Header\n" + "".join(f"{n},1,,2,,\n" for n in range(size)))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            ingest.ingest_files(str(folder), destination).awaitTermination()
+    load_log = ingest.read_load_log(destination).drop("file_name")
+    assert_rows(load_log, [(500, 0, 1000.0), (0, 0, None), (2, 0, 4.0)])
+    accepted = spark.read.parquet(destination.folder("transaction_lines/outcome=accepted"))
+    assert accepted.where("line_no = transaction_id + 2").count() == accepted.count() == 502
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, customers, tmp_path):
     (tmp_path / "feed").mkdir()
     feed = Feed(spark, str(tmp_path / "feed"), schemas.ARRIVALS)

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from tallyfence.functions.cleaning import month_number
 from tallyfence.functions.fences import Fences
 from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
-from tallyfence.operators.quantiles import QUARTILE_SHARES, for_sketching, quartiles
+from tallyfence.operators.quantiles import QUARTILE_SHARES, quartiles
 from tallyfence.operators.transactions import known_amounts, with_finite_amounts
 from tallyfence.schemas import schema_of
 from tallyfence.storage.commits import CommitFolder
+from tallyfence.storage.scratch import snapshot
 
 # A payment method's or a customer's own mean counts half once it has this many amounts.
 PRIOR_ROWS = 10.0
@@ -23,6 +25,10 @@ RECENT_SHARE = 1 / 3
 
 # An amount tells about its scale at most as much as one 20 times above or below the median.
 _MAX_LOG_DEVIATION = 3.0
+
+# The first pass counts the amounts in bands of this width on the logarithmic scale.
+_BAND_WIDTH = 0.1
+
 _MAX_PREDICTION = 1e300
 _ACCURACY = 1000
 
@@ -32,23 +38,23 @@ _METHODS = schema_of(payment_method=StringType(), method_effect=DoubleType())
 def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> None:
     """Fit the model and store it as a new version below ``model_path``."""
     known = known_amounts(transactions, ["customer_id", "payment_method", "tran_date"])
-    size = F.log1p(F.abs("amount"))
-    day = F.unix_date("tran_date")
-    median_size, first_recent_day = for_sketching(known).agg(
-        F.percentile_approx(size, 0.5, _ACCURACY),
-        F.percentile_approx(day, 1 - RECENT_SHARE, _ACCURACY),
-    ).first()
-    deviation = _clamp(size - (median_size or 0.0), _MAX_LOG_DEVIATION)
-    residual = deviation - F.col("method_effect")
+    size, month = F.log1p(F.abs("amount")), month_number(F.col("tran_date"))
+    band = F.rint(size / _BAND_WIDTH) * _BAND_WIDTH
+    census = snapshot(
+        known.groupBy("payment_method", band.alias("band"), month.alias("month")).count(),
+        median_size=F.percentile("band", 0.5, F.col("count")),
+        recent_month=F.floor(F.percentile("month", 1 - RECENT_SHARE, F.col("count"))),
+    )
+    median_size, recent_month = census.metrics["median_size"] or 0.0, census.metrics["recent_month"]
+    residual = _clamp(size - median_size, _MAX_LOG_DEVIATION) - F.col("method_effect")
 
     with CommitFolder(transactions.sparkSession, model_path).commit() as commit:
-        shrunk_mean = F.sum(deviation) / (F.count("*") + PRIOR_ROWS)
-        methods = known.groupBy("payment_method").agg(shrunk_mean.alias("method_effect"))
-        rows = _with_method_effect(known, commit.write("method_effects", methods))
+        methods = commit.write("method_effects", _method_effects(census.table, median_size))
+        rows = _with_method_effect(known, methods)
         residuals = rows.withColumns({"residual": residual, "weight": F.lit(1.0)})
         effects = CustomerEffects.fit(commit, residuals, customers, PRIOR_ROWS)
 
-        recent = rows if first_recent_day is None else rows.where(day >= first_recent_day)
+        recent = rows if recent_month is None else rows.where(month >= recent_month)
         held_out = F.when(F.col("evidence") > 0, effects.effect(residual, 1.0))
         scale = F.exp(F.col("method_effect") + held_out.otherwise(effects.effect()))
         unscaled = effects.attach_to(recent).select((F.col("amount") / scale).alias("amount"))
@@ -80,6 +86,12 @@ def score(
     return predicted.withColumn("outlier_flag", fences.flag(F.col("amount")))
 
 
+def _method_effects(census: DataFrame, median_size: float) -> DataFrame:
+    deviation = _clamp(F.col("band") - median_size, _MAX_LOG_DEVIATION)
+    shrunk_mean = F.sum(deviation * F.col("count")) / (F.sum("count") + PRIOR_ROWS)
+    return census.groupBy("payment_method").agg(shrunk_mean.alias("method_effect"))
+
+
 def _with_method_effect(rows: DataFrame, methods: DataFrame) -> DataFrame:
     return lookup(rows, methods, ["payment_method"], null_safe=True).fillna(0.0, ["method_effect"])
 

@@ -1,6 +1,5 @@
 """The batch job: clean, look up customers, summarise by month, flag outliers, report, export."""
 
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,41 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfence import schemas
-from tallyfence.jobs import reporting
+from tallyfence.jobs import outputs, reporting
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER
+from tallyfence.jobs.outputs import FLAGGED_CSV, FLAGGED_PARQUET, MONTHLY_CSV
 from tallyfence.jobs.parallel import side_by_side
 from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
-from tallyfence.operators.quantiles import with_iqr
-from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_order, monthly_summary
-from tallyfence.operators.transactions import (
-    clean,
-    clean_and_enrich,
-    with_finite_amounts,
-    with_region,
-)
-from tallyfence.sources import readers, writers
+from tallyfence.operators.summaries import monthly_summary
+from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts, with_region
+from tallyfence.sources import writers
 from tallyfence.storage import files
 from tallyfence.storage.scratch import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
-# The folders below the output base, under the names that downstream consumers expect.
-FLAGGED_CSV = "tx_outliers.csv"
-MONTHLY_CSV = "monthly_region.csv"
-FLAGGED_PARQUET = "outlib.tx_outliers"
-
-RUN_STATUS = "_run_status.json"
-
 # One task writes a single file, so a larger output is written as several all the same.
 MAX_SINGLE_FILE_ROWS = 5_000_000
 
 
-class IncompleteOutputError(RuntimeError):
-    """The outputs below a base do not all come from one finished run."""
-
-
 @dataclass(frozen=True)
 class BatchOptions:
     """What a run computes, logs and writes besides its two CSV folders."""
@@ -119,65 +102,20 @@ def run(
     try:
         _protect_inputs(spark, inputs, output_base)
         analysis = analyse(*inputs.read(spark, output_base), options)
-        _write_status(spark, output_base, complete=False)
+        outputs.write_status(spark, output_base, complete=False)
         side_by_side(
             spark,
             lambda: _write_csv_outputs(analysis, output_base, options, record),
             lambda: _write_parquet_output(analysis, output_base, options, record),
             lambda: _log_reports(spark, analysis, options),
         )
-        _write_status(spark, output_base, complete=True, rows=written)
+        outputs.write_status(spark, output_base, complete=True, rows=written)
     except Exception:
         log.exception("The batch run failed")
         raise
     return analysis
 
 
-def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> int:
-    """Write a monthly summary as CSV, sorted by region and month; returns its number of rows."""
-    rows = writers.arranged(monthly, monthly_order(), single_file)
-    return writers.write_csv(rows, files.child(output_base, MONTHLY_CSV), split=not single_file)
-
-
-def write_flagged(
-    flagged: DataFrame, output_base: str, single_file: bool = False, sort: bool = True
-) -> int:
-    """Write flagged rows as CSV in an order that repeats from run to run; returns their number."""
-    ties = [F.col(name) for name in ("customer_id", "tran_date", "payment_method", "status")]
-    order = [*outliers.export_order(), *ties] if sort else []
-    # Columns that are derived again after the sort do not travel through its shuffle.
-    rows = with_iqr(clean(writers.arranged(flagged, order, single_file)))
-    path = files.child(output_base, FLAGGED_CSV)
-    return writers.write_csv(rows.select(*schemas.FLAGGED.names), path, split=not single_file)
-
-
-def read_outputs(spark: SparkSession, output_base: str) -> tuple[DataFrame, DataFrame]:
-    """The flagged rows and the monthly summary of a finished run, from its CSV folders."""
-    status = files.child(output_base, RUN_STATUS)
-    text = files.read_text(spark, status) if files.exists(spark, status) else ""
-    if not json.loads(text or "{}").get("complete"):
-        raise IncompleteOutputError(f"No run has finished writing to {output_base}")
-    return (
-        readers.read_csv_export(spark, files.child(output_base, FLAGGED_CSV), schemas.FLAGGED),
-        readers.read_csv_export(spark, files.child(output_base, MONTHLY_CSV), schemas.MONTHLY),
-    )
-
-
-def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
-    """The monthly output with each group's ``flagged_rows``, or an error if the counts disagree."""
-    flagged, monthly = read_outputs(spark, output_base)
-    counted = flagged.select(*MONTHLY_KEYS, F.lit(1).alias("flagged_rows"))
-    stacked = monthly.unionByName(counted, allowMissingColumns=True)
-    figures = [F.sum(name).alias(name) for name in stacked.columns if name not in MONTHLY_KEYS]
-    agrees = F.col("num_trans").eqNullSafe(F.col("flagged_rows"))
-    paired = snapshot(stacked.groupBy(*MONTHLY_KEYS).agg(*figures), off=F.count_if(~agrees))
-    if paired.metrics["off"]:
-        raise IncompleteOutputError(
-            f"The outputs in {output_base} disagree on {paired.metrics['off']} regional months"
-        )
-    return paired.table
-
-
 def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> None:
     replaced = [FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET]
     if inputs.raw_lines:
@@ -210,10 +148,11 @@ def _write_csv_outputs(
             return False
         return options.single_file
 
-    flagged, monthly = analysis.flagged, analysis.monthly
     single_file = as_one_file(analysis.num_transactions)
-    record(FLAGGED_CSV, write_flagged(flagged, output_base, single_file, options.sort_flagged))
-    record(MONTHLY_CSV, write_monthly(monthly.table, output_base, as_one_file(monthly.num_rows)))
+    count = outputs.write_flagged(analysis.flagged, output_base, single_file, options.sort_flagged)
+    record(FLAGGED_CSV, count)
+    single_file = as_one_file(analysis.monthly.num_rows)
+    record(MONTHLY_CSV, outputs.write_monthly(analysis.monthly.table, output_base, single_file))
 
 
 def _write_parquet_output(
@@ -224,7 +163,3 @@ def _write_parquet_output(
         record(FLAGGED_PARQUET, writers.write_parquet(analysis.flagged, path))
     elif files.exists(analysis.flagged.sparkSession, path):
         log.warning("%s is left from an earlier run; this run writes no Parquet", path)
-
-
-def _write_status(spark: SparkSession, output_base: str, **status: object) -> None:
-    files.write_text(spark, files.child(output_base, RUN_STATUS), json.dumps(status))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
-from tallyfence.jobs.batch import FLAGGED_CSV, MONTHLY_CSV
+from tallyfence.jobs.outputs import FLAGGED_CSV, MONTHLY_CSV
 from tallyfence.operators import reconcile
 from tallyfence.operators.outliers import OutlierRule, flag_outliers
 from tallyfence.operators.summaries import monthly_summary

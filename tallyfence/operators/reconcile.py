@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyfence.operators.id_sets import filter_by_ids
 from tallyfence.operators.summaries import MONTHLY_KEYS
 from tallyfence.schemas import OUTLIER_FLAGS
-from tallyfence.storage.scratch import large_snapshot, snapshot
+from tallyfence.storage.scratch import large_snapshot
 
 SIDES = ("current", "legacy")
 SIDE = "_side"
@@ -123,7 +123,7 @@ def compare_flags(current: DataFrame, legacy: DataFrame) -> tuple[DataFrame, dic
         F.count_if(legacy_rows == 0).alias("only_current"),
         F.count_if(current_rows == 0).alias("only_legacy"),
     )
-    kept = snapshot(folded, **{name: _sum_or_zero(F.col(name)) for name in totals})
+    kept = large_snapshot(folded, **{name: _sum_or_zero(F.col(name)) for name in totals})
     per_flag = [
         F.struct(
             F.lit(flag).alias("outlier_flag"),

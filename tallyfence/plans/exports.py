@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
-from tallyfence.jobs import batch
+from tallyfence.jobs import outputs
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.transactions import clean, clean_and_enrich
 from tallyfence.plans import sql
@@ -94,8 +94,9 @@ def export_monthly_single_file(
 ) -> DataFrame:
     """Deliver the monthly summary as one sorted CSV file; ``row_no`` is a record's place in it."""
     base = output_folder(spark, output_base)
-    batch.write_monthly(monthly_region(spark, data_dir), base, single_file=True)
-    records = readers.read_csv_export(spark, files.child(base, batch.MONTHLY_CSV), schemas.MONTHLY)
+    outputs.write_monthly(monthly_region(spark, data_dir), base, single_file=True)
+    path = files.child(base, outputs.MONTHLY_CSV)
+    records = readers.read_csv_export(spark, path, schemas.MONTHLY)
     return readers.with_file_positions(records).select("row_no", *records.columns)
 
 
@@ -112,8 +113,9 @@ def export_sorted_outliers(
     base = output_folder(spark, output_base)
     rule = OutlierRule(DISCRETE)
     stats = rule.fit(regional_ledger(spark, data_dir, reused=True), REGION)
-    batch.write_flagged(rule.apply(enrich_transactions(spark, data_dir), stats, REGION), base)
-    records = readers.read_csv_export(spark, files.child(base, batch.FLAGGED_CSV), schemas.FLAGGED)
+    outputs.write_flagged(rule.apply(enrich_transactions(spark, data_dir), stats, REGION), base)
+    path = files.child(base, outputs.FLAGGED_CSV)
+    records = readers.read_csv_export(spark, path, schemas.FLAGGED)
     columns = ["region", "amount", "transaction_id", "outlier_flag"]
     numbered = readers.with_file_positions(records.select(*columns))
     # No exported region was null, so one that reads back as null was empty.

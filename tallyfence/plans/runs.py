@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfence import schemas
 from tallyfence.functions.ranks import LINEAR
-from tallyfence.jobs import batch, self_checks
+from tallyfence.jobs import batch, outputs, self_checks
 from tallyfence.jobs.batch import BatchOptions
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.operators.outliers import OutlierRule
@@ -20,7 +20,7 @@ def batch_run_parquet(
     """Run the job on the Parquet tables and return the flagged rows of its Parquet output."""
     base = output_folder(spark, output_base)
     batch.run(spark, _parquet_inputs(data_dir), base, BatchOptions(write_parquet=True))
-    return read_parquet(spark, files.child(base, batch.FLAGGED_PARQUET), schemas.FLAGGED)
+    return read_parquet(spark, files.child(base, outputs.FLAGGED_PARQUET), schemas.FLAGGED)
 
 
 def batch_run_exact_baseline(

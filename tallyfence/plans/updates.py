@@ -7,7 +7,7 @@ from tallyfence.incremental.customers import CustomerTable, apply_updates, regio
 from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger, new_transactions
 from tallyfence.incremental.monthly import StoredMonthlySummary
-from tallyfence.jobs.batch import write_monthly
+from tallyfence.jobs.outputs import write_monthly
 from tallyfence.operators.id_sets import id_set
 from tallyfence.operators.outliers import OutlierRule, changed_flags
 from tallyfence.operators.summaries import monthly_summary

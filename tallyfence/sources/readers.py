@@ -135,14 +135,14 @@ def with_file_blocks(records: DataFrame) -> DataFrame:
     )
 
 
-def number_by_block(records: DataFrame) -> DataFrame:
+def number_by_block(records: DataFrame, scratch: str | None = None) -> DataFrame:
     """The second half of :func:`with_file_positions`, for records still in the order of the scan.
 
     Tasks number their own blocks, and only the blocks' sizes are added up in one place. The scan
-    is stored, because a second one might cut the files into other blocks.
+    is stored, in ``scratch`` if given, because a second one might cut the files into other blocks.
     """
     block = ["file_name", "_block"]
-    scanned = store(records.withColumn("_serial", F.monotonically_increasing_id()))
+    scanned = store(records.withColumn("_serial", F.monotonically_increasing_id()), scratch)
     blocks = scanned.groupBy(*block).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     in_file, in_all = Window.partitionBy("file_name").orderBy("_block"), Window.orderBy(*block)
     shifts = blocks.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfence.functions.cleaning import empty_to_null
 from tallyfence.operators.ordering import sort_evenly
 from tallyfence.schemas import CSV_HEADERS
+from tallyfence.storage.sizes import shuffle_partitions
 
 # RFC 4180: a header line, and quotes that are doubled rather than escaped with a backslash.
 CSV_DIALECT = {
@@ -38,7 +39,6 @@ REGION_TEXT = "region_text"
 
 # Text that file systems refuse, that Spark reads back as null, or whose folder it skips.
 _RESERVED_TEXTS = ("\0", "__HIVE_DEFAULT_PARTITION__", "._COPYING_")
-_SLICES_PER_REGION = 8
 
 
 def arranged(rows: DataFrame, order: Sequence[Column], single_file: bool = False) -> DataFrame:
@@ -71,14 +71,14 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> int:
 def write_by_region(rows: DataFrame, path: str) -> int:
     """Write Parquet with one folder per exact region text.
 
-    Rebalancing gives a small region a few files, however many tasks read its rows, and spreads a
-    huge one over many tasks. A region that cannot name a folder is filed under its digest and
-    keeps its text in a column.
+    A salted shuffle spreads a huge region over all its partitions, and leaves a small one no more
+    files than those, however many tasks read its rows. A region that cannot name a folder is filed
+    under its digest and keeps its text in a column.
     """
     region, folder = F.col("region"), region_folder(F.col("region"))
     filed = rows.withColumns({REGION_TEXT: F.when(folder != region, region), "region": folder})
-    salted = filed.withColumn("_salt", F.spark_partition_id() % _SLICES_PER_REGION)
-    balanced = salted.hint("rebalance", "region", "_salt").drop("_salt")
+    salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    balanced = filed.withColumn("_salt", salt).hint("rebalance", "region", "_salt").drop("_salt")
     return write_parquet(balanced, path, "region")
 
 

@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,10 +53,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute a large table once and keep it as Parquet, so that later scans prune its columns."""
+@contextmanager
+def brief_scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`scratch_folder` that lasts only as long as the ``with`` block."""
+    folder = files.OwnFolder(spark, checkpoint_root(spark), f"tallyfence-{label}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a large table once and keep it as Parquet, so that later scans prune its columns.
+
+    It goes into the given empty ``folder``, or else into a new :func:`scratch_folder`.
+    """
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "table"), "rows")
+    path = files.child(folder or scratch_folder(spark, "table"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

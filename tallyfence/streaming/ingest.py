@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from tallyfence import schemas
 from tallyfence.sources import csv_lines, readers
 from tallyfence.storage.parquet import read_partitions
+from tallyfence.storage.scratch import brief_scratch_folder
 from tallyfence.streaming.runtime import Destination, Feed
 
 LINES_FOLDER, LOG_FOLDER = "transaction_lines", "load_log"
@@ -29,7 +30,8 @@ def ingest_files(path: str, destination: Destination) -> StreamingQuery:
     feed = Feed(destination.spark, path, schemas.schema_of(line_text=StringType()), "text")
 
     def load(records: DataFrame, batch_id: int) -> None:
-        _load_batch(destination, readers.number_by_block(records), batch_id)
+        with brief_scratch_folder(destination.spark, "batch") as scratch:
+            _load_batch(destination, readers.number_by_block(records, scratch), batch_id)
 
     return destination.writer(readers.with_file_blocks(feed.stream())).foreachBatch(load).start()
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyfence import cli, schemas
-from tallyfence.jobs import batch
+from tallyfence.jobs import batch, outputs
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.parallel import side_by_side
 from tallyfence.jobs.self_checks import SelfCheckError
@@ -65,7 +65,7 @@ def test_whole_run(spark, inputs_of, tmp_path, log):
 
 def test_demonstration_data_stands_in_for_missing_inputs(spark, tmp_path, log):
     cli.main(["--output-base", str(tmp_path), "--region-reports", "--log-flag-counts"])
-    summary = batch.verify_outputs(spark, str(tmp_path)).collect()
+    summary = outputs.verify_outputs(spark, str(tmp_path)).collect()
     assert sum(row.num_trans for row in summary) == 600
     assert {row.region for row in summary} == set(schemas.MAIN_REGIONS)
     assert "Rows per flag" in log.text and "Flags per region" in log.text
@@ -104,10 +104,10 @@ def test_a_stopped_run_is_refused_until_it_is_run_again(spark, inputs_of, tmp_pa
     batch.run(spark, Inputs(), base, NO_REPORTS)
     with pytest.raises(InterruptedError):
         batch.run(spark, inputs, base, NO_REPORTS, on_written=stop)
-    with pytest.raises(batch.IncompleteOutputError):
-        batch.read_outputs(spark, base)
+    with pytest.raises(outputs.IncompleteOutputError):
+        outputs.read_outputs(spark, base)
     batch.run(spark, inputs, base, NO_REPORTS)
-    counts = batch.verify_outputs(spark, base).select("num_trans", "flagged_rows")
+    counts = outputs.verify_outputs(spark, base).select("num_trans", "flagged_rows")
     assert_rows(counts, [(9, 9), (1, 1), (1, 1)])
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tallyfence.jobs import batch, loads
+from tallyfence.jobs import batch, loads, outputs
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.plans import sql
 from tallyfence.plans.tables import ledger_and_customers, load
@@ -38,9 +38,9 @@ def test_the_analysis_and_its_export_are_whole(spark, awkward_dir, expected, tmp
     ledger, customers = ledger_and_customers(spark, awkward_dir)
     analysis = batch.analyse(unreliable(ledger), customers, batch.BatchOptions(OutlierRule("def5")))
     flagged = expected(sql.flagged(sql.ENRICHED, "def5"))
-    assert batch.write_flagged(analysis.flagged, str(tmp_path)) == len(flagged)
+    assert outputs.write_flagged(analysis.flagged, str(tmp_path)) == len(flagged)
     assert analysis.num_transactions == len(flagged)
-    records = [record for _, *own in csv_files(tmp_path / batch.FLAGGED_CSV) for record in own]
+    records = [record for _, *own in csv_files(tmp_path / outputs.FLAGGED_CSV) for record in own]
     flags = [(int(record[0]), record[-1]) for record in records]
     assert_rows(flags, [(row[0], row[-1]) for row in flagged])
 

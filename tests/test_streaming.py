@@ -143,6 +143,7 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
     assert_rows(load_log, [(500, 0, 1000.0), (0, 0, None), (2, 0, 4.0)])
     accepted = spark.read.parquet(destination.folder("transaction_lines/outcome=accepted"))
     assert accepted.where("line_no = transaction_id + 2").count() == accepted.count() == 502
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tallyfence-batch-*"))
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, customers, tmp_path):

@@ -38,8 +38,13 @@ def month_number(day: Column) -> Column:
 
 def month_text(number: Column) -> Column:
     """A :func:`month_number` as ``yyyyMM``."""
+    return zero_padded(number, 6)
+
+
+def zero_padded(number: Column, width: int) -> Column:
+    """An integer as text of at least ``width`` digits; a plain ``lpad`` would cut a longer one."""
     text = number.cast("string")
-    return F.when(number >= 100_000, text).otherwise(F.lpad(text, 6, "0"))
+    return F.when(number.between(0, 10 ** (width - 1)), F.lpad(text, width, "0")).otherwise(text)
 
 
 def placeholder_name(customer_id: Column) -> Column:

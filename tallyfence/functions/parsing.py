@@ -7,7 +7,7 @@ or ``2024-1`` as values, so each cast here stands behind a pattern.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfence.functions.cleaning import finite
+from tallyfence.functions.cleaning import finite, zero_padded
 
 # Field formats of delivered CSV files.
 INTEGER = r"-?[0-9]{1,18}"
@@ -78,8 +78,8 @@ def parse_legacy_date(text: Column) -> Column:
 def format_legacy_date(day: Column) -> Column:
     """A date written like ``01JAN2024`` in every locale and time zone, or a dot for null."""
     text = F.concat(
-        F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
+        zero_padded(F.dayofmonth(day), 2),
         F.element_at(F.lit(list(MONTH_NAMES)), F.month(day)),
-        F.lpad(F.year(day).cast("string"), 4, "0"),
+        zero_padded(F.year(day), 4),
     )
     return F.coalesce(text, F.lit(LEGACY_MISSING))

@@ -49,7 +49,7 @@ class Quantile:
         return [F.expr(rank) for rank in by_rule[self.rule]]
 
     def value(self, count: str, values: list[Column]) -> Column:
-        """The quantile, given the values at its :meth:`ranks`."""
+        """The quantile, given the values at its :meth:`ranks`; halving them avoids an overflow."""
         if self.rule == DISCRETE:
             return values[0]
         lower, upper = values
@@ -58,7 +58,7 @@ class Quantile:
         else:
             parts, whole = self._ratio
             fraction = F.expr(f"({count} - 1) * {parts} % {whole} / {whole}")
-            between = lower + (upper - lower) * fraction
+            between = (lower / 2 + (upper / 2 - lower / 2) * fraction) * 2
         return F.when(lower == upper, lower).otherwise(between)
 
     @property

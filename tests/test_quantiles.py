@@ -55,6 +55,11 @@ def test_quartiles_of_one_to_four(table, rule, q1, q3):
     assert_rows(quartiles(rows, ["key"], rule=rule), [("a", 4, q1, q3, q3 - q1)])
 
 
+def test_interpolation_between_extreme_amounts_stays_finite(table):
+    stats = quartiles(table([("a", -1.6e308), ("a", 1.6e308)], PAIRS), ["key"], rule="linear")
+    assert_rows(stats.select("q1", "q3"), [(-0.8e308, 0.8e308)])
+
+
 @pytest.mark.parametrize("max_sorted_rows", [5, 100_000])
 @pytest.mark.parametrize("rule", EXACT_RULES)
 def test_exact_quantiles_equal_their_definition(table, rule, max_sorted_rows):

@@ -136,3 +136,8 @@ def test_legacy_column_names_are_a_parameter(spark, table, tmp_path):
 def test_dates_are_shown_in_the_legacy_form(table):
     days = table([(date(2024, 3, 5),), (date(1, 12, 31),), (None,)], "day date")
     assert_rows(legacy.with_legacy_dates(days), [("05MAR2024",), ("31DEC0001",), (".",)])
+
+
+def test_a_mistyped_year_is_not_cut_to_a_plausible_one(spark):
+    days = spark.sql("SELECT make_date(20244, 1, 10) AS day")
+    assert_rows(legacy.with_legacy_dates(days), [("10JAN20244",)])

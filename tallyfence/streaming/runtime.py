@@ -15,7 +15,7 @@ from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.parquet import empty_table, read_parquet
 from tallyfence.storage.sizes import shuffle_partitions
 
-_SUMMARY_VERSIONS_KEPT = 10
+SUMMARY_VERSIONS_KEPT = 10
 
 # A cluster that grows on demand may have hardly any cores yet when a stream starts.
 _MIN_ASSUMED_CORES = 32
@@ -96,7 +96,7 @@ class Destination:
             with versions.commit() as commit:
                 commit.write("figures", figures)
             written.append(commit.folder)
-            if len(written) > _SUMMARY_VERSIONS_KEPT:
+            if len(written) > SUMMARY_VERSIONS_KEPT:
                 written.popleft().remove()
 
         return self.writer(summary).outputMode("complete").foreachBatch(publish).start()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyfence import schemas
-from tallyfence.streaming import arrivals, ingest
+from tallyfence.streaming import arrivals, ingest, runtime
 from tallyfence.streaming.runtime import Destination, Feed, session_settings
 from tests.support import (
     FEB,
@@ -85,6 +85,26 @@ def test_late_rows_count_in_their_own_month(deliver, customers, either_join):
     )
 
 
+def test_a_run_removes_only_its_own_old_summaries(deliver, customers, monkeypatch):
+    monkeypatch.setattr(runtime, "SUMMARY_VERSIONS_KEPT", 1)
+    destination = deliver(
+        lambda feed, to: arrivals.summarise_months(feed, customers, to),
+        [arrival(1, 1, 1)],
+        [arrival(2, 1, 2)],
+    )
+    versions = Path(destination.folder("summary")).iterdir()
+    assert sorted(int(path.name.partition("-")[0]) for path in versions) == [0, 2]
+    assert destination.read_summary(schemas.MONTHLY).first().num_trans == 2
+
+
+def test_summary_streams_do_not_get_thousands_of_state_stores(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: "20000"}):
+        with runtime.few_state_stores(spark):
+            assert int(spark.conf.get(setting)) < 1000
+        assert spark.conf.get(setting) == "20000"
+
+
 def test_quartiles_keep_their_bound_while_amounts_drift(deliver, customers):
     chance = random.Random(4)
     batches = [[chance.gauss(level, 30) for _ in range(8000)] for level in (0, 100, -50, 20)]

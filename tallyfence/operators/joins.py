@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.storage import sizes
 from tallyfence.storage.scratch import Snapshot, snapshot, store
+from tallyfence.storage.settings import shuffle_partitions
 
 # A hash join spares the large side a sort but cannot spill, so each task's share must be small.
 MAX_HASHED_BYTES_PER_TASK = 8 * 1024**2
@@ -33,18 +34,19 @@ def lookup(
     null_safe: bool = False,
     reused: Sequence[str] = (),
     history: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table of any size; null keys match only if ``null_safe``.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the result will be scanned
-    several times, name the columns that are needed in ``reused``: only those are returned, and a
-    join that needs a shuffle is run once and stored. Hot keys are sampled from ``history`` if it
-    is given; a stream is salted only with such a static stand-in.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the result will be scanned several
+    times, name the columns that are needed in ``reused``: only those are returned, and a join that
+    needs a shuffle is run once and stored. Hot keys are sampled from ``history`` if it is given as
+    a cheaper stand-in for the rows. The table is measured unless ``table_bytes`` is known.
     """
-    if sizes.fits_broadcast(table):
+    table_bytes = sizes.measure(table) if table_bytes is None else table_bytes
+    if sizes.may_broadcast(rows.sparkSession, table_bytes):
         joined = _broadcast_join(rows, table, keys, how, null_safe)
         return joined.select(*reused) if reused else joined
-    table_bytes = sizes.estimated_bytes(table)
     joined = _shuffled_join(rows, table, table_bytes, keys, how, null_safe, history)
     return store(joined.select(*reused)) if reused else joined
 
@@ -76,7 +78,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are no more of them than slices, however large the table is. They come from a sample,
     which decides only where rows are joined and never which rows are.
     """
-    slices = _SLICES_PER_PARTITION * sizes.shuffle_partitions(rows.sparkSession)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0)
     counts_and_total = sample.select(F.struct(*keys).alias("key")).rollup("key").count()
     largest = snapshot(
@@ -109,11 +111,9 @@ def _shuffled_join(
     history: DataFrame | None = None,
 ) -> DataFrame:
     match = _equal_or_both_null if null_safe else _equal
-    bytes_per_task = table_bytes / sizes.shuffle_partitions(rows.sparkSession)
+    bytes_per_task = table_bytes / shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if bytes_per_task <= MAX_HASHED_BYTES_PER_TASK else "merge"
     sampled = rows if history is None else history
-    if sampled.isStreaming:
-        return _join(rows, table.hint(strategy), keys, how, match)
     hot, slices = hot_keys(sampled, keys), F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

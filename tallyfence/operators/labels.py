@@ -15,6 +15,7 @@ from tallyfence.functions.bits import bit_of, has_bit, word_of
 from tallyfence.operators.joins import attach, lookup
 from tallyfence.storage import sizes
 from tallyfence.storage.scratch import Snapshot, snapshot
+from tallyfence.storage.settings import broadcast_threshold
 
 MAX_PACKED_LABELS = 65_535
 
@@ -40,9 +41,10 @@ def lookup_label(
     labels, or with ids that repeat, are no integers or fill more words than fit a broadcast.
     """
     pairs = table.select(key, label)
-    packed = _pack(pairs, key, label) if _is_worth_packing(rows, pairs, key) else None
+    size = sizes.measure(pairs)
+    packed = _pack(pairs, key, label) if _is_worth_packing(rows, pairs, key, size) else None
     if packed is None:
-        return lookup(rows, pairs, [key], reused=reused, history=history)
+        return lookup(rows, pairs, [key], reused=reused, history=history, table_bytes=size)
     placed = rows.withColumn("_word", word_of(key))
     digits = packed.digit_values.items()
     code = sum(has_bit(name, key).cast("int") * value for name, value in digits)
@@ -51,9 +53,9 @@ def lookup_label(
     return labelled.select(*(reused or [*rows.columns, label]))
 
 
-def _is_worth_packing(rows: DataFrame, pairs: DataFrame, key: str) -> bool:
+def _is_worth_packing(rows: DataFrame, pairs: DataFrame, key: str, size: int) -> bool:
     has_integer_ids = {dict(side.dtypes).get(key) for side in (rows, pairs)} <= {"int", "bigint"}
-    return has_integer_ids and sizes.may_broadcast(rows.sparkSession) and not sizes.is_small(pairs)
+    return has_integer_ids and 0 <= broadcast_threshold(rows.sparkSession) < size
 
 
 def _pack(pairs: DataFrame, key: str, label: str) -> _Packed | None:

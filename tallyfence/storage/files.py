@@ -12,6 +12,16 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def unique_child(folder: str, label: str) -> str:
+    """A path below ``folder`` that nothing else uses."""
+    return child(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+def is_reachable(spark: SparkSession) -> bool:
+    """Whether the operations of this module work in the session, as in a classic one."""
+    return getattr(spark, "_jvm", None) is not None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
@@ -81,7 +91,7 @@ class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = child(parent, f"{label}-{uuid.uuid4().hex}")
+        self.path = unique_child(parent, label)
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -1,15 +1,16 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfence.storage import files
-from tallyfence.storage.sizes import is_local, memory_bytes
+from tallyfence.storage.settings import is_local, session_settings
+from tallyfence.storage.sizes import memory_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,24 +34,25 @@ class Snapshot(NamedTuple):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder of its own in the warehouse.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    context = spark.sparkContext if files.is_reachable(spark) else None
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or (context and context.getCheckpointDir())
     if not root:
-        if not is_local(spark):
+        if not (context and is_local(spark)):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tallyfence-")
-    if context.getCheckpointDir() is None:
+        root = _folder_until_exit(spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+    if context and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared checkpoint folder that lasts until the application ends."""
-    folder = files.OwnFolder(spark, checkpoint_root(spark), f"tallyfence-{label}")
-    folder.remove_at_exit()
-    return folder.path
+    """A new folder in the shared checkpoint folder that lasts until the application ends.
+
+    A session that cannot reach the file system, such as a remote one, leaves the folder behind.
+    """
+    return _folder_until_exit(spark, checkpoint_root(spark), label)
 
 
 @contextmanager
@@ -74,6 +76,21 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks, in their partitions and order, for several readers.
+
+    They keep their lineage, so Spark computes again whatever a lost executor held.
+    """
+    may_merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, may_merge_partitions):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
     """Compute a summary once, measuring its size and the given aggregates in the same pass.
 
@@ -88,6 +105,14 @@ def large_snapshot(table: DataFrame, **metrics: Column) -> Snapshot:
     return _measured(table, metrics, keep=store)
 
 
+def _folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    if not files.is_reachable(spark):
+        return files.unique_child(parent, f"tallyfence-{label}")
+    folder = files.OwnFolder(spark, parent, f"tallyfence-{label}")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def _measured(
     table: DataFrame, metrics: dict[str, Column], keep: Callable[[DataFrame], DataFrame]
 ) -> Snapshot:

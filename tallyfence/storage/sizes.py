@@ -1,9 +1,15 @@
-"""How large a table is, and whether that calls for a broadcast or for more tasks."""
+"""How large a table is, and whether it may be broadcast.
+
+Sizes are measured on the rows. The size of the files says too little, because repeated text
+compresses several hundred times.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from tallyfence.storage.settings import broadcast_threshold, smallest_heap
+
 MAX_BROADCAST_BYTES = 512 * 1024**2
 MAX_BROADCAST_HEAP_SHARE = 1 / 16
 
@@ -11,15 +17,6 @@ MAX_BROADCAST_HEAP_SHARE = 1 / 16
 _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
-# Smaller files take no time to work through, and larger ones have enough row groups for all cores.
-_MIN_SPREAD_BYTES = 1024**2
-_MAX_SPREAD_BYTES_PER_CORE = 3 * 1024**2
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size estimate, which follows the size of the files behind the table."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
 
 def memory_bytes(table: DataFrame) -> Column:
     """An aggregate that measures the table's uncompressed size in a join's hash table."""
@@ -32,58 +29,21 @@ def memory_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(texts, fixed)), F.lit(0))
 
 
-def broadcast_budget(spark: SparkSession) -> int:
-    """The most :func:`memory_bytes` of a broadcast table: a small share of the smallest heap."""
-    heaps = [spark._jvm.Runtime.getRuntime().maxMemory()]
-    if not is_local(spark):
-        heaps.append(spark._jsc.sc().executorMemory() * 1024**2)
-    return min(int(min(heaps) * MAX_BROADCAST_HEAP_SHARE), MAX_BROADCAST_BYTES)
+def measure(table: DataFrame) -> int:
+    """The :func:`memory_bytes` of a table, from one scan of it."""
+    return table.agg(memory_bytes(table)).collect()[0][0]
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most :func:`memory_bytes` of a broadcast table: a small share of the smallest heap."""
+    return min(int(smallest_heap(spark) * MAX_BROADCAST_HEAP_SHARE), MAX_BROADCAST_BYTES)
 
 
-def may_broadcast(spark: SparkSession) -> bool:
-    """Whether lookup tables may be broadcast at all, which a negative threshold forbids."""
-    return _broadcast_threshold(spark) >= 0
+def may_broadcast(spark: SparkSession, num_bytes: int) -> bool:
+    """Whether a lookup table of this size fits the budget; a negative threshold forbids any."""
+    return broadcast_threshold(spark) >= 0 and num_bytes <= broadcast_budget(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table :func:`is_small`, or is measured to fit the :func:`broadcast_budget`.
-
-    Only a table whose files are within the budget is measured, so the check is never a long scan.
-    """
-    if is_small(table):
-        return True
-    budget = broadcast_budget(table.sparkSession)
-    if not may_broadcast(table.sparkSession) or estimated_bytes(table) > budget:
-        return False
-    return table.agg(memory_bytes(table)).first()[0] <= budget
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """The same rows, on all cores, for work that is costly per row such as parsing text.
-
-    A table of some megabytes is often one row group, which one core would have to work through.
-    Its rows are dealt out by their hash, which unlike dealing them in turn needs no sort.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _MIN_SPREAD_BYTES <= estimated_bytes(table) <= cores * _MAX_SPREAD_BYTES_PER_CORE:
-        return table.repartition(cores, *table.columns)
-    return table
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle divides its rows."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process on this machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table is measured to be one that :func:`may_broadcast`."""
+    return may_broadcast(table.sparkSession, measure(table))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyfence.storage import sizes
-from tallyfence.streaming.runtime import session_settings
+from tallyfence.storage.settings import session_settings
 from tests import awkward_tables
 from tests.support import to_arrow
 
@@ -50,6 +50,8 @@ def table(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -80,6 +80,23 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_total(frame, node_name, metric):
+    """Run the frame, and add up one metric of the steps of its final plan that have this name."""
+    frame.collect()
+    total, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName().startswith(node_name):
+                total += node.metrics().apply(metric).value()
+    return total
+
+
 def grouped(pairs):
     """Each key's finite values, sorted."""
     groups = defaultdict(list)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfence.operators.joins import attach, hot_keys, lookup
 from tallyfence.storage import sizes
 from tallyfence.storage.scratch import snapshot
-from tallyfence.streaming.runtime import session_settings
+from tallyfence.storage.settings import session_settings
 from tests.support import assert_rows, plan_of, write_file
 
 ROWS = [("a", 1), ("a", 2), ("", 3), (None, 4), ("b", 5)]
@@ -80,9 +80,8 @@ def test_broadcast_goes_by_the_uncompressed_size(spark, tmp_path, monkeypatch, n
     rows = [(n, "x" * name_length) for n in range(1000)]
     names = spark.read.parquet(write_file(tmp_path / "names", rows, "key bigint, name string"))
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 1_000_000)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert sizes.estimated_bytes(names) < 1_000_000
-        plan = plan_of(lookup(spark.range(10).toDF("key"), names, ["key"]))
+    assert (tmp_path / "names").stat().st_size < 100_000
+    plan = plan_of(lookup(spark.range(10).toDF("key"), names, ["key"]))
     assert ("hashpartitioning" not in plan) == fits
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.operators import labels
 from tallyfence.storage import sizes
-from tallyfence.streaming.runtime import session_settings
+from tallyfence.storage.settings import session_settings
 from tests.awkward_tables import TEXTS
 from tests.support import assert_rows, plan_of, rows_of
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfence.storage import files, scratch
+from tallyfence.storage import files, scratch, sizes
 from tallyfence.storage.commits import CommitFolder
 from tests.support import assert_rows, rows_of
 
@@ -29,9 +29,28 @@ def test_a_stored_table_lies_in_the_shared_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.master": master}, sparkContext=context, _jvm=object())
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.checkpoint_root(session)
+
+
+def test_a_local_session_falls_back_to_its_warehouse(spark, tmp_path):
+    chosen = []
+    session = SimpleNamespace(
+        conf={"spark.master": "local[2]", "spark.sql.warehouse.dir": str(tmp_path)},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append),
+        _jvm=spark._jvm,
+        _jsparkSession=spark._jsparkSession,
+    )
+    assert [scratch.checkpoint_root(session)] == chosen == list(map(str, tmp_path.iterdir()))
+
+
+def test_settings_and_scratch_folders_need_only_the_public_interface():
+    memory = {"spark.driver.memory": "4G", "spark.executor.memory": "1600"}
+    session = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "hdfs:///scratch", **memory})
+    assert scratch.scratch_folder(session, "x").startswith("hdfs:///scratch/tallyfence-x-")
+    assert sizes.broadcast_budget(session) == 100 * 1024**2
 
 
 def test_an_unfinished_commit_stays_hidden(spark, tmp_path):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfence.operators.quantiles import for_sketching
+from tallyfence.operators import sketches
 
 _CUT_ACCURACY = 100
 
@@ -17,11 +17,10 @@ def split_by_time(backlog: DataFrame, count: int, time: str = "received_at") ->
         raise ValueError(f"Cannot split a backlog into {count} deliveries")
     if count == 1:
         return [backlog]
-    shares = [number / count for number in range(1, count)]
-    # The cuts travel as text, which Python's local time zone cannot shift.
-    times = F.percentile_approx(time, shares, _CUT_ACCURACY).cast("array<string>")
-    cuts = for_sketching(backlog).agg(times).first()[0]
-    kind = backlog.schema[time].dataType
-    passed = [(F.col(time) > F.lit(cut).cast(kind)).eqNullSafe(True) for cut in cuts or []]
-    passed = [F.lit(True), *passed, *[F.lit(False)] * (count - len(passed))]
+    epoch = F.lit("1970-01-01").cast(backlog.schema[time].dataType)
+    ages = backlog.select(F.timestamp_diff("MICROSECOND", epoch, time).cast("double").alias("age"))
+    estimates = [sketches.estimate(number / count, _CUT_ACCURACY) for number in range(1, count)]
+    found = sketches.sketch_groups(ages, [], "age", _CUT_ACCURACY).select(*estimates).first()
+    cuts = [F.timestamp_add("MICROSECOND", F.lit(age).cast("long"), epoch) for age in found]
+    passed = [F.lit(True), *[(F.col(time) > cut).eqNullSafe(True) for cut in cuts], F.lit(False)]
     return [backlog.where(started & ~ended) for started, ended in zip(passed, passed[1:])]

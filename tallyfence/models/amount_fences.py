@@ -13,7 +13,7 @@ from tallyfence.functions.cleaning import month_number
 from tallyfence.functions.fences import Fences
 from tallyfence.models.effects import CustomerEffects
 from tallyfence.operators.joins import lookup
-from tallyfence.operators.quantiles import QUARTILE_SHARES, quartiles
+from tallyfence.operators.quantiles import APPROX, QUARTILE_SHARES, quartiles
 from tallyfence.operators.transactions import known_amounts, with_finite_amounts
 from tallyfence.schemas import schema_of
 from tallyfence.storage.commits import CommitFolder
@@ -58,7 +58,7 @@ def train(transactions: DataFrame, customers: DataFrame, model_path: str) -> Non
         held_out = F.when(F.col("evidence") > 0, effects.effect(residual, 1.0))
         scale = F.exp(F.col("method_effect") + held_out.otherwise(effects.effect()))
         unscaled = effects.attach_to(recent).select((F.col("amount") / scale).alias("amount"))
-        shape = quartiles(unscaled, [], accuracy=_ACCURACY).first()
+        shape = quartiles(unscaled, [], rule=APPROX, accuracy=_ACCURACY).first()
         commit.write_values({name: shape[name] or 0.0 for name in QUARTILE_SHARES})
 
 

@@ -2,30 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import month_number, month_text, year_month
 from tallyfence.functions.fences import Fences
 from tallyfence.functions.ranks import DEF5, DISCRETE, Quantile
+from tallyfence.operators import sketches
 from tallyfence.operators.joins import attach, join_summaries
-from tallyfence.operators.quantiles import (
-    QUARTILE_SHARES,
-    exact_quantiles,
-    for_sketching,
-    named_quartiles,
-    with_iqr,
-)
+from tallyfence.operators.quantiles import exact_quantiles, named_quartiles, with_sketched_quartiles
 from tallyfence.operators.transactions import known_amounts, with_finite_amounts
 from tallyfence.storage.scratch import snapshot
 
 PROFILE_PERCENTILES = (1, 5, 50, 95, 99)
 
-# A KLL sketch of size k misses a rank by about 1/k of the values (one standard deviation), so this
-# many slots per unit of accuracy put the promised bound about ten deviations away.
-_SKETCH_SIZE_PER_ACCURACY = 12
-_MAX_SKETCH_SIZE = 65_535
-
 
 def amount_profile(rows: DataFrame, keys: Sequence[str], rule: str = DEF5) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact percentiles of each group's amounts."""
@@ -80,29 +70,13 @@ def trailing_quartiles(
     Each row is read once, into the sketch of its own month. The windows then merge sketches, so
     their length adds nothing to the work on the ledger. Rows without a date are left out.
     """
-    size = accuracy * _SKETCH_SIZE_PER_ACCURACY
-    if months < 1 or not 0 < size <= _MAX_SKETCH_SIZE:
-        raise ValueError(f"Cannot sketch {months} months at accuracy {accuracy}")
-    sketch = F.kll_sketch_agg_double("amount", size)
-    per_month = (
-        for_sketching(with_finite_amounts(rows).dropna(subset=["tran_date"]))
-        .groupBy(*keys, F.trunc("tran_date", "month").alias("month"))
-        .agg(F.count("amount").alias("size"), sketch.alias("sketch"))
-    )
-    windows = (
-        per_month.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .groupBy(*keys, F.add_months("month", "age").alias("last_month"))
-        .agg(
-            F.min("age").alias("youngest"),
-            F.sum("size").alias("num_amounts"),
-            F.kll_merge_agg_double("sketch", size).alias("sketch"),
-        )
-        .where(F.col("youngest") == 0)
-    )
-    filled = F.when(F.col("num_amounts") > 0, F.col("sketch"))
-    estimates = [
-        F.kll_sketch_get_quantile_double(filled, F.lit(share)).alias(name)
-        for name, share in QUARTILE_SHARES.items()
-    ]
-    month = year_month(F.col("last_month")).alias("year_month")
-    return with_iqr(windows.select(*keys, month, "num_amounts", *estimates))
+    if months < 1:
+        raise ValueError(f"Cannot sketch {months} months")
+    dated = rows.dropna(subset=["tran_date"]).withColumn("month", F.trunc("tran_date", "month"))
+    per_month = sketches.sketch_groups(dated, [*keys, "month"], "amount", accuracy)
+    ahead = Window.partitionBy(*keys).orderBy(12 * F.year("month") + F.month("month"))
+    covering = F.collect_list("month").over(ahead.rangeBetween(0, months - 1))
+    parts = per_month.withColumn("month", covering).withColumn("month", F.explode("month"))
+    named = parts.withColumn("year_month", year_month(F.col("month")))
+    windows = sketches.merge_groups(named, [*keys, "year_month"], accuracy)
+    return with_sketched_quartiles(windows, accuracy).drop(sketches.column_of(accuracy))

@@ -13,7 +13,7 @@ from tallyfence.functions.fences import (
     Fences,
     check_factor,
 )
-from tallyfence.functions.ranks import DEF5, LINEAR
+from tallyfence.functions.ranks import DEF5, DISCRETE, LINEAR
 from tallyfence.operators.joins import attach
 from tallyfence.operators.ordering import first_rows
 from tallyfence.operators.quantiles import (
@@ -32,7 +32,7 @@ from tallyfence.storage.scratch import Snapshot, snapshot, store
 class OutlierRule:
     """How a group's quartiles are found, and how far beyond them the fences stand."""
 
-    quartile_rule: str = APPROX
+    quartile_rule: str = DISCRETE
     fence_factor: float = DEFAULT_FENCE_FACTOR
     accuracy: int = DEFAULT_ACCURACY
 
@@ -53,14 +53,16 @@ class OutlierRule:
 
     def fit(self, rows: DataFrame, keys: Sequence[str], value: str = "amount") -> Snapshot:
         """Each group's quartiles, computed once so that all rows are held to the same fences."""
-        return snapshot(quartiles(rows, keys, value, self.quartile_rule, self.accuracy))
+        stats = quartiles(rows, keys, value, self.quartile_rule, self.accuracy)
+        return snapshot(stats, num_amounts=F.sum("num_amounts"))
 
     def apply(
         self, rows: DataFrame, stats: Snapshot, keys: Sequence[str], value: str = "amount"
     ) -> DataFrame:
-        """Add ``q1``, ``q3``, ``iqr`` and ``outlier_flag`` to each row, from fitted quartiles."""
+        """Add or replace ``q1``, ``q3``, ``iqr`` and ``outlier_flag``, from fitted quartiles."""
         fitted = stats.derive(stats.table.select(*keys, "q1", "q3", "iqr"))
-        joined = attach(rows.withColumn(value, finite(F.col(value))), fitted, keys)
+        unflagged = rows.drop("q1", "q3", "iqr", "outlier_flag")
+        joined = attach(unflagged.withColumn(value, finite(F.col(value))), fitted, keys)
         return joined.withColumn("outlier_flag", self.fences.flag(F.col(value)))
 
 

@@ -10,7 +10,6 @@ from tallyfence import schemas
 from tallyfence.functions import cleaning
 from tallyfence.operators.id_sets import count_ids, possible_repeats
 from tallyfence.operators.joins import lookup
-from tallyfence.operators.quantiles import for_sketching
 from tallyfence.operators.transactions import with_finite_amounts
 
 
@@ -146,7 +145,7 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
     any order of the rows. A second pass counts only those, so the counts are exact.
     """
     keys = rows.select(key)
-    candidates = for_sketching(keys).freqItems([key], support=0.5 / one_in).first()[0]
+    candidates = keys.freqItems([key], support=0.5 / one_in).first()[0]
     total_rows = F.lit(rows.count()).cast("bigint")
     return (
         keys.where(F.col(key).isin([value for value in candidates if value is not None]))

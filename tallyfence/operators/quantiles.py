@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.functions.cleaning import finite
 from tallyfence.functions.ranks import DISCRETE, EXACT_RULES, Quantile
+from tallyfence.operators import sketches
 from tallyfence.operators.joins import attach
 from tallyfence.operators.selection import COUNT, MAX_SORTED_ROWS, values_at_ranks
 from tallyfence.storage.scratch import snapshot
@@ -19,7 +20,6 @@ DEFAULT_ACCURACY = 10_000
 
 QUARTILE_SHARES = {"q1": 0.25, "q3": 0.75}
 
-_MAX_PARTIAL_SKETCHES = 16_384
 _SAMPLED_ROWS_PER_LARGE_GROUP = 500
 
 
@@ -43,36 +43,25 @@ def quartiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str = "amount",
-    rule: str = APPROX,
+    rule: str = DISCRETE,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """One row per group with ``num_amounts``, ``q1``, ``q3`` and ``iqr``.
 
     The quartiles are null for a group without finite values. ``accuracy`` applies to the
-    approximate rule only, which also works on a stream.
+    approximate rule only; one that is too fine for a sketch is met by the exact quartiles.
     """
-    if rule == APPROX:
-        number = finite(F.col(value))
-        q1, q3 = approximate_quartiles(number, accuracy)
-        groups = for_sketching(rows).groupBy(*keys)
-        stats = groups.agg(F.count(number).alias(COUNT), q1.alias("q1"), q3.alias("q3"))
-    else:
-        stats = exact_quantiles(rows, keys, value, named_quartiles(rule))
-    return with_iqr(stats)
-
-
-def approximate_quartiles(number: Column, accuracy: int) -> tuple[Column, Column]:
-    """Aggregates for the first and third quartile that share one sketch."""
-    both = F.percentile_approx(number, list(QUARTILE_SHARES.values()), accuracy)
-    return both[0], both[1]
+    if rule == APPROX and accuracy <= sketches.MAX_ACCURACY:
+        sketched = sketches.sketch_groups(rows, keys, value, accuracy)
+        return with_sketched_quartiles(sketched, accuracy).drop(sketches.column_of(accuracy))
+    wanted = named_quartiles(DISCRETE if rule == APPROX else rule)
+    return with_iqr(exact_quantiles(rows, keys, value, wanted))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows, read by a bounded number of tasks.
-
-    Every task sends its sketch of a group to one reducer, whose load must not grow with the data.
-    """
-    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+def with_sketched_quartiles(sketched: DataFrame, accuracy: int) -> DataFrame:
+    """Add ``q1``, ``q3`` and ``iqr`` to rows with a sketch of this accuracy."""
+    estimates = {name: sketches.estimate(p, accuracy) for name, p in QUARTILE_SHARES.items()}
+    return with_iqr(sketched.withColumns(estimates))
 
 
 def named_quartiles(rule: str, prefix: str = "") -> dict[str, Quantile]:

@@ -11,13 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyfence.functions.fences import INTERPOLATION_TOLERANCE, Fences
 from tallyfence.functions.ranks import DEF5, DISCRETE, EXACT_RULES, Quantile
+from tallyfence.operators import sketches
 from tallyfence.operators.joins import attach, join_summaries
-from tallyfence.operators.quantiles import (
-    approximate_quartiles,
-    exact_quantiles,
-    for_sketching,
-    named_quartiles,
-)
+from tallyfence.operators.quantiles import exact_quantiles, named_quartiles
 from tallyfence.operators.transactions import known_amounts
 from tallyfence.storage.scratch import snapshot
 
@@ -83,9 +79,9 @@ def accuracy_audit(
     """Each approximate quartile beside the exact one, and by how many ranks it misses."""
     amounts = known_amounts(rows, keys)
     estimates = {
-        (accuracy, quartile): estimate
+        (accuracy, quartile): sketches.estimate(quartile / 4, accuracy)
         for accuracy in accuracies
-        for quartile, estimate in zip((1, 3), approximate_quartiles(F.col("amount"), accuracy))
+        for quartile in (1, 3)
     }
 
     def variant(accuracy: int, quartile: int) -> Column:
@@ -106,7 +102,7 @@ def accuracy_audit(
         estimate.alias(f"q{quartile}_at_{accuracy}")
         for (accuracy, quartile), estimate in estimates.items()
     ]
-    sketched = for_sketching(amounts).groupBy(*keys).agg(*named)
+    sketched = sketches.sketch_groups(amounts, keys, "amount", *accuracies).select(*keys, *named)
     exact = exact_quantiles(amounts, keys, "amount", named_quartiles(DISCRETE))
     stats = join_summaries(exact, sketched, keys)
     return _compare(amounts, stats, keys, [variant(*setting) for setting in estimates])

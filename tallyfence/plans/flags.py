@@ -7,6 +7,7 @@ from tallyfence.functions.ranks import DEF5, DISCRETE, LINEAR
 from tallyfence.operators import outliers
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.peeling import peel_outliers
+from tallyfence.operators.quantiles import APPROX
 from tallyfence.operators.sensitivity import ADVISED_ACCURACIES
 from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts
 from tallyfence.plans import sql
@@ -17,8 +18,8 @@ _FLAGGED_LINEAR = sql.flagged(sql.ENRICHED, LINEAR)
 
 
 def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enriched transaction flagged as the batch job does by default, without an export."""
-    rule = OutlierRule()
+    """Every enriched transaction flagged by quartiles from one pass, without an export."""
+    rule = OutlierRule(APPROX)
     stats = rule.fit(regional_ledger(spark, data_dir), REGION)
     return rule.apply(clean_and_enrich(*ledger_and_customers(spark, data_dir)), stats, REGION)
 

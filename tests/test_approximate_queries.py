@@ -74,8 +74,11 @@ def test_flags_follow_one_pair_of_quartiles_per_region(shuffling_spark, awkward_
     assert all(row.outlier_flag == flag_of(row.amount, row) for row in rows)
 
 
-def test_flag_changes_lie_between_the_exact_and_the_approximate_fences(spark, sample_dir):
-    rough = OutlierRule(accuracy=10).fit(regional_ledger(spark, sample_dir), ["region"])
+def test_flag_changes_lie_between_exact_and_approximate_fences(spark, sample_dir, monkeypatch):
+    # A sketch draws random numbers, so the query is made to reuse these estimates.
+    rule, fit = OutlierRule("approx", accuracy=10), OutlierRule.fit
+    rough = rule.fit(regional_ledger(spark, sample_dir), ["region"])
+    monkeypatch.setattr(OutlierRule, "fit", lambda it, *on: rough if it == rule else fit(it, *on))
     fences = {row.region: row for row in rough.table.collect()}
     expected = [
         (region, amount, transaction_id, exact, flag_of(amount, fences[region]))

@@ -130,3 +130,10 @@ def test_report_covers_all_spellings_and_names_empty_regions(spark, table, log):
         "Region report: Polar",
         "No transactions",
     ]
+
+
+def test_a_flagged_table_can_be_flagged_again(table):
+    rows = table([("a", amount) for amount in (1.0, 2.0, 3.0, 4.0, 9.0)], PAIRS)
+    flagged = flag_outliers(rows, ["region"])
+    again = flag_outliers(flagged, ["region"], rule=OutlierRule(fence_factor=3))
+    assert_rows(again.where("amount = 9"), [("a", 9.0, 2.0, 4.0, 2.0, "Normal")])

@@ -100,11 +100,19 @@ def test_small_and_large_groups_get_their_own_quartiles(table, rule):
     assert_rows(rows.select("key", "q1", "q3"), expected)
 
 
-@pytest.mark.parametrize("accuracy", [100, 10_000])
+@pytest.mark.parametrize("accuracy", [1000, 10_000])
+def test_sketches_of_many_tasks_merge_within_the_rank_bound(spark, accuracy):
+    size = 3_000_017
+    ranks = spark.range(size, numPartitions=300).selectExpr(f"id * 7919 % {size} + 1D AS amount")
+    row = quartiles(ranks, [], rule="approx", accuracy=accuracy).first()
+    assert_near_quartiles(row, range(1, size + 1), accuracy)
+
+
+@pytest.mark.parametrize("accuracy", [100, 10_000, 10**6])
 def test_approximate_quartiles_keep_their_rank_bound(table, accuracy):
     groups = grouped(large_groups())
     rows = table(large_groups(), PAIRS).repartition(11)
-    stats = quartiles(rows, ["key"], accuracy=accuracy).collect()
+    stats = quartiles(rows, ["key"], rule="approx", accuracy=accuracy).collect()
     assert {row.key for row in stats} == groups.keys()
     for row in stats:
         assert_near_quartiles(row, groups[row.key], accuracy)

@@ -78,6 +78,7 @@ def _inputs(args: argparse.Namespace) -> Inputs:
         transactions_path=args.transactions_path,
         customers_path=args.customers_path,
         raw_lines=args.raw_lines,
+        multi_line=args.multi_line,
         transaction_columns=dict(args.transaction_column),
         customer_columns=dict(args.customer_column),
         demo_transactions=args.demo_transactions,
@@ -113,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument_group("inputs").add_argument
     add("--transactions-path", help="CSV or Parquet; demonstration data if left out")
     add("--customers-path", help="CSV or Parquet; demonstration data if left out")
-    add("--raw-lines", action="store_true", help="check CSV inputs line by line, with a quarantine")
+    add("--raw-lines", action="store_true", help="take CSV fields by position, not by the header")
+    add("--multi-line", action="store_true", help="let quoted CSV fields span lines; no quarantine")
     for option in ("--transaction-column", "--customer-column"):
         add(
             option,
@@ -129,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("analysis").add_argument
     add("--quartile-rule", choices=QUARTILE_RULES, default=OutlierRule.quartile_rule)
-    add("--accuracy", type=int, default=OutlierRule.accuracy, help="of approximate quartiles")
+    add("--accuracy", type=int, default=OutlierRule.accuracy, help="of the approx rule")
     add("--fence-factor", type=float, default=OutlierRule.fence_factor, help="in ranges q3 - q1")
     add("--money-scale", type=int, help="sum amounts exactly, rounded to this many decimals")
     add(
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument_group("outputs").add_argument
     add("--output-base", help="the path or URI below which outputs are replaced")
     add("--result-path", help="a new Parquet folder for the result of --query; else it is shown")
-    add("--single-file", action="store_true", help="write each small CSV output as one file")
+    add("--single-file", action="store_true", help="one file per CSV output: one task sorts it all")
     add("--write-parquet", action="store_true", help="also write the flagged rows as Parquet")
     add("--compare-with", metavar="BASE", help="fail unless the outputs agree with those there")
     add("--unsorted", action="store_true", help="skip the costly sort of the flagged rows")

@@ -12,6 +12,7 @@ from tallyfence.functions.cleaning import finite, zero_padded
 # Field formats of delivered CSV files.
 INTEGER = r"-?[0-9]{1,18}"
 DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
+SCIENTIFIC = r"-?[0-9]\.[0-9]+E-?[0-9]+"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -58,6 +59,11 @@ def parse_amount(text: Column) -> Column:
     return F.when(matches(text, DECIMAL), text.try_cast("double"))
 
 
+def parse_double(text: Column) -> Column:
+    """An amount, or a number like ``1.5E7``, as Spark writes very large and very small ones."""
+    return F.when(matches(text, f"{DECIMAL}|{SCIENTIFIC}"), finite(text.try_cast("double")))
+
+
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` day; whatever follows a space or a ``T`` is ignored."""
     return F.when(matches(text, f"{DAY}(?:[ T].*)?"), text.substr(1, 10).try_cast("date"))

@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER, load_lines
+from tallyfence.jobs import loads
+from tallyfence.jobs.loads import CUSTOMER_LINES_FOLDER, TRANSACTION_LINES_FOLDER
 from tallyfence.jobs.parallel import side_by_side
 from tallyfence.operators.id_sets import count_surplus_rows
 from tallyfence.schemas import CUSTOMERS, TRANSACTIONS
 from tallyfence.sources import csv_lines, readers, synthetic
 from tallyfence.storage import files
-from tallyfence.storage.scratch import scratch_folder, store
+from tallyfence.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +23,24 @@ log = logging.getLogger(__name__)
 class Inputs:
     """The paths or URIs of the two inputs; demonstration data stands in for one that is left out.
 
-    With ``raw_lines``, each path holds delivered CSV files, or a Parquet table of their lines, and
-    every line is checked on its own. Otherwise columns are found by name, and the two mappings say
-    what an input calls those that it spells differently.
+    Columns are found by name, and the two mappings say what an input calls those that it spells
+    differently. Every line of a CSV file is checked on its own, and a broken one is quarantined.
+    With ``raw_lines`` the fields are taken by position instead, and a path may hold a Parquet table
+    of lines. With ``multi_line`` quoted fields may span lines, and a broken record stops the run.
     """
 
     transactions_path: str | None = None
     customers_path: str | None = None
     raw_lines: bool = False
+    multi_line: bool = False
     transaction_columns: Mapping[str, str] = field(default_factory=dict)
     customer_columns: Mapping[str, str] = field(default_factory=dict)
     demo_transactions: int = synthetic.DEFAULT_TRANSACTIONS
     demo_customers: int = synthetic.DEFAULT_CUSTOMERS
 
     def __post_init__(self) -> None:
+        if self.raw_lines and self.multi_line:
+            raise ValueError("Raw lines are checked one by one, so their fields cannot span lines")
         strangers = self.transaction_columns.keys() - TRANSACTIONS.names
         strangers |= self.customer_columns.keys() - CUSTOMERS.names
         if strangers:
@@ -55,36 +60,34 @@ class Inputs:
         )
         return transactions, customers
 
-    def _transactions(self, spark: SparkSession, output_base: str | None) -> DataFrame:
-        path = self.transactions_path
+    def _transactions(self, spark: SparkSession, base: str | None) -> DataFrame:
+        path, columns = self.transactions_path, self.transaction_columns
         if path is None:
             return synthetic.make_transactions(spark, self.demo_transactions, self.demo_customers)
-        if self.raw_lines:
-            return _read_lines(spark, path, TRANSACTIONS, output_base, TRANSACTION_LINES_FOLDER)
-        return _read_table(spark, path, TRANSACTIONS, self.transaction_columns)
+        return self._load(spark, path, TRANSACTIONS, columns, base, TRANSACTION_LINES_FOLDER)
 
-    def _customers(self, spark: SparkSession, output_base: str | None) -> DataFrame:
-        path = self.customers_path
+    def _customers(self, spark: SparkSession, base: str | None) -> DataFrame:
+        path, columns = self.customers_path, self.customer_columns
         if path is None:
             return synthetic.make_customers(spark, self.demo_customers)
-        if self.raw_lines:
-            customers = _read_lines(spark, path, CUSTOMERS, output_base, CUSTOMER_LINES_FOLDER)
-        else:
-            customers = _read_table(spark, path, CUSTOMERS, self.customer_columns)
+        customers = self._load(spark, path, CUSTOMERS, columns, base, CUSTOMER_LINES_FOLDER)
         if surplus := count_surplus_rows(customers, "customer_id"):
             log.warning("%d repeated customer ids; their transactions count once for each", surplus)
         return customers
 
-
-def _read_lines(
-    spark: SparkSession, path: str, schema: StructType, output_base: str | None, name: str
-) -> DataFrame:
-    folder = files.child(output_base or scratch_folder(spark, "lines"), name)
-    return load_lines(csv_lines.read_lines(spark, path), schema, folder).select(*schema.names)
-
-
-def _read_table(
-    spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str]
-) -> DataFrame:
-    table = readers.read_table(spark, path, schema, columns)
-    return store(table) if readers.detect_format(spark, path) == readers.CSV else table
+    def _load(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        columns: Mapping[str, str],
+        base: str | None,
+        lines_folder: str,
+    ) -> DataFrame:
+        is_csv = readers.detect_format(spark, path) == readers.CSV
+        if self.multi_line or not (is_csv or self.raw_lines):
+            raw = readers.read_any(spark, path, infer_types=False, multi_line=self.multi_line)
+            return loads.load_table(raw, schema, columns)
+        folder = files.child(base or scratch_folder(spark, "lines"), lines_folder)
+        lines, named = csv_lines.read_lines(spark, path), None if self.raw_lines else columns
+        return loads.load_lines(lines, schema, folder, named).select(*schema.names)

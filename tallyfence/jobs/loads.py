@@ -5,14 +5,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyfence import schemas
-from tallyfence.sources import csv_lines
+from tallyfence.sources import csv_lines, readers
 from tallyfence.sources.legacy import LEGACY_COLUMNS, from_legacy
 from tallyfence.sources.writers import write_parquet
 from tallyfence.storage import files
 from tallyfence.storage.parquet import read_parquet
+from tallyfence.storage.scratch import store
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +23,53 @@ CUSTOMERS_FOLDER = "loaded_customers.parquet"
 LEGACY_FOLDER = "legacy_transactions.parquet"
 
 
-def load_lines(lines: DataFrame, schema: StructType, path: str) -> DataFrame:
+def load_lines(
+    lines: DataFrame, schema: StructType, path: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Parse CSV lines once, into the folders ``outcome=accepted`` and ``outcome=quarantine``.
 
-    Returns the accepted rows as read from their folder, and warns if any line was rejected.
+    Returns the accepted rows as read from their folder, and warns of rejected lines and unparsable
+    fields. Fields stand in the order of the schema, unless a mapping of ``columns``, which may be
+    empty, asks for them to be found by each file's header.
     """
-    rejects = Observation()
-    parsed = csv_lines.parse_lines(lines, schema).observe(rejects, F.count("fault").alias("lines"))
-    stored = _publish(parsed, path, csv_lines.OUTCOME)
-    if count := rejects.get["lines"]:
+    if columns is None:
+        parsed = csv_lines.parse_lines(lines, schema)
+    else:
+        parsed = csv_lines.parse_lines_by_header(lines, schema, columns)
+    faults = Observation()
+    failed = [
+        F.count_if(F.find_in_set(F.lit(name), csv_lines.UNPARSABLE) > 0).alias(name)
+        for name in schema.names
+    ]
+    watched = parsed.observe(faults, F.count("fault").alias("lines"), *failed)
+    stored, counts = _publish(watched, path, csv_lines.OUTCOME), dict(faults.get)
+    if rejected := counts.pop("lines"):
         folder = files.child(path, f"{csv_lines.OUTCOME}={csv_lines.QUARANTINE}")
-        log.warning("%d lines were rejected; they are in %s", count, folder)
+        log.warning("%d lines were rejected; they are in %s", rejected, folder)
+    _warn_of_unparsable(counts)
     return csv_lines.accepted_rows(stored)
 
 
+def load_table(raw: DataFrame, schema: StructType, columns: Mapping[str, str]) -> DataFrame:
+    """An input in ``schema``. Text is parsed once, and the fields that fail are counted."""
+    named = readers.select_columns(raw, schema.names, columns)
+    parsed = [
+        field.name
+        for field, (_, kind) in zip(schema, named.dtypes)
+        if kind == "string" and field.dataType != StringType()
+    ]
+    if not parsed:
+        return readers.conform(named, schema)
+    faults = Observation()
+    failed = [
+        (F.count(name) - F.count(F.col(name).try_cast(schema[name].dataType))).alias(name)
+        for name in parsed
+    ]
+    typed = store(readers.conform(named.observe(faults, *failed), schema))
+    _warn_of_unparsable(faults.get)
+    return typed
+
+
 def load_transactions(lines: DataFrame, output_base: str) -> DataFrame:
     """Store the accepted lines as typed transactions and quarantine the rest."""
     path = files.child(output_base, TRANSACTION_LINES_FOLDER)
@@ -56,6 +90,12 @@ def load_legacy(
     return _publish(from_legacy(extract, columns), files.child(output_base, LEGACY_FOLDER))
 
 
+def _warn_of_unparsable(counts: Mapping[str, int]) -> None:
+    for name, count in counts.items():
+        if count:
+            log.warning("%d fields of %s were unparsable and count as missing", count, name)
+
+
 def _publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     write_parquet(rows, path, *partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)

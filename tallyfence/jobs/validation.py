@@ -49,7 +49,12 @@ def validate_flags(
     customers: DataFrame,
     rule: OutlierRule = OutlierRule(DISCRETE),
 ) -> Validation:
-    """Flag each ledger by its own quartiles; it passes if all shared ids have the same flags."""
+    """Flag each ledger by its own quartiles; it passes if all shared ids have the same flags.
+
+    Flagging adds the same columns to both ledgers, so it is an error if they start with different
+    ones.
+    """
+    reconcile.require_same_columns(current, legacy)
     columns, keys = ["transaction_id", "customer_id", "amount"], [reconcile.SIDE, "region"]
     both = reconcile.stack(current.select(*columns), legacy.select(*columns))
     regional = with_region(both, customers, reused=[*keys, "transaction_id", "amount"])
@@ -71,7 +76,7 @@ def validate_outputs(
 
     def both(name: str, schema: StructType) -> list[DataFrame]:
         paths = [files.child(base, name) for base in (output_base, baseline)]
-        tables = [readers.read_any(spark, path, infer_types=False) for path in paths]
+        tables = [readers.read_any(spark, at, infer_types=False, multi_line=True) for at in paths]
         reconcile.require_same_columns(*tables)
         return [readers.conform(table, schema) for table in tables]
 

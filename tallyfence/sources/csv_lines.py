@@ -5,7 +5,8 @@ is its header. Every line stands alone, so a broken quote cannot swallow the lin
 each fault can be reported with its place.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 
 from tallyfence import schemas
 from tallyfence.functions import parsing
+from tallyfence.operators.joins import attach
 from tallyfence.sources import readers
-from tallyfence.storage.sizes import spread
+from tallyfence.storage.scratch import snapshot
+
+log = logging.getLogger(__name__)
 
 PLACE = ("file_name", "line_no")
 
@@ -22,6 +26,9 @@ PLACE = ("file_name", "line_no")
 OUTCOME = "outcome"
 HEADER, ACCEPTED, QUARANTINE = "header", "accepted", "quarantine"
 
+# The column that names the fields of an accepted line that were not empty but did not parse.
+UNPARSABLE = "unparsable"
+
 MALFORMED = "malformed"
 FIELD_FAULTS = {
     "transaction_id": "bad_transaction_id",
@@ -36,7 +43,8 @@ NUMBER_TYPES = ("int", "bigint", "double")
 TIME_TYPES = ("date", "timestamp")
 INFERRED_TYPES = (*NUMBER_TYPES, *TIME_TYPES, "string")
 
-_PARSERS: dict[DataType, Callable[[Column], Column]] = {
+_Parsers = Mapping[DataType, Callable[[Column], Column]]
+_PARSERS: _Parsers = {
     LongType(): parsing.parse_integer,
     DoubleType(): parsing.parse_amount,
     DateType(): parsing.parse_date,
@@ -59,21 +67,28 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Any other field that is empty or does not parse is null; nothing is trimmed. The other data
     lines go to the quarantine, where they keep their ``line_text`` and get a ``fault``.
     """
-    is_header, has_id = F.col("line_no") == 1, F.col(schema.names[0]).isNotNull()
-    is_rejected = ~is_header & ~has_id
-    fault = F.when(F.col("fields").isNull(), MALFORMED).otherwise(FIELD_FAULTS[schema.names[0]])
-    return _typed(lines, schema).select(
-        *PLACE,
-        *schema.names,
-        F.when(is_rejected, F.col("line_text")).alias("line_text"),
-        F.when(is_rejected, fault).alias("fault"),
-        F.when(is_header, HEADER).when(has_id, ACCEPTED).otherwise(QUARANTINE).alias(OUTCOME),
-    )
+    return _judged(_typed(_split(lines, len(schema)), schema), schema)
+
+
+def parse_lines_by_header(
+    lines: DataFrame, schema: StructType, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """:func:`parse_lines` for files whose headers say where the columns are, among any others.
+
+    ``columns`` is as for :func:`readers.select_columns`. It is an error if no header names all the
+    columns. A file whose own header does not is read like most others, with a warning.
+    """
+    laid_out = _with_layouts(lines, schema.names, columns or {})
+    split = _split(laid_out, F.col("layout.width"))
+    picked = F.transform("layout.places", lambda place: F.element_at("fields", place))
+    ordered = split.withColumn("fields", F.when(F.col("fields").isNotNull(), picked))
+    parsers = {**_PARSERS, DoubleType(): parsing.parse_double}
+    return _judged(_typed(ordered, schema, parsers), schema)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of :func:`parse_lines` with their place; repeats are kept."""
-    return parsed.where(F.col(OUTCOME) == ACCEPTED).drop("line_text", "fault", OUTCOME)
+    return parsed.where(F.col(OUTCOME) == ACCEPTED).drop("line_text", "fault", UNPARSABLE, OUTCOME)
 
 
 def load_log(parsed: DataFrame) -> DataFrame:
@@ -98,7 +113,7 @@ def list_faults(lines: DataFrame, schema: StructType) -> DataFrame:
             field = F.col("fields")[place]
             is_expected = field != "" if place else field.isNotNull()
             found.append(fault(FIELD_FAULTS[name], is_expected & F.col(name).isNull(), field))
-    typed = _typed(_without_headers(lines), schema)
+    typed = _typed(_split(_without_headers(lines), len(schema)), schema)
     faults = typed.select(*PLACE, F.inline(F.array(*found))).dropna(subset=["fault"])
     field_text = F.when(F.col("fault") != MALFORMED, parsing.parse_text(F.col("bad_text")))
     return faults.withColumn("bad_text", F.coalesce(field_text, "bad_text"))
@@ -131,19 +146,67 @@ def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
-def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+def _with_layouts(lines: DataFrame, names: list[str], columns: Mapping[str, str]) -> DataFrame:
+    """The lines with their file's ``layout``: its ``width`` and the ``places`` of the names."""
+    titles = parsing.split_csv_record(F.lower("line_text"))
+
+    def place(name: str) -> Column:
+        spellings = readers.spellings(name, columns)
+        found = [F.array_position(titles, text.lower()) for text in spellings]
+        return F.coalesce(*map(F.nullifzero, found)).cast("int")
+
+    places, width = F.array(*map(place, names)).alias("places"), F.size(titles).alias("width")
+    is_whole = F.forall("places", lambda found: found.isNotNull())
+    headers = lines.where(F.col("line_no") == 1).select("file_name", "line_text", places, width)
+    layouts = snapshot(
+        headers.withColumn("layout", F.when(is_whole, F.struct("places", "width"))),
+        num_whole=F.count("layout"),
+        example=F.min(F.when(F.col("layout").isNull(), F.col("line_text"))),
+    )
+    laid_out = attach(lines, layouts.derive(layouts.table.select("file_name", "layout")), PLACE[:1])
+    if layouts.metrics["num_whole"] == layouts.num_rows:
+        return laid_out
+    example = layouts.metrics["example"]
+    if not layouts.metrics["num_whole"]:
+        raise readers.MissingColumnsError(f"No header names all of {names}; one is {example!r}")
+    log.warning("Files with a header such as %r are read like the others", example)
+    kinds = layouts.table.dropna(subset=["layout"]).groupBy("places", "width").count()
+    usual = kinds.orderBy(F.desc("count"), "places", "width").first()
+    stand_in = F.struct(F.lit(usual.places).alias("places"), F.lit(usual.width).alias("width"))
+    return laid_out.withColumn("layout", F.coalesce("layout", stand_in))
+
+
+def _judged(typed: DataFrame, schema: StructType) -> DataFrame:
+    is_header, has_id = F.col("line_no") == 1, F.col(schema.names[0]).isNotNull()
+    is_rejected = ~is_header & ~has_id
+    fault = F.when(F.col("fields").isNull(), MALFORMED).otherwise(FIELD_FAULTS[schema.names[0]])
+    failed = [
+        F.when((F.col("fields")[place] != "") & F.col(name).isNull(), name)
+        for place, name in enumerate(schema.names)
+    ]
+    return typed.select(
+        *PLACE,
+        *schema.names,
+        F.when(is_rejected, F.col("line_text")).alias("line_text"),
+        F.when(is_rejected, fault).alias("fault"),
+        F.when(~is_header & has_id, F.concat_ws(",", *failed)).alias(UNPARSABLE),
+        F.when(is_header, HEADER).when(has_id, ACCEPTED).otherwise(QUARANTINE).alias(OUTCOME),
+    )
+
+
+def _typed(split: DataFrame, schema: StructType, parsers: _Parsers = _PARSERS) -> DataFrame:
     values = [
-        _PARSERS[field.dataType](F.col("fields")[place]).alias(field.name)
+        parsers[field.dataType](F.col("fields")[place]).alias(field.name)
         for place, field in enumerate(schema)
     ]
-    return _split(lines, len(schema)).select("*", *values)
+    return split.select("*", *values)
 
 
-def _split(lines: DataFrame, width: int) -> DataFrame:
+def _split(lines: DataFrame, width: int | Column) -> DataFrame:
     """The lines with their ``fields``, which are null for a malformed line."""
     # Spark would copy a plain expression into each later filter; a generator's output is made once.
     split_once = F.explode(F.array(parsing.split_csv_record(F.col("line_text"))))
-    split = spread(lines.select(*PLACE, "line_text")).withColumn("fields", split_once)
+    split = lines.withColumn("fields", split_once)
     return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields")))
 
 

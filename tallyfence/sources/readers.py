@@ -1,6 +1,5 @@
 """Read inputs of either format, and read back the library's own exports, from paths or URIs."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,21 +13,21 @@ from tallyfence.storage import files
 from tallyfence.storage.parquet import read_parquet
 from tallyfence.storage.scratch import snapshot, store
 
-log = logging.getLogger(__name__)
-
 PARQUET, CSV = "parquet", "csv"
 
 # The path endings that decide a format, and the bytes that start every Parquet file.
 FORMAT_BY_ENDING = {".parquet": PARQUET, ".parq": PARQUET, ".csv": CSV}
 PARQUET_MAGIC = b"PAR1"
 
-MAX_UNSPLIT_FILE_BYTES = 128 * 1024**2
-
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+class UnclosedQuoteError(ValueError):
+    """A quote in a CSV file never closes, so it would swallow the records after it."""
+
+
 def detect_format(spark: SparkSession, path: str) -> str:
     """The format that the path's ending names, in any case, or else that of its content."""
     for ending, file_format in FORMAT_BY_ENDING.items():
@@ -38,29 +37,45 @@ def detect_format(spark: SparkSession, path: str) -> str:
 
 
 def read_any(
-    spark: SparkSession, path: str, *, file_format: str | None = None, infer_types: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    file_format: str | None = None,
+    infer_types: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read Parquet, or CSV with headers, with whatever columns it has.
 
-    Inferring CSV types costs an extra pass; without it, all columns are text.
+    Each line of a CSV file is a record, unless ``multi_line`` lets quoted fields span lines. That
+    costs a pass to check the quotes, and each file is then read by one task. Either way a record
+    with too few or too many fields stops the scan that needs them, and no record is dropped.
+    Inferring CSV types costs a pass too; without it, all columns are text.
     """
     file_format = file_format or detect_format(spark, path)
     if file_format == PARQUET:
         return spark.read.parquet(path)
-    if file_format == CSV:
-        reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
-        return reader.csv(path, inferSchema=infer_types, multiLine=not _should_split(spark, path))
-    raise ValueError(f"Unknown format {file_format!r}; choose {PARQUET} or {CSV}")
+    if file_format != CSV:
+        raise ValueError(f"Unknown format {file_format!r}; choose {PARQUET} or {CSV}")
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    if multi_line:
+        _require_closed_quotes(spark, path)
+        reader = reader.options(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+    return reader.csv(path, inferSchema=infer_types)
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Mapping[str, str] | None = None,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read a path of either format into ``schema``; a value that does not fit becomes null.
+    """Read a path as :func:`read_any` does into ``schema``; a value that does not fit becomes null.
 
     ``columns`` is as for :func:`select_columns`.
     """
-    return conform(read_any(spark, path, infer_types=False), schema, columns)
+    return conform(read_any(spark, path, infer_types=False, multi_line=multi_line), schema, columns)
 
 
 def conform(
@@ -83,17 +98,22 @@ def select_columns(
     present = {column.lower(): column for column in raw.columns}
     selected, missing = [], []
     for name in names:
-        spellings = [columns[name]] if name in columns else [name, CSV_HEADERS.get(name, name)]
-        found = [present[text.lower()] for text in spellings if text.lower() in present]
+        wanted = spellings(name, columns)
+        found = [present[text.lower()] for text in wanted if text.lower() in present]
         if found:
             selected.append(F.col("`" + found[0].replace("`", "``") + "`").alias(name))
         else:
-            missing.append(spellings[0])
+            missing.append(wanted[0])
     if missing:
         raise MissingColumnsError(f"Missing columns {missing}; the input has {raw.columns}")
     return raw.select(*selected)
 
 
+def spellings(name: str, columns: Mapping[str, str]) -> list[str]:
+    """What an input may call a column, given its own names for some."""
+    return [columns[name]] if name in columns else [name, CSV_HEADERS.get(name, name)]
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Empty text becomes null; all else is unchanged."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
@@ -154,16 +174,18 @@ def number_by_block(records: DataFrame, scratch: str | None = None) -> DataFrame
     return attach(scanned, snapshot(shifts), block).select(*records.columns, *places).drop("_block")
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a CSV file is too long for one task, and can safely be cut at any line end.
+def with_stored_order(records: DataFrame) -> DataFrame:
+    """Add ``row_no`` to a plain Parquet scan: each row's place, from 1, by file name."""
+    placed = records.select("*", "_metadata.file_path", "_metadata.row_index")
+    sizes = placed.groupBy("file_path").count()
+    first = F.sum("count").over(Window.orderBy("file_path")) - F.col("count") + 1
+    firsts = snapshot(sizes.select("file_path", first.alias("_first")))
+    numbered = attach(placed, firsts, ["file_path"])
+    return numbered.select(*records.columns, (F.col("_first") + F.col("row_index")).alias("row_no"))
 
-    A field that spans lines leaves an odd number of quotes on the line where it starts.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_FILE_BYTES).isEmpty():
-        return False
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    if lines.where(quotes % 2 == 1).isEmpty():
-        return True
-    log.warning("Quotes in %s span lines, so each of its files is read by one task", path)
-    return False
+    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("n"))
+    if unbalanced := per_file.where(F.col("n") % 2 == 1).first():
+        raise UnclosedQuoteError(f"A quote is never closed in {unbalanced.file_path}")

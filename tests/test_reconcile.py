@@ -88,3 +88,9 @@ def test_tables_with_other_columns_are_not_compared(table):
     ledger = table([txn(1)], TRANSACTIONS)
     with pytest.raises(reconcile.ColumnMismatchError, match="amount, value"):
         reconcile.stack(ledger, ledger.withColumnRenamed("amount", "value"))
+
+
+def test_flags_are_not_compared_between_ledgers_with_different_columns(table):
+    ledger, customers = table([txn(1)], TRANSACTIONS), table([customer(1)], CUSTOMERS)
+    with pytest.raises(reconcile.ColumnMismatchError, match="status"):
+        validation.validate_flags(ledger, ledger.drop("status"), customers)

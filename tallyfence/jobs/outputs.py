@@ -12,7 +12,7 @@ from tallyfence.operators.summaries import MONTHLY_KEYS, monthly_order
 from tallyfence.operators.transactions import clean
 from tallyfence.sources import readers, writers
 from tallyfence.storage import files
-from tallyfence.storage.scratch import snapshot
+from tallyfence.storage.scratch import Snapshot, snapshot
 
 # The folders below the output base, under the names that downstream consumers expect.
 FLAGGED_CSV = "tx_outliers.csv"
@@ -29,19 +29,37 @@ class IncompleteOutputError(RuntimeError):
 def write_monthly(monthly: DataFrame, output_base: str, single_file: bool = False) -> int:
     """Write a monthly summary as CSV, sorted by region and month; returns its number of rows."""
     rows = writers.arranged(monthly, monthly_order(), single_file)
-    return writers.write_csv(rows, files.child(output_base, MONTHLY_CSV), split=not single_file)
+    return writers.write_csv(rows, files.child(output_base, MONTHLY_CSV), split=False)
 
 
-def write_flagged(
-    flagged: DataFrame, output_base: str, single_file: bool = False, sort: bool = True
-) -> int:
-    """Write flagged rows as CSV in an order that repeats from run to run; returns their number."""
+def arrange_flagged(
+    flagged: DataFrame, stats: Snapshot, single_file: bool = False, sort: bool = True
+) -> DataFrame:
+    """Lay flagged rows out for export, in an order that repeats from run to run.
+
+    The columns that :func:`with_derived_columns` restores do not travel through the shuffle.
+    """
     ties = [F.col(name) for name in ("customer_id", "tran_date", "payment_method", "status")]
     order = [*export_order(), *ties] if sort else []
-    # Columns that are derived again after the sort do not travel through its shuffle.
-    rows = with_iqr(clean(writers.arranged(flagged, order, single_file)))
+    narrow = flagged.drop("status_clean", "negative_flag", "year_month", "iqr")
+    return writers.arranged(narrow, order, single_file, stats.metrics["num_amounts"] or 0)
+
+
+def with_derived_columns(arranged: DataFrame) -> DataFrame:
+    """All the flagged columns again, after :func:`arrange_flagged`."""
+    return with_iqr(clean(arranged)).select(*schemas.FLAGGED.names)
+
+
+def write_flagged_csv(arranged: DataFrame, output_base: str, split: bool = False) -> int:
+    """Write arranged rows as CSV and return their number; only unsorted ones may be ``split``."""
     path = files.child(output_base, FLAGGED_CSV)
-    return writers.write_csv(rows.select(*schemas.FLAGGED.names), path, split=not single_file)
+    return writers.write_csv(with_derived_columns(arranged), path, split=split)
+
+
+def write_flagged_parquet(arranged: DataFrame, output_base: str) -> int:
+    """Write arranged rows as Parquet and return their number."""
+    path = files.child(output_base, FLAGGED_PARQUET)
+    return writers.write_parquet(with_derived_columns(arranged), path)
 
 
 def write_status(spark: SparkSession, output_base: str, **status: object) -> None:

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfence.storage.scratch import store
-from tallyfence.storage.sizes import shuffle_partitions
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[Column], max_ranges: int) -> DataFrame:
-    """Sort into ranges of similar size, even where very many rows tie in ``order``."""
+def sort_evenly(rows: DataFrame, order: Sequence[Column], num_ranges: int | None) -> DataFrame:
+    """Sort into ranges of similar size, even where very many rows tie in ``order``.
+
+    Without ``num_ranges`` there is one per shuffle partition, and Spark may merge small ones.
+    """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    is_capped = shuffle_partitions(rows.sparkSession) > max_ranges
-    ranges = tagged.repartitionByRange(*([max_ranges] if is_capped else []), *order, "_origin")
+    ranges = tagged.repartitionByRange(*([num_ranges] if num_ranges else []), *order, "_origin")
     return ranges.drop("_origin").sortWithinPartitions(*order)
 
 

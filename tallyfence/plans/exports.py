@@ -6,14 +6,14 @@ from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
 from tallyfence.jobs import outputs
 from tallyfence.operators.outliers import OutlierRule
-from tallyfence.operators.transactions import clean, clean_and_enrich
+from tallyfence.operators.transactions import clean
 from tallyfence.plans import sql
 from tallyfence.plans.ledger import enrich_transactions, monthly_region
 from tallyfence.plans.tables import REGION, load, output_folder, regional_ledger
 from tallyfence.sources import readers, writers
 from tallyfence.sources.legacy import with_legacy_dates
 from tallyfence.storage import files
-from tallyfence.storage.sizes import spread
+from tallyfence.storage.parquet import read_parquet
 
 
 def export_csv_round_trip(
@@ -21,8 +21,7 @@ def export_csv_round_trip(
 ) -> DataFrame:
     """Export the enriched transactions as CSV, with their types and awkward text intact."""
     path = files.child(output_folder(spark, output_base), "tx_enriched.csv")
-    ledger, customers = spread(load(spark, data_dir, "txns")), load(spark, data_dir, "customers")
-    writers.write_csv(clean_and_enrich(ledger, customers), path)
+    writers.write_csv(enrich_transactions(spark, data_dir), path)
     return readers.read_csv_export(spark, path, schemas.ENRICHED)
 
 
@@ -38,7 +37,7 @@ def export_json_lines(
 ) -> DataFrame:
     """Export the cleaned transactions as JSON lines, which tell empty text from missing values."""
     path = files.child(output_folder(spark, output_base), "tx_clean.json")
-    writers.write_json_lines(clean(spread(load(spark, data_dir, "txns"))), path)
+    writers.write_json_lines(clean(load(spark, data_dir, "txns")), path)
     return readers.read_json_lines(spark, path, schemas.CLEANED)
 
 
@@ -111,9 +110,7 @@ def export_sorted_outliers(
 ) -> DataFrame:
     """Export all flagged transactions in one order across many files; ``row_no`` is that order."""
     base = output_folder(spark, output_base)
-    rule = OutlierRule(DISCRETE)
-    stats = rule.fit(regional_ledger(spark, data_dir, reused=True), REGION)
-    outputs.write_flagged(rule.apply(enrich_transactions(spark, data_dir), stats, REGION), base)
+    outputs.write_flagged_csv(_sorted_flagged(spark, data_dir), base)
     path = files.child(base, outputs.FLAGGED_CSV)
     records = readers.read_csv_export(spark, path, schemas.FLAGGED)
     columns = ["region", "amount", "transaction_id", "outlier_flag"]
@@ -126,3 +123,27 @@ EXPORT_SORTED_OUTLIERS_SQL = f"""
     SELECT row_number() OVER (ORDER BY region, amount DESC NULLS LAST, transaction_id) AS row_no,
         region, amount, transaction_id, outlier_flag
     FROM {sql.flagged(sql.ENRICHED, DISCRETE)}"""
+
+
+def export_sorted_parquet(
+    spark: SparkSession, data_dir: str, output_base: str | None = None
+) -> DataFrame:
+    """Save the flagged transactions as sorted Parquet, so that readers can skip other regions."""
+    base = output_folder(spark, output_base)
+    outputs.write_flagged_parquet(_sorted_flagged(spark, data_dir), base)
+    stored = read_parquet(spark, files.child(base, outputs.FLAGGED_PARQUET), schemas.FLAGGED)
+    columns = ["region", "amount", "transaction_id", "q1", "q3", "outlier_flag"]
+    return readers.with_stored_order(stored).select("row_no", *columns)
+
+
+EXPORT_SORTED_PARQUET_SQL = f"""
+    SELECT row_number() OVER (ORDER BY region, amount DESC NULLS LAST, transaction_id) AS row_no,
+        region, amount, transaction_id, q1, q3, outlier_flag
+    FROM {sql.flagged(sql.ENRICHED, DISCRETE)}"""
+
+
+def _sorted_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    rule = OutlierRule(DISCRETE)
+    stats = rule.fit(regional_ledger(spark, data_dir, reused=True), REGION)
+    flagged = rule.apply(enrich_transactions(spark, data_dir), stats, REGION)
+    return outputs.arrange_flagged(flagged, stats)

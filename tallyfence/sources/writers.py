@@ -3,6 +3,7 @@
 Every writer replaces its whole target folder and returns the number of rows that it wrote.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from tallyfence.functions.cleaning import empty_to_null
 from tallyfence.operators.ordering import sort_evenly
 from tallyfence.schemas import CSV_HEADERS
-from tallyfence.storage.sizes import shuffle_partitions
+from tallyfence.storage.settings import shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: a header line, and quotes that are doubled rather than escaped with a backslash.
 CSV_DIALECT = {
@@ -25,14 +28,16 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A CSV file whose fields may hold line breaks is read by one task, so none may grow too long.
-MAX_ROWS_PER_CSV_FILE = 600_000
+# A CSV file whose fields may hold line breaks is read by one task, so none should grow too long.
+ROWS_PER_FILE = 600_000
 
 # Spark pads the partition number in a file name to five digits; a sixth would break their order.
 MAX_SORTED_PARTITIONS = 100_000
 
-# Escaping may triple a region's length, and file systems allow names of 255 bytes.
-MAX_FOLDER_TEXT_BYTES = 80
+# File systems allow names of this many bytes, and Spark spells these characters in three bytes
+# each.
+MAX_FOLDER_NAME_BYTES = 255
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 # The column that keeps the text of a region that cannot name a folder.
 REGION_TEXT = "region_text"
@@ -41,20 +46,30 @@ REGION_TEXT = "region_text"
 _RESERVED_TEXTS = ("\0", "__HIVE_DEFAULT_PARTITION__", "._COPYING_")
 
 
-def arranged(rows: DataFrame, order: Sequence[Column], single_file: bool = False) -> DataFrame:
-    """The rows laid out so that their files, taken in name order, will hold them in ``order``.
+def arranged(
+    rows: DataFrame, order: Sequence[Column], single_file: bool = False, num_rows: int = 0
+) -> DataFrame:
+    """The rows laid out so that one file per partition, in name order, holds them in ``order``.
 
-    A ``single_file`` is written by one task, which suits summaries but not ledgers.
+    An estimate of ``num_rows`` adds ranges until each has about ``ROWS_PER_FILE``. A
+    ``single_file`` is written by one task, which suits summaries but takes long for a ledger.
     """
     if single_file:
         rows = rows.repartition(1)
         return rows.sortWithinPartitions(*order) if order else rows
-    return sort_evenly(rows, order, MAX_SORTED_PARTITIONS) if order else rows
+    if not order:
+        return rows
+    usual = shuffle_partitions(rows.sparkSession)
+    ranges = min(max(num_rows // ROWS_PER_FILE, usual), MAX_SORTED_PARTITIONS)
+    return sort_evenly(rows, order, None if ranges == usual else ranges)
 
 
 def write_csv(rows: DataFrame, path: str, *, split: bool = True) -> int:
-    """Write CSV files with headers: one per partition, unless a long one may be ``split``."""
-    options = {"lineSep": "\n", "maxRecordsPerFile": MAX_ROWS_PER_CSV_FILE if split else 0}
+    """Write CSV files with headers: one per partition, unless a long one may be ``split``.
+
+    Rows that were :func:`arranged` must not be split, because the names of the parts do not sort.
+    """
+    options = {"lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE if split else 0}
     return _save(rows.withColumnsRenamed(CSV_HEADERS), path, "csv", **CSV_DIALECT, **options)
 
 
@@ -73,18 +88,25 @@ def write_by_region(rows: DataFrame, path: str) -> int:
 
     A salted shuffle spreads a huge region over all its partitions, and leaves a small one no more
     files than those, however many tasks read its rows. A region that cannot name a folder is filed
-    under its digest and keeps its text in a column.
+    under its digest, with a warning, and keeps its text in a column.
     """
     region, folder = F.col("region"), region_folder(F.col("region"))
     filed = rows.withColumns({REGION_TEXT: F.when(folder != region, region), "region": folder})
     salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     balanced = filed.withColumn("_salt", salt).hint("rebalance", "region", "_salt").drop("_salt")
-    return write_parquet(balanced, path, "region")
+    unfit = Observation()
+    figures = F.count(REGION_TEXT).alias("n"), F.min(REGION_TEXT).alias("example")
+    num_rows = write_parquet(balanced.observe(unfit, *figures), path, "region")
+    if unfit.get["n"]:
+        log.warning("%(n)d rows are filed under a digest of a region like %(example)r", unfit.get)
+    return num_rows
 
 
 def region_folder(region: Column) -> Column:
     """The partition value under which a region is filed."""
-    too_long = F.octet_length(region) > MAX_FOLDER_TEXT_BYTES
+    room, size = MAX_FOLDER_NAME_BYTES - len("region="), F.octet_length(region)
+    escaped_size = size + 2 * F.regexp_count(region, F.lit(_ESCAPED_IN_FOLDERS))
+    too_long = (3 * size > room) & (escaped_size > room)
     unfit = reduce(or_, map(region.contains, _RESERVED_TEXTS), too_long)
     return F.when(unfit, F.sha2(region, 384)).otherwise(empty_to_null(region))
 

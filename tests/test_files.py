@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyfence.schemas import CUSTOMERS, TRANSACTIONS
 from tallyfence.sources import readers, writers
-from tallyfence.streaming.runtime import session_settings
+from tallyfence.storage.settings import session_settings
 from tests.awkward_tables import TEXTS
 from tests.support import JAN, assert_rows, csv_files, customer, plan_of, txn, write_file
 
+CUSTOMER_HEADER = "CustomerID,Name,Region,SignupDate"
 AWKWARD_CUSTOMERS = [customer(n, text, text, JAN) for n, text in enumerate(TEXTS)]
 
 
@@ -51,17 +52,25 @@ def test_a_csv_value_that_does_not_fit_becomes_null(spark, tmp_path):
     assert readers.read_any(spark, str(path)).dtypes[0] == ("CustomerID", "int")
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('say "hi", Ann', True), ("two\nlines", False)])
-def test_a_long_csv_file_is_split_where_that_is_safe(
-    spark, table, tmp_path, monkeypatch, name, is_split
-):
-    customers = [customer(n, name=name) for n in range(500)]
-    writers.write_csv(table(customers, CUSTOMERS).repartition(1), str(tmp_path))
-    monkeypatch.setattr(readers, "MAX_UNSPLIT_FILE_BYTES", 2000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+@pytest.mark.parametrize("block_bytes", [2000, 10**8])
+def test_a_csv_file_gives_the_same_rows_however_it_is_split(spark, tmp_path, block_bytes):
+    lines = [f'{n},"say ""hi"", Ann",North,' + ("\r\n" if n % 2 else "\n") for n in range(500)]
+    (tmp_path / "c.csv").write_bytes("".join([f"{CUSTOMER_HEADER}\n", *lines]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
         read = readers.read_table(spark, str(tmp_path), CUSTOMERS)
-        assert (len(set(read.select(F.spark_partition_id()).collect())) > 1) == is_split
-        assert_rows(read, customers)
+        tasks = set(read.select(F.spark_partition_id()).collect())
+        assert (len(tasks) > 1) == (block_bytes == 2000)
+        assert_rows(read, [customer(n, name='say "hi", Ann') for n in range(500)])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("broken_lines", [[9], [9, 20]])
+def test_an_unclosed_quote_stops_the_read(spark, tmp_path, multi_line, broken_lines):
+    # The broken quotes are made up for the test.
+    lines = [f'{n},"Ann,North,' if n in broken_lines else f"{n},Ann,North," for n in range(100)]
+    (tmp_path / "c.csv").write_text("\n".join([CUSTOMER_HEADER, *lines]))
+    with pytest.raises(Exception, match="c.csv"):
+        readers.read_table(spark, str(tmp_path), CUSTOMERS, multi_line=multi_line).collect()
 
 
 def test_csv_keeps_awkward_text_for_any_reader(spark, table, tmp_path):
@@ -73,20 +82,20 @@ def test_csv_keeps_awkward_text_for_any_reader(spark, table, tmp_path):
     assert_rows([row[:2] for row in records], [(str(n), t or "") for n, t in enumerate(TEXTS)])
     expected = [customer(n, text or None, text or None, JAN) for n, text in enumerate(TEXTS)]
     assert_rows(readers.read_csv_export(spark, str(tmp_path), CUSTOMERS), expected)
-    assert_rows(readers.read_table(spark, str(tmp_path), CUSTOMERS), expected)
+    assert_rows(readers.read_table(spark, str(tmp_path), CUSTOMERS, multi_line=True), expected)
 
 
 def test_csv_files_in_name_order_hold_the_sorted_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(writers, "MAX_ROWS_PER_CSV_FILE", 50)
-    numbers = spark.range(1000)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert writers.write_csv(writers.arranged(numbers, [F.desc("id")]), str(tmp_path)) == 1000
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 1)
+    numbers = spark.range(1500)
+    countdown = writers.arranged(numbers, [F.desc("id")], num_rows=1500)
+    assert writers.write_csv(countdown, str(tmp_path), split=False) == 1500
     written = csv_files(tmp_path)
-    assert len(written) >= 20
-    assert [int(row[0]) for _, *rows in written for row in rows] == list(range(999, -1, -1))
+    assert len(written) > 1000
+    assert [int(row[0]) for _, *rows in written for row in rows] == list(range(1499, -1, -1))
     records = readers.read_csv_export(spark, str(tmp_path), numbers.schema)
     places = readers.with_file_positions(records).select("id", "row_no")
-    assert_rows(places, [(n, 1000 - n) for n in range(1000)])
+    assert_rows(places, [(n, 1500 - n) for n in range(1500)])
 
 
 def test_a_single_file_replaces_earlier_files(spark, tmp_path):
@@ -113,3 +122,12 @@ def test_each_exact_region_has_a_folder_that_is_read_alone(spark, table, tmp_pat
         alone = readers.read_by_region(spark, str(tmp_path), CUSTOMERS, region)
         assert "PartitionFilters: []" not in plan_of(alone)
         assert_rows(alone, [row])
+
+
+def test_any_reader_gets_back_every_region_that_can_name_a_folder(spark, table, tmp_path, log):
+    legal = [customer(n, region) for n, region in enumerate(["x" * 81, "y" * 248, "/" * 82])]
+    writers.write_by_region(table(legal, CUSTOMERS), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select(*CUSTOMERS.names), legal)
+    assert not log.text
+    writers.write_by_region(table([customer(1, "/" * 83)], CUSTOMERS), str(tmp_path))
+    assert "1 rows are filed under a digest" in log.text

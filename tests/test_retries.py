@@ -38,7 +38,8 @@ def test_the_analysis_and_its_export_are_whole(spark, awkward_dir, expected, tmp
     ledger, customers = ledger_and_customers(spark, awkward_dir)
     analysis = batch.analyse(unreliable(ledger), customers, batch.BatchOptions(OutlierRule("def5")))
     flagged = expected(sql.flagged(sql.ENRICHED, "def5"))
-    assert outputs.write_flagged(analysis.flagged, str(tmp_path)) == len(flagged)
+    arranged = outputs.arrange_flagged(analysis.flagged, analysis.region_stats)
+    assert outputs.write_flagged_csv(arranged, str(tmp_path)) == len(flagged)
     assert analysis.num_transactions == len(flagged)
     records = [record for _, *own in csv_files(tmp_path / outputs.FLAGGED_CSV) for record in own]
     flags = [(int(record[0]), record[-1]) for record in records]

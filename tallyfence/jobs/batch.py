@@ -20,12 +20,12 @@ from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts, with_region
 from tallyfence.sources import writers
 from tallyfence.storage import files
-from tallyfence.storage.scratch import Snapshot, snapshot
+from tallyfence.storage.scratch import Snapshot, held, snapshot
 
 log = logging.getLogger(__name__)
 
-# One task writes a single file, so a larger output is written as several all the same.
-MAX_SINGLE_FILE_ROWS = 5_000_000
+_KEYS = ("region",)
+_Record = Callable[[str, int], None]
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,6 @@ class Analysis(NamedTuple):
     """The results of the job; the two snapshots are computed already."""
 
     flagged: DataFrame
-    flag_totals: DataFrame
     monthly: Snapshot
     region_stats: Snapshot
 
@@ -62,21 +61,15 @@ def analyse(
 
     The summaries need only each row's region, which is far cheaper to look up than its customer.
     """
-    rule, keys = options.rule, ["region"]
     ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
     regional = with_region(ledger, customers, reused=["region", "tran_date", "amount"])
-    stats, monthly = side_by_side(
+    stats, monthly, enriched = side_by_side(
         transactions.sparkSession,
-        lambda: rule.fit(regional, keys),
-        lambda: snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans")),
-    )
-    enriched = clean_and_enrich(ledger, customers, reused=options.write_parquet)
-    return Analysis(
-        flagged=rule.apply(enriched, stats, keys),
-        flag_totals=outliers.flag_totals(rule.apply(regional, stats, keys)),
-        monthly=monthly,
-        region_stats=stats,
+        lambda: options.rule.fit(regional, _KEYS),
+        lambda: _summarise(regional, options),
+        lambda: clean_and_enrich(ledger, customers),
     )
+    return Analysis(options.rule.apply(enriched, stats, _KEYS), monthly, stats)
 
 
 def run(
@@ -88,6 +81,9 @@ def run(
 ) -> Analysis:
     """Run the whole job, replacing the outputs below ``output_base``.
 
+    The ledger is read four times: twice, in two columns, for the quartiles, and twice for the sort.
+    Every output, summary and report is then made from the sorted rows.
+
     A stopped run is simply started again. Until a run has finished, the status file beside the
     outputs says so. ``on_written`` is called with each output's path as soon as it is complete.
     """
@@ -101,65 +97,75 @@ def run(
 
     try:
         _protect_inputs(spark, inputs, output_base)
-        analysis = analyse(*inputs.read(spark, output_base), options)
-        outputs.write_status(spark, output_base, complete=False)
-        side_by_side(
-            spark,
-            lambda: _write_csv_outputs(analysis, output_base, options, record),
-            lambda: _write_parquet_output(analysis, output_base, options, record),
-            lambda: _log_reports(spark, analysis, options),
-        )
+        flagged, stats = _flag(*inputs.read(spark, output_base), options)
+        layout = options.single_file, options.sort_flagged
+        with held(outputs.arrange_flagged(flagged, stats, *layout)) as rows:
+            monthly = _summarise(rows, options)
+            outputs.write_status(spark, output_base, complete=False)
+            side_by_side(
+                spark,
+                lambda: _write_csv_outputs(rows, monthly, output_base, options, record),
+                lambda: _write_parquet_output(rows, output_base, options, record),
+                lambda: _log_reports(rows, monthly, options),
+            )
         outputs.write_status(spark, output_base, complete=True, rows=written)
     except Exception:
         log.exception("The batch run failed")
         raise
-    return analysis
+    return Analysis(flagged, monthly, stats)
+
+
+def _flag(
+    transactions: DataFrame, customers: DataFrame, options: BatchOptions
+) -> tuple[DataFrame, Snapshot]:
+    ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
+    stats, enriched = side_by_side(
+        transactions.sparkSession,
+        lambda: options.rule.fit(with_region(ledger, customers, reused=[*_KEYS, "amount"]), _KEYS),
+        lambda: clean_and_enrich(ledger, customers),
+    )
+    return options.rule.apply(enriched, stats, _KEYS), stats
+
+
+def _summarise(regional: DataFrame, options: BatchOptions) -> Snapshot:
+    return snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans"))
 
 
 def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> None:
     replaced = [FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET]
-    if inputs.raw_lines:
-        replaced += [TRANSACTION_LINES_FOLDER, CUSTOMER_LINES_FOLDER]
+    replaced += [TRANSACTION_LINES_FOLDER, CUSTOMER_LINES_FOLDER]
     for path in filter(None, (inputs.transactions_path, inputs.customers_path)):
         for name in replaced:
             if files.is_within(spark, path, files.child(output_base, name)):
                 raise ValueError(f"The run would replace its own input {path}")
 
 
-def _log_reports(spark: SparkSession, analysis: Analysis, options: BatchOptions) -> None:
+def _log_reports(flagged: DataFrame, monthly: Snapshot, options: BatchOptions) -> None:
     if not options.report_regions and not options.log_flag_counts:
         return
-    totals = snapshot(analysis.flag_totals)
+    totals = snapshot(outliers.flag_totals(flagged))
     if options.report_regions:
-        requests = reports.requests_for(spark, options.report_regions)
+        requests = reports.requests_for(flagged.sparkSession, options.report_regions)
         reporting.log_flag_report(reports.flag_report(totals, requests))
-        reporting.log_monthly_report(reports.monthly_report(analysis.monthly, requests))
+        reporting.log_monthly_report(reports.monthly_report(monthly, requests))
     if options.log_flag_counts:
         reporting.log_table("Rows per flag", outliers.flag_counts(totals.table), "row_no")
         reporting.log_table("Flags per region", outliers.flag_crosstab(totals.table), "region")
 
 
 def _write_csv_outputs(
-    analysis: Analysis, output_base: str, options: BatchOptions, record: Callable[[str, int], None]
+    arranged: DataFrame, monthly: Snapshot, output_base: str, options: BatchOptions, record: _Record
 ) -> None:
-    def as_one_file(num_rows: int) -> bool:
-        if options.single_file and num_rows > MAX_SINGLE_FILE_ROWS:
-            log.warning("%d rows are too many for a single file; writing several", num_rows)
-            return False
-        return options.single_file
-
-    single_file = as_one_file(analysis.num_transactions)
-    count = outputs.write_flagged(analysis.flagged, output_base, single_file, options.sort_flagged)
-    record(FLAGGED_CSV, count)
-    single_file = as_one_file(analysis.monthly.num_rows)
-    record(MONTHLY_CSV, outputs.write_monthly(analysis.monthly.table, output_base, single_file))
+    may_split = not (options.sort_flagged or options.single_file)
+    record(FLAGGED_CSV, outputs.write_flagged_csv(arranged, output_base, may_split))
+    record(MONTHLY_CSV, outputs.write_monthly(monthly.table, output_base, options.single_file))
 
 
 def _write_parquet_output(
-    analysis: Analysis, output_base: str, options: BatchOptions, record: Callable[[str, int], None]
+    arranged: DataFrame, output_base: str, options: BatchOptions, record: _Record
 ) -> None:
     path = files.child(output_base, FLAGGED_PARQUET)
     if options.write_parquet:
-        record(FLAGGED_PARQUET, writers.write_parquet(analysis.flagged, path))
-    elif files.exists(analysis.flagged.sparkSession, path):
+        record(FLAGGED_PARQUET, outputs.write_flagged_parquet(arranged, output_base))
+    elif files.exists(arranged.sparkSession, path):
         log.warning("%s is left from an earlier run; this run writes no Parquet", path)

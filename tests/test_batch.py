@@ -1,13 +1,17 @@
 """The batch job and its command line, from input files to output files."""
 
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfence import cli, schemas
-from tallyfence.jobs import batch, outputs
+from tallyfence.jobs import batch, control, outputs
 from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.parallel import side_by_side
 from tallyfence.jobs.self_checks import SelfCheckError
 from tallyfence.jobs.validation import ValidationError
+from tallyfence.sources import writers
 from tallyfence.sources.readers import MissingColumnsError
 from tests.support import FEB, assert_rows, csv_files, customer, txn, write_file
 
@@ -118,11 +122,69 @@ def test_a_failed_step_waits_for_the_others(spark):
     assert counts == [5]
 
 
-def test_a_large_output_is_not_forced_through_one_task(inputs_of, tmp_path, monkeypatch, log):
-    monkeypatch.setattr(batch, "MAX_SINGLE_FILE_ROWS", 5)
-    command(inputs_of(LEDGER), "--output-base", tmp_path, "--single-file", "--region-reports")
-    assert "11 rows are too many for a single file" in log.text
-    assert sum(len(rows) for _, *rows in csv_files(tmp_path / "tx_outliers.csv")) == 11
+@pytest.mark.parametrize("single_file", [False, True])
+def test_both_exports_hold_the_rows_in_order(spark, inputs_of, tmp_path, monkeypatch, single_file):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 1)
+    options = replace(NO_REPORTS, single_file=single_file, write_parquet=True)
+    batch.run(spark, inputs_of(LEDGER), str(tmp_path), options)
+    written, order = csv_files(tmp_path / "tx_outliers.csv"), [8, 1, 3, 5, 7, 0, 2, 4, 6, 9, 10]
+    assert (len(written) == 1) == single_file
+    assert [int(row[0]) for _, *rows in written for row in rows] == order
+    parts = map(pq.read_table, sorted((tmp_path / "outlib.tx_outliers").glob("*.parquet")))
+    assert [n for part in parts for n in part["transaction_id"].to_pylist()] == order
+
+
+def test_a_run_reads_the_ledger_four_times(spark, table, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            rows_read.add(len(rows))
+            yield rows
+
+    ledger = table(LEDGER, schemas.TRANSACTIONS).mapInArrow(counted, schemas.TRANSACTIONS)
+    customers = table([customer(1)], schemas.CUSTOMERS)
+    monkeypatch.setattr(Inputs, "read", lambda *_: (ledger, customers))
+    batch.run(spark, Inputs(), str(tmp_path), batch.BatchOptions(write_parquet=True))
+    assert rows_read.value == 4 * len(LEDGER)
+
+
+def test_a_default_run_accounts_for_every_csv_line(spark, tmp_path, log):
+    # The broken quote, the bad amount and the damaged header are made up for the test.
+    ledger, customers, base = tmp_path / "t.csv", tmp_path / "c.csv", str(tmp_path / "out")
+    ledger.mkdir()
+    lines = [f"x,{n},1,,,2," for n in range(1000)]
+    lines[9] = 'x,9,1,2024-01-15,Card,"2,extra'
+    header = "Status,TransactionID,customer_id,TRANDATE,PaymentMethod,Amount,Note"
+    (ledger / "a").write_bytes("\r\n".join([header, *lines]).encode())
+    (ledger / "b").write_text("Status;Tr\nx,1,7,soon,,N/A,\nx,2,7,,,1.0E7,\n")
+    customers.write_text("CustomerID,Name,Region,SignupDate\n1,Ann,North,\n1,Ann,South,\n")
+    batch.run(spark, Inputs(str(ledger), str(customers)), base, NO_REPORTS)
+    assert_rows(
+        control.control_totals(spark, str(ledger), base),
+        [
+            ("delivered", 1002, None),
+            ("rejected", 1, None),
+            ("accepted", 1001, 10_001_998.0),
+            ("flagged_output", 2000, 10_003_996.0),
+            ("monthly_output", 2000, 10_003_996.0),
+        ],
+    )
+    for warning in ("1 lines were", "1 fields of amount", "1 fields of tran_date", "'Status;Tr'"):
+        assert warning in log.text
+    (ledger / "c").write_text(f"{header}\nx,3,7,,,5,\n")
+    with pytest.raises(control.UnbalancedRunError, match="1 delivered lines"):
+        control.control_totals(spark, str(ledger), base)
+    with pytest.raises(MissingColumnsError, match="No header"):
+        Inputs(str(customers)).read(spark)
+
+
+def test_fields_span_lines_only_on_request(spark, tmp_path, log):
+    path = tmp_path / "c.csv"
+    path.write_text('CustomerID,Name,Region,SignupDate\n1,"two\nlines",North,soon\n')
+    _, customers = Inputs(customers_path=str(path), multi_line=True).read(spark)
+    assert_rows(customers, [customer(1, name="two\nlines")])
+    assert "1 fields of signup_date" in log.text
 
 
 def test_missing_columns_stop_the_run_before_it_writes(spark, inputs_of, tmp_path, log):

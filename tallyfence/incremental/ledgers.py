@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyfence import schemas
-from tallyfence.operators.id_sets import ID_SET, filter_by_ids, id_set, without_known_ids
+from tallyfence.functions.bits import bit_of, word_of
+from tallyfence.operators.id_sets import ID_SET, id_set, members, non_members, without_known_ids
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.storage.commits import Commit, CommitFolder
+from tallyfence.storage.scratch import snapshot
 
 KEY = "transaction_id"
 ARRIVAL_ORDER = ("received_at", "arrival_id")
 
 _RIVALS = ("winner", "replaces")
+_FILE_NAME = "_metadata.file_name"
+_IDS_BY_FILE = schemas.schema_of(ID_SET, file_name=StringType())
 
 
 def new_transactions(delivery: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -59,6 +63,9 @@ class UpsertLedger:
     A merge only adds the delivery's winning rows, so it writes no more than was delivered. Reading
     hides the rows that they replace, and :meth:`compact` does so for good. Deliveries may come in
     any order and more than once. ``schema`` names the columns to keep.
+
+    The ids in each file of the opening rows are stored in packed form. They tell which delivered
+    ids are corrections, and which files hold the corrected rows, without reading any opening row.
     """
 
     def __init__(
@@ -89,12 +96,15 @@ class UpsertLedger:
         """Write the ledger anew without its replaced rows; earlier commits are then unused."""
         opening, arrivals = self._current_rows()
         with self.commits.commit() as commit:
-            commit.write("opening", opening)
+            self.write_opening(commit, opening)
             commit.write("arrivals", arrivals)
 
     def write_opening(self, commit: Commit, transactions: DataFrame) -> DataFrame:
         """The work of :meth:`create` within a larger commit; returns the rows written."""
-        return commit.write("opening", with_finite_amounts(transactions).to(self._schema))
+        written = commit.write("opening", with_finite_amounts(transactions).to(self._schema))
+        words = written.groupBy(F.col(_FILE_NAME).alias("file_name"), word_of(KEY).alias("_word"))
+        commit.write("opening_ids", words.agg(F.bit_or(bit_of(KEY)).alias("_bits")))
+        return written
 
     def write_winners(self, commit: Commit, delivery: DataFrame, ids: DataFrame) -> DataFrame:
         """The work of :meth:`merge` within a larger commit; returns the rows written.
@@ -107,7 +117,7 @@ class UpsertLedger:
         delivered = with_finite_amounts(delivery).to(self._arrival_schema)
         stored = self._arrivals().select(KEY, version.alias("replaces"))
         rivals = delivered.select(KEY, version.alias("winner")).unionByName(
-            filter_by_ids(stored, ids, KEY), allowMissingColumns=True
+            members(stored, id_set(ids, KEY), KEY), allowMissingColumns=True
         )
         latest = rivals.groupBy(KEY).agg(*[F.max(side).alias(side) for side in _RIVALS])
         new, old = (F.struct(*[f"{side}.{name}" for name in ARRIVAL_ORDER]) for side in _RIVALS)
@@ -117,18 +127,32 @@ class UpsertLedger:
     def replaced_by(self, winners: DataFrame) -> DataFrame:
         """The rows that stop counting because of what :meth:`write_winners` returned."""
         is_first = F.col("replaces").isNull()
-        opening = filter_by_ids(self._opening(), winners.where(is_first), KEY)
+        hits = self._corrected_ids(winners.where(is_first))
+        corrected = snapshot(hits, file_names=F.collect_set("file_name"))
+        is_touched = F.col(_FILE_NAME).isin(list(corrected.metrics["file_names"]))
+        opening = members(self._opening().where(is_touched), _without_files(corrected.table), KEY)
         arrivals = winners.where(~is_first).select(KEY, "replaces.*")
         return opening.unionByName(arrivals.select(*self._schema.names))
 
     def _current_rows(self) -> tuple[DataFrame, DataFrame]:
         arrivals = self._arrivals()
-        opening = filter_by_ids(self._opening(), arrivals, KEY, "anti")
+        opening = non_members(self._opening(), _without_files(self._corrected_ids(arrivals)), KEY)
         return opening, last_per_key(arrivals, KEY, ARRIVAL_ORDER)
 
+    def _corrected_ids(self, arrivals: DataFrame) -> DataFrame:
+        """The opening ids that also arrived, packed, with the name of each file that holds some."""
+        arrived = id_set(arrivals, KEY).withColumnRenamed("_bits", "_arrived")
+        both = self.commits.read_latest("opening_ids", _IDS_BY_FILE).join(arrived, "_word")
+        shared = F.col("_bits").bitwiseAND(F.col("_arrived")).alias("_bits")
+        return both.select("_word", shared, "file_name").where(F.col("_bits") != 0)
+
     def _opening(self) -> DataFrame:
         return self.commits.read_latest("opening", self._schema)
 
     def _arrivals(self) -> DataFrame:
-        since = self.commits.require("opening")
+        since = self.commits.require("opening_ids")
         return self.commits.read_all("arrivals", self._arrival_schema, since)
+
+
+def _without_files(ids_by_file: DataFrame) -> DataFrame:
+    return ids_by_file.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence.incremental.ledgers import UpsertLedger
-from tallyfence.operators.summaries import MONTHLY_KEYS
+from tallyfence.operators.summaries import MONTHLY_KEYS, add_monthly_sums
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.schemas import schema_of
 
@@ -25,7 +25,8 @@ class StoredMonthlySummary:
     """The summary per region and month of a ledger in which each id's latest arrival counts.
 
     A refresh adds the delivery's winning rows and subtracts those they replace. Both the rows and
-    the new totals go into one commit, so a stopped or repeated refresh counts nothing twice.
+    the new totals go into one commit, so a stopped or repeated refresh counts nothing twice. Of the
+    opening ledger it reads only the files that hold a corrected id.
 
     Totals are kept apart by order of magnitude. When a mistyped 1e20 is corrected, its subtotal
     disappears with it, instead of having rounded away the cents of all other amounts.
@@ -55,16 +56,7 @@ class StoredMonthlySummary:
 
     def read(self) -> DataFrame:
         """The current monthly summary."""
-        return (
-            self._totals()
-            .groupBy(*MONTHLY_KEYS)
-            .agg(
-                F.sum("num_trans").alias("num_trans"),
-                F.sum("total_amt").alias("total_amt"),
-                F.try_divide(F.sum("total_amt"), F.sum("num_amounts")).alias("avg_amt"),
-                F.sum("num_negatives").alias("num_negatives"),
-            )
-        )
+        return add_monthly_sums(self._totals()).drop("num_amounts")
 
     def compact(self) -> None:
         """Write the postings anew without the replaced ones, so that refreshes read fewer files."""

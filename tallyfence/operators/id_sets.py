@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallyfence.functions.bits import IDS_PER_WORD, bit_of, has_bit, word_of
-from tallyfence.operators.joins import attach, lookup
+from tallyfence.operators.joins import attach
 from tallyfence.schemas import schema_of
 from tallyfence.storage.scratch import Snapshot, snapshot
-from tallyfence.storage.sizes import broadcast_budget, is_small
+from tallyfence.storage.sizes import broadcast_budget
 
 ID_SET = schema_of(_word=LongType(), _bits=LongType())
 
@@ -39,17 +39,27 @@ def count_surplus_rows(rows: DataFrame, key: str) -> int:
 
 
 def filter_by_ids(stored: DataFrame, other: DataFrame, key: str, how: str = "semi") -> DataFrame:
-    """The stored rows whose id is (``semi``) or is not (``anti``) in a smaller table.
+    """The stored rows whose id is (``semi``) or is not (``anti``) in a smaller table."""
+    return (members if how == "semi" else non_members)(stored, id_set(other, key), key)
 
-    Ids must not be null. The stored rows are not shuffled while the words fit a broadcast, and
-    ``semi`` skips the files whose ids all lie outside the other table's range.
+
+def members(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The rows whose id is in an ``ID_SET``. Files outside the range of its ids are skipped.
+
+    No row is shuffled while the set fits a broadcast, and otherwise only likely members are.
     """
-    ids = other.select(key)
-    if is_small(stored) and is_small(ids):
-        return lookup(stored, ids, [key], how)
-    if how == "semi":
-        return _members(stored, id_set(ids, key), key)
-    return _sieve(stored, snapshot(id_set(ids, key)), word_of(key), ~has_bit("_bits", key))
+    start = F.col("_word") * IDS_PER_WORD
+    kept = snapshot(words, least=F.min(start), greatest=F.max(start) + (IDS_PER_WORD - 1))
+    in_range = F.col(key).between(kept.metrics["least"], kept.metrics["greatest"])
+    likely, _ = _presort(rows.where(in_range | F.col(key).isNull()), kept, key)
+    return _sieve(likely, kept, word_of(key), has_bit("_bits", key))
+
+
+def non_members(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`members` leaves out; again only likely members are ever shuffled."""
+    kept = snapshot(words)
+    likely, strangers = _presort(rows, kept, key)
+    return _sieve(likely, kept, word_of(key), ~has_bit("_bits", key)).union(strangers)
 
 
 def without_known_ids(candidates: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -69,24 +79,23 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     even = F.col("_bits").bitwiseXOR(F.col("odd"))
     surplus = F.col("num_rows") - F.bit_count("_bits")
     suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("_bits"))
-    return _members(rows, words.where(surplus > 0).select("_word", suspects.alias("_bits")), key)
+    return members(rows, words.where(surplus > 0).select("_word", suspects.alias("_bits")), key)
 
 
-def _members(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
-    start, is_member = F.col("_word") * IDS_PER_WORD, has_bit("_bits", key)
-    kept = snapshot(words, least=F.min(start), greatest=F.max(start) + (IDS_PER_WORD - 1))
-    in_range = F.col(key).between(kept.metrics["least"], kept.metrics["greatest"])
-    rows = rows.where(in_range | F.col(key).isNull())
+def _presort(rows: DataFrame, words: Snapshot, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to meet the whole set, and those that are certainly not in it.
 
-    # A set too large to broadcast is folded until it fits. Like a Bloom filter, the folded set
-    # keeps all members and few other rows, so that only those are shuffled to meet the whole set.
+    A set too large to broadcast is folded until it fits. Like a Bloom filter, the folded set keeps
+    all members and few other rows.
+    """
     budget = broadcast_budget(rows.sparkSession)
-    if budget < kept.num_bytes < budget * IDS_PER_WORD:
-        size = max(kept.num_rows * budget // kept.num_bytes, 1)
-        folds = kept.table.groupBy(F.pmod(F.hash("_word"), size).alias("_word"))
-        folded = snapshot(folds.agg(F.bit_or("_bits").alias("_bits")))
-        rows = _sieve(rows, folded, F.pmod(F.hash(word_of(key)), size), is_member)
-    return _sieve(rows, kept, word_of(key), is_member)
+    if not budget < words.num_bytes < budget * IDS_PER_WORD:
+        return rows, rows.limit(0)
+    size = max(words.num_rows * budget // words.num_bytes, 1)
+    folds = words.table.groupBy(F.pmod(F.hash("_word"), size).alias("_word"))
+    folded = snapshot(folds.agg(F.bit_or("_bits").alias("_bits")))
+    fold, is_likely = F.pmod(F.hash(word_of(key)), size), has_bit("_bits", key)
+    return _sieve(rows, folded, fold, is_likely), _sieve(rows, folded, fold, ~is_likely)
 
 
 def _sieve(rows: DataFrame, words: Snapshot, word: Column, condition: Column) -> DataFrame:

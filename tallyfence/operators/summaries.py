@@ -30,6 +30,24 @@ def monthly_summary(regional: DataFrame, money_scale: int | None = None) -> Data
     return per_month(regional, ["region"], *_measures(money_scale))
 
 
+def monthly_sums(regional: DataFrame) -> DataFrame:
+    """A :func:`monthly_summary` with ``num_amounts`` for its mean, so that parts add up."""
+    amounts = F.count("amount").alias("num_amounts")
+    return per_month(regional, ["region"], *_measures(), amounts).drop("avg_amt")
+
+
+def add_monthly_sums(parts: DataFrame) -> DataFrame:
+    """The :func:`monthly_summary` of several :func:`monthly_sums`, still with ``num_amounts``."""
+    total = F.when(F.sum("num_amounts") > 0, F.sum("total_amt"))
+    return parts.groupBy(*MONTHLY_KEYS).agg(
+        F.sum("num_trans").alias("num_trans"),
+        total.alias("total_amt"),
+        F.try_divide(total, F.sum("num_amounts")).alias("avg_amt"),
+        F.sum("num_negatives").alias("num_negatives"),
+        F.sum("num_amounts").alias("num_amounts"),
+    )
+
+
 def monthly_order() -> list[Column]:
     """The order of monthly outputs: by region, then by month with the undated rows first."""
     return [F.asc_nulls_first(key) for key in MONTHLY_KEYS]

@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
+import random
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -9,9 +10,11 @@ from tallyfence.incremental.customers import CustomerTable, RepeatedCustomerErro
 from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger
 from tallyfence.incremental.monthly import StoredMonthlySummary
+from tallyfence.operators.summaries import monthly_summary
+from tallyfence.operators.transactions import clean, with_region
 from tallyfence.schemas import ARRIVALS, CUSTOMER_UPDATES, CUSTOMERS, TRANSACTIONS
-from tallyfence.storage import files
-from tests.support import FEB, NAN, arrival, assert_rows, customer, rows_of, txn
+from tallyfence.storage import files, sizes
+from tests.support import FEB, JAN, NAN, arrival, assert_rows, customer, metric_total, rows_of, txn
 
 OPENING = [txn(1, 10.0), txn(1, 10.0), txn(2, -20.0, day=FEB), txn(3, NAN), txn(3, NAN)]
 DELIVERIES = [
@@ -101,6 +104,62 @@ def test_refreshed_summary_forgets_replaced_rows(spark, table, tmp_path, order):
     assert_rows(summary.read(), [("North", "202401", 6, 74.01, 24.67, 0)])
 
 
+def test_a_month_left_without_amounts_has_no_total(spark, table, tmp_path):
+    customers, summary = table([customer(1)], CUSTOMERS), StoredMonthlySummary(spark, str(tmp_path))
+    summary.create(table([txn(1, 0.0), txn(2, None)], TRANSACTIONS), customers)
+    summary.refresh(table([arrival(1, 1, 1, 0.0, day=FEB)], ARRIVALS), customers)
+    expected = [("North", "202401", 1, None, None, 0), ("North", "202402", 1, 0.0, 0.0, 0)]
+    assert_rows(summary.read(), expected)
+
+
+def test_random_refreshes_equal_a_rebuild(spark, table, tmp_path):
+    chance = random.Random(1)
+
+    def details():
+        amount = chance.choice([None, NAN, 0.0, 0.0, -2.5, 12.25, 1e15])
+        return chance.randrange(400), amount, chance.randrange(60), chance.choice([JAN, FEB, None])
+
+    opening = [txn(*details()) for _ in range(300)]
+    feed = [arrival(n, chance.randrange(5), *details()) for n in range(450)]
+    customers = table([customer(n, str(n)) for n in range(50)], CUSTOMERS)
+    summary = StoredMonthlySummary(spark, str(tmp_path))
+    summary.create(table(opening, TRANSACTIONS), customers)
+    for delivery in (feed[300:], feed[:200], feed[150:350]):
+        summary.refresh(table(delivery, ARRIVALS), customers)
+    latest = {row[2]: row[2:] for row in sorted(feed, key=lambda row: (row[1], row[0]))}
+    unchanged = [row for row in opening if row[0] not in latest]
+    rebuilt = table([*unchanged, *latest.values()], TRANSACTIONS)
+    assert_rows(summary.read(), rows_of(monthly_summary(with_region(clean(rebuilt), customers))))
+
+
+@pytest.fixture
+def long_ledger(spark, table, tmp_path):
+    """A stored ledger of the ids below 64,000, in 16 files."""
+    ids = spark.range(64_000, numPartitions=16).toDF("transaction_id")
+    ledger = UpsertLedger(spark, str(tmp_path))
+    ledger.create(ids.unionByName(table([], TRANSACTIONS), allowMissingColumns=True))
+    return ledger
+
+
+@pytest.mark.parametrize(("ids", "num_files"), [([70_000], 0), ([5, 63_000, 70_000], 2)])
+def test_only_the_files_with_corrected_rows_are_read(long_ledger, table, ids, num_files):
+    delivery = table([arrival(n, 1, n) for n in ids], ARRIVALS)
+    with long_ledger.commits.commit() as commit:
+        winners = long_ledger.write_winners(commit, delivery, delivery)
+    replaced = long_ledger.replaced_by(winners.checkpoint())
+    assert metric_total(replaced, "Scan parquet", "numOutputRows") == 4000 * num_files
+    assert replaced.count() == num_files
+
+
+def test_reading_shuffles_only_rows_that_may_be_corrected(long_ledger, table, monkeypatch):
+    ids = [*range(0, 64_000, 100), *range(64_000, 80_000)]
+    long_ledger.merge(table([arrival(n, 1, n) for n in ids], ARRIVALS))
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 10_000)
+    current = long_ledger.read()
+    assert 640 <= metric_total(current, "Exchange", "shuffleRecordsWritten") - len(ids) < 6400
+    assert sorted(row.transaction_id for row in current.collect()) == list(range(80_000))
+
+
 def test_a_correction_leaves_the_region_in_which_it_was_counted(spark, table, tmp_path):
     summary = StoredMonthlySummary(spark, str(tmp_path))
     summary.create(table([txn(1, 10.0)], TRANSACTIONS), table([customer(1, "North")], CUSTOMERS))

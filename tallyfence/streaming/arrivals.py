@@ -1,8 +1,11 @@
 """Streams over the feed of arriving transactions.
 
-None sets a watermark: corrections reach back by months, and no row is too late to count.
+None sets a watermark: corrections reach back by months, and no row is too late to count. Customers
+are looked up batch by batch, so a customer who turns hot at any time is salted in that very batch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +13,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyfence import schemas
 from tallyfence.functions.ranks import DISCRETE
+from tallyfence.operators import sketches
+from tallyfence.operators.id_sets import filter_by_ids
 from tallyfence.operators.outliers import OutlierRule, only_outliers
-from tallyfence.operators.quantiles import APPROX, quartiles
-from tallyfence.operators.summaries import monthly_summary
+from tallyfence.operators.quantiles import with_sketched_quartiles
+from tallyfence.operators.summaries import add_monthly_sums, monthly_sums
 from tallyfence.operators.transactions import (
     clean,
     clean_and_enrich,
@@ -21,7 +26,9 @@ from tallyfence.operators.transactions import (
 )
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.scratch import snapshot
-from tallyfence.streaming.runtime import Destination, Feed, few_state_stores, session_settings
+from tallyfence.storage.settings import session_settings
+from tallyfence.storage.sizes import fits_broadcast
+from tallyfence.streaming.runtime import Destination, Feed, Transform
 
 STREAM_ACCURACY = 1000
 
@@ -48,8 +55,8 @@ _STATE_ON_DISK = {
 
 def enrich_arrivals(feed: Feed, customers: DataFrame, destination: Destination) -> StreamingQuery:
     """Append every arrival, cleaned and with its customer's details."""
-    enriched = clean_and_enrich(feed.stream(), customers, history=feed.landed())
-    return destination.append_rows(enriched.select(*ENRICHED_ARRIVALS.names))
+    enrich, columns = _per_batch(clean_and_enrich, customers), ENRICHED_ARRIVALS.names
+    return destination.append_rows(feed.stream(), lambda batch: enrich(batch).select(*columns))
 
 
 def drop_resends(feed: Feed, destination: Destination) -> StreamingQuery:
@@ -71,17 +78,25 @@ def drop_resends(feed: Feed, destination: Destination) -> StreamingQuery:
 
 def summarise_months(feed: Feed, customers: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep the monthly summary of all arrivals; the state is one row per region and month."""
-    with few_state_stores(feed.spark):
-        return destination.keep_summary(monthly_summary(_regional(feed, customers)))
+    locate = _per_batch(_regional, customers)
+    return destination.keep_summary(
+        feed.stream(), lambda batch: monthly_sums(locate(batch)), add_monthly_sums
+    )
 
 
 def track_quartiles(
     feed: Feed, customers: DataFrame, destination: Destination, accuracy: int = STREAM_ACCURACY
 ) -> StreamingQuery:
     """Keep each region's approximate quartiles; the state is one sketch per region."""
-    with few_state_stores(feed.spark):
-        stats = quartiles(_regional(feed, customers), ["region"], "amount", APPROX, accuracy)
-        return destination.keep_summary(stats)
+    locate, keys = _per_batch(_regional, customers), ["region"]
+
+    def sketch(batch: DataFrame) -> DataFrame:
+        return sketches.sketch_groups(locate(batch), keys, "amount", accuracy)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return with_sketched_quartiles(sketches.merge_groups(parts, keys, accuracy), accuracy)
+
+    return destination.keep_summary(feed.stream(), sketch, merge)
 
 
 def alert_on_outliers(
@@ -102,9 +117,20 @@ def alert_on_outliers(
         with fences.commit() as commit:
             commit.write("fences", rule.fit(amounts, ["region"]).table.withColumns(limits))
     stats = snapshot(fences.read_latest("fences", schemas.REGION_STATS))
-    flagged = rule.apply(_regional(feed, customers), stats, ["region"])
-    return destination.append_rows(only_outliers(flagged).select(*ALERTS.names))
+    locate = _per_batch(_regional, customers)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        return only_outliers(rule.apply(locate(batch), stats, ["region"])).select(*ALERTS.names)
+
+    return destination.append_rows(feed.stream(), alerts)
+
+
+def _regional(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_region(clean(batch), customers)
 
 
-def _regional(feed: Feed, customers: DataFrame) -> DataFrame:
-    return with_region(clean(feed.stream()), customers, history=feed.landed())
+def _per_batch(join: Callable[..., DataFrame], customers: DataFrame) -> Transform:
+    """A lookup for each batch. Customers too many to broadcast are first cut down to its own."""
+    if fits_broadcast(customers):
+        return lambda batch: join(batch, customers)
+    return lambda batch: join(batch, snapshot(filter_by_ids(customers, batch, "customer_id")).table)

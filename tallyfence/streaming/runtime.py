@@ -1,8 +1,7 @@
 """What all streams share: the file source, the triggers and sinks that survive a restart."""
 
 from collections import deque
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,10 @@ from tallyfence.sources.writers import write_parquet
 from tallyfence.storage import files
 from tallyfence.storage.commits import CommitFolder
 from tallyfence.storage.parquet import empty_table, read_parquet
-from tallyfence.storage.sizes import shuffle_partitions
 
 SUMMARY_VERSIONS_KEPT = 10
 
-# A cluster that grows on demand may have hardly any cores yet when a stream starts.
-_MIN_ASSUMED_CORES = 32
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,10 +38,6 @@ class Feed:
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.load(path, self.file_format, self.schema)
 
-    def landed(self) -> DataFrame:
-        """The rows that have landed so far, as a static table."""
-        return self.spark.read.load(self.path, self.file_format, self.schema)
-
 
 @dataclass(frozen=True)
 class Destination:
@@ -69,9 +62,13 @@ class Destination:
             return writer.trigger(processingTime=self.interval)
         return writer.trigger(availableNow=True)
 
-    def append_rows(self, rows: DataFrame) -> StreamingQuery:
-        """Append each row to a Parquet folder exactly once."""
-        return self.writer(rows).start(self.folder("rows"), "parquet")
+    def append_rows(self, stream: DataFrame, transform: Transform) -> StreamingQuery:
+        """Append what ``transform`` makes of each batch to a Parquet folder, exactly once."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self.append_batch(transform(batch), batch_id)
+
+        return self.writer(stream).foreachBatch(append).start()
 
     def append_batch(self, rows: DataFrame, batch_id: int, name: str = "rows") -> None:
         """Write one batch's rows as a partition of their own, which a replay writes again."""
@@ -83,50 +80,30 @@ class Destination:
             return empty_table(self.spark, schema)
         return read_parquet(self.spark, self.folder(name), schema)
 
-    def keep_summary(self, summary: DataFrame) -> StreamingQuery:
-        """Publish a whole new version of a streaming aggregate after each batch.
+    def keep_summary(
+        self, stream: DataFrame, summarise: Transform, merge: Transform
+    ) -> StreamingQuery:
+        """After each batch, ``merge`` its summary with the stored one and publish a new version.
 
-        A batch that is replayed publishes the same figures again. Of the versions that this run
-        wrote, the last few are kept for readers that are still at work on them.
+        A version records its batch, so one that is replayed is not counted again. Of the versions
+        that this run wrote, the last few are kept for readers that are still at work on them.
         """
-        versions = CommitFolder(self.spark, self.folder("summary"))
         written: deque[files.OwnFolder] = deque()
 
-        def publish(figures: DataFrame, _batch_id: int) -> None:
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            versions = CommitFolder(batch.sparkSession, self.folder("summary"))
+            if versions.finished() and versions.read_values()["batch_id"] >= batch_id:
+                return
+            added = summarise(batch)
             with versions.commit() as commit:
-                commit.write("figures", figures)
+                commit.write("figures", merge(added.union(self.read_summary(added.schema))))
+                commit.write_values({"batch_id": batch_id})
             written.append(commit.folder)
             if len(written) > SUMMARY_VERSIONS_KEPT:
                 written.popleft().remove()
 
-        return self.writer(summary).outputMode("complete").foreachBatch(publish).start()
+        return self.writer(stream).foreachBatch(publish).start()
 
     def read_summary(self, schema: StructType) -> DataFrame:
         """The version that :meth:`keep_summary` published last."""
         return CommitFolder(self.spark, self.folder("summary")).read_latest("figures", schema)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block; a stream keeps those it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for starting a stream with little state: at most one shuffle partition per core.
-
-    Every partition has a state store that is committed after each batch, even if it is empty.
-    """
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_ASSUMED_CORES)
-    partitions = min(shuffle_partitions(spark), cores)
-    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})

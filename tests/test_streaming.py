@@ -3,11 +3,13 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfence import schemas
+from tallyfence.storage.settings import session_settings
 from tallyfence.streaming import arrivals, ingest, runtime
-from tallyfence.streaming.runtime import Destination, Feed, session_settings
+from tallyfence.streaming.runtime import Destination, Feed
 from tests.support import (
     FEB,
     NAN,
@@ -16,6 +18,7 @@ from tests.support import (
     assert_rows,
     customer,
     grouped,
+    to_arrow,
     txn,
     write_file,
 )
@@ -91,18 +94,32 @@ def test_a_run_removes_only_its_own_old_summaries(deliver, customers, monkeypatc
         lambda feed, to: arrivals.summarise_months(feed, customers, to),
         [arrival(1, 1, 1)],
         [arrival(2, 1, 2)],
+        [arrival(3, 1, 3)],
     )
     versions = Path(destination.folder("summary")).iterdir()
     assert sorted(int(path.name.partition("-")[0]) for path in versions) == [0, 2]
-    assert destination.read_summary(schemas.MONTHLY).first().num_trans == 2
+    assert destination.read_summary(schemas.MONTHLY).first().num_trans == 3
 
 
-def test_summary_streams_do_not_get_thousands_of_state_stores(spark):
-    setting = "spark.sql.shuffle.partitions"
-    with session_settings(spark, {setting: "20000"}):
-        with runtime.few_state_stores(spark):
-            assert int(spark.conf.get(setting)) < 1000
-        assert spark.conf.get(setting) == "20000"
+def test_a_customer_who_turns_hot_after_the_start_is_split(
+    spark, customers, tmp_path, without_broadcast
+):
+    (tmp_path / "feed").mkdir()
+    feed = Feed(spark, str(tmp_path / "feed"), schemas.ARRIVALS)
+    destination = Destination(spark, str(tmp_path / "out"), interval="100 milliseconds")
+    flood = to_arrow([arrival(n, 1, n) for n in range(32_000)], schemas.ARRIVALS)
+    pq.write_table(flood, tmp_path / "landing.parquet", row_group_size=1000)
+    settings = {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        query = arrivals.enrich_arrivals(feed, customers, destination)
+        try:
+            query.processAllAvailable()
+            (tmp_path / "feed" / "a.parquet").hardlink_to(tmp_path / "landing.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    loads = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/rows/*/*.parquet")]
+    assert sum(loads) == 32_000 > 2.5 * max(loads)
 
 
 def test_quartiles_keep_their_bound_while_amounts_drift(deliver, customers):

@@ -49,6 +49,11 @@ def enrich(
     """
     details = customers.select(*schemas.CUSTOMERS.names)
     joined = lookup(transactions, details, ["customer_id"], reused=reused, history=history)
+    return with_customer_defaults(joined)
+
+
+def with_customer_defaults(joined: DataFrame) -> DataFrame:
+    """Fill in ``Unknown_<id>`` for a missing name and Unknown for a missing region."""
     name = F.coalesce("customer_name", cleaning.placeholder_name(F.col("customer_id")))
     return joined.withColumns(
         {"customer_name": name, "region": cleaning.or_unknown(F.col("region"))}

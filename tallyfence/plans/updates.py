@@ -8,12 +8,14 @@ from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger, new_transactions
 from tallyfence.incremental.monthly import StoredMonthlySummary
 from tallyfence.jobs.outputs import write_monthly
+from tallyfence.operators.history import enrich_as_of
 from tallyfence.operators.id_sets import id_set
 from tallyfence.operators.outliers import OutlierRule, changed_flags
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, ledger_and_customers, load, output_folder
+from tallyfence.schemas import CUSTOMER_DETAILS
 from tallyfence.storage import files
 
 NUM_DELIVERIES = 3
@@ -117,6 +119,25 @@ RESTATE_MONTHLY_FOR_CUSTOMER_UPDATES_SQL = f"""
     WHERE old_region <> new_region GROUP BY ALL"""
 
 
+def customer_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book each arrival to the customer record that was valid when it came."""
+    names = ("txn_arrivals", "customers", "customer_updates")
+    tables = [load(spark, data_dir, name) for name in names]
+    columns = ["arrival_id", "transaction_id", "customer_id", "amount", "year_month", "update_id"]
+    return clean(enrich_as_of(*tables)).select(*columns, *CUSTOMER_DETAILS.names)
+
+
+CUSTOMER_AS_OF_LOOKUP_SQL = f"""
+    SELECT arrival_id, transaction_id, a.customer_id, amount, year_month, update_id,
+        coalesce(customer_name, 'Unknown_' || a.customer_id) AS customer_name,
+        coalesce(region, 'Unknown') AS region, signup_date
+    FROM {sql.cleaned("txn_arrivals")} a
+    LEFT JOIN (FROM customer_updates UNION ALL BY NAME FROM customers) r
+        ON r.customer_id = a.customer_id AND coalesce(r.received_at <= a.received_at, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY arrival_id ORDER BY r.received_at DESC NULLS LAST, update_id DESC) = 1"""
+
+
 def reflag_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose flag changes once appended ones have moved the quartiles."""
     ledger, customers = ledger_and_customers(spark, data_dir)

@@ -19,8 +19,8 @@ def format_parts(
 ) -> DataFrame:
     """A row per ``conv_id`` and ``part``, with ``n_turns``, ``segments`` and ``outcomes``.
 
-    ``outcomes`` maps each state in which the part might begin to the ``state`` in which it would end
-    and the number of turns ``passed`` before any rejection. :func:`validate` chains them.
+    ``outcomes`` maps each state in which the part might begin to the ``state`` in which it would
+    end and the number of turns ``passed`` before any rejection. :func:`validate` chains them.
     """
     if turns_per_part < 1:
         raise ValueError("A part holds at least one turn")
@@ -53,8 +53,8 @@ def format_parts(
 def validate(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, from its parts but without moving any text: how its turn order fares.
 
-    The columns are ``conv_id``, ``n_turns``, ``valid`` and ``first_error``, which is the place, from
-    0, of the first turn that the machine rejects, or null.
+    The columns are ``conv_id``, ``n_turns``, ``valid`` and ``first_error``, which is the place,
+    from 0, of the first turn that the machine rejects, or null.
     """
     return _chained(parts, template).drop("parts")
 
@@ -68,9 +68,9 @@ def format_conversations(
     use :func:`format_parts` and :func:`validate` if one may be too long for that.
 
     Invalid conversations are marked but formatted all the same. Null roles and texts are empty, and
-    texts of any length are kept whole. Turns with a null number come first, ties go by role and then
-    text, and a repeated row is another turn. Rows with a null ``conv_id`` form one conversation. An
-    empty table gives an empty result, and other columns are ignored.
+    texts of any length are kept whole. Turns with a null number come first, ties go by role and
+    then text, and a repeated row is another turn. Rows with a null ``conv_id`` form one
+    conversation. An empty table gives an empty result, and other columns are ignored.
     """
     whole = _chained(format_parts(turns, template, turns_per_part), template, "segments")
     joined = whole.withColumn("segments", F.flatten("parts.segments")).drop("parts")

@@ -24,8 +24,8 @@ class ChatTemplate:
     """How turns are marked, which of them are learned, and in what order roles may speak.
 
     A turn is its role's header, its escaped text and ``turn_end``. A role without a header is spelt
-    out, URL-encoded, between the two parts of ``other_header``. Inside texts, ``escape`` and each of
-    the ``controls`` become ``escape`` and a digit, so no text can forge a header or end a turn.
+    out, URL-encoded, between the two parts of ``other_header``. Inside texts, ``escape`` and each
+    of the ``controls`` become ``escape`` and a digit, so no text can forge a header or end a turn.
 
     ``transitions`` maps a state and a role to the next state, beginning at ``START``. Any other
     step leads to ``REJECTED`` for good. A conversation is valid if it ends in an ``accepting``

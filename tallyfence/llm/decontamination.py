@@ -89,12 +89,14 @@ def longest_matches(
     def search(block: ItemBlock, shard: pa.RecordBatch) -> pa.RecordBatch:
         return block.longest_matches(shard["doc_id"], shard["text"])
 
-    schema = f"item_id {_id_type(benchmark)}, item_start long, length long, doc_id long, doc_start long"
+    places = "item_start long, length long, doc_id long, doc_start long"
+    schema = f"item_id {_id_type(benchmark)}, {places}"
     passes = _passes(docs, benchmark, search, schema, shard_bytes, block_bytes)
     found = reduce(DataFrame.union, passes).where(F.col("length") >= min_words)
     rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "doc_start")
     best = F.min_by(F.struct("length", "doc_id", "doc_start"), rank).alias("best")
-    return found.groupBy("item_id", "item_start").agg(best).select("item_id", "item_start", "best.*")
+    suffix = ["item_id", "item_start"]
+    return found.groupBy(*suffix).agg(best).select(*suffix, "best.*")
 
 
 def _passes(

@@ -35,14 +35,15 @@ def near_duplicates(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if the cosine of their ``embedding``, in double precision, is at least the
-    threshold. No pair below it links. A pair right at it is found with probability ``recall``, closer
-    pairs more surely, and equal vectors always. ``component_id`` is the smallest id reachable by
-    links, and the rows with that id are kept. ``tile_side`` has no effect on the result.
-
-    A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing,
-    and so do vectors of different lengths with each other. Repeated rows are copies that link. A null
-    id is never the smallest, unless its group has no other. An empty table gives an empty result, and
-    other columns are ignored.
+    threshold. No pair below it links. A pair right at it is found with probability ``recall``,
+    closer pairs more surely, and equal vectors always. ``component_id`` is the smallest id
+    reachable by links, and the rows with that id are kept. ``tile_side`` has no effect on the
+    result.
+
+    A vector that is null, empty or zero, or holds a null or non-finite component, links with
+    nothing, and so do vectors of different lengths with each other. Repeated rows are copies that
+    link. A null id is never the smallest, unless its group has no other. An empty table gives an
+    empty result, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and tile_side >= 1):
         raise ValueError("Need 0 < threshold <= 1, 0 < recall < 1 and tile_side >= 1")

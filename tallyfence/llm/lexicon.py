@@ -29,8 +29,8 @@ class Lexicon:
     """Abusive terms with their weights, and harmless phrases inside which they do not count.
 
     A term or exception is one or more whole words, and with a final ``*`` its last word may go on.
-    The score of a text is the logistic function of ``bias`` plus the weights of all its matches times
-    its :meth:`length_factor`.
+    The score of a text is the logistic function of ``bias`` plus the weights of all its matches
+    times its :meth:`length_factor`.
     """
 
     weights: Mapping[str, float]
@@ -82,8 +82,10 @@ class Matcher:
 
     def hits(self, folded: str) -> list[Hit]:
         """The matches of terms that do not lie inside a match of an exception."""
+        if not self._automaton:
+            return []
         hits, excused = [], []
-        for last, (term, length, closing) in self._automaton.iter(folded) if self._automaton else ():
+        for last, (term, length, closing) in self._automaton.iter(folded):
             end = last + 1 - closing
             if term is None:
                 excused.append((end - length, end))

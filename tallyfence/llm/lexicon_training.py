@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyfence.llm import documents
 from tallyfence.llm.lexicon import Lexicon, Matcher, count_words, fold
 from tallyfence.storage.scratch import store
-from tallyfence.storage.sizes import shuffle_partitions
+from tallyfence.storage.settings import shuffle_partitions
 
 MAX_EXAMPLES_PER_CLASS = 5_000
 MAX_TERMS = 2_000
@@ -98,7 +98,7 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
-    """The words and word pairs around matches that several clean documents and no toxic one have."""
+    """The words and word pairs around matches that only clean documents have, and several."""
     counts = _count_by_class(examples, _per_text(lexicon, _contexts, pa.string()))
     harmless = (F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_EXCUSING_DOCUMENTS)
     short = F.length("phrase") <= 2 * _MAX_TERM_CHARS

@@ -69,10 +69,10 @@ def pack(
 ) -> DataFrame:
     """A row per piece of a document, such that every token lies in exactly one piece.
 
-    A document is the ids of its ``text`` followed by ``end_id``. A piece has ``doc_id``, ``source``,
-    ``doc_tokens``, its ``start`` in the document, its ``length``, its ``sequence_id`` and ``offset``
-    there, and its ``ids`` as little-endian unsigned 32-bit integers. The tokenizer defaults to
-    ``TOKENIZER_FILE`` in the folder that the environment variable TOKENIZER_DIR names.
+    A document is the ids of its ``text`` followed by ``end_id``. A piece has ``doc_id``,
+    ``source``, ``doc_tokens``, its ``start`` in the document, its ``length``, its ``sequence_id``
+    and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. The tokenizer
+    defaults to ``TOKENIZER_FILE`` in the folder that the environment variable TOKENIZER_DIR names.
 
     A null or empty text is ``end_id`` alone, and a long one spans many sequences. Null ids and
     sources are kept as they are, repeated rows are each packed, an empty table gives an empty

@@ -76,7 +76,8 @@ def redact_pii(docs: DataFrame) -> DataFrame:
     def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner()
         for texts in batches:
-            yield pa.array([text and scanner.redact(text) for text in texts.to_pylist()], texts.type)
+            cleaned = [text and scanner.redact(text) for text in texts.to_pylist()]
+            yield pa.array(cleaned, texts.type)
 
     return docs.withColumn("text", redacted("text"))
 

@@ -12,7 +12,7 @@ that its interval touches. Neither side is broadcast. Equal keys are spread over
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfence.storage.sizes import shuffle_partitions
+from tallyfence.storage.settings import shuffle_partitions
 
 # Two bytes that UTF-8 never uses. The first ends a key, and the second follows all with a prefix.
 _END_OF_KEY = b"\xfe"
@@ -43,7 +43,8 @@ def with_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.struct(closing.alias("position"), F.lit(-1).alias("step")),
     )
     events = prefixes.withColumn("slab", F.explode(slabs)).select("slab", "value", F.inline(ends))
-    so_far = Window.partitionBy("slab").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    sweep = Window.partitionBy("slab").orderBy("position")
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, 0)
     height = F.coalesce(F.sum("step").over(so_far), F.lit(0)).cast("int")
     tallest = events.select(height.alias("height")).agg(F.max("height")).first()[0] or 1
 

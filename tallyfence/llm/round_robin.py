@@ -17,7 +17,7 @@ from tallyfence.llm.arrays import expand
 
 
 class Turns(NamedTuple):
-    """Parts of runs of tokens: their ``run``, ``start`` in it, ``length`` and output ``position``."""
+    """Parts of runs of tokens: their ``run``, ``start`` in it, ``length`` and ``position``."""
 
     run: np.ndarray
     start: np.ndarray

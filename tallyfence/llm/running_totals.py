@@ -13,10 +13,10 @@ def with_total_before(
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``size`` over the rows that precede each in its group.
 
-    A group is dealt into ``LANES`` lanes by a hash of the first ``order`` column, and its rows stand
-    lane by lane, in ``order`` within each. That is a repeatable shuffle, and no window is larger
-    than one lane or the list of a group's lanes. ``rows`` is read twice, so it should be stored,
-    and its ``groups`` must not be null.
+    A group is dealt into ``LANES`` lanes by a hash of the first ``order`` column, and its rows
+    stand lane by lane, in ``order`` within each. That is a repeatable shuffle, and no window is
+    larger than one lane or the list of a group's lanes. ``rows`` is read twice, so it should be
+    stored, and its ``groups`` must not be null.
     """
     keys = [*groups, "_lane"]
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(order[0]), F.lit(LANES)))

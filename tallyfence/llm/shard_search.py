@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from tallyfence.llm.arrays import binary_array, expand, offsets_of, text_bytes
 from tallyfence.llm.suffix_array import Matches, SuffixArray
 
-# Words consist of ASCII letters, lower-cased, digits and all non-ASCII characters. Other bytes are 0.
+# Words consist of ASCII letters, lower-cased, digits and all non-ASCII characters. Other bytes are
+# 0.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLD = bytes(byte if byte in _WORD_BYTES else 0 for byte in range(256)).lower()
 

@@ -27,7 +27,7 @@ _HASH_BITS = 62
 
 
 class Bucket(NamedTuple):
-    """The hashes from ``start`` that share its first ``depth`` bits, and the rows that have them."""
+    """The hashes from ``start`` that share its first ``depth`` bits, and their rows."""
 
     start: int
     depth: int
@@ -73,7 +73,9 @@ def row_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id") -> Directory:
+def build_directory(
+    docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id"
+) -> Directory:
     """Split buckets until each fits ``max_bytes`` or holds a single key.
 
     Each pass measures a few more bits than the oversized buckets should need, so that two passes

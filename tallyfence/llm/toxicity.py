@@ -18,9 +18,9 @@ THRESHOLD = 0.5
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per row: ``doc_id`` and a ``score`` from 0 to 1, which depends on its ``text`` alone.
 
-    Null and empty texts score like any text without matches, and texts of any length are read whole.
-    Repeated rows each get a result row, null ids are kept, an empty table gives an empty result, and
-    other columns are ignored.
+    Null and empty texts score like any text without matches, and texts of any length are read
+    whole. Repeated rows each get a result row, null ids are kept, an empty table gives an empty
+    result, and other columns are ignored.
     """
     return docs.select("doc_id", _score(lexicon).alias("score"))
 

@@ -17,18 +17,18 @@ ALLOW, BLOCK = "allow", "block"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Per page: ``page_id``, ``url``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
+    """Per page: ``page_id``, ``url``, ``host``, ``path``, the deciding ``rule`` and ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path runs on to a ``?`` or ``#``. ``rules`` has ``host``, ``path`` and ``verdict``. A rule
-    fits its host and all subdomains if the page's path starts with its own. The rule that is longest
-    when written as host and path wins, then the one with the longer host, and then block. Without a
-    fitting rule, ``rule`` is null and the verdict is the ``default``.
+    fits its host and all subdomains if the page's path starts with its own. The rule that is
+    longest when written as host and path wins, then the one with the longer host, and then block.
+    Without a fitting rule, ``rule`` is null and the verdict is the ``default``.
 
     A URL that is null or has no ``://`` has an empty host and path and fits no rule. URLs of any
-    length are read whole, repeated rows each get a result row, and null ids are kept. A rule without
-    a host or verdict is ignored, a null path is empty, and a verdict other than allow or block is an
-    error. Either table may be empty, and other columns are ignored.
+    length are read whole, repeated rows each get a result row, and null ids are kept. A rule
+    without a host or verdict is ignored, a null path is empty, and a verdict other than allow or
+    block is an error. Either table may be empty, and other columns are ignored.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict must be {ALLOW} or {BLOCK}")

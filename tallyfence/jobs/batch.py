@@ -18,7 +18,6 @@ from tallyfence.operators import outliers, reports
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean_and_enrich, with_finite_amounts, with_region
-from tallyfence.sources import writers
 from tallyfence.storage import files
 from tallyfence.storage.scratch import Snapshot, held, snapshot
 

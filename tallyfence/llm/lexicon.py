@@ -57,7 +57,9 @@ def fold(text: str) -> str:
     Case, compatibility forms, invisible characters and homoglyphs are folded, and so are digits and
     signs that touch a letter. Accented letters stay, because they tell words apart.
     """
-    plain = _UNUSUAL.sub(_plain_character, unicodedata.normalize("NFKC", text).casefold())
+    plain = unicodedata.normalize("NFKC", text).casefold()
+    if unusual := set(_UNUSUAL.findall(plain)):
+        plain = plain.translate({ord(character): _plainer(character) for character in unusual})
     spelt = _STAND_IN_RUN.sub(_letters, plain.encode())
     return b" ".join([b"", *spelt.translate(_BLANK_SIGNS).split(), b""]).decode()
 
@@ -105,8 +107,7 @@ class Matcher:
         return (1 + math.tanh(logit / 2)) / 2
 
 
-def _plain_character(found: re.Match) -> str:
-    character = found[0]
+def _plainer(character: str) -> str:
     if _INVISIBLE.match(character):
         return ""
     return _HOMOGLYPHS.get(character, character) if _WORD_CHARACTER.match(character) else " "

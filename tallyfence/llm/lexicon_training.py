@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyfence.llm import documents
-from tallyfence.llm.lexicon import Lexicon, Matcher, count_words, fold
+from tallyfence.llm.lexicon import Hit, Lexicon, Matcher, count_words, fold
 from tallyfence.storage.scratch import store
 from tallyfence.storage.settings import shuffle_partitions
 
@@ -25,12 +25,15 @@ MAX_TERMS = 2_000
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MAX_TERM_CHARS = 40
-_MIN_TOXIC_DOCUMENTS = 2
-_MIN_LIFT = 3
+# A term must be this many times more frequent among toxic documents, with this log-likelihood
+# ratio.
+_MIN_LIFT, _MIN_MERIT = 3, 12
 _MIN_EXCUSING_DOCUMENTS = 3
 
-_SPARSITY, _SHRINKAGE = 0.02, 0.002
-_SWEEPS = 60
+# The share of labels that are taken to be wrong, or right for reasons that no term explains.
+_LABEL_NOISE = 0.05
+_SPARSITY, _SHRINKAGE = 0.01, 0.002
+_SWEEPS, _SWEEPS_PER_ADMISSION = 120, 10
 _MAX_STEP = 1.0
 _MAX_BIAS = -1.0
 
@@ -82,7 +85,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems that are most clearly more frequent among toxic documents."""
+    """The words and stems that are most clearly more frequent among toxic documents.
+
+    A document counts once for a word, and for a stem once per different word that it starts. A stem
+    has to count more than any of its longer forms, or it would only be vaguer.
+    """
 
     def terms(word: Column) -> Column:
         lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda n: n <= F.length(word))
@@ -93,8 +100,16 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
     counts = _count_by_class(examples, F.flatten(F.transform(words, terms)))
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     lift = toxic / n_toxic / ((clean + 0.5) / (n_clean + 0.5))
-    fitting = F.length("phrase").between(1, _MAX_TERM_CHARS) & (toxic >= _MIN_TOXIC_DOCUMENTS)
-    return _best(counts.where(fitting & (lift >= _MIN_LIFT)), toxic * F.log(lift), max_terms)
+    merit, fitting = toxic * F.log(lift), F.length("phrase").between(1, _MAX_TERM_CHARS)
+    telling = counts.where(fitting & (lift >= _MIN_LIFT) & (merit >= _MIN_MERIT))
+    best = _best(telling, merit, max_terms)
+    vague = {
+        stem
+        for term, count in best.items()
+        for stem in (f"{term.rstrip('*')[:length]}*" for length in _STEM_LENGTHS)
+        if stem != term and best.get(stem) == count
+    }
+    return [term for term in best if term not in vague]
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
@@ -102,18 +117,19 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list
     counts = _count_by_class(examples, _per_text(lexicon, _contexts, pa.string()))
     harmless = (F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_EXCUSING_DOCUMENTS)
     short = F.length("phrase") <= 2 * _MAX_TERM_CHARS
-    return _best(counts.where(harmless & short), F.col("n_clean"), max_phrases)
+    return list(_best(counts.where(harmless & short), F.col("n_clean"), max_phrases))
 
 
 def _count_by_class(examples: DataFrame, phrases: Column) -> DataFrame:
-    found = examples.select("toxic", F.explode(F.array_distinct(phrases)).alias("phrase"))
+    found = examples.select("toxic", F.explode(phrases).alias("phrase"))
     return found.groupBy("phrase").agg(
         F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")
     )
 
 
-def _best(counts: DataFrame, merit: Column, limit: int) -> list[str]:
-    return [row.phrase for row in counts.orderBy(merit.desc(), "phrase").limit(limit).collect()]
+def _best(counts: DataFrame, merit: Column, limit: int) -> dict[str, int]:
+    rows = counts.orderBy(merit.desc(), "phrase").limit(limit).collect()
+    return {row.phrase: row.n_toxic for row in rows}
 
 
 def _per_text(lexicon: Lexicon, find: Callable, element: pa.DataType) -> Column:
@@ -129,7 +145,7 @@ def _per_text(lexicon: Lexicon, find: Callable, element: pa.DataType) -> Column:
     return found("folded")
 
 
-def _contexts(folded: str, hits: list, lexicon: Lexicon) -> list[str]:
+def _contexts(folded: str, hits: list[Hit], lexicon: Lexicon) -> list[str]:
     phrases = set()
     for hit in hits:
         end = folded.index(" ", hit.end)
@@ -138,7 +154,7 @@ def _contexts(folded: str, hits: list, lexicon: Lexicon) -> list[str]:
     return list(phrases)
 
 
-def _evidence(folded: str, hits: list, lexicon: Lexicon) -> list[tuple[str, float]]:
+def _evidence(folded: str, hits: list[Hit], lexicon: Lexicon) -> list[tuple[str, float]]:
     factor = lexicon.length_factor(count_words(folded))
     return [(term, n * factor) for term, n in Counter(hit.term for hit in hits).items()]
 
@@ -146,7 +162,9 @@ def _evidence(folded: str, hits: list, lexicon: Lexicon) -> list[tuple[str, floa
 def _fit(examples: pa.Table) -> tuple[dict[str, float], float]:
     """Logistic regression with non-negative weights and an elastic net, by coordinate descent.
 
-    A word that merely keeps company with abuse explains nothing more, and so gets no weight.
+    A word that merely keeps company with abuse explains nothing more, and so gets no weight. A
+    label is believed only as far as ``_LABEL_NOISE`` allows, so one odd document cannot sway a
+    term.
     """
     labels, evidence = examples["toxic"].to_numpy(), examples["evidence"].combine_chunks()
     cells = pa.Table.from_struct_array(evidence.flatten())
@@ -158,15 +176,19 @@ def _fit(examples: pa.Table) -> tuple[dict[str, float], float]:
     }
     weights = dict.fromkeys(sorted(features, key=lambda term: (-len(features[term][0]), term)), 0.0)
     bias, margins = Lexicon.bias, np.zeros(len(labels))
+    odds_against = np.where(labels == 1, _LABEL_NOISE, 1 / _LABEL_NOISE)
 
     def newton_step(rows: np.ndarray | slice, x: np.ndarray | float, pull: float) -> float:
         chance = (1 + np.tanh((bias + margins[rows]) / 2)) / 2
-        slope = np.sum((chance - labels[rows]) * x) + pull
+        believed = chance / (chance + odds_against[rows] * (1 - chance))
+        slope = np.sum((chance - believed) * x) + pull
         curvature = np.sum(chance * (1 - chance) * x * x) + _SHRINKAGE
         return float(min(max(-slope / curvature, -_MAX_STEP), _MAX_STEP))
 
-    for _ in range(_SWEEPS):
+    for sweep in range(_SWEEPS):
         for term, weight in weights.items():
+            if not weight and sweep % _SWEEPS_PER_ADMISSION:
+                continue
             rows, x = features[term]
             weights[term] = max(weight + newton_step(rows, x, _SPARSITY + _SHRINKAGE * weight), 0.0)
             margins[rows] += (weights[term] - weight) * x

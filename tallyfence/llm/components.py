@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfence.llm.arrays import unite
@@ -53,7 +53,7 @@ def _simple_graph(links: DataFrame) -> Snapshot:
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("label"))
 
     best = F.least(ranked("a"), ranked("b")).alias("best")

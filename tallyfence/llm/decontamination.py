@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def _passes(
     shard_bytes: int,
     block_bytes: int,
 ) -> list[DataFrame]:
-    def scan(batches: Iterator[pa.RecordBatch], items) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch], items: Broadcast) -> Iterator[pa.RecordBatch]:
         block = ItemBlock(items.value)
         return (search(block, shard) for shard in bounded_batches(batches, "text", shard_bytes))
 

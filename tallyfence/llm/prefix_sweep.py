@@ -70,7 +70,7 @@ def _boundaries(positions: DataFrame) -> list[bytes]:
 
 def _slab(position: Column, boundaries: list[bytes]) -> Column:
     """The number of boundaries at or before the position, by binary search."""
-    table = F.array(*map(F.lit, boundaries))
+    table = F.expr("array(" + ", ".join(f"X'{boundary.hex()}'" for boundary in boundaries) + ")")
     strides = F.lit([2**bit for bit in reversed(range(len(boundaries).bit_length()))])
 
     def advance(count: Column, stride: Column) -> Column:

@@ -71,6 +71,19 @@ def analyse(
     return Analysis(options.rule.apply(enriched, stats, _KEYS), monthly, stats)
 
 
+def flag_ledger(
+    transactions: DataFrame, customers: DataFrame, rule: OutlierRule = OutlierRule()
+) -> tuple[DataFrame, Snapshot]:
+    """The cleaned, enriched and flagged transactions, and the quartiles of their regions."""
+    ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
+    stats, enriched = side_by_side(
+        transactions.sparkSession,
+        lambda: rule.fit(with_region(ledger, customers, reused=[*_KEYS, "amount"]), _KEYS),
+        lambda: clean_and_enrich(ledger, customers),
+    )
+    return rule.apply(enriched, stats, _KEYS), stats
+
+
 def run(
     spark: SparkSession,
     inputs: Inputs,
@@ -96,7 +109,7 @@ def run(
 
     try:
         _protect_inputs(spark, inputs, output_base)
-        flagged, stats = _flag(*inputs.read(spark, output_base), options)
+        flagged, stats = flag_ledger(*inputs.read(spark, output_base), options.rule)
         layout = options.single_file, options.sort_flagged
         with held(outputs.arrange_flagged(flagged, stats, *layout)) as rows:
             monthly = _summarise(rows, options)
@@ -114,18 +127,6 @@ def run(
     return Analysis(flagged, monthly, stats)
 
 
-def _flag(
-    transactions: DataFrame, customers: DataFrame, options: BatchOptions
-) -> tuple[DataFrame, Snapshot]:
-    ledger = with_finite_amounts(transactions.select(*schemas.TRANSACTIONS.names))
-    stats, enriched = side_by_side(
-        transactions.sparkSession,
-        lambda: options.rule.fit(with_region(ledger, customers, reused=[*_KEYS, "amount"]), _KEYS),
-        lambda: clean_and_enrich(ledger, customers),
-    )
-    return options.rule.apply(enriched, stats, _KEYS), stats
-
-
 def _summarise(regional: DataFrame, options: BatchOptions) -> Snapshot:
     return snapshot(monthly_summary(regional, options.money_scale), total=F.sum("num_trans"))
 

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfence import schemas
@@ -81,14 +81,17 @@ def read_outputs(spark: SparkSession, output_base: str) -> tuple[DataFrame, Data
 
 def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
     """The monthly output with each group's ``flagged_rows``, or an error if the counts disagree."""
-    flagged, monthly = read_outputs(spark, output_base)
-    counted = flagged.select(*MONTHLY_KEYS, F.lit(1).alias("flagged_rows"))
+    return cross_check(*read_outputs(spark, output_base))
+
+
+def cross_check(flagged: DataFrame, monthly: DataFrame, **conditions: Column) -> DataFrame:
+    """:func:`verify_outputs` for two tables, also counting flagged rows that meet conditions."""
+    counts = [condition.cast("int").alias(name) for name, condition in conditions.items()]
+    counted = flagged.select(*MONTHLY_KEYS, F.lit(1).alias("flagged_rows"), *counts)
     stacked = monthly.unionByName(counted, allowMissingColumns=True)
     figures = [F.sum(name).alias(name) for name in stacked.columns if name not in MONTHLY_KEYS]
     agrees = F.col("num_trans").eqNullSafe(F.col("flagged_rows"))
     paired = snapshot(stacked.groupBy(*MONTHLY_KEYS).agg(*figures), off=F.count_if(~agrees))
     if paired.metrics["off"]:
-        raise IncompleteOutputError(
-            f"The outputs in {output_base} disagree on {paired.metrics['off']} regional months"
-        )
+        raise IncompleteOutputError(f"The outputs disagree on {paired.metrics['off']} months")
     return paired.table

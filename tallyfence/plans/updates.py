@@ -1,13 +1,15 @@
 """Stored tables brought up to date with the backlog of arrivals and customer updates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfence.functions.ranks import DISCRETE
+from tallyfence.incremental.analysis import StoredAnalysis
 from tallyfence.incremental.customers import CustomerTable, apply_updates, region_moves
 from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger, new_transactions
 from tallyfence.incremental.monthly import StoredMonthlySummary
-from tallyfence.jobs.outputs import write_monthly
+from tallyfence.jobs.outputs import cross_check, write_monthly
 from tallyfence.operators.history import enrich_as_of
 from tallyfence.operators.id_sets import id_set
 from tallyfence.operators.outliers import OutlierRule, changed_flags
@@ -15,7 +17,7 @@ from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.plans import sql
 from tallyfence.plans.tables import REGION, ledger_and_customers, load, output_folder
-from tallyfence.schemas import CUSTOMER_DETAILS
+from tallyfence.schemas import CUSTOMER_DETAILS, HIGH, LOW
 from tallyfence.storage import files
 
 NUM_DELIVERIES = 3
@@ -101,6 +103,28 @@ def refresh_monthly_incremental(
 REFRESH_MONTHLY_INCREMENTAL_SQL = f"SELECT * FROM {sql.monthly(sql.enriched(_UPSERTED))}"
 
 
+def batch_run_incremental(
+    spark: SparkSession, data_dir: str, output_base: str | None = None
+) -> DataFrame:
+    """Keep the flagged rows and the monthly summary current as both inputs change."""
+    analysis = StoredAnalysis(spark, files.child(output_folder(spark, output_base), "analysis"))
+    analysis.create(*ledger_and_customers(spark, data_dir))
+    feeds = [_deliveries(spark, data_dir, name) for name in ("txn_arrivals", "customer_updates")]
+    for arrivals, updates in zip(*feeds):
+        analysis.deliver(arrivals, updates)
+    flag = F.col("outlier_flag")
+    checked = cross_check(*analysis.read(), num_high=flag == HIGH, num_low=flag == LOW)
+    return checked.drop("flagged_rows")
+
+
+BATCH_RUN_INCREMENTAL_SQL = f"""
+    SELECT region, year_month, {sql.MEASURES},
+        count(*) FILTER (outlier_flag = 'High') AS num_high,
+        count(*) FILTER (outlier_flag = 'Low') AS num_low
+    FROM {sql.flagged(sql.enriched(_UPSERTED, f"({UPSERT_CUSTOMERS_SQL})"), DISCRETE)}
+    GROUP BY ALL"""
+
+
 def restate_monthly_for_customer_updates(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:

@@ -69,6 +69,10 @@ class CommitFolder:
         """The table as the last commit that holds it wrote it; empty before there is one."""
         return self._read(self.finished(name)[-1:], name, schema)
 
+    def read_from(self, commit: str, name: str, schema: StructType) -> DataFrame:
+        """The table as one of the :meth:`finished` commits wrote it."""
+        return self._read([commit], name, schema)
+
     def read_all(self, name: str, schema: StructType, since: str = "") -> DataFrame:
         """The table's rows from all commits, or from commit folder ``since`` onwards."""
         return self._read([path for path in self.finished(name) if path >= since], name, schema)

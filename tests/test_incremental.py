@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from tallyfence.incremental.analysis import StoredAnalysis
 from tallyfence.incremental.customers import CustomerTable, RepeatedCustomerError
 from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger
@@ -171,6 +172,21 @@ def test_a_correction_leaves_the_region_in_which_it_was_counted(spark, table, tm
     assert_rows(summary.read(), [("Unknown", "202401", 1, 13.0, 13.0, 0)])
 
 
+def test_both_results_follow_a_customer_who_moves_despite_a_stop(spark, table, tmp_path):
+    analysis = StoredAnalysis(spark, str(tmp_path))
+    opening = [*(txn(n, 10.0) for n in range(4)), txn(4, 99.0, customer=2)]
+    customers = table([customer(1), customer(2, "South")], CUSTOMERS)
+    analysis.create(table(opening, TRANSACTIONS), customers)
+    move = table([update(1, 1, 2, "North")], CUSTOMER_UPDATES)
+    with stopped_before_commit():
+        analysis.deliver(updates=move)
+    assert analysis.read()[1].count() == 2
+    analysis.deliver(updates=move)
+    flagged, monthly = analysis.read()
+    assert_rows(flagged.where("outlier_flag = 'High'").select("transaction_id"), [(4,)])
+    assert_rows(monthly, [("North", "202401", 5, 139.0, 27.8, 0)])
+
+
 def test_late_customer_updates_do_not_undo_newer_ones(spark, table, tmp_path, either_join):
     stored = CustomerTable(spark, str(tmp_path))
     stored.create(table([customer(1), customer(2)], CUSTOMERS))

@@ -56,7 +56,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of lines, or the lines of text files, which tasks read block by block."""
     if readers.detect_format(spark, path) == readers.PARQUET:
         return readers.read_table(spark, path, schemas.TEXT_LINES)
-    lines = readers.with_file_positions(spark.read.text(path))
+    lines = readers.with_file_positions(spark.read.text(path), "line_no")
     return lines.select(*PLACE, F.col("value").alias("line_text"))
 
 

@@ -138,12 +138,12 @@ def read_by_region(
     return filed.withColumn("region", F.coalesce(REGION_TEXT, "region")).drop(REGION_TEXT)
 
 
-def with_file_positions(records: DataFrame) -> DataFrame:
-    """Add ``file_name`` and two places, from 1, to the records of a plain file scan.
+def with_file_positions(records: DataFrame, place: str = "row_no") -> DataFrame:
+    """Add ``file_name`` and a ``place``, from 1, to the records of a plain file scan.
 
     ``line_no`` counts within the file, and ``row_no`` through all files in name order.
     """
-    return number_by_block(with_file_blocks(records))
+    return number_by_block(with_file_blocks(records), place)
 
 
 def with_file_blocks(records: DataFrame) -> DataFrame:
@@ -155,23 +155,19 @@ def with_file_blocks(records: DataFrame) -> DataFrame:
     )
 
 
-def number_by_block(records: DataFrame, scratch: str | None = None) -> DataFrame:
+def number_by_block(records: DataFrame, place: str, scratch: str | None = None) -> DataFrame:
     """The second half of :func:`with_file_positions`, for records still in the order of the scan.
 
-    Tasks number their own blocks, and only the blocks' sizes are added up in one place. The scan
+    Tasks number their own blocks, and only the blocks' sizes are added up afterwards. The scan
     is stored, in ``scratch`` if given, because a second one might cut the files into other blocks.
     """
     block = ["file_name", "_block"]
     scanned = store(records.withColumn("_serial", F.monotonically_increasing_id()), scratch)
     blocks = scanned.groupBy(*block).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    in_file, in_all = Window.partitionBy("file_name").orderBy("_block"), Window.orderBy(*block)
-    shifts = blocks.select(
-        *block,
-        (F.sum("size").over(in_file) - F.col("last")).alias("line_no"),
-        (F.sum("size").over(in_all) - F.col("last")).alias("row_no"),
-    )
-    places = [(F.col(name) + F.col("_serial")).alias(name) for name in ("line_no", "row_no")]
-    return attach(scanned, snapshot(shifts), block).select(*records.columns, *places).drop("_block")
+    counted = Window.partitionBy(*{"line_no": ["file_name"], "row_no": []}[place]).orderBy(*block)
+    shifts = blocks.select(*block, (F.sum("size").over(counted) - F.col("last")).alias("_shift"))
+    number = (F.col("_shift") + F.col("_serial")).alias(place)
+    return attach(scanned, snapshot(shifts), block).select(*records.columns, number).drop("_block")
 
 
 def with_stored_order(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfence.functions.draws import Draws
 from tallyfence.schemas import COMPLETED, MAIN_REGIONS, PAYMENT_METHODS, REFUNDED
+from tallyfence.storage.settings import shuffle_partitions
 
 # The shape of the demonstration data: default sizes and seeds, time spans, amounts and statuses.
 DEFAULT_CUSTOMERS, DEFAULT_TRANSACTIONS = 20, 600
@@ -65,7 +66,7 @@ def make_transactions(
 
 
 def _ids(spark: SparkSession, first: int, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    tasks = max(shuffle_partitions(spark), count // ROWS_PER_TASK)
     return spark.range(first, first + count, numPartitions=tasks)
 
 

@@ -31,7 +31,7 @@ def ingest_files(path: str, destination: Destination) -> StreamingQuery:
 
     def load(records: DataFrame, batch_id: int) -> None:
         with brief_scratch_folder(destination.spark, "batch") as scratch:
-            _load_batch(destination, readers.number_by_block(records, scratch), batch_id)
+            _load_batch(destination, readers.number_by_block(records, "line_no", scratch), batch_id)
 
     return destination.writer(readers.with_file_blocks(feed.stream())).foreachBatch(load).start()
 

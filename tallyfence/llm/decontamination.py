@@ -42,7 +42,8 @@ def contamination(
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. Per
     row of ``docs`` the result has ``doc_id``, ``text_hash``, ``n_words``, the ``spans`` of words
     inside occurrences of windows, their total ``n_hit``, the sorted ``item_ids`` of those windows,
-    and the length of the ``longest`` verbatim match that holds a window.
+    and the length of the ``longest`` verbatim match that holds a window, with its earliest
+    ``longest_start``.
 
     Null and empty texts have no words, on either side, and texts of any length are read whole.
     Repeated documents each get a result row. Items that share an id are listed once, and an item
@@ -58,7 +59,7 @@ def contamination(
 
     schema = (
         f"doc_id long, text_hash long, n_words long, spans {_SPANS}, "
-        f"item_ids array<{_id_type(benchmark)}>, longest long"
+        f"item_ids array<{_id_type(benchmark)}>, longest long, longest_start long"
     )
     passes = _passes(docs, benchmark, search, schema, shard_bytes, block_bytes)
     found = passes[0] if len(passes) == 1 else _combine(passes)
@@ -67,11 +68,30 @@ def contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`contamination` finds no window."""
-    found = contamination(docs, benchmark, window_words)
-    return documents.without(docs, found.where(F.col("n_hit") > 0))
+    """The rows, with all their columns, in which :func:`contamination` would find no window.
+
+    The search serves as a filter, so however many documents go, none is joined or shuffled.
+    """
+
+    def longest_match(items: Broadcast) -> Column:
+        @F.arrow_udf("long")
+        def longest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            block = ItemBlock(items.value)
+            for texts in batches:
+                shards = bounded_batches([pa.record_batch({"text": texts})], "text", SHARD_BYTES)
+                found = [block.overlap(shard["text"], window_words) for shard in shards]
+                yield pa.concat_arrays([columns["longest"] for columns in found])
+
+        return longest("text")
+
+    for number, items in enumerate(_broadcast_blocks(benchmark, block_bytes)):
+        docs = (store(docs) if number else docs).where(longest_match(items) == 0)
+    return docs
 
 
 def longest_matches(
@@ -112,11 +132,13 @@ def _passes(
         block = ItemBlock(items.value)
         return (search(block, shard) for shard in bounded_batches(batches, "text", shard_bytes))
 
-    texts, context = documents.keyed_texts(docs), docs.sparkSession.sparkContext
-    return [
-        texts.mapInArrow(partial(scan, items=context.broadcast(block)), schema)
-        for block in _blocks(benchmark, block_bytes)
-    ]
+    texts, blocks = documents.keyed_texts(docs), _broadcast_blocks(benchmark, block_bytes)
+    return [texts.mapInArrow(partial(scan, items=items), schema) for items in blocks]
+
+
+def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> list[Broadcast]:
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(block) for block in _blocks(benchmark, block_bytes)]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -133,6 +155,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _combine(passes: list[DataFrame]) -> DataFrame:
+    longest_first = F.struct("longest", -F.col("longest_start"))
     merged = (
         reduce(DataFrame.union, passes)
         .groupBy(*documents.KEY, "n_words")
@@ -140,6 +163,7 @@ def _combine(passes: list[DataFrame]) -> DataFrame:
             _union_of_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
             F.flatten(F.collect_set("item_ids")).alias("item_ids"),
             F.max("longest").alias("longest"),
+            F.max_by("longest_start", longest_first).alias("longest_start"),
             (F.count("*") / len(passes)).cast("int").alias("copies"),
         )
     )

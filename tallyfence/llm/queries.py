@@ -140,6 +140,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         F.col("longest").alias("longest_match"),
+        "longest_start",
     )
 
 

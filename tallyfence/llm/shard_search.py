@@ -53,10 +53,10 @@ class ItemBlock:
         self._items = _Numbered(items["text"].combine_chunks())
 
     def overlap(self, texts: pa.Array, window: int) -> dict[str, pa.Array]:
-        """Per text: ``n_words``, the ``spans`` that windows cover, ``item_ids`` and ``longest``."""
+        """Per text: its length, the spans that windows cover, their items and the longest match."""
         shard, index = self._index(texts)
         cover = np.zeros(len(shard.numbers) + 1, np.int32)
-        longest = np.zeros(len(texts), np.int64)
+        longest, longest_start = np.zeros((2, len(texts)), np.int64)
         pairs = [np.empty(0, np.int64)]
         for found in index.search(self._items.numbers):
             items, _ = self._items.locate(found.suffixes)
@@ -65,8 +65,9 @@ class ItemBlock:
                 found = Matches(found.length, *(part[whole] for part in found[1:]))
                 items = items[whole]
             ranges, owners, places = _occurrences(index, found)
-            docs, _ = shard.locate(places)
-            longest[docs] = found.length
+            docs, starts = shard.locate(places)
+            longest[docs], longest_start[docs] = found.length, starts
+            np.minimum.at(longest_start, docs, starts)
             if found.length <= window:
                 cover[places] += 1
                 cover[places + found.length] -= 1
@@ -82,6 +83,7 @@ class ItemBlock:
             "spans": _lists(spans, span_docs, len(texts)),
             "item_ids": _lists(self._ids.take(pair_items), pair_docs, len(texts)),
             "longest": pa.array(longest),
+            "longest_start": pa.array(longest_start, mask=longest == 0),
         }
 
     def longest_matches(self, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:

@@ -29,14 +29,15 @@ def matches(doc, item):
 
 
 def plain_overlap(text, items, window):
-    doc, hit, item_ids, longest = words_of(text), set(), set(), 0
+    doc, hit, item_ids, found = words_of(text), set(), set(), []
     for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
         for start, _, length in matches(doc, item):
             if length >= min(window, len(item)):
                 hit.update(range(start, start + length))
                 item_ids.add(item_id)
-                longest = max(longest, length)
-    return len(doc), sorted(hit), len(hit), sorted(item_ids), longest
+                found.append((length, start))
+    longest = min(found, key=lambda match: (-match[0], match[1]), default=(0, None))
+    return len(doc), sorted(hit), len(hit), sorted(item_ids), *longest
 
 
 def random_rows(count, longest, seed):
@@ -63,7 +64,8 @@ def test_overlap_equals_sliding_windows(table, sizes):
     actual = []
     for row in found.collect():
         hit = [place for span in row.spans for place in range(*span)]
-        actual.append((row.doc_id, row.n_words, hit, row.n_hit, row.item_ids, row.longest))
+        longest = row.longest, row.longest_start
+        actual.append((row.doc_id, row.n_words, hit, row.n_hit, row.item_ids, *longest))
     assert_rows(actual, [(doc_id, *plain_overlap(text, items, 5)) for doc_id, text in docs])
 
 
@@ -79,13 +81,14 @@ def test_each_suffix_gets_its_longest_match_across_shards(table):
     assert_rows(found, [(*suffix, *match) for suffix, match in best.items()])
 
 
-def test_only_quoting_documents_are_removed(table, either_join):
+@pytest.mark.parametrize("block_bytes", [150, 10**6])
+def test_only_quoting_documents_are_removed(table, block_bytes):
     item = prose(30, "item")
     nine, ten = (" ".join(item.split()[5 : 5 + size]) for size in (9, 10))
     clean = [(1, nine), (2, None), (None, ""), (3, prose(50, 3))]
     quoting = [(3, ten.replace(" ", ",\n")), (None, item), (4, f"{prose(100_000, 4)} {ten}")]
     docs = with_clashing_columns(table(clean + quoting, DOCS))
-    kept = decontaminate(docs, table([(None, item)], ITEMS))
+    kept = decontaminate(docs, table([(None, item), (1, prose(30, 1))], ITEMS), 10, block_bytes)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 

@@ -78,7 +78,8 @@ def test_contamination(spark, sample_dir, fetch, texts):
                     hit.update(range(start, start + size))
                     items |= owners
         expected.append((doc_id, len(doc), len(hit), len(items), digest(sorted(items)), bool(hit)))
-    assert_rows(queries.benchmark_contamination(spark, sample_dir).drop("longest_match"), expected)
+    found = queries.benchmark_contamination(spark, sample_dir)
+    assert_rows(found.drop("longest_match", "longest_start"), expected)
 
 
 def test_personal_data(spark, sample_dir, texts):

@@ -49,8 +49,9 @@ def learn_lexicon(
     At most ``max_examples_per_class`` labels of each value are used, chosen by a hash of their id,
     and at most ``max_terms`` terms and as many exceptions are considered. Only texts are features.
 
-    Labels that are null or have no document are ignored. Copies of a text count once, as toxic if
-    any of them is. Without examples of both classes the lexicon is empty and finds nothing toxic.
+    Labels that are null or have no document are ignored, and a repeated id stands for one of its
+    texts. Copies of a text count once, as toxic if any of them is. Without examples of both classes
+    the lexicon is empty and finds nothing toxic.
     """
     examples = _examples(docs, labels, max_examples_per_class)
     sizes = dict(examples.groupBy("toxic").count().collect())
@@ -79,7 +80,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
         return chosen.withColumn("toxic", F.lit(label))
 
     labelled = documents.texts(docs).join(F.broadcast(sample(0).union(sample(1))), "doc_id")
-    spread = labelled.select(folded("text").alias("folded"), "toxic").distinct()
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    spread = one_per_id.select(folded("text").alias("folded"), "toxic")
     spread = spread.repartition(shuffle_partitions(docs.sparkSession), "folded")
     return store(spread.groupBy("folded").agg(F.max("toxic").alias("toxic")))
 

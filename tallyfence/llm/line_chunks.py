@@ -26,10 +26,12 @@ def remove_repeated_chunks(
     window_lines: int = WINDOW_LINES,
     min_chars: int = MIN_CHUNK_CHARS,
     count_column: str | None = None,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Every row with all its columns, and with the :func:`repeated_chunks` cut from its ``text``.
 
     ``count_column`` adds, or replaces, a column with the number of lines that were removed.
+    ``length_column`` names a count of characters to correct wherever a text gets shorter.
 
     Null, empty and one-line texts are left as they are, however long. A text that is wholly a copy
     becomes empty, but its row stays. Rows that are equal in id and text are one document and get
@@ -44,6 +46,10 @@ def remove_repeated_chunks(
     shortened = F.when(found.isNull(), text).otherwise(_without_spans(text, found))
     removed = F.aggregate(found["n_lines"], F.lit(0).cast("long"), lambda total, n: total + n)
     row = F.col("row").withField("text", shortened)
+    if length_column:
+        length = F.length(shortened).cast(docs.schema[length_column].dataType)
+        corrected = F.when(found.isNull(), F.col("row")[length_column]).otherwise(length)
+        row = row.withField(f"`{length_column}`", corrected)
     if count_column:
         row = row.withField(f"`{count_column}`", F.coalesce(removed, F.lit(0)))
     return marked.select(row.alias("row")).select("row.*")

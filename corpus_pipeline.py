@@ -28,10 +28,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the runs of lines that an earlier document has, and recount ``n_chars``."""
-    shortened = remove_repeated_chunks(docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return remove_repeated_chunks(docs, length_column=length_column)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,9 +58,10 @@ def attach(
     how: str = "left",
     *,
     null_safe: bool = True,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a summary of their groups, in which null is usually a key like any other."""
-    if summary.num_bytes <= sizes.broadcast_budget(rows.sparkSession):
+    if may_broadcast and summary.num_bytes <= sizes.broadcast_budget(rows.sparkSession):
         return _broadcast_join(rows, summary.table, keys, how, null_safe)
     return _shuffled_join(rows, summary.table, summary.num_bytes, keys, how, null_safe)
 

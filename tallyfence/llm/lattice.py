@@ -11,12 +11,10 @@ from itertools import combinations, product
 
 import numpy as np
 
-# The side of a cell, in multiples of the distance between two vectors at the threshold.
-_CELL_WIDTH = 9.0
-# How many unrelated vectors should live, on average, in a cell that a vector probes.
-_STRANGERS_PER_CELL = 0.02
+# At most this many unrelated vectors should live, on average, in a cell that a vector probes.
+_STRANGERS_PER_CELL = 0.1
 _SIMULATED_PAIRS = 2_000
-_MAX_BLOCKS = 16
+_MAX_BLOCKS = 5
 
 
 def _roots() -> np.ndarray:
@@ -51,7 +49,7 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeIndex:
-    """``tables`` hash tables of ``blocks`` lattices each, and ``probes`` cells per vector in each."""
+    """``tables`` hash tables of ``blocks`` lattices each, with ``probes`` cells per vector."""
 
     width: float
     blocks: int
@@ -63,15 +61,18 @@ class LatticeIndex:
     def tuned(cls, n_vectors: int, threshold: float, recall: float) -> "LatticeIndex":
         """The index that keeps strangers rare and finds this share of pairs at the threshold.
 
-        A Gaussian projection of two unit vectors depends on their cosine alone, so the chance that
-        they meet is simulated without any data. Closer pairs are found more surely still.
+        Two unrelated vectors share a cell with a chance of at most its volume times the density of
+        their projected difference at zero, which gives the width for any number of blocks. The
+        number that needs the fewest tables wins. Closer pairs are found more surely still.
         """
-        index = cls(_CELL_WIDTH * math.sqrt(max(2 - 2 * threshold, 1e-4)), blocks=1, tables=1)
-        by_chance = replace(index, probes=1)._meeting_rate(cosine=0)
-        blocks = math.log(_STRANGERS_PER_CELL / max(n_vectors, 1)) / math.log(by_chance)
-        index = replace(index, blocks=min(max(round(blocks), 1), _MAX_BLOCKS))
-        tables = math.log(1 - recall) / math.log(1 - index._meeting_rate(threshold))
-        return replace(index, tables=math.ceil(tables))
+
+        def with_blocks(blocks: int) -> "LatticeIndex":
+            chance = _STRANGERS_PER_CELL / max(n_vectors, 1)
+            index = cls(math.sqrt(4 * math.pi) * chance ** (1 / (8 * blocks)), blocks, tables=1)
+            tables = math.log(1 - recall) / math.log(1 - index._meeting_rate(threshold))
+            return replace(index, tables=math.ceil(tables))
+
+        return min(map(with_blocks, range(1, _MAX_BLOCKS + 1)), key=lambda index: index.tables)
 
     def cells(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """A row of cell numbers per unit vector: its home first, then the others that it probes.
@@ -100,7 +101,11 @@ class LatticeIndex:
         return np.column_stack(cells)
 
     def _meeting_rate(self, cosine: float) -> float:
-        """The chance that, in one table, either of two vectors probes the other's home."""
+        """The chance that, in one table, either of two vectors probes the other's home.
+
+        A Gaussian projection of two unit vectors depends on their cosine alone, so no data is
+        needed.
+        """
         shape = (2, _SIMULATED_PAIRS, 8 * self.blocks)
         first, noise = np.random.default_rng(self.seed).standard_normal(shape)
         one = self._decode(first)

@@ -21,6 +21,15 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def unit_vectors(vectors: pa.Array) -> np.ndarray:
+    """A row per vector, padded with zeros. Scaling first keeps extreme values from overflowing."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where parts of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by E8 lattice hashing, with every candidate verified by its cosine.
 
 Equal vectors are collapsed first. The tables hold numbers only, and a vector travels just to the
-cells in which it meets another. A crowded cell is split into tiles of bounded size that different
-tasks compare. Tasks return link counts and spanning forests, never the pairs themselves.
+cells in which it meets another. Tasks return link counts and spanning forests, never the pairs
+themselves, and a tight crowd of near copies is verified against its centre instead of pair by pair.
 """
 
 from collections.abc import Iterator
@@ -13,17 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfence.llm.arrays import runs_within, unite
+from tallyfence.llm.arrays import unit_vectors
 from tallyfence.llm.components import smallest_ids
+from tallyfence.llm.crowds import Crowds
 from tallyfence.llm.lattice import LatticeIndex
+from tallyfence.llm.tiles import verified_links
 from tallyfence.operators.joins import attach
-from tallyfence.storage.scratch import large_snapshot, store
+from tallyfence.storage.scratch import large_snapshot, snapshot, store
 
 THRESHOLD = 0.95
 RECALL = 0.98
 TILE_SIDE = 1024
 
-_VECTORS_PER_STEP = 256
+_VECTORS_PER_STEP = 512
 
 
 def near_duplicates(
@@ -52,9 +54,12 @@ def near_duplicates(
     usable = copies.where(_has_direction(F.col("vector")))
     nodes = store(usable.withColumn("node", F.monotonically_increasing_id()))
 
-    index = LatticeIndex.tuned(nodes.count(), threshold, recall)
-    verify = partial(_verify, index=index, threshold=threshold)
-    found = store(_tiles(nodes, index, tile_side).mapInArrow(verify, "a long, b long, n long"))
+    n_vectors = nodes.count()
+    index = LatticeIndex.tuned(n_vectors, threshold, recall)
+    place = partial(_place, index=index, crowds=Crowds.find(nodes, n_vectors, threshold))
+    placed = store(nodes.mapInArrow(place, "node long, copies long, crowd long, cells array<long>"))
+    in_cells = verified_links(nodes, placed, index, threshold, tile_side)
+    found = store(in_cells.union(_links_within_crowds(placed)))
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("partners"))
     linked = partners.join(smallest_ids(nodes, found), "node")
 
@@ -77,125 +82,29 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _tiles(nodes: DataFrame, index: LatticeIndex, side: int) -> DataFrame:
-    """A row per tile, with its ``table`` and ``members``.
+def _links_within_crowds(placed: DataFrame) -> DataFrame:
+    members = placed.dropna(subset=["crowd"])
+    totals = members.groupBy("crowd").agg(F.min("node").alias("hub"), F.sum("copies").alias("rows"))
+    joined = attach(members, snapshot(totals), ["crowd"], "inner", null_safe=False)
+    return joined.select("node", "hub", F.col("rows") - F.col("copies"))
 
-    A cell's residents are those whose home it is, and its visitors are all that probe it, residents
-    included. Residents are dealt into the rows of a grid and visitors into its columns, so each
-    visitor meets each resident in exactly one tile.
-    """
-    place = partial(_place, index=index)
-    placed = store(nodes.select("node", "vector").mapInArrow(place, "node long, cells array<long>"))
-    entries = placed.select("node", F.posexplode("cells").alias("slot", "cell"))
-    is_home = F.col("slot") % index.probes == 0
-    sizes = entries.groupBy("cell").agg(F.count_if(is_home).alias("homes"), F.count("*").alias("n"))
-    grids = sizes.where("homes > 0 and n > 1").select(
-        "cell",
-        F.ceil(F.col("homes") / side).alias("height"),
-        F.ceil(F.col("n") / side).alias("width"),
-    )
-    shared = attach(entries, large_snapshot(grids), ["cell"], "inner", null_safe=False)
-
-    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
-    row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
-    down = F.sequence(column, height * width - 1, width)
-    across = F.sequence(row * width, (row + 1) * width - 1)
-    tiles = F.when(is_home, F.array_union(down, across)).otherwise(down)
-    seats = shared.withColumn("tile", F.explode(tiles)).select(
-        "node",
-        "cell",
-        "tile",
-        F.expr(f"slot div {index.probes}").alias("table"),
-        (is_home & (F.floor(tile / width) == row)).alias("resident"),
-        (tile % width == column).alias("visitor"),
-    )
-    member = F.struct("node", "copies", "resident", "visitor", "vector")
-    seated = seats.join(nodes, "node").repartition("cell", "tile")
-    gathered = seated.groupBy("cell", "tile", "table").agg(F.collect_list(member).alias("members"))
-    return gathered.select("table", "members")
 
-
-def _place(batches: Iterator[pa.RecordBatch], index: LatticeIndex) -> Iterator[pa.RecordBatch]:
-    """Each vector's cells in all tables, numbered apart by table and by the vector's length."""
+def _place(
+    batches: Iterator[pa.RecordBatch], index: LatticeIndex, crowds: Crowds
+) -> Iterator[pa.RecordBatch]:
+    """Each vector's crowd, and its cells in all tables, numbered apart by table and length."""
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             part = batch.slice(start, _VECTORS_PER_STEP)
-            units = _unit_vectors(part["vector"])
-            apart = part["vector"].value_lengths().to_numpy()[:, None] * np.int64(index.tables)
+            units, lengths = unit_vectors(part["vector"]), part["vector"].value_lengths().to_numpy()
+            apart = lengths[:, None] * np.int64(index.tables)
             cells = np.hstack([index.cells(units, t) + apart + t for t in range(index.tables)])
             lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-            yield pa.record_batch({"node": part["node"], "cells": lists.cast(pa.list_(pa.int64()))})
-
-
-def _verify(
-    batches: Iterator[pa.RecordBatch], index: LatticeIndex, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """For each member ``a`` with new links: a root ``b`` that it reaches and ``n`` linked rows.
-
-    Small tiles are multiplied together as one matrix, of which only their own blocks count.
-    """
-    for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        for start, end in runs_within(sizes, _VECTORS_PER_STEP):
-            members = batch["members"][start:end].flatten()
-            node, copies, resident, visitor = (
-                members.field(name).to_numpy(zero_copy_only=False)
-                for name in ("node", "copies", "resident", "visitor")
+            yield pa.record_batch(
+                {
+                    "node": part["node"],
+                    "copies": part["copies"],
+                    "crowd": crowds.assign(units, lengths),
+                    "cells": lists.cast(pa.list_(pa.int64())),
+                }
             )
-            tile = np.repeat(np.arange(start, end), sizes[start:end])
-            units = _unit_vectors(members.field("vector"))
-            guests, hosts = np.flatnonzero(visitor), np.flatnonzero(resident)
-            close = units[guests] @ units[hosts].T >= threshold
-            close &= (tile[guests, None] == tile[hosts]) & (node[guests, None] != node[hosts])
-            if not close.any():
-                continue
-
-            busy_guests, busy_hosts = close.any(axis=1), close.any(axis=0)
-            guests, hosts = guests[busy_guests], hosts[busy_hosts]
-            close = close[busy_guests][:, busy_hosts]
-            tables = batch["table"].to_numpy()[tile[guests], None]
-            ascending = node[guests, None] < node[hosts]
-            _keep_first_meetings(close, index, units[guests], units[hosts], tables, ascending)
-
-            counts, roots = np.zeros(len(node), np.int64), np.arange(len(node))
-            left, right = np.nonzero(close)
-            np.add.at(counts, guests[left], copies[hosts[right]])
-            np.add.at(counts, hosts[right], copies[guests[left]])
-            unite(roots, guests[left], hosts[right])
-            yield pa.record_batch({"a": node, "b": node[roots], "n": counts}).filter(counts > 0)
-
-
-def _keep_first_meetings(
-    close: np.ndarray,
-    index: LatticeIndex,
-    guests: np.ndarray,
-    hosts: np.ndarray,
-    tables: np.ndarray,
-    ascending: np.ndarray,
-) -> None:
-    """Clear the pairs that another tile counts, so that no shuffle of pairs is needed for that.
-
-    A pair belongs to the first table in which it meets. If each visits the other there, it belongs
-    to the visit by the lower node.
-    """
-    for table in range(tables.max() + 1):
-        if not close.any():
-            return
-        guest_cells, host_cells = index.cells(guests, table), index.cells(hosts, table)
-        visits, returned = _visits(guest_cells, host_cells), _visits(host_cells, guest_cells).T
-        close &= ~((visits | returned) & (table < tables))
-        close &= ~(returned & ~ascending & (table == tables))
-
-
-def _visits(guest_cells: np.ndarray, host_cells: np.ndarray) -> np.ndarray:
-    homes, places = np.unique(host_cells[:, 0], return_inverse=True)
-    return (guest_cells[:, :, None] == homes).any(axis=1)[:, places]
-
-
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """A row per vector, padded with zeros. Scaling first keeps extreme values from overflowing."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

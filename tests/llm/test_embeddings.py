@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyfence.llm import tiles
 from tallyfence.llm.embeddings import near_duplicates
 from tallyfence.llm.lattice import ROOTS, LatticeIndex, nearest_points
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -45,12 +46,14 @@ def test_recall_at_the_threshold_and_nothing_below_it(table):
     assert len(linked) / 2000 >= 0.95
 
 
-@pytest.mark.parametrize("tile_side", [16, 1024])
-def test_a_crowd_of_near_copies_counts_each_link_once(table, tile_side):
+@pytest.mark.parametrize("tile_side", [32, 1024])
+def test_loose_tight_and_touching_crowds_count_each_link_once(table, tile_side):
     chance = np.random.default_rng(2)
     spread = units(chance.standard_normal((300, 32)))
-    crowd = partners_at(0.976, np.repeat(spread[:1], 150, axis=0), chance)
-    vectors = np.vstack([spread, crowd, crowd[:20], 3 * spread[5:10]])
+    centres = np.vstack([spread[[0, 0, 1]], partners_at(0.96, spread[1:2], chance)])
+    cosines = np.repeat([0.976, 0.992, 0.997, 0.997], 150)[:, None]
+    crowds = partners_at(cosines, np.repeat(centres, 150, axis=0), chance)
+    vectors = np.vstack([spread, crowds, crowds[::20], 3 * spread[5:10]])
     close = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     firsts = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
     expected = [(n, int(close[n].sum()), first, n == first) for n, first in firsts.items()]
@@ -58,6 +61,16 @@ def test_a_crowd_of_near_copies_counts_each_link_once(table, tile_side):
     assert_rows(near_duplicates(rows, recall=1 - 1e-9, tile_side=tile_side), expected)
 
 
+def test_a_tight_crowd_is_not_compared_pair_by_pair(table, monkeypatch):
+    seats, make_seats = [], tiles._seats
+    monkeypatch.setattr(tiles, "_seats", lambda *of: seats.append(make_seats(*of)) or seats[0])
+    chance = np.random.default_rng(3)
+    crowd = partners_at(0.998, units(np.ones((3000, 32))), chance)
+    found = near_duplicates(table(list(enumerate(crowd.tolist())), VECTORS))
+    assert_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert seats[0].isEmpty()
+
+
 def test_odd_vectors(table, either_join):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     usable = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (None, [2.0, 2.0])]

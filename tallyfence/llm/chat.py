@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfence.llm.chat_template import REJECTED, START, ChatTemplate
+from tallyfence.operators.joins import attach
+from tallyfence.storage.scratch import large_snapshot
 
 TURNS_PER_PART = 256
 
@@ -22,14 +24,12 @@ def format_parts(
     ``outcomes`` maps each state in which the part might begin to the ``state`` in which it would
     end and the number of turns ``passed`` before any rejection. :func:`validate` chains them.
     """
-    if turns_per_part < 1:
-        raise ValueError("A part holds at least one turn")
     turn = F.struct(
         F.col("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = turns.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part"))
+    parts = turns.groupBy("conv_id", _part(turns_per_part).alias("part"))
     gathered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def advance(progress: Column, role: Column) -> Column:
@@ -56,38 +56,59 @@ def validate(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
     The columns are ``conv_id``, ``n_turns``, ``valid`` and ``first_error``, which is the place,
     from 0, of the first turn that the machine rejects, or null.
     """
-    return _chained(parts, template).drop("parts")
+    return _chained(_gathered(parts), template).drop("parts")
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Per conversation: the columns of :func:`validate`, its ``segments`` and their joined ``text``.
+    """Per conversation: the columns of :func:`validate`, its ``segments`` and their whole ``text``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A conversation becomes one row here;
-    use :func:`format_parts` and :func:`validate` if one may be too long for that.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Only conversations of several parts
+    are shuffled a second time. Each becomes one row here; use :func:`format_parts` and
+    :func:`validate` if one may be too long for that.
 
     Invalid conversations are marked but formatted all the same. Null roles and texts are empty, and
     texts of any length are kept whole. Turns with a null number come first, ties go by role and
     then text, and a repeated row is another turn. Rows with a null ``conv_id`` form one
     conversation. An empty table gives an empty result, and other columns are ignored.
     """
-    whole = _chained(format_parts(turns, template, turns_per_part), template, "segments")
+    turns, part = turns.select("conv_id", "turn", "role", "text"), _part(turns_per_part)
+    is_split = (F.min(part) < F.max(part)) | F.count(part).between(1, F.count("*") - 1)
+    marked = turns.groupBy("conv_id").agg(is_split.alias("is_split"))
+    long = large_snapshot(marked.where("is_split").select("conv_id"))
+
+    def parts_of(how: str) -> DataFrame:
+        return format_parts(attach(turns, long, ["conv_id"], how), template, turns_per_part)
+
+    alone = parts_of("anti").select("conv_id", "n_turns", F.array(_packed("segments")))
+    whole = _chained(_gathered(parts_of("semi"), "segments").union(alone), template)
     joined = whole.withColumn("segments", F.flatten("parts.segments")).drop("parts")
     return joined.withColumn("text", F.array_join("segments.text", ""))
 
 
-def _chained(parts: DataFrame, template: ChatTemplate, *carried: str) -> DataFrame:
-    """Run the machine through each conversation's parts, which are left in order in ``parts``."""
+def _part(turns_per_part: int) -> Column:
+    if turns_per_part < 1:
+        raise ValueError("A part holds at least one turn")
+    return F.expr(f"turn div {turns_per_part}")
+
+
+def _packed(*carried: str) -> Column:
+    return F.struct("part", F.map_entries("outcomes").alias("outcomes"), *carried)
+
+
+def _gathered(parts: DataFrame, *carried: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(_packed(*carried))).alias("parts")
+    return parts.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), in_order)
+
+
+def _chained(gathered: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Run the machine through each conversation's ``parts``."""
 
     def advance(progress: Column, part: Column) -> Column:
         outcome = F.map_from_entries(part.outcomes)[progress.state]
         return _progress(outcome.state, progress.passed + outcome.passed)
 
-    part = F.struct("part", F.map_entries("outcomes").alias("outcomes"), *carried)
-    gathered = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(part)).alias("parts")
-    )
     end = F.aggregate("parts", _progress(F.lit(START), F.lit(0)), advance)
     return gathered.withColumn("end", end).select(
         "conv_id",

@@ -36,19 +36,15 @@ def clean(transactions: DataFrame) -> DataFrame:
 
 
 def enrich(
-    transactions: DataFrame,
-    customers: DataFrame,
-    *,
-    reused: Sequence[str] = (),
-    history: DataFrame | None = None,
+    transactions: DataFrame, customers: DataFrame, *, reused: Sequence[str] = ()
 ) -> DataFrame:
     """Add each transaction's ``customer_name``, ``region`` and ``signup_date``.
 
     A missing name becomes ``Unknown_<id>`` and a missing region Unknown, whether the customer is
-    unlisted or listed without one. ``reused`` and ``history`` are those of :func:`lookup`.
+    unlisted or listed without one. ``reused`` is that of :func:`lookup`.
     """
     details = customers.select(*schemas.CUSTOMERS.names)
-    joined = lookup(transactions, details, ["customer_id"], reused=reused, history=history)
+    joined = lookup(transactions, details, ["customer_id"], reused=reused)
     return with_customer_defaults(joined)
 
 
@@ -61,16 +57,12 @@ def with_customer_defaults(joined: DataFrame) -> DataFrame:
 
 
 def clean_and_enrich(
-    transactions: DataFrame,
-    customers: DataFrame,
-    *,
-    reused: bool = False,
-    history: DataFrame | None = None,
+    transactions: DataFrame, customers: DataFrame, *, reused: bool = False
 ) -> DataFrame:
     """Both steps. The lookup goes first, so that its shuffle carries no derived columns."""
     details = schemas.CUSTOMER_DETAILS.names
     kept = [*transactions.columns, *details] if reused else ()
-    rows = clean(enrich(transactions, customers, reused=kept, history=history))
+    rows = clean(enrich(transactions, customers, reused=kept))
     return rows.select(*[name for name in rows.columns if name not in details], *details)
 
 

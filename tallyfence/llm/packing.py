@@ -29,6 +29,7 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_TOKENS_PER_LANE, _MIN_LANES, _MAX_LANES = 2**20, 2**10, 2**20
 _BATCH_BYTES = 4 * 1024**2
 _ID_BYTES = 4
 _TOKENIZED = "doc_id long, source string, doc_tokens long, ids binary"
@@ -91,7 +92,8 @@ def pack(
     schedule = DeficitRoundRobin(totals, weights, mixture.window_sequences * sequence_length)
 
     queued = tokenized.withColumns({"queue": queue, "draw": F.xxhash64("doc_id", "doc_tokens")})
-    placed = with_total_before(queued, "doc_tokens", ["queue"], ["draw", "source", "ids"])
+    lanes = min(max(sum(totals) // _TOKENS_PER_LANE, _MIN_LANES), _MAX_LANES)
+    placed = with_total_before(queued, "doc_tokens", ["queue"], ["draw", "source", "ids"], lanes)
     cut = partial(_cut, schedule=schedule, sequence_length=sequence_length, id_type=id_type)
     return placed.mapInArrow(cut, _PIECES)
 

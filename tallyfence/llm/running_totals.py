@@ -2,31 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 2**14
+LANES = 2**12
 
 
 def with_total_before(
-    rows: DataFrame, size: str, groups: Sequence[str], order: Sequence[str]
+    rows: DataFrame, size: str, groups: Sequence[str], order: Sequence[str], lanes: int = LANES
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``size`` over the rows that precede each in its group.
 
-    A group is dealt into ``LANES`` lanes by a hash of the first ``order`` column, and its rows
+    A group is dealt into ``lanes`` lanes by a hash of the first ``order`` column, and its rows
     stand lane by lane, in ``order`` within each. That is a repeatable shuffle, and no window is
     larger than one lane or the list of a group's lanes. ``rows`` is read twice, so it should be
     stored, and its ``groups`` must not be null.
     """
     keys = [*groups, "_lane"]
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(order[0]), F.lit(LANES)))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(order[0]), F.lit(lanes)))
 
-    def sum_before(column: str, within: Sequence[str], by: Sequence[str]):
+    def sum_before(column: str, within: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*within).orderBy(*by)
         return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
-    lanes = laned.groupBy(*keys).agg(F.sum(size).alias("_size"))
-    starts = lanes.select(*keys, sum_before("_size", groups, ["_lane"]).alias("_lane_start"))
+    sizes = laned.groupBy(*keys).agg(F.sum(size).alias("_size"))
+    starts = sizes.select(*keys, sum_before("_size", groups, ["_lane"]).alias("_lane_start"))
     placed = laned.withColumn("total_before", sum_before(size, keys, order))
     joined = placed.join(starts.hint("merge"), keys)
     total = F.col("_lane_start") + F.col("total_before")

@@ -71,7 +71,7 @@ def repeated_chunks(
 
     place = F.struct(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), "text_hash", "first_line")
     originals = large_snapshot(suspects.groupBy("chunk").agg(F.min(place).alias("original")))
-    compared = attach(suspects, originals, ["chunk"], "inner", null_safe=False)
+    compared = attach(suspects, originals, ["chunk"], "inner", null_safe=False, may_broadcast=False)
     later = compared.where(place > F.col("original"))
     return later.select(*documents.KEY, "first_line", "n_lines").distinct()
 

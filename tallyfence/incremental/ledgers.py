@@ -60,7 +60,7 @@ class AppendLedger:
 class UpsertLedger:
     """A ledger in which the latest arrival of a transaction id replaces all rows with that id.
 
-    A merge only adds the delivery's winning rows, so it writes no more than was delivered. Reading
+    A merge only adds the delivery's latest rows, so it writes no more than was delivered. Reading
     hides the rows that they replace, and :meth:`compact` does so for good. Deliveries may come in
     any order and more than once. ``schema`` names the columns to keep.
 
@@ -83,9 +83,11 @@ class UpsertLedger:
                 self.write_opening(commit, transactions)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Store the delivered rows that are the latest of their id."""
+        """Store each id's latest delivered row, without reading anything that is stored."""
+        self.commits.require()
+        delivered = with_finite_amounts(delivery).to(self._arrival_schema)
         with self.commits.commit() as commit:
-            self.write_winners(commit, delivery, ids=delivery)
+            commit.write("arrivals", last_per_key(delivered, KEY, ARRIVAL_ORDER))
 
     def read(self) -> DataFrame:
         """The rows that count now; ``arrival_id`` is null for the opening ones."""
@@ -107,7 +109,7 @@ class UpsertLedger:
         return written
 
     def write_winners(self, commit: Commit, delivery: DataFrame, ids: DataFrame) -> DataFrame:
-        """The work of :meth:`merge` within a larger commit; returns the rows written.
+        """A :meth:`merge` within a larger commit that writes, and returns, only the new winners.
 
         Each carries the stored arrival that it ``replaces``, if there is one. ``ids`` is the
         delivery, or a table with the same ids that is cheaper to read.

@@ -11,6 +11,7 @@ from tallyfence import schemas
 from tallyfence.functions.cleaning import is_one_of
 from tallyfence.jobs.batch import BatchOptions, analyse
 from tallyfence.jobs.inputs import Inputs
+from tallyfence.jobs.parallel import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +24,11 @@ def measure(
     transactions: DataFrame, customers: DataFrame, options: BatchOptions = BatchOptions()
 ) -> DataFrame:
     """Run the job without its outputs; one row per check, with ``observed`` and ``passed``."""
-    analysis = analyse(transactions, customers, options)
-    input_rows = transactions.count()
+    analysis, input_rows = side_by_side(
+        transactions.sparkSession,
+        lambda: analyse(transactions, customers, options),
+        lambda: transactions.count(),
+    )
     has_valid_flag = is_one_of(F.col("outlier_flag"), schemas.OUTLIER_FLAGS)
     checks = [
         _check("unknown_status", F.count_if(F.col("status_clean") == schemas.UNKNOWN), ge, 1),

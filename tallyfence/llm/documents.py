@@ -29,10 +29,16 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``KEY`` is not among the unwanted ones."""
-    keys = large_snapshot(unwanted.select(*KEY).distinct())
-    return attach(keyed_rows(docs), keys, KEY, "anti").select("row.*")
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row, unchanged, of each document that is ``kept`` in a table with every row's ``KEY``."""
+    tallies = decisions.groupBy(*KEY, "kept").count()
+    exceptions = tallies.where("not kept or count > 1").drop("count")
+    found = large_snapshot(exceptions, repeated=F.count_if("kept"))
+    rows = attach(keyed_rows(docs), found, KEY, "anti")
+    if found.metrics["repeated"]:
+        repeated = attach(keyed_rows(docs), found.derive(found.table.where("kept")), KEY, "semi")
+        rows = rows.union(repeated.dropDuplicates(list(KEY)))
+    return rows.select("row.*")
 
 
 def _doc_id() -> Column:

@@ -73,10 +73,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their group.
 
-    Rows that tie for it, because the id itself is repeated, all stay.
+    A repeated row stays once. Different texts that share the smallest id both stay.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    return documents.without(docs, groups.where(~F.equal_null("doc_id", "component_id")))
+    decisions = groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
+    return documents.keep_once(docs, decisions)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -80,7 +80,7 @@ def test_groups_equal_those_of_all_pairs(table, either_join):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(table):
     rows = [(5, "a b c"), (2, "A b c"), (None, "a b c"), (None, "alone"), (5, "other"), (7, None)]
-    docs = with_clashing_columns(table(rows, DOCS))
+    docs = with_clashing_columns(table(rows + rows[:4], DOCS))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])

@@ -5,8 +5,8 @@ folder with the other standard tables. Its result is written as Parquet to the s
 folder and read again, so a lost executor costs part of one stage at most.
 
 All stages but the last return the columns that they were given. Null and empty texts count as clean
-and as copies of each other, so one of them reaches the packing. Long texts are read whole. Rows
-that repeat both id and text share their fate, and an empty table passes through empty.
+and as copies of each other, so one of them reaches the packing, as does one of any repeated rows.
+Long texts are read whole, and an empty table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -53,11 +53,15 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold at most ``max_bytes`` of the column, or a single row."""
+    """The same rows, in batches that hold at most ``max_bytes`` of the column, or a single row.
+
+    Workers outlive their tasks, so the memory that the work on them has freed is handed back.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs_within(sizes, max_bytes):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

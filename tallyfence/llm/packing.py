@@ -30,7 +30,7 @@ END_OF_DOCUMENT_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _TOKENS_PER_LANE, _MIN_LANES, _MAX_LANES = 2**20, 2**10, 2**20
-_BATCH_BYTES = 4 * 1024**2
+_BATCH_BYTES = 2 * 1024**2
 _ID_BYTES = 4
 _TOKENIZED = "doc_id long, source string, doc_tokens long, ids binary"
 _PIECES = (

@@ -8,6 +8,7 @@ Short, plain words go through ``tiktoken`` with the same vocabulary, which is se
 import json
 import string
 from collections.abc import Callable
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -35,18 +36,21 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 def encoder(definition: str) -> Encoder:
     """The encoder for the JSON text of a tokenizer file. Null texts are empty."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    parts = json.loads(definition)
-    if _is_byte_level_bpe(parts):
-        return _WordEncoder(tokenizer, parts).encode
-    return lambda texts: _encode_each(tokenizer, texts.fill_null(""))
 
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
+    def encode_each(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.fill_null("").to_pylist()
+        ids = [tokenizer().encode(text, add_special_tokens=False).ids for text in strings]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids])
+    parts = json.loads(definition)
+    return _WordEncoder(parts, encode_each).encode if _is_byte_level_bpe(parts) else encode_each
 
 
 def _is_byte_level_bpe(parts: dict) -> bool:
@@ -68,10 +72,10 @@ def _is_byte_level_bpe(parts: dict) -> bool:
 class _WordEncoder:
     """Encodes texts word by word, and remembers a bounded number of words."""
 
-    def __init__(self, tokenizer: Tokenizer, parts: dict) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, parts: dict, encode_other: Encoder) -> None:
+        self._encode_other = encode_other
         self._special = [token["content"] for token in parts["added_tokens"]]
-        self._separator_id = tokenizer.get_vocab_size()
+        self._separator_id = max(parts["model"]["vocab"].values()) + 1
         # The vocabulary spells the bytes that are not visible characters as code points from 256.
         hidden = [*range(33), *range(127, 161), 173]
         to_byte = {256 + place: byte for place, byte in enumerate(hidden)}
@@ -126,9 +130,6 @@ class _WordEncoder:
         ends = np.flatnonzero(ids == self._separator_id)
         return np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1)
 
-    def _encode_other(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _encode_each(self._tokenizer, words)
-
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets, and other places where ``_PATTERN`` is sure to start a new piece.

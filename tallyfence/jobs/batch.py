@@ -132,8 +132,8 @@ def _summarise(regional: DataFrame, options: BatchOptions) -> Snapshot:
 
 
 def _protect_inputs(spark: SparkSession, inputs: Inputs, output_base: str) -> None:
-    replaced = [FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET]
-    replaced += [TRANSACTION_LINES_FOLDER, CUSTOMER_LINES_FOLDER]
+    loaded = [TRANSACTION_LINES_FOLDER, CUSTOMER_LINES_FOLDER]
+    replaced = [FLAGGED_CSV, MONTHLY_CSV, FLAGGED_PARQUET, *loaded]
     for path in filter(None, (inputs.transactions_path, inputs.customers_path)):
         for name in replaced:
             if files.is_within(spark, path, files.child(output_base, name)):

@@ -18,15 +18,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyfence.llm import documents
 from tallyfence.llm.lexicon import Hit, Lexicon, Matcher, count_words, fold
 from tallyfence.storage.scratch import store
-from tallyfence.storage.settings import shuffle_partitions
 
 MAX_EXAMPLES_PER_CLASS = 5_000
 MAX_TERMS = 2_000
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MAX_TERM_CHARS = 40
-# A term must be this many times more frequent among toxic documents, with this log-likelihood
-# ratio.
+
+# How many times more frequent a term must be among toxic documents, and its least log-likelihood.
 _MIN_LIFT, _MIN_MERIT = 3, 12
 _MIN_EXCUSING_DOCUMENTS = 3
 
@@ -81,9 +80,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
 
     labelled = documents.texts(docs).join(F.broadcast(sample(0).union(sample(1))), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    spread = one_per_id.select(folded("text").alias("folded"), "toxic")
-    spread = spread.repartition(shuffle_partitions(docs.sparkSession), "folded")
-    return store(spread.groupBy("folded").agg(F.max("toxic").alias("toxic")))
+    copies = one_per_id.select(folded("text").alias("folded"), "toxic").groupBy("folded")
+    return store(copies.agg(F.max("toxic").alias("toxic")))
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:

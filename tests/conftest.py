@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master(f"local[*, {TASK_ATTEMPTS}]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.getbasetemp() / "checkpoints"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -1,9 +1,14 @@
 """Remove repeated runs of lines, found as content-defined chunks. Built-in functions only.
 
-A rolling hash over the hashes of consecutive lines scores every line break, and a text is cut at
-each break that scores lower than both of its neighbours. A cut thus depends on the nearest lines
-alone: a passage is chunked alike wherever it stands, apart from its first and last lines. Chunks
-have at least two lines and three on average.
+A rolling hash over the hashes of consecutive lines scores every line break, and a new chunk starts
+at each break that scores lower than both of its neighbours. Such a cut depends on the nearest lines
+alone, so a passage is chunked alike wherever it stands. A chunk has three breaks on average and
+holds the lines on both sides of each: it is never a single line, and it shares one with the next.
+
+A repeated passage seldom starts or ends at such a cut, and its outer chunks would then take in
+other lines and match nothing. A chunk therefore also ends where the set of documents that hold its
+breaks changes, and scores are not compared across such an edge. A window of more than two lines
+still sees past it, and may leave a passage's outermost lines behind.
 """
 
 from collections.abc import Callable
@@ -13,23 +18,29 @@ from pyspark.sql import functions as F
 
 from tallyfence.llm import documents
 from tallyfence.operators.joins import attach
-from tallyfence.storage.scratch import large_snapshot, store
+from tallyfence.storage.scratch import Snapshot, large_snapshot, store
 
 WINDOW_LINES = 2
-MIN_CHUNK_CHARS = 32
+MIN_PASSAGE_CHARS = 32
 
 _LAST_ID = 2**63 - 1
 
+# A set of documents is known by the sum of their hashes, which are this short so that it fits.
+_HOLDER_BITS = 28
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
     window_lines: int = WINDOW_LINES,
-    min_chars: int = MIN_CHUNK_CHARS,
+    min_chars: int = MIN_PASSAGE_CHARS,
     count_column: str | None = None,
     length_column: str | None = None,
 ) -> DataFrame:
     """Every row with all its columns, and with the :func:`repeated_chunks` cut from its ``text``.
 
+    Chunks that touch form a passage, which goes if it has ``min_chars`` characters and two lines
+    that are not blank. Anything less, such as a heading or closing braces, repeats by nature.
+
     ``count_column`` adds, or replaces, a column with the number of lines that were removed.
     ``length_column`` names a count of characters to correct wherever a text gets shorter.
 
@@ -37,38 +48,31 @@ def remove_repeated_chunks(
     becomes empty, but its row stays. Rows that are equal in id and text are one document and get
     the same result. An empty table gives an empty result.
     """
-    span = F.struct("first_line", "n_lines")
-    repeats = repeated_chunks(docs, window_lines, min_chars)
-    spans = large_snapshot(repeats.groupBy(*documents.KEY).agg(F.collect_list(span).alias("spans")))
-    marked = attach(documents.keyed_rows(docs), spans, documents.KEY)
-
-    text, found = F.col("row.text"), F.col("spans")
-    shortened = F.when(found.isNull(), text).otherwise(_without_spans(text, found))
-    removed = F.aggregate(found["n_lines"], F.lit(0).cast("long"), lambda total, n: total + n)
-    row = F.col("row").withField("text", shortened)
+    passages = _merged_spans(repeated_chunks(docs, window_lines), _continues_passage)
+    marked = attach(documents.keyed_rows(docs), passages, documents.KEY)
+
+    text, spans = F.col("row.text"), F.col("spans")
+    rest = _once(F.split(text, "\n"), lambda lines: _without_passages(lines, spans, min_chars))
+    shortened = marked.withColumn("rest", F.when(spans.isNotNull(), rest))
+    removed = F.coalesce("rest.n_removed", F.lit(0)).cast("long")
+    row = F.col("row").withField("text", F.coalesce("rest.text", text))
     if length_column:
-        length = F.length(shortened).cast(docs.schema[length_column].dataType)
-        corrected = F.when(found.isNull(), F.col("row")[length_column]).otherwise(length)
+        length = F.length("rest.text").cast(docs.schema[length_column].dataType)
+        corrected = F.when(removed > 0, length).otherwise(F.col("row")[length_column])
         row = row.withField(f"`{length_column}`", corrected)
     if count_column:
-        row = row.withField(f"`{count_column}`", F.coalesce(removed, F.lit(0)))
-    return marked.select(row.alias("row")).select("row.*")
+        row = row.withField(f"`{count_column}`", removed)
+    return shortened.select(row.alias("row")).select("row.*")
 
 
-def repeated_chunks(
-    docs: DataFrame, window_lines: int = WINDOW_LINES, min_chars: int = MIN_CHUNK_CHARS
-) -> DataFrame:
+def repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """``doc_id``, ``text_hash``, ``first_line`` and ``n_lines`` of each chunk seen before.
 
     The occurrence with the smallest id, and within it the earliest line, is the original; null ids
     come last. Hashes only choose the chunks whose text is worth comparing. Equality is decided by
     grouping on the bytes themselves, pre-aggregated, so a very frequent chunk gathers nowhere.
     """
-    every = chunks(docs, window_lines, min_chars)
-    counts = every.groupBy("chunk_hash").count()
-    frequent = large_snapshot(counts.where(F.col("count") > 1).select("chunk_hash"))
-    suspects = store(attach(every, frequent, ["chunk_hash"], "semi", null_safe=False))
-
+    suspects = store(chunks(docs, window_lines))
     place = F.struct(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), "text_hash", "first_line")
     originals = large_snapshot(suspects.groupBy("chunk").agg(F.min(place).alias("original")))
     compared = attach(suspects, originals, ["chunk"], "inner", null_safe=False, may_broadcast=False)
@@ -76,48 +80,53 @@ def repeated_chunks(
     return later.select(*documents.KEY, "first_line", "n_lines").distinct()
 
 
-def chunks(
-    docs: DataFrame, window_lines: int = WINDOW_LINES, min_chars: int = MIN_CHUNK_CHARS
-) -> DataFrame:
-    """A row per chunk of several lines and at least ``min_chars`` characters.
+def chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+    """A row per chunk that may repeat, because the hashes of all its breaks do.
 
-    Its columns are ``doc_id``, ``text_hash``, ``first_line`` (from 0), ``n_lines``, ``chunk`` and
-    ``chunk_hash``. Shorter chunks, such as blank lines and closing braces, repeat by nature.
+    Its columns are ``doc_id``, ``text_hash``, ``first_line`` (from 0), ``n_lines`` and ``chunk``.
     """
     if not 1 <= window_lines <= 63:
         raise ValueError("The rolling hash covers 1 to 63 lines")
+    texts = documents.keyed_texts(docs)
+    breaks = store(texts.select(*documents.KEY, F.inline(_breaks(F.col("text"), window_lines))))
+    holders = F.sum(F.shiftright(F.xxhash64(*documents.KEY), 64 - _HOLDER_BITS)).alias("holders")
+    counts = breaks.groupBy("break_hash").agg(holders, F.count("*").alias("n"))
+    frequent = large_snapshot(counts.where(F.col("n") > 1).drop("n"))
+    shared = attach(breaks, frequent, ["break_hash"], "inner", null_safe=False).drop("break_hash")
+
+    def cut_out(lines: Column) -> Column:
+        def with_text(span: Column) -> Column:
+            return span.withField("chunk", F.array_join(_lines_in(span, lines), "\n"))
 
-    def pieces(lines: Column, cuts: Column) -> Column:
-        def piece(first: Column, end: Column) -> Column:
-            chunk = F.array_join(F.slice(lines, first + 1, end - first), "\n")
-            n_lines = (end - first).alias("n_lines")
-            return F.struct(first.alias("first_line"), n_lines, chunk.alias("chunk"))
+        return F.transform("spans", with_text)
 
-        return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), piece)
+    marked = attach(texts, _merged_spans(shared, _continues_chunk), documents.KEY, "inner")
+    return marked.select(*documents.KEY, F.inline(_once(F.split("text", "\n"), cut_out)))
 
-    found = _once(
-        F.split("text", "\n"),
-        lambda lines: _once(_cuts(lines, window_lines), lambda cuts: pieces(lines, cuts)),
-    )
-    rows = documents.keyed_texts(docs).select(*documents.KEY, F.inline(found))
-    worthwhile = rows.where((F.col("n_lines") > 1) & (F.length("chunk") >= min_chars))
-    return worthwhile.withColumn("chunk_hash", _chunk_hash(F.col("chunk")))
 
+def _breaks(text: Column, window_lines: int) -> Column:
+    """Per line break: the span of its two lines, their ``break_hash`` and whether it ``is_low``."""
 
-def _chunk_hash(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+    def described(hashes: Column, scores: Column) -> Column:
+        def after(line_hash: Column, line: Column) -> Column:
+            return F.struct(
+                line.alias("first_line"),
+                F.lit(2).alias("n_lines"),
+                _break_hash(line_hash, hashes[line + 1]).alias("break_hash"),
+                (scores[line + 1] < F.least(scores[line], F.get(scores, line + 2))).alias("is_low"),
+            )
 
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - 1), after)
 
-def _cuts(lines: Column, window_lines: int) -> Column:
-    """The lines that start a new chunk, which leave neither the first nor the last one alone."""
+    def scored(hashes: Column) -> Column:
+        scores = _rolling_hashes(hashes, window_lines)
+        return _once(scores, lambda known: described(hashes, known))
 
-    def minima(scores: Column) -> Column:
-        inner = F.sequence(F.lit(2), F.size(scores) - 2)
-        return F.filter(inner, lambda at: scores[at] < F.least(scores[at - 1], scores[at + 1]))
+    return _once(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), scored)
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    scores = _once(hashes, lambda known: _rolling_hashes(known, window_lines))
-    return F.when(F.size(lines) >= 4, _once(scores, minima)).otherwise(F.array().cast("array<int>"))
+
+def _break_hash(before: Column, after: Column) -> Column:
+    return F.xxhash64(before, after)
 
 
 def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
@@ -135,16 +144,60 @@ def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
     return F.transform(hashes, window_hash)
 
 
-def _without_spans(text: Column, spans: Column) -> Column:
-    ordered = F.sort_array(spans)
-    resumes = F.array_prepend(F.transform(ordered, lambda span: span.first_line + span.n_lines), 0)
+def _continues_chunk(breaks: Column, at: Column) -> Column:
+    def is_inside(place: Column) -> Column:
+        last, this = F.get(breaks, place - 1), F.get(breaks, place)
+        follows = (this.first_line == last.first_line + 1) & (this.holders == last.holders)
+        return F.coalesce(follows, F.lit(False))
+
+    return is_inside(at) & ~(F.get(breaks, at).is_low & is_inside(at + 1))
+
+
+def _continues_passage(spans: Column, at: Column) -> Column:
+    return F.coalesce(F.get(spans, at).first_line <= _end(F.get(spans, at - 1)), F.lit(False))
+
 
-    def between(lines: Column) -> Column:
-        stops = F.array_append(ordered["first_line"], F.size(lines))
+def _merged_spans(spans: DataFrame, continues: Callable[[Column, Column], Column]) -> Snapshot:
+    """Per document, its ``spans`` in order, each merged with the one before if it continues it."""
+
+    def joined(first: Column, last: Column) -> Column:
+        n_lines = _end(last) - first.first_line
+        return F.struct(first.first_line.alias("first_line"), n_lines.alias("n_lines"))
+
+    def merged(ordered: Column) -> Column:
+        firsts = F.filter(ordered, lambda _, at: ~continues(ordered, at))
+        lasts = F.filter(ordered, lambda _, at: ~continues(ordered, at + 1))
+        return F.zip_with(firsts, lasts, joined)
+
+    own = F.sort_array(F.collect_set(F.struct(*spans.drop(*documents.KEY).columns)))
+    return large_snapshot(spans.groupBy(*documents.KEY).agg(_once(own, merged).alias("spans")))
+
+
+def _without_passages(lines: Column, spans: Column, min_chars: int) -> Column:
+    """The ``text`` that is left without the spans that are long enough, and their ``n_removed``."""
+
+    def is_long_enough(own: Column) -> Column:
+        written = F.filter(own, lambda line: line.rlike(r"\S"))
+        return (F.size(written) > 1) & (F.length(F.array_join(own, "\n")) >= min_chars)
+
+    def between(passages: Column) -> Column:
+        resumes = F.array_prepend(F.transform(passages, _end), 0)
+        stops = F.array_append(passages["first_line"], F.size(lines))
         kept = F.zip_with(resumes, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
-        return F.array_join(F.flatten(kept), "\n")
+        text = F.array_join(F.flatten(kept), "\n")
+        removed = F.aggregate(passages["n_lines"], F.lit(0), lambda total, n: total + n)
+        return F.struct(text.alias("text"), removed.alias("n_removed"))
+
+    passages = F.filter(spans, lambda span: _once(_lines_in(span, lines), is_long_enough))
+    return _once(passages, between)
+
+
+def _lines_in(span: Column, lines: Column) -> Column:
+    return F.slice(lines, span.first_line + 1, span.n_lines)
+
 
-    return _once(F.split(text, "\n"), between)
+def _end(span: Column) -> Column:
+    return span.first_line + span.n_lines
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,7 +1,8 @@
 """Content-defined line chunks, and their removal against a plain loop."""
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,28 +18,38 @@ def lines_of(count, seed):
     return [prose(8, f"{seed} {n}") for n in range(count)]
 
 
-def plain_chunks(text):
+def plain_chunks(lines, holders):
+    """The first and end line of each chunk, given the documents that hold each pair of lines."""
+
     def rotated(value, turn):
         return (value << turn | value >> 64 - turn) % 2**64
 
-    lines = text.split("\n")
     hashes = [0, *(xxh64_intdigest(line.encode(), 42) for line in lines)]
     scores = [rotated(last, 2) ^ rotated(this, 1) ^ 2**63 for last, this in pairwise(hashes)]
-    inner = range(2, len(lines) - 1)
-    cuts = [at for at in inner if scores[at] < min(scores[at - 1], scores[at + 1])]
-    return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
+    cuts = []
+    for _, run in groupby(range(1, len(lines)), lambda at: holders((lines[at - 1], lines[at]))):
+        first, *rest = run
+        cuts += [first, *(at for at in rest[:-1] if scores[at - 1] > scores[at] < scores[at + 1])]
+    return [(cut - 1, end) for cut, end in pairwise([*cuts, len(lines)])]
 
 
-def plain_dedup(rows):
-    seen, result = set(), []
+def plain_dedup(rows, break_key=lambda pair: pair):
+    holders, seen, result = defaultdict(list), set(), []
+    for doc_id, text in sorted(rows):
+        for pair in pairwise(text.split("\n")):
+            holders[break_key(pair)].append(doc_id)
     for doc_id, text in sorted(rows):
-        kept = []
-        for lines in plain_chunks(text):
-            chunk = "\n".join(lines)
-            if chunk not in seen or len(lines) < 2 or len(chunk) < line_chunks.MIN_CHUNK_CHARS:
-                kept += lines
-            seen.add(chunk)
-        result.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+        lines, repeated, kept = text.split("\n"), set(), []
+        for start, end in plain_chunks(lines, lambda pair: holders[break_key(pair)]):
+            if tuple(lines[start:end]) in seen:
+                repeated.update(range(start, end))
+            seen.add(tuple(lines[start:end]))
+        for is_repeated, places in groupby(range(len(lines)), repeated.__contains__):
+            run = [lines[at] for at in places]
+            is_long = len("\n".join(run)) >= line_chunks.MIN_PASSAGE_CHARS
+            if not (is_repeated and is_long and sum(bool(line.strip()) for line in run) > 1):
+                kept += run
+        result.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
     return result
 
 
@@ -57,9 +68,33 @@ def test_removal_equals_a_plain_loop(table, either_join):
 
 
 def test_equal_hashes_remove_nothing_without_equal_bytes(table, monkeypatch):
-    monkeypatch.setattr(line_chunks, "_chunk_hash", lambda chunk: F.xxhash64(chunk) % 2)
+    monkeypatch.setattr(line_chunks, "_break_hash", lambda before, after: F.lit(0))
     shortened = remove_repeated_chunks(table(corpus(), DOCS), count_column="removed")
-    assert_rows(shortened, plain_dedup(corpus()))
+    assert_rows(shortened, plain_dedup(corpus(), break_key=lambda pair: 0))
+
+
+def test_a_passage_goes_from_its_first_line_to_its_last(table):
+    rows, expected = [], []
+    for size in range(2, 15):
+        passage = lines_of(size, f"passage {size}")
+        for n in range(10 * size, 10 * size + 5):
+            before, after = lines_of((n + 1) % 4, f"before {n}"), lines_of(n % 3, f"after {n}")
+            rows.append((n, "\n".join(before + passage + after)))
+            expected.append((n, "\n".join(before + after)) if n % 10 else rows[-1])
+        rows.append((10 * size + 5, rows[-5][1]))
+        expected.append((10 * size + 5, ""))
+    assert_rows(remove_repeated_chunks(table(rows, DOCS)), expected)
+
+
+def test_a_list_of_short_lines_goes_but_headings_and_braces_stay(table):
+    listing, heading = [str(n) for n in range(60)], ["", prose(12, "heading"), ""]
+
+    def text(n, *shared):
+        return "\n".join(sum(([prose(8, f"{n} {part}"), *part] for part in shared), []))
+
+    rows = [(n, text(n, heading, ["}", "}"], listing)) for n in range(2)]
+    without_list = rows[1][1].removesuffix("\n".join(["", *listing]))
+    assert_rows(remove_repeated_chunks(table(rows, DOCS)), [rows[0], (1, without_list)])
 
 
 @pytest.mark.parametrize("window_lines", [1, 2, 3])
@@ -68,7 +103,8 @@ def test_a_shifted_passage_is_cut_at_the_same_lines(table, window_lines):
     rows = [(n, "\n".join(lines_of(n, n) + passage + lines_of(3, -n - 1))) for n in range(8)]
     found = chunks(table(rows, DOCS), window_lines)
     assert "Python" not in plan_of(found)
-    cuts = found.groupBy((F.col("first_line") - F.col("doc_id")).alias("line")).count().collect()
+    after_cut = F.col("first_line") + 1
+    cuts = found.groupBy((after_cut - F.col("doc_id")).alias("line")).count().collect()
     inner = [row["count"] for row in cuts if 3 <= row.line <= 57]
     assert len(inner) > 12 and set(inner) == {len(rows)}
 

@@ -56,8 +56,8 @@ def test_all_but_the_last_stage_keep_the_columns(stages):
 def test_only_the_later_copy_of_a_passage_is_shortened(stages):
     before = {row.doc_id: row.text for row in stages[1]["input"]}
     [changed] = [row for row in stages[1]["decontamination"] if row.text != before[row.doc_id]]
-    assert changed.doc_id == 302 and changed.text.endswith(prose(300, 302))
-    assert changed.n_chars == len(changed.text) < len(before[302]) - len(PASSAGE) / 2
+    assert changed.doc_id == 302 and changed.text == prose(300, 302)
+    assert changed.n_chars == len(changed.text)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

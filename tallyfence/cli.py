@@ -12,6 +12,7 @@ from tallyfence import plans
 from tallyfence.jobs import batch, self_checks, validation
 from tallyfence.jobs.batch import BatchOptions
 from tallyfence.jobs.inputs import Inputs
+from tallyfence.jobs.outputs import MAX_PLAIN_CSV_ROWS
 from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.quantiles import QUARTILE_RULES
 
@@ -95,6 +96,7 @@ def _options(args: argparse.Namespace) -> BatchOptions:
         sort_flagged=not args.unsorted,
         single_file=args.single_file,
         write_parquet=args.write_parquet,
+        gzip_flagged=args.gzip,
     )
 
 
@@ -148,6 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--result-path", help="a new Parquet folder for the result of --query; else it is shown")
     add("--single-file", action="store_true", help="one file per CSV output: one task sorts it all")
     add("--write-parquet", action="store_true", help="also write the flagged rows as Parquet")
+    add(
+        "--gzip",
+        action=argparse.BooleanOptionalAction,
+        help=f"compress the flagged CSV files; by default only beyond {MAX_PLAIN_CSV_ROWS:,} rows",
+    )
     add("--compare-with", metavar="BASE", help="fail unless the outputs agree with those there")
     add("--unsorted", action="store_true", help="skip the costly sort of the flagged rows")
 

@@ -20,3 +20,10 @@ def bit_of(key: str) -> Column:
 def has_bit(word: str, key: str) -> Column:
     """Whether the id's bit is set in column ``word``; false if the word is null."""
     return F.coalesce(word, F.lit(0)).bitwiseAND(bit_of(key)) != 0
+
+
+def bits_below(word: str, key: str) -> Column:
+    """How many of the bits that are set in column ``word`` lie below the id's own."""
+    place = F.col(key).bitwiseAND(IDS_PER_WORD - 1).cast("int")
+    from_own_bit = F.call_function("shiftleft", F.lit(-1).cast("bigint"), place)
+    return F.bit_count(F.col(word).bitwiseAND(F.bitwise_not(from_own_bit)))

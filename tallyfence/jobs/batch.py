@@ -29,7 +29,11 @@ _Record = Callable[[str, int], None]
 
 @dataclass(frozen=True)
 class BatchOptions:
-    """What a run computes, logs and writes besides its two CSV folders."""
+    """What a run computes, logs and writes besides its two CSV folders.
+
+    Unless ``gzip_flagged`` decides it, the flagged CSV files are compressed if they hold more than
+    ``outputs.MAX_PLAIN_CSV_ROWS`` rows in all and no ``single_file`` is wanted.
+    """
 
     rule: OutlierRule = OutlierRule()
     money_scale: int | None = None
@@ -38,6 +42,7 @@ class BatchOptions:
     sort_flagged: bool = True
     single_file: bool = False
     write_parquet: bool = False
+    gzip_flagged: bool | None = None
 
 
 class Analysis(NamedTuple):
@@ -157,7 +162,13 @@ def _write_csv_outputs(
     arranged: DataFrame, monthly: Snapshot, output_base: str, options: BatchOptions, record: _Record
 ) -> None:
     may_split = not (options.sort_flagged or options.single_file)
-    record(FLAGGED_CSV, outputs.write_flagged_csv(arranged, output_base, may_split))
+    gzip = options.gzip_flagged
+    if gzip is None:
+        is_large = (monthly.metrics["total"] or 0) > outputs.MAX_PLAIN_CSV_ROWS
+        gzip = is_large and not options.single_file
+    if gzip:
+        log.info("The files of %s are compressed and end in .csv.gz", FLAGGED_CSV)
+    record(FLAGGED_CSV, outputs.write_flagged_csv(arranged, output_base, may_split, gzip))
     record(MONTHLY_CSV, outputs.write_monthly(monthly.table, output_base, options.single_file))
 
 

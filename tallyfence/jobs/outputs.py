@@ -21,6 +21,16 @@ FLAGGED_PARQUET = "outlib.tx_outliers"
 
 RUN_STATUS = "_run_status.json"
 
+# As plain text a flagged row takes about 140 bytes, more than twice what its sort shuffles.
+MAX_PLAIN_CSV_ROWS = 500_000
+
+# Columns with few distinct values stand together, so that a shuffle compresses them as one repeat.
+_SORTED_COLUMNS = (
+    *("transaction_id", "tran_date", "customer_id", "signup_date", "amount"),
+    *("q1", "q3", "region", "outlier_flag", "status", "payment_method"),
+    "customer_name",
+)
+
 
 class IncompleteOutputError(RuntimeError):
     """The outputs below a base do not all come from one finished run."""
@@ -41,7 +51,7 @@ def arrange_flagged(
     """
     ties = [F.col(name) for name in ("customer_id", "tran_date", "payment_method", "status")]
     order = [*export_order(), *ties] if sort else []
-    narrow = flagged.drop("status_clean", "negative_flag", "year_month", "iqr")
+    narrow = flagged.select(*_SORTED_COLUMNS)
     return writers.arranged(narrow, order, single_file, stats.metrics["num_amounts"] or 0)
 
 
@@ -50,10 +60,12 @@ def with_derived_columns(arranged: DataFrame) -> DataFrame:
     return with_iqr(clean(arranged)).select(*schemas.FLAGGED.names)
 
 
-def write_flagged_csv(arranged: DataFrame, output_base: str, split: bool = False) -> int:
+def write_flagged_csv(
+    arranged: DataFrame, output_base: str, split: bool = False, gzip: bool = False
+) -> int:
     """Write arranged rows as CSV and return their number; only unsorted ones may be ``split``."""
     path = files.child(output_base, FLAGGED_CSV)
-    return writers.write_csv(with_derived_columns(arranged), path, split=split)
+    return writers.write_csv(with_derived_columns(arranged), path, split=split, gzip=gzip)
 
 
 def write_flagged_parquet(arranged: DataFrame, output_base: str) -> int:

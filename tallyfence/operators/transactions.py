@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfence import schemas
 from tallyfence.functions import cleaning
+from tallyfence.operators import blocks
 from tallyfence.operators.joins import lookup
 from tallyfence.operators.labels import lookup_label
+from tallyfence.storage import sizes
 
 
 def with_finite_amounts(transactions: DataFrame) -> DataFrame:
@@ -42,9 +44,21 @@ def enrich(
 
     A missing name becomes ``Unknown_<id>`` and a missing region Unknown, whether the customer is
     unlisted or listed without one. ``reused`` is that of :func:`lookup`.
+
+    Customers that are too many to broadcast are packed, which makes room for about three times as
+    many. Only beyond that are the transactions shuffled.
     """
-    details = customers.select(*schemas.CUSTOMERS.names)
-    joined = lookup(transactions, details, ["customer_id"], reused=reused)
+    key, details = "customer_id", customers.select(*schemas.CUSTOMERS.names)
+    size = sizes.measure(details)
+    has_integer_ids = dict(transactions.dtypes).get(key) in ("int", "bigint")
+    is_worth_packing = has_integer_ids and not sizes.may_broadcast(transactions.sparkSession, size)
+    packed = blocks.pack(details.drop("region"), key) if is_worth_packing else None
+    if packed is None:
+        joined = lookup(transactions, details, [key], reused=reused, table_bytes=size)
+    else:
+        columns = reused or [*transactions.columns, *schemas.CUSTOMER_DETAILS.names]
+        regional = lookup_label(transactions, details, key, "region")
+        joined = packed.attach_to(regional).select(*columns)
     return with_customer_defaults(joined)
 
 

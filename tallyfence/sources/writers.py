@@ -64,12 +64,14 @@ def arranged(
     return sort_evenly(rows, order, None if ranges == usual else ranges)
 
 
-def write_csv(rows: DataFrame, path: str, *, split: bool = True) -> int:
+def write_csv(rows: DataFrame, path: str, *, split: bool = True, gzip: bool = False) -> int:
     """Write CSV files with headers: one per partition, unless a long one may be ``split``.
 
     Rows that were :func:`arranged` must not be split, because the names of the parts do not sort.
     """
     options = {"lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE if split else 0}
+    if gzip:
+        options["compression"] = "gzip"
     return _save(rows.withColumnsRenamed(CSV_HEADERS), path, "csv", **CSV_DIALECT, **options)
 
 

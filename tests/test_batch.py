@@ -1,5 +1,6 @@
 """The batch job and its command line, from input files to output files."""
 
+import gzip
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -115,6 +116,18 @@ def test_a_stopped_run_is_refused_until_it_is_run_again(spark, inputs_of, tmp_pa
     assert_rows(counts, [(9, 9), (1, 1), (1, 1)])
 
 
+def test_a_large_export_is_the_same_text_compressed(spark, inputs_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PLAIN_CSV_ROWS", len(LEDGER))
+    inputs = inputs_of([*LEDGER, txn(11, status='"two"\nlines')])
+    folder = tmp_path / "tx_outliers.csv"
+    command(inputs, "--output-base", tmp_path, "--no-gzip", "--region-reports")
+    plain = [path.read_bytes() for path in sorted(folder.glob("*.csv"))]
+    batch.run(spark, inputs, str(tmp_path), NO_REPORTS)
+    assert [gzip.decompress(path.read_bytes()) for path in sorted(folder.glob("part-*"))] == plain
+    counts = outputs.verify_outputs(spark, str(tmp_path)).select("num_trans", "flagged_rows")
+    assert_rows(counts, [(10, 10), (1, 1), (1, 1)])
+
+
 def test_a_failed_step_waits_for_the_others(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

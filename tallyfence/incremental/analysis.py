@@ -11,6 +11,7 @@ from tallyfence.operators.outliers import OutlierRule
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.storage import files
 from tallyfence.storage.commits import CommitFolder
+from tallyfence.storage.scratch import brief_scratch_folder
 
 
 class StoredAnalysis:
@@ -45,7 +46,8 @@ class StoredAnalysis:
             lambda: arrivals is None or self._ledger.merge(arrivals),
             lambda: updates is None or self._customers.merge(updates),
         )
-        self._publish(self._ledger.read(), self._customers.read())
+        with brief_scratch_folder(self._spark, "arrivals") as scratch:
+            self._publish(self._ledger.read(scratch), self._customers.read())
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The current flagged rows and monthly summary."""

@@ -10,7 +10,7 @@ from tallyfence.operators.id_sets import ID_SET, id_set, members, non_members, w
 from tallyfence.operators.ordering import first_per_key, last_per_key
 from tallyfence.operators.transactions import with_finite_amounts
 from tallyfence.storage.commits import Commit, CommitFolder
-from tallyfence.storage.scratch import snapshot
+from tallyfence.storage.scratch import snapshot, store
 
 KEY = "transaction_id"
 ARRIVAL_ORDER = ("received_at", "arrival_id")
@@ -89,10 +89,17 @@ class UpsertLedger:
         with self.commits.commit() as commit:
             commit.write("arrivals", last_per_key(delivered, KEY, ARRIVAL_ORDER))
 
-    def read(self) -> DataFrame:
-        """The rows that count now; ``arrival_id`` is null for the opening ones."""
+    def read(self, scratch: str | None = None) -> DataFrame:
+        """The rows that count now; ``arrival_id`` is null for the opening ones.
+
+        Every scan shuffles the arrivals to find the latest ones. Given an empty ``scratch`` folder,
+        they are found once and stored there.
+        """
         opening, arrivals = self._current_rows()
-        return opening.unionByName(arrivals.drop("received_at"), allowMissingColumns=True)
+        latest = arrivals.drop("received_at")
+        if scratch:
+            latest = store(latest, scratch)
+        return opening.unionByName(latest, allowMissingColumns=True)
 
     def compact(self) -> None:
         """Write the ledger anew without its replaced rows; earlier commits are then unused."""

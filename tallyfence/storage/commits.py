@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfence.storage import files
-from tallyfence.storage.parquet import empty_table, read_parquet
+from tallyfence.storage.parquet import COMPRESSION, empty_table, read_parquet
 
 _MARKER = "_COMMITTED"
 _VALUES = "values.json"
@@ -29,7 +29,7 @@ class Commit:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table to the commit, and return it as read from its files."""
         path = files.child(self.folder.path, name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         return read_parquet(self._spark, path, rows.schema)
 
     def write_values(self, values: dict[str, float]) -> None:

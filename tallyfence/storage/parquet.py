@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from tallyfence.storage import files
 
+# Ledgers take much less room with this codec than with Spark's default, Snappy.
+COMPRESSION = "zstd"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, which also works for a folder without data files."""

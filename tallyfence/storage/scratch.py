@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfence.storage import files
+from tallyfence.storage.parquet import COMPRESSION
 from tallyfence.storage.settings import is_local, session_settings
 from tallyfence.storage.sizes import memory_bytes
 
@@ -72,7 +73,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.child(folder or scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

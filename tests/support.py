@@ -56,6 +56,12 @@ def csv_files(folder):
     return contents
 
 
+def parquet_codecs(folder):
+    """The compression codecs of all Parquet files below a folder."""
+    footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def database(data_dir):
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()

@@ -11,11 +11,24 @@ from tallyfence.incremental.customers import CustomerTable, RepeatedCustomerErro
 from tallyfence.incremental.deliveries import split_by_time
 from tallyfence.incremental.ledgers import AppendLedger, UpsertLedger
 from tallyfence.incremental.monthly import StoredMonthlySummary
+from tallyfence.jobs.batch import flag_ledger
 from tallyfence.operators.summaries import monthly_summary
 from tallyfence.operators.transactions import clean, with_region
 from tallyfence.schemas import ARRIVALS, CUSTOMER_UPDATES, CUSTOMERS, TRANSACTIONS
 from tallyfence.storage import files, sizes
-from tests.support import FEB, JAN, NAN, arrival, assert_rows, customer, metric_total, rows_of, txn
+from tests.support import (
+    FEB,
+    JAN,
+    NAN,
+    arrival,
+    assert_rows,
+    customer,
+    metric_total,
+    parquet_codecs,
+    plan_of,
+    rows_of,
+    txn,
+)
 
 OPENING = [txn(1, 10.0), txn(1, 10.0), txn(2, -20.0, day=FEB), txn(3, NAN), txn(3, NAN)]
 DELIVERIES = [
@@ -187,6 +200,22 @@ def test_both_results_follow_a_customer_who_moves_despite_a_stop(spark, table, t
     assert_rows(monthly, [("North", "202401", 5, 139.0, 27.8, 0)])
 
 
+def test_a_delivery_finds_the_latest_arrivals_once(spark, table, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(transactions, *arguments):
+        plans.append(plan_of(transactions))
+        return flag_ledger(transactions, *arguments)
+
+    analysis = StoredAnalysis(spark, str(tmp_path))
+    analysis.create(table(OPENING, TRANSACTIONS), table([customer(1)], CUSTOMERS))
+    monkeypatch.setattr("tallyfence.incremental.analysis.flag_ledger", watched)
+    analysis.deliver(table([row for delivery in DELIVERIES for row in delivery], ARRIVALS))
+    assert ["hashpartitioning" in plan for plan in plans] == [False]
+    assert_rows(analysis.read()[0].select("transaction_id", "amount"), [row[:2] for row in LATEST])
+    assert parquet_codecs(tmp_path) == {"ZSTD"}
+
+
 def test_late_customer_updates_do_not_undo_newer_ones(spark, table, tmp_path, either_join):
     stored = CustomerTable(spark, str(tmp_path))
     stored.create(table([customer(1), customer(2)], CUSTOMERS))

@@ -33,6 +33,9 @@ class BatchOptions:
 
     Unless ``gzip_flagged`` decides it, the flagged CSV files are compressed if they hold more than
     ``outputs.MAX_PLAIN_CSV_ROWS`` rows in all and no ``single_file`` is wanted.
+
+    ``keep_flagged`` is for callers who go on to read the flagged rows that a run returns. They stay
+    in the session's cache, on disk, instead of being looked up and flagged a second time.
     """
 
     rule: OutlierRule = OutlierRule()
@@ -43,6 +46,7 @@ class BatchOptions:
     single_file: bool = False
     write_parquet: bool = False
     gzip_flagged: bool | None = None
+    keep_flagged: bool = False
 
 
 class Analysis(NamedTuple):
@@ -116,7 +120,7 @@ def run(
         _protect_inputs(spark, inputs, output_base)
         flagged, stats = flag_ledger(*inputs.read(spark, output_base), options.rule)
         layout = options.single_file, options.sort_flagged
-        with held(outputs.arrange_flagged(flagged, stats, *layout)) as rows:
+        with held(outputs.arrange_flagged(flagged, stats, *layout), options.keep_flagged) as rows:
             monthly = _summarise(rows, options)
             outputs.write_status(spark, output_base, complete=False)
             side_by_side(
@@ -129,6 +133,8 @@ def run(
     except Exception:
         log.exception("The batch run failed")
         raise
+    if options.keep_flagged:
+        flagged = outputs.with_derived_columns(rows)
     return Analysis(flagged, monthly, stats)
 
 

@@ -27,7 +27,9 @@ def batch_run_exact_baseline(
     spark: SparkSession, data_dir: str, output_base: str | None = None
 ) -> DataFrame:
     """Run the job with exact, interpolated quartiles, as a baseline; returns the flagged rows."""
-    options = BatchOptions(OutlierRule(LINEAR), report_regions=(), log_flag_counts=True)
+    options = BatchOptions(
+        OutlierRule(LINEAR), report_regions=(), log_flag_counts=True, keep_flagged=True
+    )
     base = output_folder(spark, output_base)
     return batch.run(spark, _parquet_inputs(data_dir), base, options).flagged
 

@@ -78,17 +78,21 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
+def held(rows: DataFrame, keep: bool = False) -> Iterator[DataFrame]:
     """Keep rows on the executors' disks, in their partitions and order, for several readers.
 
-    They keep their lineage, so Spark computes again whatever a lost executor held.
+    They keep their lineage, so Spark computes again whatever a lost executor held. With ``keep``,
+    a block that ends without an error leaves them there until the session's cache is cleared.
     """
     may_merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_settings(rows.sparkSession, may_merge_partitions):
         rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
-    finally:
+    except BaseException:
+        rows.unpersist()
+        raise
+    if not keep:
         rows.unpersist()
 
 

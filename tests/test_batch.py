@@ -12,6 +12,7 @@ from tallyfence.jobs.inputs import Inputs
 from tallyfence.jobs.parallel import side_by_side
 from tallyfence.jobs.self_checks import SelfCheckError
 from tallyfence.jobs.validation import ValidationError
+from tallyfence.plans import runs
 from tallyfence.sources import writers
 from tallyfence.sources.readers import MissingColumnsError
 from tests.support import FEB, assert_rows, csv_files, customer, txn, write_file
@@ -162,6 +163,17 @@ def test_a_run_reads_the_ledger_four_times(spark, table, tmp_path, monkeypatch):
     assert rows_read.value == 4 * len(LEDGER)
 
 
+def test_a_baseline_returns_its_rows_without_reading_the_ledger_again(spark, tmp_path):
+    write_file(tmp_path / "txns.parquet", LEDGER, schemas.TRANSACTIONS)
+    write_file(tmp_path / "customers.parquet", [customer(1)], schemas.CUSTOMERS)
+    flagged = runs.batch_run_exact_baseline(spark, str(tmp_path), str(tmp_path / "out"))
+    write_file(tmp_path / "txns.parquet", [], schemas.TRANSACTIONS)
+    parts = csv_files(tmp_path / "out" / "tx_outliers.csv")
+    exported = [(int(row[0]), row[-1]) for _, *rows in parts for row in rows]
+    assert (flagged.columns, len(exported)) == (schemas.FLAGGED.names, len(LEDGER))
+    assert_rows(flagged.select("transaction_id", "outlier_flag"), exported)
+
+
 def test_a_default_run_accounts_for_every_csv_line(spark, tmp_path, log):
     # The broken quote, the bad amount and the damaged header are made up for the test.
     ledger, customers, base = tmp_path / "t.csv", tmp_path / "c.csv", str(tmp_path / "out")

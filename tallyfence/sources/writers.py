@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyfence.functions.cleaning import empty_to_null
 from tallyfence.operators.ordering import sort_evenly
 from tallyfence.schemas import CSV_HEADERS
+from tallyfence.storage.parquet import COMPRESSION
 from tallyfence.storage.settings import shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,7 @@ def write_json_lines(rows: DataFrame, path: str) -> int:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> int:
     """Write Parquet files, with a folder for each value of the ``partition_by`` columns."""
-    return _save(rows, path, "parquet", partitionBy=partition_by)
+    return _save(rows, path, "parquet", partitionBy=partition_by, compression=COMPRESSION)
 
 
 def write_by_region(rows: DataFrame, path: str) -> int:

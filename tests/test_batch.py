@@ -15,7 +15,7 @@ from tallyfence.jobs.validation import ValidationError
 from tallyfence.plans import runs
 from tallyfence.sources import writers
 from tallyfence.sources.readers import MissingColumnsError
-from tests.support import FEB, assert_rows, csv_files, customer, txn, write_file
+from tests.support import FEB, assert_rows, csv_files, customer, parquet_codecs, txn, write_file
 
 LEDGER = [txn(n, 10.0 + n % 2 * 10) for n in range(8)]
 LEDGER += [txn(8, 500.0, day=FEB, status=""), txn(9, None), txn(10, -5.0, customer=77)]
@@ -148,6 +148,11 @@ def test_both_exports_hold_the_rows_in_order(spark, inputs_of, tmp_path, monkeyp
     assert [n for part in parts for n in part["transaction_id"].to_pylist()] == order
 
 
+def test_the_parquet_export_is_tightly_compressed(spark, inputs_of, tmp_path):
+    batch.run(spark, inputs_of(LEDGER), str(tmp_path), replace(NO_REPORTS, write_parquet=True))
+    assert parquet_codecs(tmp_path / "outlib.tx_outliers") == {"ZSTD"}
+
+
 def test_a_run_reads_the_ledger_four_times(spark, table, tmp_path, monkeypatch):
     rows_read = spark.sparkContext.accumulator(0)
 
